@@ -6,6 +6,7 @@ are then applied as a plain column expression.
 
 import logging
 from datetime import datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -18,18 +19,18 @@ from pyspark.sql import functions as F
 from barlake.functions.prices import bar_range
 from barlake.functions.times import wall_clock
 from barlake.operators.indicators import INDICATOR_SPAN, indicators_over
-from barlake.operators.series import of_interval, over_series
+from barlake.operators.series import of_interval, over_series, trailing
 from barlake.schemas import DAILY, MINUTE
 from barlake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Ridge penalties are fixed in total, so they matter only while examples are few. For the next move they
-# express that the last move's direction may well matter, and that every other feature probably does not.
+# Ridge penalties are fixed in total, so they matter only while examples are few. Scaling a feature down
+# raises its penalty: beyond the last move's direction, a feature needs good evidence to gain any weight.
 _RANGE_PENALTY = 20
-_LAST_MOVE_SCALE, _OTHER_FEATURE_SCALE = 1.0, 0.05
+_FURTHER_FEATURE_SCALE = 0.05
 
-_RECENT_MOVES = 3
+_ECHOES = 3
 _LEAST_PROBABILITY = 1e-6
 _RANGE_FRAMES = (1, 5, 20, 60)
 
@@ -93,33 +94,44 @@ def _fit(estimator: Estimator, training: DataFrame, features: list[str]) -> Colu
 
 
 def _move_examples(minutes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The bars that have a next one, with bounded features, and the names of those."""
-    close = F.col("close_price")
+    """The bars that have a next one, with bounded features, and the names of those.
+
+    Tickers differ in whether their moves tend to repeat or to reverse. So an earlier move enters as an
+    *echo*: its direction times how often the ticker's recent moves agreed with the one that far before them.
+    """
+    close, move, direction = F.col("close_price"), F.col("move"), F.col("last_move")
 
     def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        closes = [close, *(F.lag(close, age).over(window) for age in range(1, _RECENT_MOVES + 1))]
-        moves = {f"move_{age}": closes[age] - closes[age + 1] for age in range(_RECENT_MOVES)}
+        closes = [close, *(F.lag(close, age).over(window) for age in range(1, _ECHOES + 2))]
+        signs = [F.zeroifnull(F.signum(later - earlier)) for later, earlier in pairwise(closes)]
+        names = ["last_move", *(f"direction_{age}" for age in range(1, _ECHOES + 1))]
         ahead = {"next_ts": F.lead("ts").over(window), "went_up": F.lead(close).over(window) > close}
-        return indicators_over(rows.withColumns(moves | ahead), window)
-
-    def in_ranges(distance: Column) -> Column:
-        return F.tanh(F.try_divide(distance, F.abs(bar_range())))
-
-    moves = [F.col(f"move_{age}") for age in range(_RECENT_MOVES)]
-    features = {
-        **{f"rose_{age}": move > 0 for age, move in enumerate(moves)},
-        **{f"fell_{age}": move < 0 for age, move in enumerate(moves)},
-        "move_size": in_ranges(moves[0]),
+        steps = rows.withColumns(dict(zip(names, signs)) | ahead | {"move": close - closes[1]})
+        recent = trailing(window, INDICATOR_SPAN)
+        echoes = {
+            f"echo_{age}": F.avg(direction * F.col(names[age])).over(recent) * F.col(names[age - 1])
+            for age in range(1, _ECHOES + 1)
+        }
+        return indicators_over(steps, window).withColumns(echoes | {"usual_move": F.avg(F.abs(move)).over(recent)})
+
+    def in_usual_moves(distance: Column) -> Column:
+        return F.zeroifnull(F.tanh(F.try_divide(distance, 2 * F.col("usual_move"))))
+
+    further = {
+        **{f"echo_{age}": F.col(f"echo_{age}") for age in range(1, _ECHOES + 1)},
+        "move_size": in_usual_moves(move),
+        "stretch": in_usual_moves(close - F.col("sma_20")),
         "strength": F.col("rsi_14") / 50 - 1,
-        "stretch": in_ranges(close - F.col("sma_20")),
-        "place_in_bar": in_ranges(2 * close - F.col("high_price") - F.col("low_price")),
     }
-    scales = dict.fromkeys(features, _OTHER_FEATURE_SCALE) | dict.fromkeys(["rose_0", "fell_0"], _LAST_MOVE_SCALE)
-    filled = {name: scales[name] * F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
+    features = {
+        "rose": (direction > 0).cast("double"),
+        "fell": (direction < 0).cast("double"),
+        **{name: _FURTHER_FEATURE_SCALE * feature for name, feature in further.items()},
+    }
     examples = (
-        over_series(minutes, look_around, before=INDICATOR_SPAN - 1, after=1)
+        over_series(minutes, look_around, before=INDICATOR_SPAN + _ECHOES, after=1)
         .where(F.col("next_ts").isNotNull())
-        .withColumns(filled | {"last_move": F.coalesce(F.signum(moves[0]), F.lit(0.0))})
+        .withColumns(features)
         .select("ticker", "ts", "next_ts", "went_up", "last_move", *features)
     )
     return materialize(examples), list(features)

@@ -9,6 +9,10 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine."""
     conf = {
         "spark.ui.enabled": "false",
+        # The JVM's own case mappings serve for tickers and spare every executor seconds of loading ICU's.
+        "spark.sql.icu.caseMappings.enabled": "false",
+        # Recording a call site for every column expression makes building wide plans several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Sorted bars compress well and windows are CPU-bound, so a small shuffle block still deserves a task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
