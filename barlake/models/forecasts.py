@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ def forecast_ranges(bars: DataFrame, cutoff: datetime) -> Forecast:
 
 def _fit(estimator: Estimator, training: DataFrame, features: list[str]) -> Column:
     """Fit a linear model to ``label`` and return its score."""
-    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
+    model = estimator.fit(training.select("label", array_to_vector(F.array(*features)).alias("features")))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))
 

@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def number_within(rows: DataFrame, group: list[str], order: Order, name: str) -> DataFrame:
     """Add the column ``name``, which counts from 1 along ``order`` within each group, however large."""
-    if not heavy_keys(rows, group).keys:
+    if heavy_keys(rows, group) is None:
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window).cast("long"))
     sliced = _slice(rows, [*group, *order]).withColumn("group", F.struct(*group))

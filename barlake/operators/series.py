@@ -66,18 +66,21 @@ def of_interval(bars: DataFrame, interval: str) -> DataFrame:
 
 
 def split_series(bars: DataFrame, before: int = 0, after: int = 0) -> Pieces:
-    """Cut long series into pieces that also hold at least ``before`` earlier and ``after`` later bars."""
+    """Cut long series into pieces that also hold at least ``before`` earlier and ``after`` later bars.
+
+    A ticker's two intervals go to the same task, so that results written by ticker take one file per piece.
+    """
     heavy = heavy_keys(bars, SERIES)
     unknown = F.lit(None).cast("long")
     unsplit = {"piece": F.lit(0), "owned": F.lit(True), "rows_before": unknown, "rows_in_all": unknown}
-    if not heavy.keys:
-        return Pieces(bars.withColumns(unsplit), is_split=False)
-    of_heavy_tickers = bars.where(F.col("ticker").isin({key.ticker for key in heavy.keys}))
-    days = _day_positions(of_heavy_tickers).where(F.col("rows_in_all") > heavy.share)
-    routes = broadcast_if_small(materialize(_route_days(days, heavy.share, before, after)))
+    if heavy is None:
+        return Pieces(bars.repartition("ticker").withColumns(unsplit), is_split=False)
+    suspects = bars if heavy.keys is None else bars.where(F.col("ticker").isin({key.ticker for key in heavy.keys}))
+    days = _day_positions(suspects).where(F.col("rows_in_all") > heavy.shares.heavy_rows)
+    routes = broadcast_if_small(materialize(_route_days(days, heavy.shares.piece_rows, before, after)))
     routed = bars.withColumn("day", bar_date()).join(routes, [*SERIES, "day"], "left")
     filled = (F.coalesce(name, default).alias(name) for name, default in unsplit.items())
-    return Pieces(routed.select(*bars.columns, *filled), is_split=True)
+    return Pieces(routed.select(*bars.columns, *filled).repartition("ticker", "piece"), is_split=True)
 
 
 def over_series(

@@ -1,40 +1,53 @@
 """Measuring tables before joining or windowing them, because one key may hold a third of all rows."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barlake.settings import BROADCAST_BYTES, MIN_PIECE_ROWS, core_count, piece_budget, setting
+from barlake.settings import BROADCAST_BYTES, INLINE_TARGETS, MIN_PIECE_ROWS, core_count, setting, task_count
 
 _FIELD_BYTES = 8
 
+# A heavy key is cut finely enough for hashing to deal its pieces out evenly.
+_PIECES_PER_TASK = 16
+
+
+class Shares(NamedTuple):
+    """A key is *heavy* if it has more than ``heavy_rows``, and is then cut into pieces of ``piece_rows``.
+
+    ``heavy_rows`` is at least half of an even task's input. So however large a table is, it has no more
+    heavy keys than twice the number of tasks.
+    """
+
+    heavy_rows: int
+    piece_rows: int
+
 
 class HeavyKeys(NamedTuple):
-    """The keys that hold more than ``share`` rows, the most that one task should get from one key."""
+    """A table's shares, and its heavy ``keys``, unless there are too many to list."""
 
-    keys: list[Row]
-    share: int
+    shares: Shares
+    keys: list[Row] | None
 
 
-def fair_share(rows: DataFrame) -> int:
-    """A number of rows that at most :func:`piece_budget` keys of this table can exceed."""
+def fair_shares(rows: DataFrame) -> Shares:
     spark = rows.sparkSession
-    return max(setting(spark, MIN_PIECE_ROWS), math.ceil(rows.count() / piece_budget(spark)))
-
+    floor, per_task = setting(spark, MIN_PIECE_ROWS), rows.count() // task_count(spark)
+    return Shares(max(floor, per_task // 2), max(floor, per_task // _PIECES_PER_TASK))
 
-def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys:
-    """Find the keys that are too large for one task, reading only the key columns.
 
-    Their number is bounded by the size of the cluster, not of the data, so the limit cuts off none.
-    """
+def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys | None:
+    """Find the keys that are too large for one task, reading only the key columns; ``None`` if none is."""
     spark = rows.sparkSession
-    floor = setting(spark, MIN_PIECE_ROWS)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > floor)
-    largest = sizes.orderBy(F.desc("size")).limit(piece_budget(spark)).collect()
-    share = fair_share(rows) if largest else floor
-    return HeavyKeys([key for key in largest if key.size > share], share)
+    most = setting(spark, INLINE_TARGETS)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    largest = sizes.where(F.col("size") > setting(spark, MIN_PIECE_ROWS)).orderBy(F.desc("size")).take(most + 1)
+    if not largest:
+        return None
+    shares = fair_shares(rows)
+    heavy = [key for key in largest if key.size > shares.heavy_rows]
+    return HeavyKeys(shares, heavy if len(heavy) <= most else None) if heavy else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -60,11 +73,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    share = fair_share(rows)
-    # By the definition of the share, this holds at most one row per piece of the cluster's budget.
-    salt_counts = F.broadcast(
-        rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("salts")).where(F.col("salts") > 1)
-    )
+    shares = fair_shares(rows)
+    heavy = rows.groupBy(*keys).count().where(F.col("count") > shares.heavy_rows)
+    salt_counts = F.broadcast(heavy.select(*keys, F.ceil(F.col("count") / shares.piece_rows).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(salt_counts, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.join(salt_counts, keys, "left").withColumn(

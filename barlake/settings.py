@@ -15,8 +15,6 @@ _DEFAULTS = {
     INLINE_TARGETS: 5_000,
 }
 
-PIECES_PER_TASK = 4
-
 
 def setting(spark: SparkSession, name: str) -> int:
     """The value of one of this module's settings in the session."""
@@ -28,6 +26,6 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def piece_budget(spark: SparkSession) -> int:
-    """Into how many equal shares a table is divided to judge whether one of its keys is too large."""
-    return PIECES_PER_TASK * max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))

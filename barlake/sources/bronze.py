@@ -14,6 +14,7 @@ from barlake.sources.folders import Folders
 from barlake.sources.tables import empty_frame
 
 _JSON_ARRAY = Layout(opening="[", separator=",", closing="]")
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class Bronze:
         return write_files(parts, self.root, _JSON_ARRAY)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        texts = reader.text(self.root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+        files = reader.load(self.root, "binaryFile", _BINARY_FILE)
         path = relative_path(self.spark, self.root)
-        return texts.select(path.alias("file_path"), F.col("value").alias("body"))
+        return files.select(path.alias("file_path"), F.col("content").cast("string").alias("body"))

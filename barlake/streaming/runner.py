@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.scratch import shared_folder
-from barlake.settings import MIN_PIECE_ROWS, core_count, setting
+from barlake.settings import core_count
 from barlake.sources.folders import Folders
 from barlake.sources.tables import Table
 
 REPLAY_BATCHES = 3
 
+_LEAST_FILE_ROWS = 2_000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -67,7 +69,7 @@ def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataF
     """Copy a table to the new ``folder`` and return it as a file stream of about ``batches`` batches."""
     spark = rows.sparkSession
     batch_rows = max(math.ceil(rows.count() / batches), 1)
-    batch_files = min(core_count(spark), math.ceil(batch_rows / setting(spark, MIN_PIECE_ROWS)))
+    batch_files = min(core_count(spark), math.ceil(batch_rows / _LEAST_FILE_ROWS))
     rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder)
     files = sum(name.endswith(".parquet") for name in Folders(spark, folder).names(folder))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
