@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.functions.tickers import MARKET_INDEX
 from barlake.operators import serving, tasks
 from barlake.operators.chunks import DEFAULT_YEARS_BACK, summarize_outcomes
-from barlake.operators.targets import load_request
+from barlake.operators.targets import as_targets, load_request
 from barlake.plans import exports, transform
 from barlake.plans.backfill import Loader, NothingToResync
 from barlake.queries import catalog
@@ -124,7 +124,8 @@ def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _latest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the newest published bars of one series."""
-    return serving.latest_bars(Lake.at(spark, args.lake).gold.read(), args.ticker, args.interval, args.limit)
+    gold = Lake.at(spark, args.lake).gold.read(as_targets(spark, [args.ticker]))
+    return serving.latest_bars(gold, args.ticker, args.interval, args.limit)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

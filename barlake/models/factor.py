@@ -85,7 +85,8 @@ def _by_krylov(matrix: DataFrame, days: np.ndarray) -> DataFrame:
         return np.column_stack(summed.columns[1:])
 
     weights = _leading_eigenvector(times_gram, len(days)) if len(days) else np.zeros(0)
-    return matrix.sparkSession.createDataFrame(pa.table([days, weights], ["ts", "weight"]), "ts timestamp_ntz, weight double")
+    movement = pa.table({"ts": days, "weight": weights})
+    return matrix.sparkSession.createDataFrame(movement, "ts timestamp_ntz, weight double")
 
 
 def _dense_tickers(batches: Iterable[pa.RecordBatch], days: np.ndarray) -> Iterator[np.ndarray]:

@@ -167,8 +167,10 @@ def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _T
     """Pearson's correlation of every pair over its shared times, from sums that masks restrict to those."""
     sums = np.zeros((6, len(left.tickers), len(right.tickers)))
     for start in range(0, moments, _SLAB_MOMENTS):
-        (x, has_x), (y, has_y) = (_slab(block, start, min(start + _SLAB_MOMENTS, moments)) for block in (left, right))
-        for total, (a, b) in zip(sums, [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]):
+        stop = min(start + _SLAB_MOMENTS, moments)
+        (x, has_x), (y, has_y) = _slab(left, start, stop), _slab(right, start, stop)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (a, b) in zip(sums, factors):
             total += a @ b.T
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -48,12 +48,11 @@ def duplicate_bars(files: DataFrame) -> DataFrame:
     records = cleaning.usable_records(cleaning.raw_records(cleaning.series_files(files)))
     copies = materialize(records.select(*BAR_KEY, "file_path", *MEASURES))
     repeated = copies.groupBy(*BAR_KEY).count().where(F.col("count") > 1).select(*BAR_KEY)
-    distinct_copies = copies.groupBy(*copies.columns).count()
     return (
-        join_lookup(distinct_copies, materialize(repeated), BAR_KEY, "left_semi", spread_by="file_path")
+        join_lookup(copies, materialize(repeated), BAR_KEY, "left_semi", spread_by="file_path")
         .groupBy(*BAR_KEY)
         .agg(
-            F.sum("count").alias("copies"),
+            F.count("*").alias("copies"),
             F.count_distinct("file_path").alias("file_count"),
             F.count_distinct(F.struct(*MEASURES)).alias("variants"),
             F.min("close_price").alias("min_close"),

@@ -50,6 +50,19 @@ def compare_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def tickers_behind(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The tickers of Silver for which Gold does not hold exactly the same bars.
+
+    Each layer is reduced to a count and a 128-bit checksum per ticker, so unlike :func:`compare_layers` this
+    shuffles no bars. Spark's hash skips nulls, hence the flags that tell which measure was missing.
+    """
+    content = ["bar_interval", "ts", *MEASURES, *(F.isnull(name) for name in MEASURES)]
+    halves = (F.bit_xor(F.xxhash64(*columns)) for columns in (content, content[::-1]))
+    checksum = F.struct(F.count("*"), *halves).alias("checksum")
+    clean, published = (bars.groupBy("ticker").agg(checksum) for bars in (silver, gold))
+    return clean.join(published, ["ticker", "checksum"], "left_anti").select("ticker")
+
+
 def compare_indicators(gold: DataFrame) -> DataFrame:
     """Per series, how many stored indicators do not follow from the stored closes, and by how much.
 

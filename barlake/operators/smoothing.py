@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +30,18 @@ def exponential_averages(bars: DataFrame, periods: Sequence[int] = (12, 26)) ->
     else:
         seeded = pieces.rows.withColumns(dict.fromkeys(weights, F.lit(None).cast("double")))
 
-    def smooth(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("ts").drop(columns="piece")
-        prices = piece["close_price"].to_numpy()
+    def smooth(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("ts")
+        prices, smoothed = piece["close_price"].to_numpy(), piece.drop_columns(["piece", *weights])
         for name, weight in weights.items():
-            start = piece[name].iat[0]
-            steps = pd.Series(np.concatenate(([prices[0] if np.isnan(start) else start], prices)))
-            piece[name] = steps.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
-        return piece
+            start = piece[name][0].as_py()
+            steps = pd.Series(np.concatenate(([prices[0] if start is None else start], prices)))
+            averages = steps.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
+            smoothed = smoothed.append_column(name, pa.array(averages))
+        return smoothed
 
     result = schema(closes.schema, **dict.fromkeys(weights, DOUBLE))
-    return seeded.select(*closes.columns, "piece", *weights).groupBy(*PIECE).applyInPandas(smooth, result)
+    return seeded.select(*closes.columns, "piece", *weights).groupBy(*PIECE).applyInArrow(smooth, result)
 
 
 def _starting_averages(rows: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -55,7 +55,7 @@ def land_chunks(bronze: Bronze, plan: DataFrame, feed: Feed, refetch: bool = Fal
     A chunk that fails or is empty leaves Bronze as it was and does not stop the others. The files are the
     only record of progress, so a restarted job fetches exactly what is still missing.
     """
-    fetched = download(plan, feed, None if refetch else bronze.listing())
+    fetched = download(plan, feed, None if refetch else bronze.listing(near=plan))
     bronze.land(fetched.complete_pages())
     log.info("Download finished: %s", summarize_outcomes(fetched.outcomes()).first().asDict())
     return fetched.outcomes()

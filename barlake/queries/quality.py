@@ -184,4 +184,5 @@ def constraint_violations(spark: SparkSession, snapshot: str) -> DataFrame:
         "analysis_saves": quality.save_violations(table(spark, snapshot, "analysis_saves"), owners),
         "signups": quality.signup_violations(table(spark, snapshot, "signups"), owners),
     }
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in found.items()))
+    labelled = (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in found.items())
+    return reduce(DataFrame.union, labelled)

@@ -35,7 +35,7 @@ LIVE_STATE_SQL = LATEST_STATE_SQL
 
 def live_state(spark: SparkSession, snapshot: str) -> DataFrame:
     """The task records, kept current from a stream of late and repeated patches."""
-    return _drain(table(spark, snapshot, "task_patches"), records.task_board_table, records.keep_task_board)
+    return _drain(table(spark, snapshot, "task_patches"), records.task_board_table, records.keep_task_board).read()
 
 
 def stream_analysis_saves(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -57,7 +57,7 @@ labelled AS (SELECT *, if(interval_code = 1, '1m', '1d') AS bar_interval FROM pa
 
 def stream_feed_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean, deduplicated bars, merged from feed answers as they arrive."""
-    return _drain(recorded_feed(spark, snapshot).recording, feed.feed_bars_table, feed.keep_feed_bars)
+    return _drain(recorded_feed(spark, snapshot).recording, feed.feed_bars_table, feed.keep_feed_bars).read()
 
 
 STREAM_FEED_HEALTH_SQL = """
@@ -73,7 +73,7 @@ FROM feed_pages, range(4) steps(step) GROUP BY 1"""
 def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """The feed's throttling and error rates over a sliding hour."""
     statuses = table(spark, snapshot, "feed_pages").select("fetched_at", "http_status")
-    return _drain(statuses, feed.feed_health_table, feed.keep_feed_health)
+    return _drain(statuses, feed.feed_health_table, feed.keep_feed_health).read()
 
 
 STREAM_HOURLY_BARS_SQL = f"""
@@ -83,7 +83,7 @@ FROM {sql.MINUTE_BARS} GROUP BY ALL"""
 
 def stream_hourly_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Hourly candles from a stream of minute bars, corrected when bars come late."""
-    return _drain(silver_bars(spark, snapshot), bars.hourly_bars_table, bars.keep_hourly_bars)
+    return _drain(silver_bars(spark, snapshot), bars.hourly_bars_table, bars.keep_hourly_bars).read()
 
 
 STREAM_LATEST_INDICATORS_SQL = f"""
@@ -94,7 +94,7 @@ FROM {sql.with_indicators("silver_bars")} QUALIFY lead(ts) OVER ({sql.SERIES}) I
 def stream_latest_indicators(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every series' newest close and indicators, kept current while bars stream in out of order."""
     latest = _drain(silver_bars(spark, snapshot), bars.latest_indicators_table, bars.keep_latest_indicators)
-    return latest.select(*bars.LATEST_INDICATORS.names)
+    return latest.read().select(*bars.LATEST_INDICATORS.names)
 
 
 STREAM_TRADING_SESSIONS_SQL = f"""
@@ -107,17 +107,16 @@ GROUP BY ticker, session_no"""
 
 def stream_trading_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each ticker's stretches of continuous trading, from a stream of minute bars."""
-    sessions = _drain(silver_bars(spark, snapshot), bars.sessions_table, bars.keep_sessions)
-    return sessions.select(*bars.SESSIONS.names)
+    return bars.read_sessions(_drain(silver_bars(spark, snapshot), bars.sessions_table, bars.keep_sessions))
 
 
 def _drain(
     rows: DataFrame,
     open_table: Callable[[SparkSession, str], Table],
     keep_current: Callable[[DataFrame, Table, StreamRun], StreamingQuery],
-) -> DataFrame:
-    """Replay ``rows`` through a streaming job into a new table, and read that back."""
+) -> Table:
+    """Replay ``rows`` through a streaming job into a new table."""
     folder = new_folder(rows.sparkSession, "stream")
     kept = open_table(rows.sparkSession, f"{folder}/table")
     keep_current(replay(rows, f"{folder}/inbox"), kept, StreamRun(f"{folder}/checkpoint")).awaitTermination()
-    return kept.read()
+    return kept

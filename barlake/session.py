@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(local_cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine."""
@@ -15,8 +17,12 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Sorted bars compress well and windows are CPU-bound, so a small shuffle block still deserves a task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
-    if local_cores is not None:
+    if local_cores is None:
+        # Streams accept data of any age, so their state only grows and must not live on the heap.
+        conf["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE
+    else:
         conf |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),

@@ -10,8 +10,8 @@ _DEFAULTS = {
     # A series or key with at most this many rows is never split: one task handles it in a moment.
     MIN_PIECE_ROWS: 50_000,
     # The side of a join is broadcast only after it was measured to be no larger than this.
-    BROADCAST_BYTES: 64 * 1024 * 1024,
-    # Up to this many target tickers become an IN list that prunes files; more are joined.
+    BROADCAST_BYTES: 32 * 1024 * 1024,
+    # Up to this many tickers or folders are named in a plan, where they prune files; more are joined.
     INLINE_TARGETS: 5_000,
 }
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from barlake.functions.paths import escape_path
+from barlake.functions.paths import SERIES_FOLDERS, escape_path, series_of_path, top_name
+from barlake.operators.cleaning import series_files
 from barlake.operators.pages import decode_pages
+from barlake.operators.targets import Targets
 from barlake.schemas import RECORD_COLUMNS, TEXT, schema
-from barlake.sources.files import Layout, list_files, relative_path, write_files
-from barlake.sources.folders import Folders
+from barlake.settings import INLINE_TARGETS, setting
+from barlake.sources.files import Layout, find_folders, list_files, relative_path, write_files
+from barlake.sources.folders import Folders, literal_path
 from barlake.sources.tables import empty_frame
 
 _JSON_ARRAY = Layout(opening="[", separator=",", closing="]")
@@ -24,21 +27,36 @@ class Bronze:
     spark: SparkSession
     root: str
 
-    def listing(self) -> DataFrame:
-        """``file_path`` and ``size_bytes`` of every file, of any kind. No file is opened."""
-        return list_files(self.spark, self.root)
+    def listing(self, near: DataFrame | None = None) -> DataFrame:
+        """``file_path`` and ``size_bytes`` of every file, of any kind. No file is opened.
+
+        Given rows with a ``file_path``, only the top-level folders in which those would lie are listed.
+        """
+        return list_files(self.spark, self.root, None if near is None else near.select(top_name("file_path")))
 
     def files(self) -> DataFrame:
         """``file_path`` and ``body`` of the JSON files. Filters on the path are applied before reading."""
-        if not Folders(self.spark, self.root).exists(self.root):
-            return empty_frame(self.spark, schema(file_path=TEXT, body=TEXT))
-        return self._load(self.spark.read)
+        return self._read([self.root] if Folders(self.spark, self.root).exists(self.root) else [])
+
+    def files_of(self, targets: Targets) -> DataFrame:
+        """The JSON files of the given tickers, with the series that each belongs to.
+
+        A ticker's folders may lie at any depth, as in an archive. They are looked for without entering other
+        tickers' folders, so refreshing a few tickers does not cost a listing of all files.
+        """
+        most = setting(self.spark, INLINE_TARGETS)
+        folders = find_folders(self.spark, self.root, SERIES_FOLDERS).withColumns(series_of_path(F.col("path")))
+        found = targets.select(folders, spread_by="path").orderBy("path").take(most + 1)
+        files = self._read([f"{self.root}/{folder.path}" for folder in found] if len(found) <= most else [self.root])
+        return targets.select(series_files(files), spread_by="file_path")
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`files` as a stream that delivers every path once, however old the file is."""
         Folders(self.spark, self.root).make(self.root)
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return self._load(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._load(reader, literal_path(self.root))
 
     def restore(self, files: DataFrame) -> int:
         """Lay out an archive table with one row per ``file_path`` as files, each ``body`` unchanged."""
@@ -61,8 +79,13 @@ class Bronze:
         )
         return write_files(parts, self.root, _JSON_ARRAY)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema(file_path=TEXT, body=TEXT))
+        return self._load(self.spark.read, [literal_path(folder) for folder in folders])
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        files = reader.load(self.root, "binaryFile", _BINARY_FILE)
+        files = reader.load(folders, "binaryFile", _BINARY_FILE)
         path = relative_path(self.spark, self.root)
         return files.select(path.alias("file_path"), F.col("content").cast("string").alias("body"))

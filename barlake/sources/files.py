@@ -8,7 +8,7 @@ underscore are invisible; :func:`barlake.functions.paths.escape_path` keeps data
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,7 +19,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.paths import percent_decode, unescape_path
+from barlake.functions.paths import escape_path, percent_decode, unescape_path
 from barlake.scratch import unique_name
 from barlake.settings import core_count
 from barlake.sources.folders import Folders
@@ -29,9 +29,7 @@ _LOCATION = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)",
 # Hadoop's schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# How many folder levels each listing stage descends; None is all that remain. Folders are dealt out anew
-# between stages, so a ticker that holds a large part of all files is listed year by year.
-_LISTING_STAGES = (1, 2, None)
+_LISTING_BATCH = 10_000
 
 
 class Layout(NamedTuple):
@@ -60,18 +58,26 @@ def gather_files(parts: DataFrame, file_key: Sequence[str], order: Sequence[Colu
     return parts.repartition(*file_key).sortWithinPartitions(*file_key, *order)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of the files at every depth below ``root``, empty ones included."""
-    root = Folders(spark, root).qualified(root)
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("path"), F.lit(None).cast("long").alias("size_bytes")
-    )
-    for stage, levels in enumerate(_LISTING_STAGES):
-        dealt = entries.repartition(core_count(spark), "path") if stage else entries
-        entries = dealt.mapInArrow(partial(_descend, root=root, levels=levels), "path string, size_bytes long")
+def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of the files at every depth below ``root``, empty ones included.
+
+    ``folders``, a column of top-level names, restricts the listing to those. Folders are dealt out anew two
+    levels further down, so a ticker that holds a large part of all files is listed year by year.
+    """
+    if folders is None:
+        top = _list_deeper(_root_entry(spark), root, levels=1)
+    else:
+        top = _folder_entries(folders, F.concat(escape_path(folders[0]), F.lit("/"))).distinct()
+    entries = _list_deeper(_dealt_out(_list_deeper(_dealt_out(top), root, levels=2)), root)
     return entries.select(unescape_path(F.col("path")).alias("file_path"), "size_bytes")
 
 
+def find_folders(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The ``path`` on disk of the topmost folders in whose ``/path/`` the pattern occurs. None is entered."""
+    top = _list_deeper(_root_entry(spark), root, levels=1)
+    return _list_deeper(_dealt_out(top), root, stop_at=pattern).where(F.col("size_bytes").isNull()).select("path")
+
+
 def relative_path(spark: SparkSession, root: str) -> Column:
     """For rows that Spark reads from below ``root``, their file's path. Filters on it skip whole files."""
     depth = _LOCATION.fullmatch(Folders(spark, root).qualified(root))["path"].count("/")
@@ -122,23 +128,46 @@ def _write_file(system: FileSystem, path: str, texts: Iterable[pa.Buffer], layou
         raise
 
 
-def _descend(batches: Iterable[pa.RecordBatch], root: str, levels: int | None) -> Iterator[pa.RecordBatch]:
-    """Pass files on and replace folders, the entries without a size, by what lies ``levels`` below."""
-    system, base = open_location(root)
+def _folder_entries(rows: DataFrame, path: Column) -> DataFrame:
+    """Entries of a listing. Those without a size are folders, whose paths end in a slash."""
+    return rows.select(path.alias("path"), F.lit(None).cast("long").alias("size_bytes"))
+
+
+def _root_entry(spark: SparkSession) -> DataFrame:
+    return _folder_entries(spark.range(1, numPartitions=1), F.lit(""))
+
 
-    def entries(folder: str, depth: int) -> Iterator[dict]:
-        for entry in system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True)):
+def _dealt_out(entries: DataFrame) -> DataFrame:
+    return entries.repartition(core_count(entries.sparkSession), "path")
+
+
+def _list_deeper(entries: DataFrame, root: str, levels: int | None = None, stop_at: str | None = None) -> DataFrame:
+    """Pass files on, and replace folders by what lies in them, down to ``levels`` or a match of ``stop_at``."""
+    qualified = Folders(entries.sparkSession, root).qualified(root)
+    columns = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
+
+    def walk(system: FileSystem, base: str, folder: str, depth: int) -> Iterator[dict]:
+        if depth == levels or (stop_at and re.search(stop_at, f"/{folder}")):
+            yield {"path": folder}
+            return
+        try:
+            found = system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
+        except NotADirectoryError:
+            return
+        for entry in found:
             if entry.base_name.startswith((".", "_")):
                 continue
-            path = f"{folder}{entry.base_name}"
             if entry.type == FileType.File:
-                yield {"path": path, "size_bytes": entry.size}
+                yield {"path": f"{folder}{entry.base_name}", "size_bytes": entry.size}
             elif entry.type == FileType.Directory:
-                yield from [{"path": f"{path}/"}] if depth == levels else entries(f"{path}/", depth + 1)
+                yield from walk(system, base, f"{folder}{entry.base_name}/", depth + 1)
 
-    columns = pa.schema({"path": pa.string(), "size_bytes": pa.int64()})
-    for batch in batches:
-        is_folder = batch["size_bytes"].is_null()
-        yield batch.filter(pc.invert(is_folder)).cast(columns)
-        for folder in batch["path"].filter(is_folder).to_pylist():
-            yield pa.RecordBatch.from_pylist(list(entries(folder, 1)), columns)
+    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        location = open_location(qualified)
+        for batch in batches:
+            is_folder = batch["size_bytes"].is_null()
+            yield batch.filter(pc.invert(is_folder)).cast(columns)
+            found = (entry for path in batch["path"].filter(is_folder) for entry in walk(*location, path.as_py(), 0))
+            yield from (pa.RecordBatch.from_pylist(rows, columns) for rows in batched(found, _LISTING_BATCH))
+
+    return entries.mapInArrow(descend, "path string, size_bytes long")

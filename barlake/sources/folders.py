@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,11 @@ from pyspark.sql import SparkSession
 from barlake.scratch import unique_name
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Folders:
     """The Hadoop file system on which ``location`` lies."""
 

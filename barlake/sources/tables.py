@@ -8,11 +8,12 @@ A swap is a rename or two per partition, not one atomic step. Readers who must n
 should use the SQL warehouse.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.sources.folders import Folders
+from barlake.sources.folders import Folders, literal_path
 
 DEFAULT_BUCKETS = 16
 
+_CONCURRENT_RENAMES = 8
+
 # The folder name under which Spark stores a partition whose value is the empty text.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,7 +53,8 @@ class Table:
     """A Parquet folder with one subfolder per value of ``partition``.
 
     ``partition`` is a text column of ``schema``, or the name for the expression ``partition_value``. Files
-    are sorted by ``order``, so that Parquet's statistics let readers skip most of them.
+    are sorted by ``order``, so that Parquet's statistics let readers skip most of them. Rows are fitted to
+    ``schema`` by column name when written: other columns are dropped, and missing ones are null.
     """
 
     spark: SparkSession
@@ -72,8 +76,8 @@ class Table:
             paths = [f"{self._root}/{stored[value]}" for value in partitions if value in stored]
         if not paths:
             return empty_frame(self.spark, self.schema)
-        literal_paths = (re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths)
-        rows = self.spark.read.schema(self.schema).option("basePath", self._root).parquet(*literal_paths)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._root)
+        rows = reader.parquet(*map(literal_path, paths))
         if self.partition_value is None:
             rows = rows.fillna({self.partition: ""})
         return rows.select(*self.schema.names)
@@ -89,7 +93,7 @@ class Table:
                 if self._folders.exists(self._root):
                     self._folders.make(self._retired_root)
                     moves.insert(0, (self._root, staged.retired))
-                self._move_all_or_none(moves)
+                self._move_all_or_none([moves])
         return staged.row_count
 
     def replace_partitions(self, rows: DataFrame, vacate: Iterable[str] = (), clustered: bool = False) -> int:
@@ -179,22 +183,29 @@ class Table:
             self._folders.move(staged.folder, self._root)
             return
         stored = self._partitions_in(self._root)
-        moves = []
-        for value in sorted({*staged.partitions, *(value for value in vacate if value in stored)}):
-            if old := stored.get(value):
-                moves.append((f"{self._root}/{old}", f"{staged.retired}/{old}"))
-            if new := staged.partitions.get(value):
-                moves.append((f"{staged.folder}/{new}", f"{self._root}/{new}"))
-        if len(moves) > len(staged.partitions):
+        swaps = {
+            value: [(f"{self._root}/{stored[value]}", f"{staged.retired}/{stored[value]}")]
+            for value in chain(staged.partitions, vacate)
+            if value in stored
+        }
+        if swaps:
             self._folders.make(staged.retired)
-        self._move_all_or_none(moves)
+        for value, folder in staged.partitions.items():
+            swaps.setdefault(value, []).append((f"{staged.folder}/{folder}", f"{self._root}/{folder}"))
+        self._move_all_or_none(swaps.values())
 
-    def _move_all_or_none(self, moves: list[tuple[str, str]]) -> None:
+    def _move_all_or_none(self, swaps: Iterable[list[tuple[str, str]]]) -> None:
+        """Carry out independent sequences of renames side by side, and undo them all if one fails."""
         done = []
+
+        def carry_out(moves: list[tuple[str, str]]) -> None:
+            for move in moves:
+                self._folders.move(*move)
+                done.append(move)
+
         try:
-            for source, target in moves:
-                self._folders.move(source, target)
-                done.append((source, target))
+            with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+                list(pool.map(carry_out, swaps))
         except BaseException:
             for source, target in reversed(done):
                 self._folders.move(target, source)

@@ -13,6 +13,7 @@ from barlake.operators.tasks import ADD, DELETE, FAILURE, REVOKED, RUNNING, SUCC
 from barlake.schemas import TASK_PATCHES
 from barlake.scratch import unique_name
 from barlake.sources.folders import Folders
+from barlake.sources.tables import empty_frame
 
 
 class TaskLog:
@@ -21,14 +22,17 @@ class TaskLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
         self._folders = Folders(spark, folder)
-        self._folders.make(folder)
         self._last_seq = 0
 
     def patches(self) -> DataFrame:
+        """Every patch so far."""
+        if not self._folders.exists(self._folder):
+            return empty_frame(self._spark, TASK_PATCHES)
         return self._spark.read.json(self._folder, TASK_PATCHES)
 
     def new_patches(self) -> DataFrame:
         """:meth:`patches` as a stream."""
+        self._folders.make(self._folder)
         return self._spark.readStream.json(self._folder, TASK_PATCHES)
 
     def add(self, label: str) -> str:

@@ -79,6 +79,8 @@ class Warehouse:
             with self._transaction() as statement:
                 inserted = 0
                 if _first_row(statement, f"SELECT 1 FROM {staged_rows} FETCH FIRST 1 ROWS ONLY"):
+                    # Concurrent loads take turns; otherwise neither would delete the other's new rows.
+                    statement.execute(f"LOCK TABLE {self.table} IN EXCLUSIVE MODE")
                     statement.executeLargeUpdate(delete)
                     inserted = statement.executeLargeUpdate(self._insert_from(staged_rows))
                 for name in staging:

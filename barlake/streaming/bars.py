@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 from barlake.functions.times import month_number
 from barlake.operators.candles import candle_measures, minute_periods
 from barlake.operators.indicators import INDICATOR_SPAN, indicators_over
-from barlake.operators.series import series_tails, series_window, so_far
-from barlake.schemas import BAR_KEY, DOUBLE, INDICATORS, LONG, MEASURES, SERIES, TEXT, TIME, schema
+from barlake.operators.series import of_interval, series_tails, series_window, so_far
+from barlake.schemas import BAR_KEY, DOUBLE, INDICATORS, INT, LONG, MEASURES, MINUTE, SERIES, TEXT, TIME, schema
 from barlake.scratch import materialize
 from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket
 from barlake.streaming.runner import StreamRun, accumulate
@@ -36,8 +36,10 @@ def keep_hourly_bars(bars: DataFrame, table: Table, run: StreamRun) -> Streaming
     return run.start(candles, lambda changed, _: table.upsert(changed, ["ticker", "hour_start"]))
 
 
-def sessions_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
-    return Table(spark, path, schema(SESSIONS, batch_id=LONG), "bucket", hash_bucket(["ticker"], buckets))
+def sessions_table(spark: SparkSession, path: str) -> Table:
+    """Sessions by month, so that a batch leaves other months alone. Read it with :func:`read_sessions`."""
+    columns = schema(SESSIONS, month_no=INT, batch_id=LONG)
+    return Table(spark, path, columns, "month", F.col("month_no"), ("ticker", "first_ts"))
 
 
 def keep_sessions(
@@ -48,31 +50,20 @@ def keep_sessions(
     Bars within one clock period of that length always share a session. So a batch is first reduced to such
     periods, which spreads a busy ticker over all tasks, and only those meet the stored sessions.
     """
+    keys = ["ticker", "month_no"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("volume").alias("volume")
-        stretches = materialize(minute_periods(batch, gap_minutes, *extent).drop("start"))
-        accumulate(table, stretches, ["ticker"], batch_id, lambda both: join_stretches(both, gap_minutes))
+        periods = minute_periods(batch, gap_minutes, *extent).withColumn("month_no", month_number("start"))
+        stretches = materialize(periods.drop("start"))
+        accumulate(table, stretches, keys, batch_id, lambda both: _join_stretches(both, keys, gap_minutes))
 
-    return run.start(bars.select(*BAR_KEY, "volume"), handle)
+    return run.start(of_interval(bars, MINUTE).select(*BAR_KEY, "volume"), handle)
 
 
-def join_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
-    """Merge each ticker's stretches of trading that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = Window.partitionBy("ticker").orderBy("first_ts")
-    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("after_pause", F.col("first_ts") - reached > timedelta(minutes=gap_minutes))
-        .withColumn("session", F.count_if("after_pause").over(so_far(in_order)))
-        .groupBy("ticker", "session")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("bar_count").alias("bar_count"),
-            F.sum("volume").alias("volume"),
-        )
-        .drop("session")
-    )
+def read_sessions(table: Table, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The sessions so far. One that runs past the end of a month is stored in parts, which are joined here."""
+    return _join_stretches(table.read(), ["ticker"], gap_minutes)
 
 
 def latest_indicators_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
@@ -94,6 +85,24 @@ def keep_latest_indicators(bars: DataFrame, table: Table, run: StreamRun) -> Str
     return run.start(bars.select(*BAR_KEY, "close_price"), handle)
 
 
+def _join_stretches(stretches: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Merge each key's stretches of trading that overlap or lie at most ``gap_minutes`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("after_pause", F.col("first_ts") - reached > timedelta(minutes=gap_minutes))
+        .withColumn("session", F.count_if("after_pause").over(so_far(in_order)))
+        .groupBy(*keys, "session")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("bar_count").alias("bar_count"),
+            F.sum("volume").alias("volume"),
+        )
+        .drop("session")
+    )
+
+
 def _indicators_of_tails(parts: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
     series = parts.groupBy(*SERIES).agg(

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 from tests.support import DAY, HEADER, MINUTE, START, attempts, noise, numbered, page, raw_file, series, walk
 
@@ -10,6 +11,7 @@ from tests.support import DAY, HEADER, MINUTE, START, attempts, noise, numbered,
 IN_CLOCK_GAP = datetime(2024, 3, 10, 2, 30)
 
 ODD_TICKERS = ["007", "A B", "A/B", "_X", "..", "ЖЩФ", "50%", 'Q"T,', " PAD", "A:B*", "{Z}", ""]
+USERS = ["ann", "Ann", "ann ", "", "é" * 50, "📈" * 51, None, "new", "new", "bo"]
 
 
 def silver_bars() -> list[dict]:
@@ -32,8 +34,12 @@ def silver_bars() -> list[dict]:
         bars += series(ticker, [1e-7, 1e21], start=START + timedelta(microseconds=1500))
     for bar in bars:
         close = bar["close_price"]
-        measures = {"open_price": close + 0.5, "high_price": close + generator.choice([1, 2, -2]), "low_price": close - 1}
-        measures["volume"] = generator.choice([10.0, 250.0, 3.5, 0.0, -4.0])
+        measures = {
+            "open_price": close + 0.5,
+            "high_price": close + generator.choice([1, 2, -2]),
+            "low_price": close - 1,
+            "volume": generator.choice([10.0, 250.0, 3.5, 0.0, -4.0]),
+        }
         bar.update({name: value for name, value in measures.items() if generator.random() > 0.15})
     generator.shuffle(bars)
     return bars
@@ -46,7 +52,8 @@ def gold_metrics() -> list[dict]:
     for bar in sorted(bars, key=lambda bar: (bar["ticker"], bar["bar_interval"], bar["ts"])):
         if generator.random() < 0.1:
             strength = generator.choice([None, 30.0, 70.0, 10.0, 29.9, 70.1, 95.0])
-        bar.update(sma_20=generator.choice([None, 1.25]), rsi_14=strength, created_at=generator.choice([None, IN_CLOCK_GAP]))
+        bar.update(sma_20=generator.choice([None, 1.25]), rsi_14=strength)
+        bar["created_at"] = generator.choice([None, IN_CLOCK_GAP])
         if bar["ticker"] == "FOL3" and generator.random() < 0.2:
             bar["close_price"] = None
     return bars
@@ -122,46 +129,69 @@ def task_patches() -> list[tuple]:
     return generator.sample(patches + patches[::7], len(patches) + len(patches[::7]))
 
 
-def tables() -> dict[str, list]:
+def staged_metrics() -> list[tuple]:
+    return [
+        (1, "FOL0", "1d", "2024-03-10 02:30:00.5", 1.0),
+        (1, "NEW", "1m", "2024-03-10T02:30:00", 1.0, 2.0, 0.5, 1.5, 10.0),
+        (2, "FOL0", "1m", "2024-01-02"),
+        (3, "FLAT", "1d", "2024-01-01 00:00:00.1"),
+        (3, "FLAT", "1d", "2024-01-01 00:00:00.2"),
+        (3, "FOL0", "1d", "2024-01-03"),
+        (4, None, "1d", "2024-01-01"),
+        (4, "GAP", "1d", "2024-01-01"),
+        (5, "007", "1d", "soon"),
+        (6, "", "1d", "2024-01-01"),
+    ]
+
+
+def load_requests() -> list[tuple]:
     names = [" fol0\t", "FOL1", "fol2", "FOL3", "FOL4", "007", "a/b", "..", "жщф", "GONE", "FLAT", "", " ", None]
-    limits = [None, 1, 0, -5, 129, 2**31 - 1]
-    asked = [(ticker, interval) for ticker in ("zorva\n", "007", "GAP", "NONE", " ", None) for interval in (None, "1m", "1D")]
-    users = ["ann", "Ann", "ann ", "", "é" * 50, "📈" * 51, None, "new", "new", "bo"]
-    staged = [
-        (1, "FOL0", "1d", "2024-03-10 02:30:00.5", 1.0), (1, "NEW", "1m", "2024-01-01"), (2, "FOL0", "1m", "2024-01-02"),
-        (3, "FLAT", "1d", "2024-01-01 00:00:00.1"), (3, "FLAT", "1d", "2024-01-01 00:00:00.2"), (3, "FOL0", "1d", "2024-01-03"),
-        (4, None, "1d", "2024-01-01"), (4, "GAP", "1d", "2024-01-01"), (5, "007", "1d", "soon"), (6, "", "1d", "2024-01-01"),
+    return [
+        *[(1, START, names, 1)] * 2,
+        (2, START, ["ZERO", "zero"], 2**31 - 1),
+        (3, START, ["FOL0", "zorva", "readme", "out"], None),
+        (4, START, ["BAD"], -(2**31)),
+        (5, START, None, 0),
+        (6, START, [], 0),
     ]
+
+
+def bar_requests() -> list[tuple]:
+    tickers, limits = ["zorva\n", "007", "GAP", "NONE", " ", None], [None, 1, 0, -5, 129, 2**31 - 1]
+    return [(number, START, *asked) for number, asked in enumerate(product(tickers, [None, "1m", "1D"], limits))]
+
+
+def saved_analyses() -> list[tuple]:
+    times = [None, START, IN_CLOCK_GAP]
+    return [
+        *((number, 1, f"view {number % 20}", "old", times[number % 3]) for number in range(30)),
+        (40, None, "view 1", "old", START),
+        (41, 99, "view 1", "old", START),
+        (42, -3, "", "", None),
+    ]
+
+
+def analysis_saves() -> list[tuple]:
+    names = ["view 1", "View 1", "", None, "📈" * 100, "x" * 101, "fresh", "fresh", "view 2"]
+    saves = [
+        (number, START - number * DAY, USERS[number % len(USERS)], name, f"code {number}" if number % 7 else None)
+        for number, name in enumerate(names * 30)
+    ]
+    return saves[::-1] * 2
+
+
+def tables() -> dict[str, list]:
     return {
         "silver_bars": silver_bars(),
         "gold_metrics": gold_metrics(),
         "bronze_files": bronze_files(),
         "feed_pages": feed_pages(),
         "task_patches": task_patches(),
-        "staged_metrics": staged,
-        "load_requests": [
-            *[(1, START, names, 1)] * 2,
-            (2, START, ["ZERO", "zero"], 2**31 - 1),
-            (3, START, ["FOL0", "zorva"], None),
-            (4, START, ["BAD"], -(2**31)),
-            (5, START, None, 0),
-            (6, START, [], 0),
-        ],
-        "bar_requests": [
-            (index * 10 + number, START, *pair, limit)
-            for index, pair in enumerate(asked)
-            for number, limit in enumerate(limits)
-        ],
+        "staged_metrics": staged_metrics(),
+        "load_requests": load_requests(),
+        "bar_requests": bar_requests(),
         "owners": [(1, "ann", "admin", None), (5, "bo", "user", IN_CLOCK_GAP), (-3, "Bo", "user", START)],
-        "signups": [(number, START - number * DAY, user) for number, user in enumerate(users)] * 2,
-        "saved_analyses": [
-            *((number, 1, f"view {number % 20}", "old", [None, START, IN_CLOCK_GAP][number % 3]) for number in range(30)),
-            (40, None, "view 1", "old", START),
-            (41, 99, "view 1", "old", START),
-            (42, -3, "", "", None),
-        ],
-        "analysis_saves": [
-            (number, START - number * DAY, users[number % 10], name, None if number % 7 == 0 else f"code {number}")
-            for number, name in enumerate(["view 1", "View 1", "", None, "📈" * 100, "x" * 101, "fresh", "fresh", "view 2"] * 30)
-        ][::-1] * 2,
+        "signups": [(number, START - number * DAY, user) for number, user in enumerate(USERS)] * 2,
+        "saved_analyses": saved_analyses(),
+        "analysis_saves": analysis_saves(),
     }

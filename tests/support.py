@@ -78,7 +78,8 @@ def noise(count: int, seed: int, size: float = 0.01) -> list[float]:
 
 def raw_file(*closes: float, start: datetime = START, **fields: object) -> str:
     """The body of a raw file with one record per day."""
-    return json.dumps([{"begin": str(start + index * DAY), "close": close, **fields} for index, close in enumerate(closes)])
+    records = [{"begin": str(start + index * DAY), "close": close, **fields} for index, close in enumerate(closes)]
+    return json.dumps(records)
 
 
 def page(rows: int | list, header: Sequence[str] = HEADER, start: datetime = START, close: float = 10) -> str:

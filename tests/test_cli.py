@@ -21,7 +21,8 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_a_lake_is_loaded_read_and_exported(run, tmp_path):
-    lake, snapshot = tmp_path / "lake", write_snapshot(tmp_path, {"feed_pages": numbered(attempts("AAA", (0, 200, page(2))))})
+    lake = tmp_path / "lake"
+    snapshot = write_snapshot(tmp_path, {"feed_pages": numbered(attempts("AAA", (0, 200, page(2))))})
     feed = "--recording", f"{snapshot}/feed_pages.parquet", "--as-of", "2023-03-15"
     with pytest.raises(SystemExit, match="No ticker has raw data"):
         run("resync", lake, *feed)

@@ -96,7 +96,11 @@ def test_the_live_feed_gives_up(monkeypatch, answer, tries):
 
 @pytest.mark.parametrize(
     ("error", "answer"),
-    [(HTTPError(URL, 429, "slow down", None, None), (429, None)), (URLError("no route"), (None, None)), (TimeoutError(), (None, None))],
+    [
+        (HTTPError(URL, 429, "slow down", None, None), (429, None)),
+        (URLError("no route"), (None, None)),
+        (TimeoutError(), (None, None)),
+    ],
 )
 def test_network_trouble_is_an_answer_not_an_error(monkeypatch, error, answer):
     def refuse(*_, **__):

@@ -97,5 +97,5 @@ def test_popular_tickers_stand_out_from_more_names_than_the_sketch_holds(spark):
     requests = frame(spark, [{"ticker": name} for name in [*names, None, " "]], BAR_REQUESTS)
     found = values(sketches.popular_tickers(requests, frame(spark, series("AAA", [1, 2]), GOLD)))
     exact = Counter(name.strip().upper() for name in names)
-    assert [(ticker, total, published) for ticker, _, total, published in found] == [("AAA", 50_000, True), ("BBB", 50_000, False)]
+    assert [(ticker, *rest) for ticker, _, *rest in found] == [("AAA", 50_000, True), ("BBB", 50_000, False)]
     assert all(abs(count - exact[ticker]) <= 250 for ticker, count, *_ in found)

@@ -83,7 +83,8 @@ def test_numbering_within_groups_includes_the_null_group(many_slices):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, many_slices, how):
     lookup = frame(spark, [(False, "a"), (False, "b"), (None, "c")], "team boolean, label string")
-    assert values(join_lookup(many_slices, lookup, ["team"], how, "id")) == values(many_slices.join(lookup, "team", how))
+    salted = join_lookup(many_slices, lookup, ["team"], how, "id")
+    assert values(salted) == values(many_slices.join(lookup, "team", how))
 
 
 def test_a_salted_join_spreads_the_heavy_key(spark, many_slices):

@@ -102,5 +102,6 @@ def test_a_running_board_follows_the_task_log_and_withdraws_its_last_task(spark,
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
     stream = replay(spark.range(100), str(tmp_path / "inbox"))
-    StreamRun(str(tmp_path / "checkpoint")).start(stream, lambda rows, _: batches.append(values(rows, "id"))).awaitTermination()
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    run.start(stream, lambda rows, _: batches.append(values(rows, "id"))).awaitTermination()
     assert len(batches) > 1 and sorted(id_ for batch in batches for id_ in batch) == list(range(100))

@@ -64,12 +64,11 @@ def test_a_failed_write_changes_nothing(table):
     assert not staging_folders(table)
 
 
-def fail_moves(monkeypatch, numbers):
-    move, calls = Folders.move, []
+def fail_moves(monkeypatch, is_doomed):
+    move = Folders.move
 
     def unreliable(self, source, target):
-        calls.append(source)
-        if len(calls) in numbers:
+        if is_doomed(source, target):
             raise OSError("storage is away")
         move(self, source, target)
 
@@ -77,7 +76,7 @@ def fail_moves(monkeypatch, numbers):
 
 
 def test_a_failed_swap_is_undone(table, monkeypatch):
-    fail_moves(monkeypatch, [4])
+    fail_moves(monkeypatch, lambda source, _: source.endswith("/rows/ticker=BBB"))
     with pytest.raises(OSError, match="away"):
         table.replace_partitions(new(table, "AAA", "BBB"))
     assert values(table.read()) == OLD
@@ -86,7 +85,7 @@ def test_a_failed_swap_is_undone(table, monkeypatch):
 
 def test_a_merge_first_restores_what_a_killed_swap_left_out(table, monkeypatch):
     with monkeypatch.context() as killed, pytest.raises(OSError, match="away"):
-        fail_moves(killed, range(4, 10))
+        fail_moves(killed, lambda _, target: target.endswith(("/notes/ticker=BBB", "/rows/ticker=AAA")))
         killed.setattr(Folders, "temporary", lambda _, prefix: nullcontext(f"{prefix}killed"))
         table.replace_partitions(new(table, "AAA", "BBB"))
     assert values(table.read(), "ticker") == ["AAA", "CCC"]
