@@ -75,10 +75,11 @@ def escape_path(path: Column) -> Column:
 
 
 def percent_decode(text: Column) -> Column:
-    """Undo percent-encoding. Text that is not validly encoded stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    """Undo percent-encoding, in which a plus is a plus; null if the text is not validly encoded."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def unescape_path(path: Column) -> Column:
-    """The inverse of :func:`escape_path`."""
-    return percent_decode(F.regexp_replace(path, r"(?<![^/])%(?![^/])", ""))
+    """The inverse of :func:`escape_path`. A percent sign that it cannot have written stays as it is."""
+    with_empty_segments = F.regexp_replace(path, r"(?<![^/])%(?![^/])", "")
+    return percent_decode(F.regexp_replace(with_empty_segments, "%(?![0-7][0-9A-F])", "%25"))

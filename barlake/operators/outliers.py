@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import price_change
-from barlake.operators.series import piece_window, split_series, whole
+from barlake.operators.series import piece_window, split_series, was_cut, whole
 from barlake.schemas import BAR_KEY, SERIES
 from barlake.scratch import materialize
 
@@ -19,10 +19,10 @@ def clip_outliers(bars: DataFrame, deviations: float = 5.0, passes: int = 10) ->
     those that remain in their series. A series that fits one task goes through all passes there, behind a
     single shuffle. Only the few that do not fit are scanned once per pass.
     """
-    pieces, was_cut = split_series(bars, before=1), F.col("rows_in_all").isNotNull()
-    removed = _clip_in_place(_changes(pieces.rows.where(~was_cut)), deviations, passes)
+    pieces = split_series(bars, before=1)
+    removed = _clip_in_place(_changes(pieces.rows.where(~was_cut())), deviations, passes)
     if pieces.is_split:
-        removed = removed.union(_clip_by_scans(_changes(pieces.rows.where(was_cut)), deviations, passes))
+        removed = removed.union(_clip_by_scans(_changes(pieces.rows.where(was_cut())), deviations, passes))
     return removed.where(F.col("round_no").isNotNull()).drop("piece")
 
 

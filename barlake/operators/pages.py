@@ -32,25 +32,23 @@ def decode_pages(attempts: DataFrame) -> DataFrame:
         F.try_variant_get("page", "$[0].candles.columns", "array<string>").alias("header"),
         F.try_variant_get("page", "$[0].candles.data", "array<array<variant>>").alias("data"),
     )
-    paired = rows.select(*carried, "header", F.posexplode("data").alias("position", "cells")).withColumn(
-        "names_backwards", F.reverse(F.slice("header", 1, F.array_size("cells")))
-    )
-
-    def cell(field: str) -> Column:
-        from_end = F.nullif(F.array_position("names_backwards", field), F.lit(0))
-        return F.get("cells", (F.array_size("names_backwards") - from_end).cast("int"))
-
-    cells = paired.select(
+    paired = rows.select(*carried, "header", F.posexplode("data").alias("position", "cells")).select(
         *carried,
         (F.col("position") + 1).alias("row_no"),
-        *(cell(field).alias(column) for field, column in RECORD_COLUMNS.items()),
-    )
-    return cells.withColumns(
-        {
-            column: F.col(column).try_cast("string") if field in TEXT_FIELDS else _number(F.col(column))
-            for field, column in RECORD_COLUMNS.items()
-        }
+        F.reverse(F.slice("header", 1, F.array_size("cells"))).alias("names_backwards"),
+        F.reverse(F.slice("cells", 1, F.array_size("header"))).alias("cells_backwards"),
     )
+    cells = {
+        f"{column}_cell": F.get("cells_backwards", F.array_position("names_backwards", field).try_cast("int") - 1)
+        for field, column in RECORD_COLUMNS.items()
+    }
+    texts = {column: F.col(f"{column}_cell").try_cast("string") for column in RECORD_COLUMNS.values()}
+    numbers = {
+        column: _number(F.col(f"{column}_cell"), F.col(column))
+        for field, column in RECORD_COLUMNS.items()
+        if field not in TEXT_FIELDS
+    }
+    return paired.withColumns(cells).withColumns(texts).withColumns(numbers).select(*carried, "row_no", *texts)
 
 
 def page_bars(attempts: DataFrame) -> DataFrame:
@@ -137,9 +135,8 @@ def _with_page(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _number(cell: Column) -> Column:
+def _number(cell: Column, text: Column) -> Column:
     """A JSON number, or a string that holds a plain decimal number; null for any other cell."""
-    text = cell.try_cast("string")
     is_number = text.rlike(_PLAIN_DECIMAL) | F.schema_of_variant(cell).rlike("^(DOUBLE|DECIMAL)")
     return F.when(is_number, text.try_cast("double"))
 

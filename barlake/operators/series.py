@@ -12,7 +12,7 @@ seconds). Cutting costs a scan of the key columns; the bars themselves are still
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.times import bar_date
@@ -45,6 +45,11 @@ def piece_window() -> WindowSpec:
     return Window.partitionBy(*PIECE).orderBy("ts")
 
 
+def was_cut() -> Column:
+    """Whether a row of :func:`split_series` belongs to a series that was cut into pieces."""
+    return F.col("rows_in_all").isNotNull()
+
+
 def whole(window: WindowSpec) -> WindowSpec:
     """The frame of all rows of a partition, sharing the window's sort."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

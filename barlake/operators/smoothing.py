@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.series import PIECE, split_series
+from barlake.operators.series import PIECE, split_series, was_cut
 from barlake.operators.skew import broadcast_if_small
 from barlake.schemas import BAR_KEY, DOUBLE, SERIES, schema
 from barlake.scratch import materialize
@@ -46,11 +46,9 @@ def exponential_averages(bars: DataFrame, periods: Sequence[int] = (12, 26)) ->
 
 def _starting_averages(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Per piece of a series that has several, the averages just before its first bar."""
-    # Only heavy series are split, and the size of the cluster bounds their number.
-    split = F.broadcast(rows.where(F.col("piece") > 0).select(*SERIES).distinct())
     age = F.row_number().over(Window.partitionBy(*PIECE).orderBy(F.desc("ts"))) - 1
     summaries = (
-        rows.join(split, SERIES, "left_semi")
+        rows.where(was_cut())
         .withColumn("age", age)
         .groupBy(*PIECE)
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barlake.functions.paths import SERIES_FOLDERS, escape_path, series_of_path, top_name
-from barlake.operators.cleaning import series_files
+from barlake.operators.cleaning import with_series
 from barlake.operators.pages import decode_pages
 from barlake.operators.targets import Targets
 from barlake.schemas import RECORD_COLUMNS, TEXT, schema
@@ -48,7 +48,7 @@ class Bronze:
         folders = find_folders(self.spark, self.root, SERIES_FOLDERS).withColumns(series_of_path(F.col("path")))
         found = targets.select(folders, spread_by="path").orderBy("path").take(most + 1)
         files = self._read([f"{self.root}/{folder.path}" for folder in found] if len(found) <= most else [self.root])
-        return targets.select(series_files(files), spread_by="file_path")
+        return targets.select(with_series(files), spread_by="file_path")
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`files` as a stream that delivers every path once, however old the file is."""
