@@ -38,8 +38,8 @@ class Folders:
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename to an unused path."""
-        if not self._system.rename(self._path(source), self._path(target)):
+        """Rename to an unused path. Left to itself, Hadoop would move into an existing folder."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
     def create_file(self, folder: str, name: str, text: str) -> None:

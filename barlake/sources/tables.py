@@ -124,15 +124,17 @@ class Table:
         self.merge(changes, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))
 
     def recover(self) -> None:
-        """Put back a partition that a killed job had retired without renaming its successor in."""
+        """Put back what a killed job had retired without renaming its successor in. No job may be writing."""
         parent, _, prefix = self._staging_prefix.rpartition("/")
         for name in self._folders.names(parent):
-            if name.startswith(prefix):
-                retired = f"{self._retired_root}/{name.removeprefix(prefix)}"
-                waiting = set(self._folders.names(f"{parent}/{name}/rows"))
-                for folder in waiting.intersection(self._folders.names(retired)):
-                    if not self._folders.exists(f"{self._root}/{folder}"):
-                        self._folders.move(f"{retired}/{folder}", f"{self._root}/{folder}")
+            retired = f"{self._retired_root}/{name.removeprefix(prefix)}"
+            if not name.startswith(prefix) or not self._folders.exists(retired):
+                continue
+            if not self._folders.exists(self._root):
+                self._folders.move(retired, self._root)
+            waiting = set(self._folders.names(f"{parent}/{name}/rows")).difference(self._folders.names(self._root))
+            for folder in waiting.intersection(self._folders.names(retired)):
+                self._folders.move(f"{retired}/{folder}", f"{self._root}/{folder}")
 
     @cached_property
     def _folders(self) -> Folders:

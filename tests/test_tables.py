@@ -1,6 +1,6 @@
 """Staged swaps of Parquet partitions, and trees of named files."""
 
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -83,16 +83,31 @@ def test_a_failed_swap_is_undone(table, monkeypatch):
     assert not staging_folders(table)
 
 
-def test_a_merge_first_restores_what_a_killed_swap_left_out(table, monkeypatch):
+@contextmanager
+def killed_at(monkeypatch, *targets):
+    """Like a process that dies: moves to these targets never happen, and staging is left behind."""
     with monkeypatch.context() as killed, pytest.raises(OSError, match="away"):
-        fail_moves(killed, lambda _, target: target.endswith(("/notes/ticker=BBB", "/rows/ticker=AAA")))
+        fail_moves(killed, lambda _, target: target.endswith(targets))
         killed.setattr(Folders, "temporary", lambda _, prefix: nullcontext(f"{prefix}killed"))
+        yield
+
+
+def test_a_merge_first_restores_what_a_killed_swap_left_out(table, monkeypatch):
+    with killed_at(monkeypatch, "/notes/ticker=BBB", "/rows/ticker=AAA"):
         table.replace_partitions(new(table, "AAA", "BBB"))
     assert values(table.read(), "ticker") == ["AAA", "CCC"]
     table.upsert(new(table, "BBB"), ["ticker", "note"])
     assert values(table.read()) == [("AAA", "new"), ("BBB", "new"), ("BBB", "old"), ("CCC", "old")]
 
 
+def test_a_table_that_a_killed_refresh_had_retired_is_recovered(table, monkeypatch):
+    with killed_at(monkeypatch, "/notes"):
+        table.replace_all(new(table, "AAA"))
+    assert values(table.read()) == []
+    table.recover()
+    assert values(table.read()) == OLD
+
+
 def test_stored_bars_are_sorted_within_their_files(spark, lake):
     lake.silver.replace_all(frame(spark, (series("AAA", range(5)) + series("AAA", range(5, 9), "1m"))[::-1]))
     [file] = Path(lake.silver.path).rglob("*.parquet")
