@@ -16,7 +16,8 @@ from barlake.schemas import BAR_KEY, FLAG, MEASURES, RAW_RECORD, RECORD_COLUMNS,
 # Among copies of a bar the greatest in this order survives: a later download has seen more of the volume.
 SURVIVOR_ORDER = ["volume", "close_price", "open_price", "high_price", "low_price"]
 
-_ONE_LINE = r"^[^\r\n]*+(?:\r?\n|\r)?\z"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ONE_LINE = rf'^(?:[^"\r\n]++|{_JSON_STRING})*+(?:\r?\n|\r)?\z'
 _ENVELOPE = schema(records=ArrayType(RAW_RECORD), complete=FLAG)
 
 
@@ -50,7 +51,7 @@ def with_records(files: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"records":'), "body", F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, _ENVELOPE, {"allowSingleQuotes": "false"})
     # Unpacking through a generator keeps later filters from being pushed down into a second parse.
-    unpacked = files.select("*", F.inline(F.array(F.when(F.col("body").rlike(_ONE_LINE), parsed))))
+    unpacked = files.select("*", F.inline(F.array(F.when(_is_one_line(F.col("body")), parsed))))
     readable = F.col("complete") & ~F.exists("records", lambda record: record.isNull())
     return unpacked.withColumn("records", F.when(readable, F.col("records"))).drop("body", "complete")
 
@@ -89,3 +90,9 @@ def deduplicate(bars: DataFrame) -> DataFrame:
 def clean_bars(files: DataFrame) -> DataFrame:
     """The Silver rows that :func:`series_files` files hold."""
     return deduplicate(usable_records(raw_records(files)))
+
+
+def _is_one_line(body: Column) -> Column:
+    """Whether a body is one line with sound strings. Quick searches spare most bodies the slow pattern."""
+    needs_a_look = F.greatest(*(body.contains(character) for character in "\n\r\t\\"))
+    return ~needs_a_look | body.rlike(_ONE_LINE)

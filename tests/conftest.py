@@ -20,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
