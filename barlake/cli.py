@@ -60,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--years-back", type=int, default=DEFAULT_YEARS_BACK)
         sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
         sub.add_argument("--indexes", nargs="+", default=[MARKET_INDEX], help="the tickers that are indexes")
+        sub.add_argument("--waves", type=int, default=1, help="land a long download in so many instalments")
         feed = sub.add_mutually_exclusive_group(required=True)
         feed.add_argument("--feed-url", help="the live feed's address, with {market}, {board} and {ticker}")
         feed.add_argument("--recording", help="a Parquet table of recorded feed attempts")
@@ -144,4 +145,4 @@ def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
         feed = LiveFeed(args.feed_url)
     else:
         feed = RecordedFeed(spark.read.schema(FEED_ATTEMPTS).parquet(args.recording))
-    return Loader(Lake.at(spark, args.lake), feed, args.as_of, indexes=args.indexes)
+    return Loader(Lake.at(spark, args.lake), feed, args.as_of, indexes=args.indexes, waves=args.waves)

@@ -36,10 +36,9 @@ def series_files(files: DataFrame) -> DataFrame:
     return with_series(files).where(F.col("ticker").isNotNull())
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The JSON files whose path names no series, to be set aside for a person to look at."""
-    unmatched = with_series(files).where(F.col("ticker").isNull())
-    return unmatched.select("file_path", F.lit("path names no series").alias("reason"), "body")
+def stray_files(files: DataFrame) -> DataFrame:
+    """The JSON files whose path names no series."""
+    return with_series(files).where(F.col("ticker").isNull())
 
 
 def with_records(files: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ class LoadResult(NamedTuple):
 class Loader:
     """Loads history up to ``as_of`` from a feed into a lake.
 
-    Every stage can be repeated, so a load that stopped anywhere is finished by starting it again.
+    Every stage can be repeated, so a load that stopped anywhere is finished by starting it again. Chunks are
+    landed in ``waves``, and a stop costs at most the fetching of one.
     """
 
     lake: Lake
@@ -54,6 +55,7 @@ class Loader:
     as_of: date
     loaded_at: datetime | None = None
     indexes: Collection[str] = (MARKET_INDEX,)
+    waves: int = 1
 
     def backfill(self, tickers: Iterable[str], years_back: int = DEFAULT_YEARS_BACK) -> LoadResult:
         """Fetch the tickers' missing history and republish them."""
@@ -84,8 +86,11 @@ class Loader:
             return LoadResult(task_id, outcomes, 0 if changed.is_empty else self._rebuild(task_id, changed))
 
     def _download(self, task_id: str, plan: DataFrame, refetch: bool) -> DataFrame:
-        self.lake.tasks.update(task_id, DOWNLOAD_STARTS_AT, "Downloading")
-        outcomes = land_chunks(self.lake.bronze, plan, self.feed, refetch)
+        def report(share: float) -> None:
+            progress = DOWNLOAD_STARTS_AT + int(share * (DOWNLOAD_ENDS_AT - DOWNLOAD_STARTS_AT))
+            self.lake.tasks.update(task_id, progress, "Downloading")
+
+        outcomes = land_chunks(self.lake.bronze, plan, self.feed, refetch, self.waves, report)
         self.lake.report("chunk_outcomes", task_id, outcomes)
         return outcomes
 

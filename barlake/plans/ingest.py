@@ -1,8 +1,9 @@
 """From the feed to Bronze: plan the chunks, fetch the missing ones and land them as files."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from barlake.schemas import CHUNK_KEY
 from barlake.scratch import materialize
 from barlake.sources.bronze import Bronze
 from barlake.sources.feed import Feed
+from barlake.sources.tables import hash_bucket
 
 log = logging.getLogger(__name__)
 
@@ -37,28 +39,38 @@ class Download(NamedTuple):
         return self.attempts.join(broadcast_if_small(pages), "response_id")
 
 
-def download(plan: DataFrame, feed: Feed, stored_files: DataFrame | None = None) -> Download:
-    """Ask the feed for the planned chunks, except those whose path is among ``stored_files``.
-
-    What counts as stored is fixed first, so a task that is repeated after files have landed decides alike.
-    """
-    marked = plan.withColumn("stored", F.lit(False)) if stored_files is None else mark_stored(plan, stored_files)
-    chunks = materialize(marked)
+def download(chunks: DataFrame, feed: Feed) -> Download:
+    """Ask the feed for those of the materialized chunks that are not marked as ``stored``."""
     attempts = feed.attempts(chunks.where(~F.col("stored")))
     outcomes = chunk_outcomes(chunks.join(scan_chunks(attempts), CHUNK_KEY, "left"))
     return Download(materialize(outcomes), attempts)
 
 
-def land_chunks(bronze: Bronze, plan: DataFrame, feed: Feed, refetch: bool = False) -> DataFrame:
+def land_chunks(
+    bronze: Bronze,
+    plan: DataFrame,
+    feed: Feed,
+    refetch: bool = False,
+    waves: int = 1,
+    on_progress: Callable[[float], None] = lambda share: None,
+) -> DataFrame:
     """Store the planned chunks that Bronze lacks, or all with ``refetch``, and return every outcome.
 
     A chunk that fails or is empty leaves Bronze as it was and does not stop the others. The files are the
-    only record of progress, so a restarted job fetches exactly what is still missing.
+    only record of progress, so a restarted job fetches exactly what is still missing. A download that takes
+    hours should land them in several ``waves``; before each, ``on_progress`` gets the share that is done.
     """
-    fetched = download(plan, feed, None if refetch else bronze.listing(near=plan))
-    bronze.land(fetched.complete_pages())
-    log.info("Download finished: %s", summarize_outcomes(fetched.outcomes()).first().asDict())
-    return fetched.outcomes()
+    # What is stored is fixed before any file lands, so that a repeated task cannot see it differently.
+    marked = plan.withColumn("stored", F.lit(False)) if refetch else mark_stored(plan, bronze.listing(near=plan))
+    chunks, landed = materialize(marked), []
+    for wave in range(waves):
+        on_progress(wave / waves)
+        fetched = download(chunks.where(hash_bucket(["file_path"], waves) == wave), feed)
+        bronze.land(fetched.complete_pages())
+        landed.append(fetched.outcomes())
+    outcomes = reduce(DataFrame.union, landed)
+    log.info("Download finished: %s", summarize_outcomes(outcomes).first().asDict())
+    return outcomes
 
 
 def ingest(bronze: Bronze, feed: Feed, tickers: Iterable[str], years_back: int, as_of: date) -> DataFrame:

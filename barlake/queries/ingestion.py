@@ -8,6 +8,7 @@ from barlake.plans.ingest import download, land_chunks
 from barlake.queries import shared_sql as sql
 from barlake.queries.snapshot import AS_OF, recorded_feed, restore_lake, table
 from barlake.schemas import CHUNK_KEY, RECORD_COLUMNS
+from barlake.scratch import materialize
 
 BACKFILL_PLAN_SQL = f"WITH {sql.PLAN} SELECT * FROM plan"
 
@@ -22,8 +23,7 @@ PENDING_CHUNKS_SQL = f"{BACKFILL_PLAN_SQL} ANTI JOIN bronze_files USING (file_pa
 
 def pending_chunks(spark: SparkSession, snapshot: str) -> DataFrame:
     """The planned chunks that are not stored yet: what a load would ask the feed for."""
-    marked = chunks.mark_stored(backfill_plan(spark, snapshot), table(spark, snapshot, "bronze_files"))
-    return marked.where(~F.col("stored")).drop("stored")
+    return _marked_plan(spark, snapshot).where(~F.col("stored")).drop("stored")
 
 
 FEED_SCAN_SQL = f"WITH RECURSIVE {sql.FEED_SCANS} SELECT * FROM scans"
@@ -101,8 +101,7 @@ FROM ({BRONZE_INGEST_SQL}) GROUP BY ticker"""
 
 def ingest_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Per ticker, the chunks that a download run saves, skips, finds empty or fails on. Writes no file."""
-    stored = table(spark, snapshot, "bronze_files")
-    fetched = download(backfill_plan(spark, snapshot), recorded_feed(spark, snapshot), stored)
+    fetched = download(materialize(_marked_plan(spark, snapshot)), recorded_feed(spark, snapshot))
     return chunks.summarize_outcomes(fetched.outcomes(), "ticker")
 
 
@@ -130,7 +129,7 @@ SELECT * FROM records WHERE {" OR ".join(f"{column} IS NOT NULL" for column in R
 def bronze_scan(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every raw record that has any field, with the file and series it came from, before any cleaning."""
     files = restore_lake(spark, snapshot, "bronze").bronze.files()
-    return cleaning.raw_records(cleaning.with_series(files)).dropna("all", subset=list(RECORD_COLUMNS.values()))
+    return cleaning.raw_records(files).dropna("all", subset=list(RECORD_COLUMNS.values()))
 
 
 BRONZE_INVENTORY_SQL = r"""
@@ -170,3 +169,7 @@ GROUP BY ticker"""
 def ticker_discovery(spark: SparkSession, snapshot: str) -> DataFrame:
     """The tickers that have raw data, as a resync finds them."""
     return chunks.discover_tickers(table(spark, snapshot, "bronze_files"))
+
+
+def _marked_plan(spark: SparkSession, snapshot: str) -> DataFrame:
+    return chunks.mark_stored(backfill_plan(spark, snapshot), table(spark, snapshot, "bronze_files"))

@@ -1,5 +1,6 @@
 """Bronze: the folder of raw JSON files, one per downloaded chunk."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from barlake.functions.paths import SERIES_FOLDERS, escape_path, series_of_path, top_name
-from barlake.operators.cleaning import with_series
+from barlake.operators.cleaning import is_json_file, with_series
 from barlake.operators.pages import decode_pages
 from barlake.operators.targets import Targets
 from barlake.schemas import RECORD_COLUMNS, TEXT, schema
 from barlake.settings import INLINE_TARGETS, setting
-from barlake.sources.files import Layout, find_folders, list_files, relative_path, write_files
+from barlake.sources.files import Layout, find_folders, list_files, relative_path, with_bodies, write_files
 from barlake.sources.folders import Folders, literal_path
 from barlake.sources.tables import empty_frame
 
@@ -34,9 +35,16 @@ class Bronze:
         """
         return list_files(self.spark, self.root, None if near is None else near.select(top_name("file_path")))
 
-    def files(self) -> DataFrame:
-        """``file_path`` and ``body`` of the JSON files. Filters on the path are applied before reading."""
-        return self._read([self.root] if Folders(self.spark, self.root).exists(self.root) else [])
+    def files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
+        """``file_path`` and ``body`` of the JSON files that ``choose`` keeps, judging by the path alone.
+
+        Other files are not opened. A folder of very many tickers is listed and read entirely in tasks, because
+        the list of its files would outgrow the one process in which Spark's reader keeps it.
+        """
+        tickers = Folders(self.spark, self.root).count(self.root)
+        if tickers > setting(self.spark, INLINE_TARGETS):
+            return with_bodies(choose(self.listing().where(is_json_file())), self.root)
+        return choose(self._read([self.root] if tickers else []))
 
     def files_of(self, targets: Targets) -> DataFrame:
         """The JSON files of the given tickers, with the series that each belongs to.
@@ -44,11 +52,16 @@ class Bronze:
         A ticker's folders may lie at any depth, as in an archive. They are looked for without entering other
         tickers' folders, so refreshing a few tickers does not cost a listing of all files.
         """
+
+        def choose(files: DataFrame) -> DataFrame:
+            return targets.select(with_series(files), spread_by="file_path")
+
         most = setting(self.spark, INLINE_TARGETS)
         folders = find_folders(self.spark, self.root, SERIES_FOLDERS).withColumns(series_of_path(F.col("path")))
         found = targets.select(folders, spread_by="path").orderBy("path").take(most + 1)
-        files = self._read([f"{self.root}/{folder.path}" for folder in found] if len(found) <= most else [self.root])
-        return targets.select(with_series(files), spread_by="file_path")
+        if len(found) > most:
+            return self.files(choose)
+        return choose(self._read([f"{self.root}/{folder.path}" for folder in found]))
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`files` as a stream that delivers every path once, however old the file is."""

@@ -1,8 +1,9 @@
 """Folder trees of individually named text files.
 
-Spark's writers choose their own file names and its readers skip empty files, so writing and listing run in
-tasks on PyArrow's file systems. Reading is left to Spark. As in Spark, names that start with a dot or an
-underscore are invisible; :func:`barlake.functions.paths.escape_path` keeps data from getting such a name.
+Spark's writers choose their own file names, and its readers skip empty files and gather the list of all files
+in one process. So named files are written, listed and, if they are very many, read in tasks, on PyArrow's file
+systems. As in Spark, names that start with a dot or an underscore are invisible;
+:func:`barlake.functions.paths.escape_path` keeps data from getting such a name.
 """
 
 import re
@@ -18,9 +19,11 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from barlake.functions.paths import escape_path, percent_decode, unescape_path
-from barlake.scratch import unique_name
+from barlake.schemas import schema
+from barlake.scratch import materialize, unique_name
 from barlake.settings import core_count
 from barlake.sources.folders import Folders
 
@@ -30,6 +33,7 @@ _LOCATION = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)",
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _LISTING_BATCH = 10_000
+_TASK_BYTES = 128 * 1024 * 1024
 
 
 class Layout(NamedTuple):
@@ -59,7 +63,7 @@ def gather_files(parts: DataFrame, file_key: Sequence[str], order: Sequence[Colu
 
 
 def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of the files at every depth below ``root``, empty ones included.
+    """``file_path``, ``disk_path`` and ``size_bytes`` of the files at every depth below ``root``, empty ones too.
 
     ``folders``, a column of top-level names, restricts the listing to those. Folders are dealt out anew two
     levels further down, so a ticker that holds a large part of all files is listed year by year.
@@ -69,7 +73,24 @@ def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None)
     else:
         top = _folder_entries(folders, F.concat(escape_path(folders[0]), F.lit("/"))).distinct()
     entries = _list_deeper(_dealt_out(_list_deeper(_dealt_out(top), root, levels=2)), root)
-    return entries.select(unescape_path(F.col("path")).alias("file_path"), "size_bytes")
+    return entries.toDF("disk_path", "size_bytes").withColumn("file_path", unescape_path(F.col("disk_path")))
+
+
+def with_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Add its ``body`` to each of the files that :func:`list_files` found, reading evenly sized shares."""
+    spark, listed = files.sparkSession, materialize(files)
+    qualified = Folders(spark, root).qualified(root)
+    tasks = max(core_count(spark), (listed.agg(F.sum("size_bytes")).first()[0] or 0) // _TASK_BYTES)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_location(qualified)
+        for batch in batches:
+            for index, path in enumerate(batch["disk_path"].to_pylist()):
+                with system.open_input_file(f"{base}/{path}") as stream:
+                    yield batch.slice(index, 1).append_column("body", pa.array([stream.read()]))
+
+    bodies = listed.repartition(tasks, "disk_path").mapInArrow(read, schema(listed.schema, body=BinaryType()))
+    return bodies.withColumn("body", F.col("body").cast("string"))
 
 
 def find_folders(spark: SparkSession, root: str, pattern: str) -> DataFrame:

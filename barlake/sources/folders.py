@@ -34,6 +34,10 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def count(self, folder: str) -> int:
+        """How many :meth:`names` a folder has, without fetching them."""
+        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+
     def make(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

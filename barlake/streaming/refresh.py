@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.operators.cleaning import clean_bars, deduplicate, rejected_files, series_files
+from barlake.operators.cleaning import clean_bars, deduplicate, series_files, stray_files
 from barlake.operators.targets import Targets
-from barlake.plans.transform import refresh_gold
+from barlake.plans.transform import refresh_gold, set_aside
 from barlake.schemas import TEXT, schema
 from barlake.scratch import materialize
 from barlake.sources.lake import Lake
@@ -29,7 +29,7 @@ def keep_lake_current(
 
     def handle(files: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
-        lake.report("rejected_files", batch, rejected_files(files))
+        set_aside(lake, stray_files(files), batch)
         bars = materialize(clean_bars(series_files(files)))
         concerned = Targets.exactly(bars)
         if concerned.is_empty:

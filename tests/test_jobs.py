@@ -1,8 +1,10 @@
 """The jobs that change Silver and Gold: their scope, their reports, and stopping and repeating them."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -161,6 +163,25 @@ def test_a_stopped_backfill_is_finished_without_fetching_again(spark, loader, mo
     ]
 
 
+def test_a_download_in_waves_keeps_what_it_landed_and_reports_its_progress(spark, loader):
+    tickers = [f"T{number:02d}" for number in range(12)]
+    recording = numbered(row for ticker in tickers for row in attempts(ticker, (0, 200, page(1))))
+    feed, asked = RecordedFeed(frame(spark, recording, FEED_ATTEMPTS)), []
+
+    def answer_twice(chunks):
+        asked.append(chunks)
+        if len(asked) > 2:
+            raise ConnectionError
+        return feed.attempts(chunks)
+
+    with pytest.raises(ConnectionError):
+        replace(loader, feed=SimpleNamespace(attempts=answer_twice), waves=3).backfill(tickers, years_back=1)
+    assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 30, 50, 100]
+    landed = len(read_tree(loader.lake.bronze.root))
+    outcomes = Counter(values(replace(loader, feed=feed, waves=2).backfill(tickers, years_back=1).outcomes, "outcome"))
+    assert 0 < landed < 12 and outcomes == {"SKIP": landed, "SUCCESS": 12 - landed, "EMPTY": 12 * 16}
+
+
 def test_an_interrupted_task_is_revoked_and_can_be_withdrawn(lake):
     with pytest.raises(KeyboardInterrupt), lake.tasks.track("AAA") as task_id:
         raise KeyboardInterrupt
