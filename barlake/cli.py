@@ -16,6 +16,7 @@ from barlake.plans.backfill import Loader, NothingToResync
 from barlake.queries import catalog
 from barlake.schemas import DAILY, FEED_ATTEMPTS
 from barlake.session import build_session
+from barlake.settings import bulk_listing
 from barlake.sources.feed import LiveFeed, RecordedFeed
 from barlake.sources.lake import Lake
 from barlake.streaming.refresh import keep_lake_current
@@ -114,7 +115,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in new raw files as a stream."""
     run = StreamRun(f"{args.lake}/checkpoints/watch", args.every)
-    keep_lake_current(Lake.at(spark, args.lake), run).awaitTermination()
+    with bulk_listing(spark):
+        keep_lake_current(Lake.at(spark, args.lake), run).awaitTermination()
 
 
 def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -5,6 +5,8 @@ change and its percent range. Each series gets a mixture of two normal distribut
 mixture is fitted to a fine histogram instead of to the bars, so its cost does not grow with the series.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, WindowSpec
@@ -16,6 +18,7 @@ from barlake.operators.series import over_series, trailing
 from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, SERIES
 from barlake.scratch import materialize
+from barlake.settings import task_count
 
 # One basis point, in percent. It is added to every move so that a flat bar has a logarithm.
 _LEAST_MOVE = 0.01
@@ -23,8 +26,14 @@ _BIN_WIDTH = 0.02
 
 # This share of bars at either end is pulled in, so that a few bad prints do not become a regime.
 _TAIL_SHARE = 0.02
+
+# A fit ends once no bin's probability changes by more than this in a step.
+_SETTLED = 1e-3
 _MAX_STEPS = 200
 
+# About this many series are fitted side by side, because one histogram is too small to keep NumPy busy.
+_BATCH_SERIES = 100
+
 
 def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> DataFrame:
     """Every bar with its ``activity`` over ``period`` bars, its ``turbulent_probability`` and its ``regime``.
@@ -38,15 +47,21 @@ def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> Data
         moves = rows.withColumn("log_move", F.log(move + _LEAST_MOVE))
         return moves.withColumn("activity", F.avg("log_move").over(trailing(window, period)))
 
-    def fit(key: tuple[str, str], histogram: pd.DataFrame) -> pd.DataFrame:
-        histogram = histogram.sort_values("bin")
-        levels, counts = (histogram["bin"].to_numpy() + 0.5) * _BIN_WIDTH, histogram["count"].to_numpy()
-        line = _log_odds_line(levels, counts) if counts.sum() >= min_bars else (np.nan, np.nan)
-        return pd.DataFrame([(*key, *line)], columns=[*SERIES, "intercept", "slope"])
+    def fit(histograms: pd.DataFrame) -> pd.DataFrame:
+        histograms = histograms.sort_values([*SERIES, "bin"])
+        series_no = histograms.groupby(SERIES, sort=False).ngroup().to_numpy()
+        levels, counts = (histograms["bin"].to_numpy() + 0.5) * _BIN_WIDTH, histograms["count"].to_numpy()
+        intercept, slope = np.where(
+            np.bincount(series_no, counts) >= min_bars, _log_odds_lines(series_no, levels, counts), np.nan
+        )
+        return histograms[SERIES].drop_duplicates().assign(intercept=intercept, slope=slope)
 
     activity = materialize(over_series(bars, measure, before=period).select(*BAR_KEY, "activity"))
     histograms = activity.groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
-    models = histograms.groupBy(*SERIES).applyInPandas(
+    series = activity.agg(F.approx_count_distinct(F.xxhash64(*SERIES))).first()[0]
+    batch = F.pmod(F.xxhash64(*SERIES), F.lit(1 + series // _BATCH_SERIES))
+    batches = histograms.withColumn("batch", batch).repartition(task_count(bars.sparkSession), "batch")
+    models = batches.groupBy("batch").applyInPandas(
         fit, "ticker string, bar_interval string, intercept double, slope double"
     )
     probability = 1 / (1 + F.exp(-F.col("intercept") - F.col("slope") * F.col("activity")))
@@ -57,24 +72,36 @@ def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> Data
     )
 
 
-def _log_odds_line(levels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Fit two normals by expectation-maximization, and return the log odds of the upper one as a line.
+def _log_odds_lines(series_no: np.ndarray, levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Fit two normals per series by expectation-maximization; give the upper one's log odds as a line.
 
     They share one variance. That makes the log odds linear, so more activity never means a calmer regime.
+    The result has a row of intercepts and a row of slopes, with NaN for a series that has a single level.
     """
-    shares = counts / counts.sum()
-    levels = np.clip(levels, *levels[np.searchsorted(shares.cumsum(), [_TAIL_SHARE, 1 - _TAIL_SHARE])])
-    if levels[0] == levels[-1]:
-        return np.nan, np.nan
-    turbulent = (levels > shares @ levels).astype(float)
-    for _ in range(_MAX_STEPS):
-        weights = np.stack([1 - turbulent, turbulent]) * shares
-        sizes = weights.sum(axis=1)
-        means = weights @ levels / sizes
-        variance = (weights * (levels - means[:, None]) ** 2).sum() + _BIN_WIDTH**2
-        slope = (means[1] - means[0]) / variance
-        intercept = np.log(sizes[1] / sizes[0]) - slope * means.mean()
-        before, turbulent = turbulent, (1 + np.tanh((intercept + slope * levels) / 2)) / 2
-        if np.abs(turbulent - before).max() < 1e-3:
-            break
-    return intercept, slope
+    total = partial(np.bincount, series_no)
+    shares, levels = counts / total(counts)[series_no], _pull_in_tails(series_no, levels, counts)
+    turbulent = (levels > total(shares * levels)[series_no]).astype(float)
+    lines = np.full((2, series_no[-1] + 1), np.nan)
+    unsettled = (total(turbulent) > 0) & (total(1 - turbulent) > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for _ in range(_MAX_STEPS):
+            weights = np.stack([1 - turbulent, turbulent]) * shares
+            sizes = np.stack([total(weight) for weight in weights])
+            means = np.stack([total(weight * levels) for weight in weights]) / sizes
+            variance = total((weights * (levels - means[:, series_no]) ** 2).sum(axis=0)) + _BIN_WIDTH**2
+            slope = (means[1] - means[0]) / variance
+            intercept = np.log(sizes[1] / sizes[0]) - slope * means.mean(axis=0)
+            lines = np.where(unsettled, [intercept, slope], lines)
+            before, turbulent = turbulent, (1 + np.tanh((intercept[series_no] + slope[series_no] * levels) / 2)) / 2
+            unsettled &= total(np.abs(turbulent - before) >= _SETTLED) > 0
+            if not unsettled.any():
+                break
+    return lines
+
+
+def _pull_in_tails(series_no: np.ndarray, levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Clip the ascending levels of each series to its two tail quantiles."""
+    sizes = np.bincount(series_no, counts)
+    ranks = (sizes.cumsum() - sizes + np.ceil(share * sizes) for share in (_TAIL_SHARE, 1 - _TAIL_SHARE))
+    lowest, highest = (levels[np.searchsorted(counts.cumsum(), rank)] for rank in ranks)
+    return np.clip(levels, lowest[series_no], highest[series_no])

@@ -71,8 +71,9 @@ def raw_records(files: DataFrame) -> DataFrame:
 
 def usable_records(records: DataFrame) -> DataFrame:
     """The records that have a readable time, added as ``ts``, and a close. Other measures may be null."""
-    timed = records.withColumn("ts", F.explode(F.array(parse_timestamp(F.col("begin_text")))))
-    return timed.where(F.col("ts").isNotNull() & F.col("close_price").isNotNull())
+    ts = F.when(F.col("close_price").isNotNull(), parse_timestamp(F.col("begin_text")))
+    # Behind a generator, the filter is not pushed down into a second decoding of the record.
+    return records.withColumn("ts", F.explode(F.array(ts))).where(F.col("ts").isNotNull())
 
 
 def surviving_copy() -> Column:

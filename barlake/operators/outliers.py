@@ -31,19 +31,34 @@ def _changes(rows: DataFrame) -> DataFrame:
     return changes.where("owned").select(*BAR_KEY, "piece", "price_change").dropna()
 
 
-def _is_outside(change: str, mean: Column, deviation: Column, deviations: float) -> Column:
-    return F.abs(F.col(change) - mean) > deviations * deviation + _MARGIN
+def _pass_figures(remaining: Column, mean: str, deviation: str) -> dict[str, Column]:
+    """The aggregates that one pass needs of the changes that remain in a series."""
+    return {
+        mean: F.avg(remaining),
+        deviation: F.stddev_pop(remaining),
+        "lowest": F.min(remaining),
+        "highest": F.max(remaining),
+    }
+
+
+def _outside_limits(mean: str, deviation: str, deviations: float) -> dict[str, Column]:
+    """Whether a row's own change, and its series' lowest and highest, lie too far from the mean."""
+    reach = deviations * F.col(deviation) + _MARGIN
+    return {name: F.abs(F.col(name) - F.col(mean)) > reach for name in ("price_change", "lowest", "highest")}
 
 
 def _clip_in_place(changes: DataFrame, deviations: float, passes: int) -> DataFrame:
-    series = whole(piece_window())
-    remaining = F.when(F.col("round_no").isNull(), F.col("price_change"))
-    mean, deviation = F.avg(remaining).over(series), F.stddev_pop(remaining).over(series)
-    is_outside = _is_outside("price_change", mean, deviation, deviations)
-    changes = changes.withColumn("round_no", F.lit(None).cast("int"))
+    """One window per pass. Once a series' extremes lie within its limits, its other rows skip the later passes."""
+    series, is_removed = whole(piece_window()), F.col("round_no").isNotNull()
+    figures = _pass_figures(F.when(~is_removed, F.col("price_change")), "mean", "deviation")
+    windowed = {name: figure.over(series) for name, figure in figures.items()}
+    outside = _outside_limits("mean", "deviation", deviations)
+    judged = changes.withColumn("round_no", F.lit(None).cast("int"))
     for number in range(1, passes + 1):
-        changes = changes.withColumn("round_no", F.coalesce("round_no", F.when(is_outside, number)))
-    return changes
+        round_no = F.coalesce("round_no", F.when(outside["price_change"], number)).alias("round_no")
+        unsettled = judged.withColumns(windowed).where(is_removed | outside["lowest"] | outside["highest"])
+        judged = unsettled.select(*changes.columns, round_no)
+    return judged
 
 
 def _clip_by_scans(changes: DataFrame, deviations: float, passes: int) -> DataFrame:
@@ -52,19 +67,10 @@ def _clip_by_scans(changes: DataFrame, deviations: float, passes: int) -> DataFr
     removed_in, found = F.lit(None).cast("int"), []
     for number in range(1, passes + 1):
         mean, deviation = f"mean_{number}", f"deviation_{number}"
-        remaining = F.when(removed_in.isNull(), F.col("price_change"))
-        limits = materialize(
-            judged.groupBy(*SERIES, *found).agg(
-                F.avg(remaining).alias(mean),
-                F.stddev_pop(remaining).alias(deviation),
-                F.min(remaining).alias("lowest"),
-                F.max(remaining).alias("highest"),
-            )
-        )
-        outside = {
-            name: _is_outside(name, F.col(mean), F.col(deviation), deviations)
-            for name in ("lowest", "highest", "price_change")
-        }
+        figures = _pass_figures(F.when(removed_in.isNull(), F.col("price_change")), mean, deviation)
+        aggregates = (figure.alias(name) for name, figure in figures.items())
+        limits = materialize(judged.groupBy(*SERIES, *found).agg(*aggregates))
+        outside = _outside_limits(mean, deviation, deviations)
         if limits.where(outside["lowest"] | outside["highest"]).isEmpty():
             break
         found += [mean, deviation]

@@ -4,12 +4,14 @@ An *attempt* is one try at one page of one chunk. A page is a JSON object whose
 header, ``columns``, and positional rows, ``data``.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.tickers import interval_label
 from barlake.operators.cleaning import usable_records
-from barlake.schemas import BAR_KEY, CHUNK_KEY, MEASURES, RECORD_COLUMNS, TEXT_FIELDS
+from barlake.schemas import BAR_KEY, CHUNK_KEY, MEASURES, NUMBER_FIELDS, RECORD_COLUMNS, TEXT_FIELDS
 
 # The feed's protocol: rows in a full page, tries per request, and the statuses that are worth another try.
 PAGE_ROWS = 500
@@ -38,17 +40,10 @@ def decode_pages(attempts: DataFrame) -> DataFrame:
         F.reverse(F.slice("header", 1, F.array_size("cells"))).alias("names_backwards"),
         F.reverse(F.slice("cells", 1, F.array_size("header"))).alias("cells_backwards"),
     )
-    cells = {
-        f"{column}_cell": F.get("cells_backwards", F.array_position("names_backwards", field).try_cast("int") - 1)
-        for field, column in RECORD_COLUMNS.items()
-    }
-    texts = {column: F.col(f"{column}_cell").try_cast("string") for column in RECORD_COLUMNS.values()}
-    numbers = {
-        column: _number(F.col(f"{column}_cell"), F.col(column))
-        for field, column in RECORD_COLUMNS.items()
-        if field not in TEXT_FIELDS
-    }
-    return paired.withColumns(cells).withColumns(texts).withColumns(numbers).select(*carried, "row_no", *texts)
+    converted = paired.withColumns({"texts": _cells(TEXT_FIELDS, _text), "numbers": _cells(NUMBER_FIELDS, _number)})
+    values = {field: F.col("texts")[index] for index, field in enumerate(TEXT_FIELDS)}
+    values |= {field: F.col("numbers")[index] for index, field in enumerate(NUMBER_FIELDS)}
+    return converted.select(*carried, "row_no", *(values[field].alias(name) for field, name in RECORD_COLUMNS.items()))
 
 
 def page_bars(attempts: DataFrame) -> DataFrame:
@@ -135,10 +130,26 @@ def _with_page(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _number(cell: Column, text: Column) -> Column:
+def _cells(fields: Sequence[str], convert: Callable[[Column], Column]) -> Column:
+    """A row's last cell for each of the fields, converted.
+
+    Spelled out field by field, the generated method would be too long for the JVM to compile, and thrice as slow.
+    """
+
+    def last_cell(field: Column) -> Column:
+        return F.get("cells_backwards", F.array_position("names_backwards", field).cast("int") - 1)
+
+    return F.transform(F.transform(F.lit(list(fields)), last_cell), convert)
+
+
+def _text(cell: Column) -> Column:
+    return cell.try_cast("string")
+
+
+def _number(cell: Column) -> Column:
     """A JSON number, or a string that holds a plain decimal number; null for any other cell."""
-    is_number = text.rlike(_PLAIN_DECIMAL) | F.schema_of_variant(cell).rlike("^(DOUBLE|DECIMAL)")
-    return F.when(is_number, text.try_cast("double"))
+    needs_a_look = F.schema_of_variant(cell).isin("STRING", "BOOLEAN")
+    return F.when(~needs_a_look | _text(cell).rlike(_PLAIN_DECIMAL), cell.try_cast("double"))
 
 
 def _start_of_chunk() -> list[Column]:

@@ -12,17 +12,20 @@ seconds). Cutting costs a scan of the key columns; the bars themselves are still
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.times import bar_date
-from barlake.operators.skew import broadcast_if_small, heavy_keys, join_lookup
+from barlake.operators.skew import broadcast_if_small, heavy_keys, join_lookup, large_keys
 from barlake.schemas import SERIES
 from barlake.scratch import materialize
-from barlake.settings import MIN_PIECE_ROWS, setting
+from barlake.settings import INLINE_TARGETS, MIN_PIECE_ROWS, core_count, setting, task_count
 
 PIECE = [*SERIES, "piece"]
 
+# Hashing gives some tasks several pieces and others none. With a few tasks per core, that evens out.
+_TASKS_PER_CORE = 4
+
 
 class Pieces(NamedTuple):
     """Bars assigned to pieces, and whether any series has more than one.
@@ -80,12 +83,12 @@ def split_series(bars: DataFrame, before: int = 0, after: int = 0) -> Pieces:
     unsplit = {"piece": F.lit(0), "owned": F.lit(True), "rows_before": unknown, "rows_in_all": unknown}
     if heavy is None:
         return Pieces(bars.repartition("ticker").withColumns(unsplit), is_split=False)
-    suspects = bars if heavy.keys is None else bars.where(F.col("ticker").isin({key.ticker for key in heavy.keys}))
-    days = _day_positions(suspects).where(F.col("rows_in_all") > heavy.shares.heavy_rows)
+    days = _day_positions(bars, heavy.keys).where(F.col("rows_in_all") > heavy.shares.heavy_rows)
     routes = broadcast_if_small(materialize(_route_days(days, heavy.shares.piece_rows, before, after)))
     routed = bars.withColumn("day", bar_date()).join(routes, [*SERIES, "day"], "left")
     filled = (F.coalesce(name, default).alias(name) for name, default in unsplit.items())
-    return Pieces(routed.select(*bars.columns, *filled).repartition("ticker", "piece"), is_split=True)
+    tasks = max(task_count(bars.sparkSession), _TASKS_PER_CORE * core_count(bars.sparkSession))
+    return Pieces(routed.select(*bars.columns, *filled).repartition(tasks, "ticker", "piece"), is_split=True)
 
 
 def over_series(
@@ -141,8 +144,10 @@ def _number_short_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def _day_positions(bars: DataFrame) -> DataFrame:
-    """Per series and day, the number of bars before it, up to its end, and in the whole series."""
+def _day_positions(bars: DataFrame, long_series: list[Row]) -> DataFrame:
+    """Per day of the long series' tickers, the number of bars before it, up to its end, and in its series."""
+    if len(long_series) <= setting(bars.sparkSession, INLINE_TARGETS):
+        bars = bars.where(F.col("ticker").isin({series.ticker for series in long_series}))
     by_day = Window.partitionBy(*SERIES).orderBy("day")
     rows_through = F.sum("count").over(so_far(by_day))
     return (
@@ -178,11 +183,12 @@ def _route_days(days: DataFrame, piece_rows: int, before: int, after: int) -> Da
 def _drop_old_days(bars: DataFrame, limit: int) -> DataFrame:
     """Spare the shuffle the days of long series that hold none of their newest bars; count those rows."""
     long_enough = max(limit, setting(bars.sparkSession, MIN_PIECE_ROWS))
-    if bars.groupBy(*SERIES).count().where(F.col("count") > long_enough).isEmpty():
+    long_series = large_keys(bars, SERIES, long_enough)
+    if not long_series:
         return bars.withColumn("dropped_rows", F.lit(0))
     length = F.col("rows_in_all")
     first_days = (
-        _day_positions(bars)
+        _day_positions(bars, long_series)
         .where((length > long_enough) & (F.col("rows_through") > length - max(limit, 1)))
         .groupBy(*SERIES)
         .agg(F.min("day").alias("first_day"), F.min("rows_before").alias("dropped_rows"))

@@ -25,29 +25,36 @@ class Shares(NamedTuple):
 
 
 class HeavyKeys(NamedTuple):
-    """A table's shares, and its heavy ``keys``, unless there are too many to list."""
+    """A table's shares, and those of its :func:`large_keys` that are heavy."""
 
     shares: Shares
-    keys: list[Row] | None
+    keys: list[Row]
 
 
 def fair_shares(rows: DataFrame) -> Shares:
+    """The shares for a table of this many rows on this many tasks."""
     spark = rows.sparkSession
     floor, per_task = setting(spark, MIN_PIECE_ROWS), rows.count() // task_count(spark)
     return Shares(max(floor, per_task // 2), max(floor, per_task // _PIECES_PER_TASK))
 
 
+def large_keys(rows: DataFrame, keys: list[str], more_than: int) -> list[Row]:
+    """The keys with ``more_than`` rows and their ``size``, largest first.
+
+    A list that is longer than the setting ``INLINE_TARGETS`` was cut off, and only shows that there are many.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > more_than)
+    return sizes.orderBy(F.desc("size")).take(setting(rows.sparkSession, INLINE_TARGETS) + 1)
+
+
 def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys | None:
     """Find the keys that are too large for one task, reading only the key columns; ``None`` if none is."""
-    spark = rows.sparkSession
-    most = setting(spark, INLINE_TARGETS)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > setting(spark, MIN_PIECE_ROWS)).orderBy(F.desc("size")).take(most + 1)
-    if not largest:
+    large = large_keys(rows, keys, setting(rows.sparkSession, MIN_PIECE_ROWS))
+    if not large:
         return None
     shares = fair_shares(rows)
-    heavy = [key for key in largest if key.size > shares.heavy_rows]
-    return HeavyKeys(shares, heavy if len(heavy) <= most else None) if heavy else None
+    heavy = [key for key in large if key.size > shares.heavy_rows]
+    return HeavyKeys(shares, heavy) if heavy else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

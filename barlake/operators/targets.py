@@ -30,8 +30,8 @@ class Targets:
         """The non-null values of the ``ticker`` column, fixed as they are now."""
         inline = setting(rows.sparkSession, INLINE_TARGETS)
         table = materialize(rows.select("ticker").dropna().distinct())
-        head = table.limit(inline + 1).collect()
-        return cls(table, tuple(sorted(row.ticker for row in head)) if len(head) <= inline else None)
+        head = table.orderBy("ticker").take(inline + 1)
+        return cls(table, tuple(row.ticker for row in head) if len(head) <= inline else None)
 
     @classmethod
     def requested(cls, requests: DataFrame) -> Targets | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import accounts
 from barlake.schemas import LONG, OWNERS, SAVED_ANALYSES, schema
-from barlake.scratch import materialize, unique_name
+from barlake.scratch import unique_name
 from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket, write_report
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ class Registry:
         self.owners.recover()
         stored = self.owners.read()
         added = accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id")
-        self.owners.merge(added, added.unionByName)
+        self.owners.upsert(added, ["username"])
         rejects = accounts.rejected_signups(signups, self.owners.read())
         log.info("Rejected %d signups", write_report(rejects, f"{self.reports}/rejected_signups", unique_name()))
 
@@ -41,14 +41,13 @@ class Registry:
         default the stored ones. Invalid saves go to the report ``rejected_saves`` under the label ``run``.
         """
         judged = accounts.judge_saves(saves, self.owners.read() if owners is None else owners)
-        changes = materialize(accounts.net_changes(judged))
 
-        def combine(stored: DataFrame) -> DataFrame:
+        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             added = accounts.new_analyses(stored, changes)
             numbered = accounts.with_unused_ids(added, "created_by_save", self.analyses.read(), "analysis_id")
             return accounts.updated_analyses(stored, changes).unionByName(numbered)
 
-        self.analyses.merge(changes, combine)
+        self.analyses.merge(accounts.net_changes(judged), combine)
         rejects = judged.where(F.col("reason").isNotNull()).select(*saves.columns, "reason").distinct()
         rejected = write_report(rejects, f"{self.reports}/rejected_saves", run or unique_name())
         log.info("Rejected %d saves", rejected)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake import schemas
 from barlake.operators.skew import spread
 from barlake.scratch import new_folder
+from barlake.settings import core_count
 from barlake.sources.feed import RecordedFeed
 from barlake.sources.folders import Folders
 from barlake.sources.lake import Lake
 from barlake.sources.tables import empty_frame
+from barlake.streaming.runner import REPLAY_BATCHES, replay, replay_in_place
 
 # The day that snapshots describe, and the time at which their loads count as published.
 AS_OF = date(2024, 3, 15)
@@ -39,6 +41,14 @@ def table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{snapshot}/{name}.parquet")
 
 
+def table_stream(spark: SparkSession, snapshot: str, name: str, *columns: str) -> DataFrame:
+    """A table, or some of its columns, as a stream of several batches. It is copied only if it has few files."""
+    rows = table(spark, snapshot, name).select(*(columns or TABLES[name].names))
+    if len(rows.inputFiles()) >= REPLAY_BATCHES * core_count(spark):
+        return replay_in_place(spark, f"{snapshot}/{name}.parquet", rows.schema)
+    return replay(rows, new_folder(spark, "inbox"))
+
+
 def silver_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """The clean bars."""
     return table(spark, snapshot, "silver_bars")

@@ -10,12 +10,14 @@ from barlake.plans.registry import Registry
 from barlake.queries import shared_sql as sql
 from barlake.queries.layers import BRONZE_TO_GOLD_SQL
 from barlake.queries.records import LATEST_STATE_SQL
-from barlake.queries.snapshot import LOADED_AT, recorded_feed, restore_lake, silver_bars, table
+from barlake.queries.snapshot import LOADED_AT, restore_lake, table, table_stream
+from barlake.schemas import BAR_KEY
 from barlake.scratch import new_folder
+from barlake.settings import bulk_listing
 from barlake.sources.tables import Table
 from barlake.streaming import bars, feed, records
 from barlake.streaming.refresh import keep_lake_current
-from barlake.streaming.runner import REPLAY_BATCHES, StreamRun, replay
+from barlake.streaming.runner import REPLAY_BATCHES, StreamRun
 
 INCREMENTAL_REFRESH_SQL = f"""
 WITH fresh AS ({BRONZE_TO_GOLD_SQL})
@@ -26,7 +28,8 @@ def incremental_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """Gold after the raw files were taken in as a stream, each batch rebuilding only its own tickers."""
     lake = restore_lake(spark, snapshot, "bronze", "silver", "gold")
     files_per_batch = math.ceil(table(spark, snapshot, "bronze_files").count() / REPLAY_BATCHES)
-    keep_lake_current(lake, StreamRun(new_folder(spark, "stream")), files_per_batch, LOADED_AT).awaitTermination()
+    with bulk_listing(spark):
+        keep_lake_current(lake, StreamRun(new_folder(spark, "stream")), files_per_batch, LOADED_AT).awaitTermination()
     return lake.gold.read()
 
 
@@ -35,7 +38,8 @@ LIVE_STATE_SQL = LATEST_STATE_SQL
 
 def live_state(spark: SparkSession, snapshot: str) -> DataFrame:
     """The task records, kept current from a stream of late and repeated patches."""
-    return _drain(table(spark, snapshot, "task_patches"), records.task_board_table, records.keep_task_board).read()
+    patches = table_stream(spark, snapshot, "task_patches")
+    return _drain(patches, records.task_board_table, records.keep_task_board).read()
 
 
 def stream_analysis_saves(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -43,7 +47,7 @@ def stream_analysis_saves(spark: SparkSession, snapshot: str) -> DataFrame:
     folder = new_folder(spark, "stream")
     registry = Registry(spark, f"{folder}/registry")
     registry.analyses.replace_all(table(spark, snapshot, "saved_analyses"))
-    saves = replay(table(spark, snapshot, "analysis_saves"), f"{folder}/inbox")
+    saves = table_stream(spark, snapshot, "analysis_saves")
     run = StreamRun(f"{folder}/checkpoint")
     records.keep_saved_analyses(saves, registry, run, table(spark, snapshot, "owners")).awaitTermination()
     return registry.saved_analyses()
@@ -57,7 +61,7 @@ labelled AS (SELECT *, if(interval_code = 1, '1m', '1d') AS bar_interval FROM pa
 
 def stream_feed_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean, deduplicated bars, merged from feed answers as they arrive."""
-    return _drain(recorded_feed(spark, snapshot).recording, feed.feed_bars_table, feed.keep_feed_bars).read()
+    return _drain(table_stream(spark, snapshot, "feed_pages"), feed.feed_bars_table, feed.keep_feed_bars).read()
 
 
 STREAM_FEED_HEALTH_SQL = """
@@ -72,7 +76,7 @@ FROM feed_pages, range(4) steps(step) GROUP BY 1"""
 
 def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """The feed's throttling and error rates over a sliding hour."""
-    statuses = table(spark, snapshot, "feed_pages").select("fetched_at", "http_status")
+    statuses = table_stream(spark, snapshot, "feed_pages", "fetched_at", "http_status")
     return _drain(statuses, feed.feed_health_table, feed.keep_feed_health).read()
 
 
@@ -83,7 +87,7 @@ FROM {sql.MINUTE_BARS} GROUP BY ALL"""
 
 def stream_hourly_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Hourly candles from a stream of minute bars, corrected when bars come late."""
-    return _drain(silver_bars(spark, snapshot), bars.hourly_bars_table, bars.keep_hourly_bars).read()
+    return _drain(table_stream(spark, snapshot, "silver_bars"), bars.hourly_bars_table, bars.keep_hourly_bars).read()
 
 
 STREAM_LATEST_INDICATORS_SQL = f"""
@@ -93,7 +97,8 @@ FROM {sql.with_indicators("silver_bars")} QUALIFY lead(ts) OVER ({sql.SERIES}) I
 
 def stream_latest_indicators(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every series' newest close and indicators, kept current while bars stream in out of order."""
-    latest = _drain(silver_bars(spark, snapshot), bars.latest_indicators_table, bars.keep_latest_indicators)
+    closes = table_stream(spark, snapshot, "silver_bars", *BAR_KEY, "close_price")
+    latest = _drain(closes, bars.latest_indicators_table, bars.keep_latest_indicators)
     return latest.read().select(*bars.LATEST_INDICATORS.names)
 
 
@@ -107,16 +112,17 @@ GROUP BY ticker, session_no"""
 
 def stream_trading_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each ticker's stretches of continuous trading, from a stream of minute bars."""
-    return bars.read_sessions(_drain(silver_bars(spark, snapshot), bars.sessions_table, bars.keep_sessions))
+    volumes = table_stream(spark, snapshot, "silver_bars", *BAR_KEY, "volume")
+    return bars.read_sessions(_drain(volumes, bars.sessions_table, bars.keep_sessions))
 
 
 def _drain(
-    rows: DataFrame,
+    stream: DataFrame,
     open_table: Callable[[SparkSession, str], Table],
     keep_current: Callable[[DataFrame, Table, StreamRun], StreamingQuery],
 ) -> Table:
-    """Replay ``rows`` through a streaming job into a new table."""
-    folder = new_folder(rows.sparkSession, "stream")
-    kept = open_table(rows.sparkSession, f"{folder}/table")
-    keep_current(replay(rows, f"{folder}/inbox"), kept, StreamRun(f"{folder}/checkpoint")).awaitTermination()
+    """Run a streaming job into a new table until ``stream`` is worked off."""
+    folder = new_folder(stream.sparkSession, "stream")
+    kept = open_table(stream.sparkSession, f"{folder}/table")
+    keep_current(stream, kept, StreamRun(f"{folder}/checkpoint")).awaitTermination()
     return kept

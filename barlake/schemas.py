@@ -37,6 +37,7 @@ RECORD_COLUMNS = {
     "end": "end_text",
 }
 TEXT_FIELDS = ("begin", "end")
+NUMBER_FIELDS = tuple(field for field in RECORD_COLUMNS if field not in TEXT_FIELDS)
 
 TEXT, DOUBLE, INT, LONG, FLAG = StringType(), DoubleType(), IntegerType(), LongType(), BooleanType()
 DATE, TIME = DateType(), TimestampNTZType()

@@ -26,7 +26,6 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
         conf |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("barlake").config(map=conf | dict(overrides or {})).getOrCreate()

@@ -1,18 +1,23 @@
 """Tuning knobs. They are ordinary Spark settings and never change a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIN_PIECE_ROWS = "spark.barlake.minPieceRows"
 BROADCAST_BYTES = "spark.barlake.broadcastBytes"
 INLINE_TARGETS = "spark.barlake.inlineTargets"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _DEFAULTS = {
     # A series or key with at most this many rows is never split: one task handles it in a moment.
     MIN_PIECE_ROWS: 50_000,
     # The side of a join is broadcast only after it was measured to be no larger than this.
     BROADCAST_BYTES: 32 * 1024 * 1024,
     # Up to this many tickers or folders are named in a plan, where they prune files; more are joined.
-    INLINE_TARGETS: 5_000,
+    INLINE_TARGETS: 500,
 }
 
 
@@ -29,3 +34,16 @@ def core_count(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a large shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
+@contextmanager
+def bulk_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, readers list paths in one task per core, not one per path, unless told otherwise."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, core_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

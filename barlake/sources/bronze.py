@@ -12,7 +12,8 @@ from barlake.operators.cleaning import is_json_file, with_series
 from barlake.operators.pages import decode_pages
 from barlake.operators.targets import Targets
 from barlake.schemas import RECORD_COLUMNS, TEXT, schema
-from barlake.settings import INLINE_TARGETS, setting
+from barlake.scratch import materialize
+from barlake.settings import INLINE_TARGETS, bulk_listing, setting
 from barlake.sources.files import Layout, find_folders, list_files, relative_path, with_bodies, write_files
 from barlake.sources.folders import Folders, literal_path
 from barlake.sources.tables import empty_frame
@@ -33,7 +34,8 @@ class Bronze:
 
         Given rows with a ``file_path``, only the top-level folders in which those would lie are listed.
         """
-        return list_files(self.spark, self.root, None if near is None else near.select(top_name("file_path")))
+        top_folder = F.concat(escape_path(top_name("file_path")), F.lit("/")).alias("path")
+        return list_files(self.spark, self.root, None if near is None else near.select(top_folder).distinct())
 
     def files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
         """``file_path`` and ``body`` of the JSON files that ``choose`` keeps, judging by the path alone.
@@ -41,7 +43,7 @@ class Bronze:
         Other files are not opened. A folder of very many tickers is listed and read entirely in tasks, because
         the list of its files would outgrow the one process in which Spark's reader keeps it.
         """
-        tickers = Folders(self.spark, self.root).count(self.root)
+        tickers = len(Folders(self.spark, self.root).names(self.root))
         if tickers > setting(self.spark, INLINE_TARGETS):
             return with_bodies(choose(self.listing().where(is_json_file())), self.root)
         return choose(self._read([self.root] if tickers else []))
@@ -52,16 +54,13 @@ class Bronze:
         A ticker's folders may lie at any depth, as in an archive. They are looked for without entering other
         tickers' folders, so refreshing a few tickers does not cost a listing of all files.
         """
-
-        def choose(files: DataFrame) -> DataFrame:
-            return targets.select(with_series(files), spread_by="file_path")
-
         most = setting(self.spark, INLINE_TARGETS)
         folders = find_folders(self.spark, self.root, SERIES_FOLDERS).withColumns(series_of_path(F.col("path")))
-        found = targets.select(folders, spread_by="path").orderBy("path").take(most + 1)
-        if len(found) > most:
-            return self.files(choose)
-        return choose(self._read([f"{self.root}/{folder.path}" for folder in found]))
+        wanted = materialize(targets.select(folders, spread_by="path").select("path"))
+        head = wanted.orderBy("path").take(most + 1)
+        if len(head) > most:
+            return with_bodies(with_series(list_files(self.spark, self.root, wanted)), self.root)
+        return with_series(self._read([f"{self.root}/{folder.path}" for folder in head]))
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`files` as a stream that delivers every path once, however old the file is."""
@@ -74,7 +73,7 @@ class Bronze:
     def restore(self, files: DataFrame) -> int:
         """Lay out an archive table with one row per ``file_path`` as files, each ``body`` unchanged."""
         parts = files.select(escape_path(F.col("file_path")).alias("disk_path"), F.col("body").alias("text"))
-        return write_files(parts, self.root)
+        return write_files(parts.sortWithinPartitions("disk_path"), self.root)
 
     def land(self, pages: DataFrame) -> int:
         """Write feed answers that carry ``file_path`` and ``page_no`` as one JSON array per path.
@@ -99,6 +98,7 @@ class Bronze:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        files = reader.load(folders, "binaryFile", _BINARY_FILE)
+        with bulk_listing(self.spark):
+            files = reader.load(folders, "binaryFile", _BINARY_FILE)
         path = relative_path(self.spark, self.root)
         return files.select(path.alias("file_path"), F.col("content").cast("string").alias("body"))

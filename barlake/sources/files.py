@@ -65,13 +65,10 @@ def gather_files(parts: DataFrame, file_key: Sequence[str], order: Sequence[Colu
 def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
     """``file_path``, ``disk_path`` and ``size_bytes`` of the files at every depth below ``root``, empty ones too.
 
-    ``folders``, a column of top-level names, restricts the listing to those. Folders are dealt out anew two
-    levels further down, so a ticker that holds a large part of all files is listed year by year.
+    ``folders``, each a ``path`` on disk that ends in a slash, restricts the listing to those. Folders are dealt
+    out anew two levels further down, so a ticker that holds a large part of all files is listed year by year.
     """
-    if folders is None:
-        top = _list_deeper(_root_entry(spark), root, levels=1)
-    else:
-        top = _folder_entries(folders, F.concat(escape_path(folders[0]), F.lit("/"))).distinct()
+    top = _top_entries(spark, root) if folders is None else _folder_entries(folders, F.col("path"))
     entries = _list_deeper(_dealt_out(_list_deeper(_dealt_out(top), root, levels=2)), root)
     return entries.toDF("disk_path", "size_bytes").withColumn("file_path", unescape_path(F.col("disk_path")))
 
@@ -95,8 +92,8 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
 
 def find_folders(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The ``path`` on disk of the topmost folders in whose ``/path/`` the pattern occurs. None is entered."""
-    top = _list_deeper(_root_entry(spark), root, levels=1)
-    return _list_deeper(_dealt_out(top), root, stop_at=pattern).where(F.col("size_bytes").isNull()).select("path")
+    entries = _list_deeper(_dealt_out(_top_entries(spark, root)), root, stop_at=pattern)
+    return entries.where(F.col("size_bytes").isNull()).select("path")
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
@@ -154,8 +151,8 @@ def _folder_entries(rows: DataFrame, path: Column) -> DataFrame:
     return rows.select(path.alias("path"), F.lit(None).cast("long").alias("size_bytes"))
 
 
-def _root_entry(spark: SparkSession) -> DataFrame:
-    return _folder_entries(spark.range(1, numPartitions=1), F.lit(""))
+def _top_entries(spark: SparkSession, root: str) -> DataFrame:
+    return _list_deeper(_folder_entries(spark.range(1, numPartitions=1), F.lit("")), root, levels=1)
 
 
 def _dealt_out(entries: DataFrame) -> DataFrame:

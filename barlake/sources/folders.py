@@ -4,9 +4,20 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from barlake.scratch import unique_name
+from barlake.scratch import shared_folder, unique_name
+
+# On a mounted disk Hadoop pairs every file with a checksum file, which doubles the cost of small ones.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new Parquet folder. Parquet pages carry their own checksums and need no files for them."""
+    return rows.write.format("parquet").options(**_WITHOUT_CHECKSUM_FILES)
 
 
 def literal_path(path: str) -> str:
@@ -18,7 +29,8 @@ class Folders:
     """The Hadoop file system on which ``location`` lies."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -32,18 +44,18 @@ class Folders:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
-    def count(self, folder: str) -> int:
-        """How many :meth:`names` a folder has, without fetching them."""
-        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+        # One joined text crosses over from the JVM, where a call per name would take seconds for a large table.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def make(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
         """Rename to an unused path. Left to itself, Hadoop would move into an existing folder."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+        destination = self._path(target)
+        if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
     def create_file(self, folder: str, name: str, text: str) -> None:
@@ -65,3 +77,12 @@ class Folders:
             yield folder
         finally:
             self._system.delete(self._path(folder), True)
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, into shared storage, for ``spark`` to read until the end of the block."""
+    scratch = shared_folder(spark)
+    with Folders(spark, scratch).temporary(f"{scratch}/copy-") as folder:
+        parquet_writer(rows).save(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))

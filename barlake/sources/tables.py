@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.sources.folders import Folders, literal_path
+from barlake.settings import bulk_listing
+from barlake.sources.folders import Folders, literal_path, parquet_writer, temporary_copy
 
 DEFAULT_BUCKETS = 16
 
@@ -77,7 +78,8 @@ class Table:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._root)
-        rows = reader.parquet(*map(literal_path, paths))
+        with bulk_listing(self.spark):
+            rows = reader.parquet(*map(literal_path, paths))
         if self.partition_value is None:
             rows = rows.fillna({self.partition: ""})
         return rows.select(*self.schema.names)
@@ -107,21 +109,22 @@ class Table:
                 self._swap(staged, vacate)
         return staged.row_count
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(their stored rows)``.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``changes`` fall into as ``combine(their stored rows, changes)``.
 
-        ``changes`` must be materialized, and a table must have one merging job at a time.
+        ``changes`` are computed only once, however often ``combine`` reads them. A table must have one
+        merging job at a time.
         """
         self.recover()
-        values = self._with_partition(changes).select(F.col(self.partition).cast("string")).distinct()
-        touched = [value for (value,) in values.collect()]
-        if touched:
-            with self._stage(combine(self.read(touched)), clustered=False) as staged:
-                self._swap(staged, touched)
+        with temporary_copy(self.spark, changes) as copy:
+            values = self._with_partition(copy).select(F.col(self.partition).cast("string")).distinct()
+            if touched := [value for (value,) in values.collect()]:
+                with self._stage(combine(self.read(touched), copy), clustered=False) as staged:
+                    self._swap(staged, touched)
 
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
-        """Insert the materialized ``changes`` in place of any stored rows with the same keys."""
-        self.merge(changes, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))
+        """Insert ``changes`` in place of any stored rows with the same keys."""
+        self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
 
     def recover(self) -> None:
         """Put back what a killed job had retired without renaming its successor in. No job may be writing."""
@@ -175,7 +178,7 @@ class Table:
             folder = f"{staging}/rows"
             counted = rows.observe(written, F.count("*").alias("rows"))
             ordered = counted.sortWithinPartitions(self.partition, *self.order)
-            ordered.write.partitionBy(self.partition).parquet(folder)
+            parquet_writer(ordered).partitionBy(self.partition).save(folder)
             partitions = self._partitions_in(folder)
             retired = f"{self._retired_root}/{staging.removeprefix(self._staging_prefix)}"
             yield _Staged(folder, retired, partitions, written.get["rows"] if partitions else 0)

@@ -12,7 +12,6 @@ from barlake.operators.candles import candle_measures, minute_periods
 from barlake.operators.indicators import INDICATOR_SPAN, indicators_over
 from barlake.operators.series import of_interval, series_tails, series_window, so_far
 from barlake.schemas import BAR_KEY, DOUBLE, INDICATORS, INT, LONG, MEASURES, MINUTE, SERIES, TEXT, TIME, schema
-from barlake.scratch import materialize
 from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket
 from barlake.streaming.runner import StreamRun, accumulate
 
@@ -55,8 +54,7 @@ def keep_sessions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("volume").alias("volume")
         periods = minute_periods(batch, gap_minutes, *extent).withColumn("month_no", month_number("start"))
-        stretches = materialize(periods.drop("start"))
-        accumulate(table, stretches, keys, batch_id, lambda both: _join_stretches(both, keys, gap_minutes))
+        accumulate(table, periods.drop("start"), keys, batch_id, lambda both: _join_stretches(both, keys, gap_minutes))
 
     return run.start(of_interval(bars, MINUTE).select(*BAR_KEY, "volume"), handle)
 
@@ -79,8 +77,8 @@ def keep_latest_indicators(bars: DataFrame, table: Table, run: StreamRun) -> Str
         tail = F.array(F.struct("ts", "close_price")).alias("tail")
         counts = batch.groupBy(*SERIES).agg(F.count("*").alias("bar_count"))
         newest = series_tails(batch, INDICATOR_SPAN).select(*SERIES, tail)
-        changes = materialize(counts.unionByName(newest, allowMissingColumns=True))
-        accumulate(table, changes, SERIES, batch_id, _indicators_of_tails)
+        partials = counts.unionByName(newest, allowMissingColumns=True)
+        accumulate(table, partials, SERIES, batch_id, _indicators_of_tails)
 
     return run.start(bars.select(*BAR_KEY, "close_price"), handle)
 

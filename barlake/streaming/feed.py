@@ -27,7 +27,7 @@ def keep_feed_bars(attempts: DataFrame, table: Table, run: StreamRun) -> Streami
     """Merge the bars of every good page into a table. The best copy wins, so repeats change nothing."""
 
     def handle(bars: DataFrame, _: int) -> None:
-        table.merge(bars, lambda stored: deduplicate(stored.unionByName(bars)))
+        table.merge(bars, lambda stored, new: deduplicate(stored.unionByName(new)))
 
     return run.start(page_bars(attempts), handle)
 

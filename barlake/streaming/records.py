@@ -22,11 +22,10 @@ def keep_task_board(patches: DataFrame, table: Table, run: StreamRun) -> Streami
     The state per task has a fixed size, however many patches the task gets.
     """
 
-    def handle(changed: DataFrame, _: int) -> None:
-        present = changed.where("present").drop("present")
-        table.merge(changed, lambda stored: stored.join(changed, "task_id", "left_anti").unionByName(present))
+    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, "task_id", "left_anti").unionByName(changed.where("present").drop("present"))
 
-    return run.start(resolve_records(latest_patches(patches)), handle)
+    return run.start(resolve_records(latest_patches(patches)), lambda changed, _: table.merge(changed, combine))
 
 
 def keep_saved_analyses(

@@ -10,7 +10,7 @@ from barlake.operators.cleaning import clean_bars, deduplicate, series_files, st
 from barlake.operators.targets import Targets
 from barlake.plans.transform import refresh_gold, set_aside
 from barlake.schemas import TEXT, schema
-from barlake.scratch import materialize
+from barlake.sources.folders import temporary_copy
 from barlake.sources.lake import Lake
 from barlake.sources.tables import Table
 from barlake.streaming.runner import StreamRun
@@ -27,10 +27,7 @@ def keep_lake_current(
     """
     met = Table(lake.spark, f"{run.checkpoint}/tickers", schema(ticker=TEXT, batch=TEXT), "batch")
 
-    def handle(files: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id}"
-        set_aside(lake, stray_files(files), batch)
-        bars = materialize(clean_bars(series_files(files)))
+    def rebuild(bars: DataFrame, batch: str) -> None:
         concerned = Targets.exactly(bars)
         if concerned.is_empty:
             return
@@ -39,7 +36,14 @@ def keep_lake_current(
         if known.count() < concerned.count():
             met.replace_partitions(concerned.table.subtract(known.table).withColumn("batch", F.lit(batch)))
         lake.silver.recover()
-        lake.silver.replace_partitions(deduplicate(lake.silver.read(known).unionByName(bars)))
+        history = bars if known.is_empty else deduplicate(lake.silver.read(known).unionByName(bars))
+        lake.silver.replace_partitions(history)
         refresh_gold(lake, concerned, loaded_at)
 
+    def handle(files: DataFrame, batch_id: int) -> None:
+        batch = f"batch-{batch_id}"
+        set_aside(lake, stray_files(files), batch)
+        with temporary_copy(lake.spark, clean_bars(series_files(files))) as bars:
+            rebuild(bars, batch)
+
     return run.start(lake.bronze.new_files(files_per_batch), handle)

@@ -4,18 +4,18 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from barlake.scratch import shared_folder
 from barlake.settings import core_count
-from barlake.sources.folders import Folders
+from barlake.sources.folders import parquet_writer
 from barlake.sources.tables import Table
 
 REPLAY_BATCHES = 3
 
-_LEAST_FILE_ROWS = 2_000
+_LEAST_FILE_ROWS = 250
 
 
 @dataclass(frozen=True)
@@ -32,44 +32,39 @@ class StreamRun:
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with each batch of new or changed rows and its id.
 
-        The last batch is delivered again after a stop, so ``handle`` must be repeatable. It gets a copy in
-        shared storage, which it can read many times without rereading the source or touching state stores.
+        The last batch is delivered again after a stop, so ``handle`` must be repeatable.
         """
-        spark = stream.sparkSession
-        scratch = shared_folder(spark)
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            with Folders(spark, scratch).temporary(f"{scratch}/batch-") as folder:
-                batch.write.parquet(f"{folder}/rows")
-                handle(spark.read.schema(batch.schema).parquet(f"{folder}/rows"), batch_id)
-
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
 
 def accumulate(
-    table: Table, changes: DataFrame, keys: list[str], batch_id: int, fold: Callable[[DataFrame], DataFrame]
+    table: Table, partials: DataFrame, keys: list[str], batch_id: int, fold: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Fold a batch's materialized partial results into a table exactly once, though counts would add twice.
+    """Fold a batch's partial results into a table exactly once, though counts would add twice.
 
     Rewritten rows are stamped with ``batch_id``, and a repeated batch skips the keys that carry its stamp.
     All rows of a key must lie in one partition, so that they are swapped in together.
     """
 
-    def combine(stored: DataFrame) -> DataFrame:
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         done = stored.where(F.col("batch_id") == batch_id).select(*keys).distinct()
         both = stored.select(*changes.columns).unionByName(changes.join(done, keys, "left_anti"))
         return fold(both).withColumn("batch_id", F.lit(batch_id))
 
-    table.merge(changes, combine)
+    table.merge(partials, combine)
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Copy a table to the new ``folder`` and return it as a file stream of about ``batches`` batches."""
-    spark = rows.sparkSession
     batch_rows = max(math.ceil(rows.count() / batches), 1)
-    batch_files = min(core_count(spark), math.ceil(batch_rows / _LEAST_FILE_ROWS))
-    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder)
-    files = sum(name.endswith(".parquet") for name in Folders(spark, folder).names(folder))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    batch_files = min(core_count(rows.sparkSession), math.ceil(batch_rows / _LEAST_FILE_ROWS))
+    parquet_writer(rows).option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).save(folder)
+    return replay_in_place(rows.sparkSession, folder, rows.schema, batches)
+
+
+def replay_in_place(spark: SparkSession, folder: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A Parquet folder as a file stream, with its files divided over at most ``batches`` batches."""
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
