@@ -2,23 +2,28 @@
 
 import argparse
 import logging
+import pkgutil
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.tickers import MARKET_INDEX
-from barlake.operators import serving, tasks
+from barlake.operators import accounts, serving, tasks
 from barlake.operators.chunks import DEFAULT_YEARS_BACK, summarize_outcomes
 from barlake.operators.targets import as_targets, load_request
 from barlake.plans import exports, transform
 from barlake.plans.backfill import Loader, NothingToResync
+from barlake.plans.registry import Registry
 from barlake.queries import catalog
-from barlake.schemas import DAILY, FEED_ATTEMPTS
+from barlake.schemas import ANALYSIS_SAVES, DAILY, FEED_ATTEMPTS, SIGNUPS
 from barlake.session import build_session
 from barlake.settings import bulk_listing
 from barlake.sources.feed import LiveFeed, RecordedFeed
 from barlake.sources.lake import Lake
+from barlake.sources.task_log import TaskCancelled
+from barlake.sources.warehouse import Warehouse
 from barlake.streaming.refresh import keep_lake_current
 from barlake.streaming.runner import StreamRun
 
@@ -34,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("barlake").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.local_cores), args)
-    except NothingToResync as error:
+    except (NothingToResync, TaskCancelled) as error:
         raise SystemExit(str(error)) from None
     if result is not None:
         result.show(args.show, truncate=False)
@@ -44,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlake", description="Load, publish and query exchange price bars.")
     parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--warehouse", metavar="JDBC_URL", help="keep Gold in this database instead of the lake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, lake: bool = True) -> argparse.ArgumentParser:
@@ -53,11 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("lake", help="the folder of the lake")
         return sub
 
-    for load in (_backfill, _resync, _refresh_open):
+    for load in (_backfill, _resync, _refresh_open, _repair):
         sub = add(load)
-        if load is not _resync:
+        if load in (_backfill, _refresh_open):
             sub.add_argument("tickers", nargs="+")
-        if load is not _refresh_open:
+        if load in (_backfill, _resync):
             sub.add_argument("--years-back", type=int, default=DEFAULT_YEARS_BACK)
         sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
         sub.add_argument("--indexes", nargs="+", default=[MARKET_INDEX], help="the tickers that are indexes")
@@ -70,6 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(_catch_up)
     add(_watch).add_argument("--every", help="trigger interval such as '1 minute'; by default it runs once")
     add(_tasks)
+    add(_cancel).add_argument("task_id", type=uuid.UUID)
+    add(_tickers)
 
     sub = add(_latest)
     sub.add_argument("ticker")
@@ -80,6 +88,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("folder")
     sub.add_argument("--format", choices=_EXPORTS, default="csv")
 
+    sub = add(_analyse)
+    sub.add_argument("function", help="a pandas function of one series, as package.module:name")
+    sub.add_argument("folder")
+    sub.add_argument("--columns", nargs="+", required=True, help="the numeric columns that it adds")
+
+    add(_register).add_argument("signups", help="a Parquet table of signups")
+    add(_save).add_argument("saves", help="a Parquet table of save requests")
+    add(_saved).add_argument("username")
+
     sub = add(_query, lake=False)
     sub.add_argument("name", choices=sorted(catalog()), metavar="name")
     sub.add_argument("snapshot", help="a folder of <table>.parquet")
@@ -102,38 +119,75 @@ def _refresh_open(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summarize_outcomes(_loader(spark, args).refresh_open_chunks(load_request(spark, args.tickers)).outcomes)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the chunks again whose file is unreadable."""
+    return summarize_outcomes(_loader(spark, args).repair().outcomes)
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild Silver and Gold from the raw files."""
-    transform.transform(Lake.at(spark, args.lake), args.tickers)
+    transform.transform(_lake(spark, args), args.tickers)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Republish the tickers for which Gold lags behind Silver."""
-    return transform.catch_up(Lake.at(spark, args.lake)).table
+    return transform.catch_up(_lake(spark, args)).table
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in new raw files as a stream."""
     run = StreamRun(f"{args.lake}/checkpoints/watch", args.every)
     with bulk_listing(spark):
-        keep_lake_current(Lake.at(spark, args.lake), run).awaitTermination()
+        keep_lake_current(_lake(spark, args), run).awaitTermination()
 
 
 def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the load tasks, waiting ones first."""
-    records = tasks.current_records(Lake.at(spark, args.lake).tasks.patches())
+    records = tasks.current_records(_lake(spark, args).tasks.patches())
     return tasks.queue_view(records).drop("shown").orderBy("queue_no")
 
 
+def _cancel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stop a running load before its next stage."""
+    _lake(spark, args).tasks.cancel(str(args.task_id))
+
+
+def _tickers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the published tickers and their intervals."""
+    return serving.published_intervals(_lake(spark, args).gold.read()).orderBy("ticker")
+
+
 def _latest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the newest published bars of one series."""
-    gold = Lake.at(spark, args.lake).gold.read(as_targets(spark, [args.ticker]))
+    gold = _lake(spark, args).gold.read(as_targets(spark, [args.ticker]))
     return serving.latest_bars(gold, args.ticker, args.interval, args.limit)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one file per published series."""
-    _EXPORTS[args.format](Lake.at(spark, args.lake).gold.read(), args.folder)
+    _EXPORTS[args.format](_lake(spark, args).gold.read(), args.folder)
+
+
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a function on every published series and export the columns it adds."""
+    analyses = {pkgutil.resolve_name(args.function): args.columns}
+    return exports.export_analyses(_lake(spark, args).gold.read(), analyses, args.folder)
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add owners for a table of signups."""
+    Registry(spark, args.lake).register(spark.read.schema(SIGNUPS).parquet(args.signups))
+
+
+def _save(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a table of save requests into the stored analyses."""
+    Registry(spark, args.lake).save(spark.read.schema(ANALYSIS_SAVES).parquet(args.saves))
+
+
+def _saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List one owner's saved analyses, newest first."""
+    registry = Registry(spark, args.lake)
+    return accounts.list_analyses(registry.analyses.read(), registry.owners.read(), args.username).orderBy("list_no")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -142,9 +196,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake.at(spark, args.lake, Warehouse(spark, args.warehouse) if args.warehouse else None)
+
+
 def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
     if args.feed_url:
         feed = LiveFeed(args.feed_url)
     else:
         feed = RecordedFeed(spark.read.schema(FEED_ATTEMPTS).parquet(args.recording))
-    return Loader(Lake.at(spark, args.lake), feed, args.as_of, indexes=args.indexes, waves=args.waves)
+    return Loader(_lake(spark, args), feed, args.as_of, indexes=args.indexes, waves=args.waves)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barlake.operators.indicators import daily_returns
 from barlake.operators.market import varies
 from barlake.operators.skew import join_lookup
-from barlake.scratch import materialize
+from barlake.scratch import materialize, stored_copy
 from barlake.settings import BROADCAST_BYTES, setting
 
 # With singular values 1% apart, this relative residual keeps every loading within 0.0001 of the truth.
@@ -32,7 +32,7 @@ _DENSE_CELLS = 4_000_000
 
 def market_factor(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     """Per ticker with enough varying returns, its ``loading``, and the factor's ``explained_share``."""
-    returns = materialize(daily_returns(bars))
+    returns = stored_copy(daily_returns(bars))
     scales = materialize(
         returns.groupBy("ticker")
         .agg(
@@ -120,7 +120,7 @@ def _leading_eigenvector(multiply: Callable[[np.ndarray], np.ndarray], size: int
 
 def _by_power_iteration(matrix: DataFrame) -> DataFrame:
     """The same vector by joins alone, in many more passes, for a time axis too long to send to every task."""
-    matrix, weight = materialize(matrix), F.col("weight")
+    matrix, weight = stored_copy(matrix), F.col("weight")
     vector = materialize(matrix.select("ts").distinct().withColumn("weight", F.xxhash64("ts") / 2.0**63))
     for _ in range(_MAX_PASSES):
         image = materialize(_multiply(matrix, materialize(_multiply(matrix, vector, "ts", "ticker")), "ticker", "ts"))

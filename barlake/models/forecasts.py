@@ -21,7 +21,7 @@ from barlake.functions.times import wall_clock
 from barlake.operators.indicators import INDICATOR_SPAN, indicators_over
 from barlake.operators.series import of_interval, over_series, trailing
 from barlake.schemas import DAILY, MINUTE
-from barlake.scratch import materialize
+from barlake.scratch import stored_copy
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +134,7 @@ def _move_examples(minutes: DataFrame) -> tuple[DataFrame, list[str]]:
         .withColumns(features)
         .select("ticker", "ts", "next_ts", "went_up", "last_move", *features)
     )
-    return materialize(examples), list(features)
+    return stored_copy(examples), list(features)
 
 
 def _range_examples(dailies: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -151,4 +151,4 @@ def _range_examples(dailies: DataFrame) -> tuple[DataFrame, list[str]]:
         .withColumn("label", F.log1p("range_pct"))
     )
     examples = over_series(sound, look_back, before=max(_RANGE_FRAMES)).where(F.col("previous_pct").isNotNull())
-    return materialize(examples.select("ticker", "ts", "range_pct", "previous_pct", "label", *frames)), list(frames)
+    return stored_copy(examples.select("ticker", "ts", "range_pct", "previous_pct", "label", *frames)), list(frames)

@@ -17,7 +17,7 @@ from barlake.operators.indicators import price_change
 from barlake.operators.series import over_series, trailing
 from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, SERIES
-from barlake.scratch import materialize
+from barlake.scratch import materialize, stored_copy
 from barlake.settings import task_count
 
 # One basis point, in percent. It is added to every move so that a flat bar has a logarithm.
@@ -56,7 +56,7 @@ def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> Data
         )
         return histograms[SERIES].drop_duplicates().assign(intercept=intercept, slope=slope)
 
-    activity = materialize(over_series(bars, measure, before=period).select(*BAR_KEY, "activity"))
+    activity = stored_copy(over_series(bars, measure, before=period).select(*BAR_KEY, "activity"))
     histograms = activity.groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
     series = activity.agg(F.approx_count_distinct(F.xxhash64(*SERIES))).first()[0]
     batch = F.pmod(F.xxhash64(*SERIES), F.lit(1 + series // _BATCH_SERIES))

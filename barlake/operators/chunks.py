@@ -36,29 +36,24 @@ def plan_chunks(requests: DataFrame, as_of: date, indexes: Collection[str] = (MA
 
     All histories end at ``as_of``, so only a ticker's longest one is expanded and no chunk arises twice.
     """
-    year, month = F.col("chunk_year"), F.col("chunk_month")
-    last_month = F.when(year == as_of.year, as_of.month).otherwise(12)
+    last_month = F.when(F.col("chunk_year") == as_of.year, as_of.month).otherwise(12)
     whole_year_and_months = F.array_prepend(F.sequence(F.lit(1), last_month), F.lit(None).cast("int"))
-    code = F.when(month.isNull(), DAILY_CODE).otherwise(MINUTE_CODE)
     return (
         _requested_histories(requests, as_of)
         .groupBy("ticker")
         .agg(F.min("first_year").alias("first_year"))
         .withColumn("chunk_year", F.explode(F.sequence("first_year", F.lit(as_of.year))))
         .withColumn("chunk_month", F.explode(whole_year_and_months))
-        .select(
-            chunk_path(F.col("ticker"), year, month).alias("file_path"),
-            "ticker",
-            interval_label(code).alias("bar_interval"),
-            code.alias("interval_code"),
-            year,
-            month,
-        )
-        .transform(with_chunk_dates)
-        .withColumns(instrument_route(F.col("ticker"), indexes))
+        .transform(_as_plan, indexes)
     )
 
 
+def plan_again(files: DataFrame, indexes: Collection[str] = (MARKET_INDEX,)) -> DataFrame:
+    """The rows of :func:`plan_chunks` for those of the files that are chunks."""
+    chunks = files.withColumns(chunk_of_path(F.col("file_path"))).where("is_chunk")
+    return _as_plan(chunks.withColumn("ticker", top_name("file_path")), indexes)
+
+
 def with_chunk_dates(chunks: DataFrame) -> DataFrame:
     """Add ``date_from`` and ``date_till``: the first and last day of a chunk's whole month or year."""
     first = F.make_date("chunk_year", F.coalesce("chunk_month", F.lit(1)), F.lit(1))
@@ -182,6 +177,21 @@ def frozen_chunks(files: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _as_plan(chunks: DataFrame, indexes: Collection[str]) -> DataFrame:
+    """Everything that a download needs to know of each ``ticker``, ``chunk_year`` and ``chunk_month``."""
+    ticker, year, month = F.col("ticker"), F.col("chunk_year"), F.col("chunk_month")
+    code = F.when(month.isNull(), DAILY_CODE).otherwise(MINUTE_CODE)
+    named = chunks.select(
+        chunk_path(ticker, year, month).alias("file_path"),
+        ticker,
+        interval_label(code).alias("bar_interval"),
+        code.alias("interval_code"),
+        year,
+        month,
+    )
+    return with_chunk_dates(named).withColumns(instrument_route(ticker, indexes))
+
+
 def _requested_histories(requests: DataFrame, as_of: date) -> DataFrame:
     """One row per name in a request that covers any time, with its ``ticker`` and ``first_year``."""
     years_back = F.coalesce("years_back", F.lit(DEFAULT_YEARS_BACK))

@@ -55,6 +55,11 @@ def with_records(files: DataFrame) -> DataFrame:
     return unpacked.withColumn("records", F.when(readable, F.col("records"))).drop("body", "complete")
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The ``file_path`` of the files that give no :func:`with_records`, such as cut-off and empty ones."""
+    return with_records(files).where(F.col("records").isNull()).select("file_path")
+
+
 def record_columns(record: Column) -> list[Column]:
     """The eight fields of a parsed record under their column names, with only finite numbers kept."""
     return [

@@ -30,7 +30,7 @@ MIN_SHARED_RETURNS = 30
 # What one block holds on average, and how many points in time are laid out densely at once.
 _BLOCK_TICKERS = 1_000
 _BLOCK_RETURNS = 4_000_000
-_SLAB_MOMENTS = 2_048
+_SLAB_MOMENTS = 768
 
 # Sums of squares give a variance precisely enough only while it is at least this share of them.
 _WELL_CONDITIONED = 1e-4
@@ -64,9 +64,7 @@ def closest_peers(bars: DataFrame, places: int = 5, min_shared: int = MIN_SHARED
 
     def leaders(tile: _Tile) -> pa.Table:
         score = np.round(tile.correlation, RANK_DECIMALS)
-        best = np.argsort(-score, axis=1, kind="stable")[:, :places]
-        row, place = np.nonzero(~np.isnan(np.take_along_axis(score, best, axis=1)))
-        column = best[row, place]
+        row, column = _greatest_per_row(score, places)
         return pa.table(
             {
                 "ticker": pa.array(tile.tickers[row], pa.string()),
@@ -118,6 +116,16 @@ def comovement_groups(bars: DataFrame, threshold: float = 0.55, min_shared: int
     return sized.select("ticker", "group_name", "group_size", "link_count")
 
 
+def _greatest_per_row(scores: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's greatest few scores, leaving out NaN. Ties go to the earlier column."""
+    left, found = np.where(np.isnan(scores), -np.inf, scores), [np.zeros((2, 0), int)]
+    for _ in range(min(places, scores.shape[1])):
+        best = np.stack([np.arange(len(left)), left.argmax(axis=1)])
+        found.append(best[:, left[*best] > -np.inf])
+        left[*best] = -np.inf
+    return tuple(np.hstack(found))
+
+
 def _reduce_tiles(
     bars: DataFrame, min_shared: int, reduce: Callable[[_Tile], pa.Table], columns: str
 ) -> DataFrame:
@@ -125,7 +133,8 @@ def _reduce_tiles(
     histories = materialize(
         daily_returns(bars)
         .groupBy("ticker", F.year("ts").alias("year"))
-        .agg(F.collect_list(F.struct("ts", "daily_return")).alias("returns"))
+        .agg(F.collect_list(F.struct("ts", "daily_return")).alias("pairs"))
+        .select("ticker", F.col("pairs.ts").alias("times"), F.col("pairs.daily_return").alias("returns"))
     )
     tickers, returns = histories.agg(F.approx_count_distinct("ticker"), F.sum(F.array_size("returns"))).first()
     blocks = max(
@@ -150,12 +159,12 @@ def _reduce_tiles(
 
 def _read_blocks(rows: pa.Table, low: int, high: int) -> tuple[_Block, _Block, int]:
     """The two blocks of a tile, on one time axis, and the length of that axis."""
-    times = np.unique(pc.struct_field(pc.list_flatten(rows["returns"]), "ts").to_numpy())
+    times = np.sort(pc.list_flatten(rows["times"]).unique().to_numpy())
 
     def read(block: int) -> _Block:
         own = rows.filter(pc.equal(rows["block"], block))
         tickers, owner = np.unique(own["ticker"].to_numpy(), return_inverse=True)
-        moments, values = (field.to_numpy() for field in pc.list_flatten(own["returns"]).flatten())
+        moments, values = (pc.list_flatten(own[name]).to_numpy() for name in ("times", "returns"))
         lengths = pc.list_value_length(own["returns"]).to_numpy()
         return _Block(tickers, np.repeat(owner, lengths), np.searchsorted(times, moments), values)
 
@@ -166,12 +175,12 @@ def _read_blocks(rows: pa.Table, low: int, high: int) -> tuple[_Block, _Block, i
 def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _Tile:
     """Pearson's correlation of every pair over its shared times, from sums that masks restrict to those."""
     sums = np.zeros((6, len(left.tickers), len(right.tickers)))
-    for start in range(0, moments, _SLAB_MOMENTS):
-        stop = min(start + _SLAB_MOMENTS, moments)
-        (x, has_x), (y, has_y) = _slab(left, start, stop), _slab(right, start, stop)
+    for stop in range(moments, 0, -_SLAB_MOMENTS):
+        start = max(stop - _SLAB_MOMENTS, 0)
+        (rows, x, has_x), (columns, y, has_y) = _slab(left, start, stop), _slab(right, start, stop)
         factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
         for total, (a, b) in zip(sums, factors):
-            total += a @ b.T
+            total[np.ix_(rows, columns)] += a @ b.T
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
@@ -188,13 +197,14 @@ def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _T
     return _Tile(left.tickers, right.tickers, correlation, shared)
 
 
-def _slab(block: _Block, start: int, stop: int) -> np.ndarray:
-    """A block's returns over a range of times as a dense matrix, and the mask of those that exist."""
+def _slab(block: _Block, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tickers that traded in a range of times, their returns as a dense matrix, and the mask of those."""
     inside = (block.moment >= start) & (block.moment < stop)
-    values, mask = slab = np.zeros((2, len(block.tickers), stop - start))
-    cells = block.owner[inside], block.moment[inside] - start
+    traded = np.bincount(block.owner[inside], minlength=len(block.tickers)) > 0
+    values, mask = np.zeros((2, traded.sum(), stop - start))
+    cells = traded.cumsum()[block.owner[inside]] - 1, block.moment[inside] - start
     values[cells], mask[cells] = block.value[inside], 1
-    return slab
+    return np.flatnonzero(traded), values, mask
 
 
 def _correlate_carefully(block: _Block, ticker: int, others: _Block, moments: int) -> np.ndarray:

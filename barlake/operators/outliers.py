@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlake.operators.indicators import price_change
 from barlake.operators.series import piece_window, split_series, was_cut, whole
 from barlake.schemas import BAR_KEY, SERIES
-from barlake.scratch import materialize
+from barlake.scratch import materialize, stored_copy
 
 # Keeps floating-point noise from making outliers in a series whose changes are all equal.
 _MARGIN = 1e-9
@@ -63,7 +63,7 @@ def _clip_in_place(changes: DataFrame, deviations: float, passes: int) -> DataFr
 
 def _clip_by_scans(changes: DataFrame, deviations: float, passes: int) -> DataFrame:
     """Collect each pass's mean and deviation in ``limits``, which has one row for each of the cut series."""
-    changes = judged = materialize(changes)
+    changes = judged = stored_copy(changes)
     removed_in, found = F.lit(None).cast("int"), []
     for number in range(1, passes + 1):
         mean, deviation = f"mean_{number}", f"deviation_{number}"

@@ -13,7 +13,7 @@ from barlake.operators.ordering import number_rows
 from barlake.operators.series import of_interval
 from barlake.operators.skew import broadcast_if_small, join_lookup
 from barlake.schemas import BAR_KEY, DAILY, MEASURES, PRICES, SERIES
-from barlake.scratch import materialize
+from barlake.scratch import materialize, stored_copy
 
 # A close beyond this multiple or fraction of the previous one is taken for a bad print.
 JUMP_FACTOR = 2
@@ -46,7 +46,7 @@ def duplicate_bars(files: DataFrame) -> DataFrame:
     Nearly all bars are unique, so they are weeded out by a cheap count before the distinct counts run.
     """
     records = cleaning.usable_records(cleaning.raw_records(cleaning.series_files(files)))
-    copies = materialize(records.select(*BAR_KEY, "file_path", *MEASURES))
+    copies = stored_copy(records.select(*BAR_KEY, "file_path", *MEASURES))
     repeated = copies.groupBy(*BAR_KEY).count().where(F.col("count") > 1).select(*BAR_KEY)
     return (
         join_lookup(copies, materialize(repeated), BAR_KEY, "left_semi", spread_by="file_path")

@@ -62,6 +62,39 @@ def crossovers(bars: DataFrame) -> DataFrame:
     return sided.where(side != before).select(*BAR_KEY, side, "close_price", "sma_20")
 
 
+def backtest_average_rule(bars: DataFrame) -> DataFrame:
+    """Per series, the outcome of holding it for the next bar whenever it closes above its moving average.
+
+    Moves are percent changes added up, as on a fixed stake without costs: ``held_move`` over the bars held,
+    and ``total_move``, the yardstick, over all. ``entries`` counts the purchases that the rule calls for.
+    """
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        is_above = side_of_average(F.col("close_price"), F.col("sma_20")).eqNullSafe("above")
+        signals = indicators_over(rows, window, rsi_periods=()).withColumn("is_above", is_above)
+        return signals.withColumns(
+            {
+                "move": price_change(window),
+                "held": F.lag("is_above", 1, False).over(window),
+                "held_before": F.lag("is_above", 2, False).over(window),
+            }
+        )
+
+    held, move = F.col("held"), F.col("move")
+    return (
+        over_series(bars, compute, before=SMA_PERIOD + 1)
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if(held).alias("held_bars"),
+            F.count_if(held & (move > 0)).alias("winning_bars"),
+            F.count_if(held & ~F.col("held_before")).alias("entries"),
+            F.zeroifnull(F.sum(F.when(held, move))).alias("held_move"),
+            F.zeroifnull(F.sum(move)).alias("total_move"),
+        )
+    )
+
+
 def zone_episodes(gold: DataFrame) -> DataFrame:
     """Every unbroken run of bars whose stored relative strength is overbought, or oversold."""
     pieces, window, zone = split_series(gold, before=1, after=1), piece_window(), F.col("rsi_zone")

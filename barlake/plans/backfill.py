@@ -16,9 +16,11 @@ from barlake.operators.chunks import (
     DOWNLOAD_STARTS_AT,
     SAVED,
     open_chunks,
+    plan_again,
     plan_chunks,
     stored_tickers,
 )
+from barlake.operators.cleaning import series_files, unreadable_files
 from barlake.operators.targets import Targets, load_request
 from barlake.plans.ingest import land_chunks
 from barlake.plans.transform import refresh_gold, refresh_silver
@@ -79,8 +81,15 @@ class Loader:
 
     def refresh_open_chunks(self, requests: DataFrame) -> LoadResult:
         """Fetch the running month and year again, and rebuild the tickers for which a file was written."""
-        plan = open_chunks(plan_chunks(requests, self.as_of, self.indexes), self.as_of)
-        with self.lake.tasks.track("open chunks") as task_id:
+        return self._refetch("open chunks", open_chunks(plan_chunks(requests, self.as_of, self.indexes), self.as_of))
+
+    def repair(self) -> LoadResult:
+        """Fetch the chunks again whose stored file is unreadable. A backfill would skip them for ever."""
+        damaged = unreadable_files(self.lake.bronze.files(series_files))
+        return self._refetch("damaged chunks", plan_again(damaged, self.indexes))
+
+    def _refetch(self, label: str, plan: DataFrame) -> LoadResult:
+        with self.lake.tasks.track(label) as task_id:
             outcomes = self._download(task_id, plan, refetch=True)
             changed = Targets.exactly(outcomes.where(F.col("outcome") == SAVED))
             return LoadResult(task_id, outcomes, 0 if changed.is_empty else self._rebuild(task_id, changed))
@@ -88,16 +97,16 @@ class Loader:
     def _download(self, task_id: str, plan: DataFrame, refetch: bool) -> DataFrame:
         def report(share: float) -> None:
             progress = DOWNLOAD_STARTS_AT + int(share * (DOWNLOAD_ENDS_AT - DOWNLOAD_STARTS_AT))
-            self.lake.tasks.update(task_id, progress, "Downloading")
+            self.lake.tasks.advance(task_id, progress, "Downloading")
 
         outcomes = land_chunks(self.lake.bronze, plan, self.feed, refetch, self.waves, report)
         self.lake.report("chunk_outcomes", task_id, outcomes)
         return outcomes
 
     def _rebuild(self, task_id: str, targets: Targets | None) -> int:
-        self.lake.tasks.update(task_id, DOWNLOAD_ENDS_AT, "Cleaning")
+        self.lake.tasks.advance(task_id, DOWNLOAD_ENDS_AT, "Cleaning")
         refresh_silver(self.lake, targets)
-        self.lake.tasks.update(task_id, PUBLISHING_STARTS_AT, "Publishing")
+        self.lake.tasks.advance(task_id, PUBLISHING_STARTS_AT, "Publishing")
         return refresh_gold(self.lake, targets, self.loaded_at)
 
 

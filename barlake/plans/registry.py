@@ -30,7 +30,7 @@ class Registry:
         self.owners.recover()
         stored = self.owners.read()
         added = accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id")
-        self.owners.upsert(added, ["username"])
+        self.owners.merge(added, DataFrame.unionByName)
         rejects = accounts.rejected_signups(signups, self.owners.read())
         log.info("Rejected %d signups", write_report(rejects, f"{self.reports}/rejected_signups", unique_name()))
 

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def gold_with_lineage(lake: Lake) -> Table:
-    """Gold with the column ``run_id``: the staged load that wrote a row, or null."""
+    """A lake's Parquet Gold with the column ``run_id``: the staged load that wrote a row, or null."""
     return replace(lake.gold, schema=schema(GOLD, run_id=LONG))
 
 

@@ -6,7 +6,7 @@ from barlake.operators import candles, indicators, serving, signals, smoothing
 from barlake.queries import shared_sql as sql
 from barlake.queries.snapshot import gold_bars, silver_bars
 from barlake.schemas import BAR_KEY, MEASURES, MINUTE, SERVED_COLUMNS
-from barlake.scratch import materialize
+from barlake.scratch import stored_copy
 
 _SILVER_WITH_INDICATORS = sql.with_indicators("silver_bars")
 
@@ -94,7 +94,7 @@ SELECT {sql.SERVED_COLUMNS}, bar_count FROM {sql.with_indicators("candles")}"""
 
 def resample_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Minute bars as five-minute bars and daily bars as weeks, with the usual indicators on the new series."""
-    longer = materialize(candles.resample(silver_bars(spark, snapshot)))
+    longer = stored_copy(candles.resample(silver_bars(spark, snapshot)))
     return indicators.with_indicators(longer).select(*SERVED_COLUMNS, "bar_count")
 
 
@@ -135,6 +135,22 @@ def sma_crossovers(spark: SparkSession, snapshot: str) -> DataFrame:
     return signals.crossovers(silver_bars(spark, snapshot))
 
 
+SMA_BACKTEST_SQL = f"""
+WITH positions AS (
+    SELECT *, {sql.PRICE_CHANGE} AS move,
+        lag(close_price - sma_20 > 1e-9 * abs(sma_20), 1, false) OVER ({sql.SERIES}) AS held
+    FROM {_SILVER_WITH_INDICATORS})
+SELECT ticker, bar_interval, count(*) AS bar_count, count(*) FILTER (held) AS held_bars,
+    count(*) FILTER (held AND move > 0) AS winning_bars, count(*) FILTER (held AND NOT held_before) AS entries,
+    coalesce(sum(move) FILTER (held), 0) AS held_move, coalesce(sum(move), 0) AS total_move
+FROM (SELECT *, lag(held) OVER ({sql.SERIES}) AS held_before FROM positions) GROUP BY ALL"""
+
+
+def sma_backtest(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What holding each series only while it is above its moving average would have earned."""
+    return signals.backtest_average_rule(silver_bars(spark, snapshot))
+
+
 RSI_ZONE_EPISODES_SQL = f"""
 WITH zoned AS (
     SELECT *, CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' END AS rsi_zone,

@@ -81,8 +81,7 @@ WITH RECURSIVE {sql.PLAN}, {sql.FEED_SCANS}
 SELECT file_path, ticker, 'SKIP' AS outcome, NULL::BIGINT AS row_count, false AS failed
 FROM plan SEMI JOIN bronze_files USING (file_path)
 UNION ALL
-SELECT file_path, ticker, if(NOT failed AND row_count > 0, 'SUCCESS', 'EMPTY'), if(NOT failed, row_count, 0),
-    coalesce(failed, false)
+SELECT file_path, ticker, {sql.FETCH_OUTCOME}
 FROM plan ANTI JOIN bronze_files USING (file_path) LEFT JOIN scans {sql.SAME_CHUNK}"""
 
 
@@ -146,9 +145,7 @@ def bronze_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 FROZEN_CHUNKS_SQL = f"""
-SELECT file_path, top_name AS ticker, bar_interval,
-    make_date(chunk_year, coalesce(chunk_month, 1), 1) AS date_from,
-    last_day(make_date(chunk_year, coalesce(chunk_month, 12), 1)) AS date_till, modified_at::DATE AS landed_on,
+SELECT file_path, top_name AS ticker, bar_interval, {sql.CHUNK_DATES}, modified_at::DATE AS landed_on,
     greatest(least(date_till, DATE '{AS_OF}') - greatest(landed_on, date_from - 1), 0)::INT AS missing_days,
     date_till >= DATE '{AS_OF}' AS still_open
 FROM ({BRONZE_INVENTORY_SQL}) JOIN bronze_files USING (file_path) WHERE landed_on <= date_till"""

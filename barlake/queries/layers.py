@@ -1,4 +1,4 @@
-"""Jobs that rebuild Silver and Gold. Each returns the store as the job leaves it."""
+"""Jobs that rebuild Silver and Gold. Unless it says otherwise, each returns the store as it leaves it."""
 
 import logging
 
@@ -9,7 +9,7 @@ from barlake.plans import transform
 from barlake.plans.backfill import Loader, NothingToResync
 from barlake.plans.staged_loads import apply_staged_loads, gold_with_lineage
 from barlake.queries import shared_sql as sql
-from barlake.queries.ingestion import TICKER_DISCOVERY_SQL
+from barlake.queries.ingestion import BRONZE_INVENTORY_SQL, TICKER_DISCOVERY_SQL
 from barlake.queries.snapshot import AS_OF, LOADED_AT, gold_bars, recorded_feed, restore_lake, silver_bars, table
 from barlake.scratch import unique_name
 from barlake.sources.warehouse import Warehouse
@@ -177,6 +177,20 @@ def refresh_open_chunks(spark: SparkSession, snapshot: str) -> DataFrame:
     return loader.lake.gold.read().drop("created_at")
 
 
+REPAIR_CHUNKS_SQL = f"""
+WITH RECURSIVE {sql.RAW_RECORDS}, {sql.FEED_SCANS},
+damaged AS (
+    SELECT file_path, ticker, if(chunk_month IS NULL, 24, 1) AS interval_code, {sql.CHUNK_DATES}
+    FROM ({BRONZE_INVENTORY_SQL}) JOIN files USING (file_path)
+    WHERE is_chunk AND ticker IS NOT NULL AND elements IS NULL)
+SELECT file_path, ticker, {sql.FETCH_OUTCOME} FROM damaged LEFT JOIN scans {sql.SAME_CHUNK}"""
+
+
+def repair_chunks(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Fetch the unreadable chunks again and republish their tickers. Gives each such chunk's outcome."""
+    return _loader(spark, snapshot, "bronze").repair().outcomes
+
+
 def _requested(spark: SparkSession, snapshot: str) -> Targets | None:
     return Targets.requested(table(spark, snapshot, "load_requests"))
 

@@ -167,6 +167,15 @@ scans AS (
 
 SAME_CHUNK = "USING (ticker, interval_code, date_from, date_till)"
 
+CHUNK_DATES = """
+    make_date(chunk_year, coalesce(chunk_month, 1), 1) AS date_from,
+    last_day(make_date(chunk_year, coalesce(chunk_month, 12), 1)) AS date_till"""
+
+# For chunks that are left-joined to scans.
+FETCH_OUTCOME = """
+    if(NOT failed AND row_count > 0, 'SUCCESS', 'EMPTY') AS outcome, if(NOT failed, row_count, 0) AS row_count,
+    coalesce(failed, false) AS failed"""
+
 
 def landed_records(chunks: str) -> str:
     """The records of the files that fetching ``chunks`` writes. Needs :data:`FEED_SCANS`."""

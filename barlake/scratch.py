@@ -3,10 +3,16 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# On a mounted disk Hadoop pairs every file with a checksum file, which makes small ones half again as costly.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -36,3 +42,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them cut off from their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for results as large as the bars. Parquet is far smaller, and is read by column."""
+    folder = new_folder(rows.sparkSession, "rows")
+    parquet_writer(rows).save(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new Parquet folder. Parquet pages carry their own checksums and need no files for them."""
+    return rows.write.format("parquet").options(**_WITHOUT_CHECKSUM_FILES)

@@ -1,7 +1,7 @@
 """Tuning knobs. They are ordinary Spark settings and never change a result."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +9,6 @@ MIN_PIECE_ROWS = "spark.barlake.minPieceRows"
 BROADCAST_BYTES = "spark.barlake.broadcastBytes"
 INLINE_TARGETS = "spark.barlake.inlineTargets"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _DEFAULTS = {
     # A series or key with at most this many rows is never split: one task handles it in a moment.
     MIN_PIECE_ROWS: 50_000,
@@ -36,14 +34,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
+def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers list paths in one task per core, instead of one task per path."""
+    return _unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", core_count(spark))
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which even a small shuffle keeps all cores, because a file costs more than its few bytes."""
+    return _unless_chosen(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+
+
 @contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, readers list paths in one task per core, not one per path, unless told otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
+def _unless_chosen(spark: SparkSession, option: str, value: str | int) -> Iterator[None]:
+    """Set a Spark option for the length of a block, unless the session's owner has set it."""
+    if spark.conf.get(option, None) is not None:
         yield
         return
-    spark.conf.set(_LISTING_TASKS, core_count(spark))
+    spark.conf.set(option, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        spark.conf.unset(option)

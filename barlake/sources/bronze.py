@@ -13,7 +13,7 @@ from barlake.operators.pages import decode_pages
 from barlake.operators.targets import Targets
 from barlake.schemas import RECORD_COLUMNS, TEXT, schema
 from barlake.scratch import materialize
-from barlake.settings import INLINE_TARGETS, bulk_listing, setting
+from barlake.settings import INLINE_TARGETS, bulk_listing, setting, task_count
 from barlake.sources.files import Layout, find_folders, list_files, relative_path, with_bodies, write_files
 from barlake.sources.folders import Folders, literal_path
 from barlake.sources.tables import empty_frame
@@ -84,7 +84,7 @@ class Bronze:
         fields = (F.col(column).alias(field) for field, column in RECORD_COLUMNS.items())
         parts = (
             pages.select(escape_path(F.col("file_path")).alias("disk_path"), "page_no", "http_status", "body")
-            .repartition("disk_path")
+            .repartition(task_count(self.spark), "disk_path")
             .transform(decode_pages)
             .sortWithinPartitions("disk_path", F.coalesce("begin_text", F.lit("")), "page_no", "row_no")
             .withColumn("text", F.to_json(F.struct(*fields)))

@@ -6,6 +6,7 @@ systems. As in Spark, names that start with a dot or an underscore are invisible
 :func:`barlake.functions.paths.escape_path` keeps data from getting such a name.
 """
 
+import errno
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -170,8 +171,11 @@ def _list_deeper(entries: DataFrame, root: str, levels: int | None = None, stop_
             return
         try:
             found = system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
-        except NotADirectoryError:
-            return
+        except OSError as error:
+            # A name that somebody typed may be that of a file, or one that no folder can have.
+            if error.errno in (errno.ENOTDIR, errno.ENAMETOOLONG):
+                return
+            raise
         for entry in found:
             if entry.base_name.startswith((".", "_")):
                 continue

@@ -4,20 +4,9 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from barlake.scratch import shared_folder, unique_name
-
-# On a mounted disk Hadoop pairs every file with a checksum file, which doubles the cost of small ones.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for a new Parquet folder. Parquet pages carry their own checksums and need no files for them."""
-    return rows.write.format("parquet").options(**_WITHOUT_CHECKSUM_FILES)
+from barlake.scratch import parquet_writer, shared_folder, unique_name
 
 
 def literal_path(path: str) -> str:

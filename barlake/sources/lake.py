@@ -10,6 +10,7 @@ from barlake.schemas import GOLD, SILVER
 from barlake.sources.bronze import Bronze
 from barlake.sources.tables import Table, write_report
 from barlake.sources.task_log import TaskLog
+from barlake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -19,19 +20,19 @@ class Lake:
     spark: SparkSession
     bronze: Bronze
     silver: Table
-    gold: Table
+    gold: Table | Warehouse
     tasks: TaskLog
     reports: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> Lake:
-        """The usual layout below one folder. Use the constructor to put layers in different places."""
+    def at(cls, spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> Lake:
+        """The usual layout below one folder, with Gold in ``warehouse`` if one is given."""
         by_ticker = {"partition": "ticker", "order": ("bar_interval", "ts")}
         return cls(
             spark,
             Bronze(spark, f"{root}/bronze"),
             Table(spark, f"{root}/silver", SILVER, **by_ticker),
-            Table(spark, f"{root}/gold", GOLD, **by_ticker),
+            warehouse or Table(spark, f"{root}/gold", GOLD, **by_ticker),
             TaskLog(spark, f"{root}/tasks"),
             f"{root}/reports",
         )

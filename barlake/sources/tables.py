@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.settings import bulk_listing
-from barlake.sources.folders import Folders, literal_path, parquet_writer, temporary_copy
+from barlake.scratch import parquet_writer
+from barlake.settings import bulk_listing, many_small_files
+from barlake.sources.folders import Folders, literal_path, temporary_copy
 
 DEFAULT_BUCKETS = 16
 
@@ -178,7 +179,8 @@ class Table:
             folder = f"{staging}/rows"
             counted = rows.observe(written, F.count("*").alias("rows"))
             ordered = counted.sortWithinPartitions(self.partition, *self.order)
-            parquet_writer(ordered).partitionBy(self.partition).save(folder)
+            with many_small_files(rows.sparkSession):
+                parquet_writer(ordered).partitionBy(self.partition).save(folder)
             partitions = self._partitions_in(folder)
             retired = f"{self._retired_root}/{staging.removeprefix(self._staging_prefix)}"
             yield _Staged(folder, retired, partitions, written.get["rows"] if partitions else 0)

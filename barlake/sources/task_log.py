@@ -16,6 +16,10 @@ from barlake.sources.folders import Folders
 from barlake.sources.tables import empty_frame
 
 
+class TaskCancelled(Exception):
+    """Somebody cancelled the running task."""
+
+
 class TaskLog:
     """A folder with one small JSON file per patch, which :mod:`barlake.operators.tasks` folds into records."""
 
@@ -41,9 +45,21 @@ class TaskLog:
         self._append(ADD, task_id, task_label=label)
         return task_id
 
-    def update(self, task_id: str, progress: int, status: str, state: str = RUNNING) -> None:
+    def update(self, task_id: str, progress: int, status: str, state: str) -> None:
+        """Set the three changing fields of a task's record."""
         self._append(UPDATE, task_id, progress=progress, status_text=status, task_state=state)
 
+    def advance(self, task_id: str, progress: int, status: str) -> None:
+        """Announce a running task's next stage, or raise :class:`TaskCancelled` if it is to stop here."""
+        if self._folders.exists(self._cancellation(task_id)):
+            raise TaskCancelled(f"Task {task_id} was cancelled")
+        self.update(task_id, progress, status, RUNNING)
+
+    def cancel(self, task_id: str) -> None:
+        """Mark a task as revoked. If it is running, in any process, it stops before its next stage."""
+        self._folders.make(self._cancellation(task_id))
+        self.update(task_id, 100, "Cancelled", REVOKED)
+
     def withdraw(self, task_id: str) -> None:
         """Take a task off the board. Its patches stay in the log."""
         self._append(DELETE, task_id)
@@ -54,7 +70,7 @@ class TaskLog:
         task_id = self.add(label)
         try:
             yield task_id
-        except KeyboardInterrupt:
+        except (KeyboardInterrupt, TaskCancelled):
             self.update(task_id, 100, "Cancelled", REVOKED)
             raise
         except Exception as error:
@@ -63,6 +79,9 @@ class TaskLog:
             raise
         self.update(task_id, 100, "Completed", SUCCESS)
 
+    def _cancellation(self, task_id: str) -> str:
+        return f"{self._folder}.cancelled/{uuid.UUID(task_id)}"
+
     def _append(self, kind: str, task_id: str, **fields: str | int) -> None:
         self._last_seq = seq = max(self._last_seq + 1, time.time_ns())
         patch = dict(fields, seq=seq, patched_at=datetime.now().isoformat(), patch_kind=kind, task_id=task_id)

@@ -48,8 +48,8 @@ class Warehouse:
                 names.add(found.getString("TABLE_NAME").lower())
             return names
 
-    def read(self) -> DataFrame:
-        """The table, fetched in parallel by ranges of time. A missing table is empty."""
+    def read(self, targets: Targets | None = None) -> DataFrame:
+        """The table or the targets' rows, fetched in parallel by ranges of time. A missing table is empty."""
         if self.table.lower() not in self.table_names():
             return empty_frame(self.spark, GOLD)
         selected = (
@@ -57,7 +57,11 @@ class Warehouse:
         )
         source = f'(SELECT {", ".join(selected)}, "ts" AS "position" FROM {self.table}) published'
         rows = self._parallel_reader().option("dbtable", source).load()
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in GOLD))
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in GOLD))
+        return typed if targets is None else targets.select(typed, spread_by="ts")
+
+    def recover(self) -> None:
+        """Nothing to do: the database rolls back what a killed job had begun."""
 
     def replace(self, rows: DataFrame, targets: Targets | None = None) -> int:
         """Swap all rows of the targets, or of the whole table, for ``rows``; return how many were inserted.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barlake.scratch import parquet_writer
 from barlake.settings import core_count
-from barlake.sources.folders import parquet_writer
 from barlake.sources.tables import Table
 
 REPLAY_BATCHES = 3
@@ -64,7 +64,9 @@ def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataF
     return replay_in_place(rows.sparkSession, folder, rows.schema, batches)
 
 
-def replay_in_place(spark: SparkSession, folder: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_in_place(
+    spark: SparkSession, folder: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A Parquet folder as a file stream, with its files divided over at most ``batches`` batches."""
     files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)

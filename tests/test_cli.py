@@ -6,7 +6,8 @@ import pytest
 
 from barlake import cli
 from barlake.scratch import CHECKPOINT_DIR, new_folder, shared_folder
-from tests.support import attempts, numbered, page, read_tree, write_snapshot
+from barlake.settings import bulk_listing, core_count
+from tests.support import START, attempts, configured, numbered, page, read_tree, write_snapshot
 
 
 @pytest.fixture
@@ -36,6 +37,27 @@ def test_a_lake_is_loaded_read_and_exported(run, tmp_path):
     run("export", lake, tmp_path / "out")
     assert list(read_tree(tmp_path / "out")) == ["AAA_1d_raw.csv"]
     assert "AAA" in run("query", "feed_scan", snapshot)
+    assert "AAA" in run("tickers", lake)
+    run("analyse", lake, "barlake.operators.analysis:drawdown", tmp_path / "results", "--columns", "drawdown")
+    assert list(read_tree(tmp_path / "results")) == ["1d/AAA_analysis_result.csv"]
+
+
+def test_owners_register_save_and_list_their_analyses(run, tmp_path):
+    # A made-up analyst and script.
+    requests = {"signups": [(1, START, "ann")], "analysis_saves": [(1, START, "ann", "gaps", "pass")]}
+    snapshot, lake = write_snapshot(tmp_path, requests), tmp_path / "lake"
+    run("register", lake, f"{snapshot}/signups.parquet")
+    run("save", lake, f"{snapshot}/analysis_saves.parquet")
+    assert "gaps" in run("saved", lake, "ann") and "gaps" not in run("saved", lake, "Ann")
+
+
+def test_a_job_neither_overrides_nor_leaves_behind_a_session_option(spark):
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with bulk_listing(spark):
+        assert spark.conf.get(option) == str(core_count(spark))
+    assert spark.conf.get(option, None) is None
+    with configured(spark, {option: 77}), bulk_listing(spark):
+        assert spark.conf.get(option) == "77"
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):

@@ -18,6 +18,7 @@ from barlake.plans.transform import catch_up, publish, refresh_silver, transform
 from barlake.schemas import FEED_ATTEMPTS, GOLD, STAGED_LOADS
 from barlake.scratch import unique_name
 from barlake.sources.feed import RecordedFeed
+from barlake.sources.task_log import TaskCancelled
 from barlake.sources.warehouse import Warehouse
 from tests.support import (
     LOAD_TIME,
@@ -204,3 +205,40 @@ def test_an_open_chunk_is_replaced_only_by_a_complete_one(spark, loader):
     loader.refresh_open_chunks(load_request(spark, ["AAA", "BBB"]))
     assert closes(loader.lake.gold) == [("AAA", OLD), ("AAA", NEW)]
     assert all(read_tree(loader.lake.bronze.root)[path] == body.encode() for path, body in stored.items())
+
+
+def test_a_repair_refetches_only_unreadable_chunks(loader):
+    # These bodies are cut off on purpose.
+    damaged = dict.fromkeys(["AAA/1d/2023.json", "AAA/1d/copy.json", "BBB/1d/2024.json"], raw_file(OLD)[:-3])
+    write_tree(loader.lake.bronze.root, damaged | {"AAA/1d/2024.json": raw_file(OLD, start=datetime(2024, 1, 2))})
+    outcomes = values(loader.repair().outcomes, "file_path", "outcome", "failed")
+    assert outcomes == [("AAA/1d/2023.json", "SUCCESS", False), ("BBB/1d/2024.json", "EMPTY", True)]
+    assert closes(loader.lake.gold) == [("AAA", OLD), ("AAA", NEW)]
+    assert values(loader.repair().outcomes, "file_path") == ["BBB/1d/2024.json"]
+
+
+def test_a_cancelled_load_keeps_its_files_and_publishes_nothing(loader):
+    tasks = loader.lake.tasks
+
+    def cancel_meanwhile(chunks):
+        tasks.cancel(current_records(tasks.patches()).first().task_id)
+        return loader.feed.attempts(chunks)
+
+    with pytest.raises(TaskCancelled):
+        replace(loader, feed=SimpleNamespace(attempts=cancel_meanwhile)).backfill(["AAA"], years_back=0)
+    assert values(current_records(tasks.patches()), "task_state") == ["REVOKED"]
+    assert list(read_tree(loader.lake.bronze.root)) == ["AAA/1d/2024.json"] and closes(loader.lake.gold) == []
+
+
+def test_a_name_that_no_folder_can_have_does_not_stop_a_load(loader):
+    write_tree(loader.lake.bronze.root, {"README": "notes"})
+    assert loader.backfill(["AAA", "README", "X" * 300], years_back=0).published_bars == 1
+
+
+def test_a_database_can_be_the_gold_of_a_lake(spark, loader, warehouse):
+    lake = replace(loader.lake, gold=warehouse)
+    replace(loader, lake=lake).backfill(["aaa"], years_back=0)
+    assert closes(warehouse) == [("AAA", NEW), ("BBB", OLD), ("CCC", OLD)]
+    lake.silver.replace_partitions(frame(spark, one_bar_each(["BBB"], NEW)))
+    behind = catch_up(lake)
+    assert values(warehouse.read(behind), "ticker", "close_price") == [("BBB", NEW)]

@@ -146,3 +146,10 @@ def test_planted_regimes_are_recovered_on_each_series_own_scale(spark, any_scale
         assert np.mean((labels.get_group(ticker)["regime"].to_numpy()[1:] == "turbulent") == wild) > 0.9
     for ticker in ("FLAT", "SHORT"):
         assert set(labels.get_group(ticker)["regime"]) == {"calm"}
+
+
+def test_a_series_regimes_do_not_depend_on_the_series_fitted_beside_it(spark):
+    own = series("MID", walk(noise(80, 1) + noise(40, 2, 0.05)))
+    others = series("AAA", walk(noise(300, 3))) + series("FLAT", [1] * 50) + series("ZZZ", walk(noise(99, 4, 0.1)))
+    alone, together = (label_regimes(frame(spark, bars)).where("ticker = 'MID'") for bars in (own, own + others))
+    assert_rows(together.collect(), alone.collect())

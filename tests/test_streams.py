@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake.queries import streams
-from barlake.queries.snapshot import TABLES
+from barlake.queries.snapshot import TABLES, table_stream
 from barlake.streaming import bars, feed, records
 from barlake.streaming.refresh import keep_lake_current
 from barlake.streaming.runner import StreamRun, replay
@@ -105,3 +105,13 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     run = StreamRun(str(tmp_path / "checkpoint"))
     run.start(stream, lambda rows, _: batches.append(values(rows, "id"))).awaitTermination()
     assert len(batches) > 1 and sorted(id_ for batch in batches for id_ in batch) == list(range(100))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    patches, batches = frame(spark, [(seq,) for seq in range(60)], TABLES["task_patches"]), []
+    patches.repartition(30).write.parquet(str(tmp_path / "task_patches.parquet"))
+    stream = table_stream(spark, str(tmp_path), "task_patches", "seq").select("seq", "_metadata.file_path")
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    run.start(stream, lambda rows, _: batches.append(values(rows))).awaitTermination()
+    assert len(batches) > 1 and sorted(seq for batch in batches for seq, _ in batch) == list(range(60))
+    assert all("task_patches.parquet" in path for batch in batches for _, path in batch)
