@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.tickers import MARKET_INDEX
-from barlake.operators import accounts, serving, tasks
+from barlake.operators import accounts, formulas, serving, tasks
 from barlake.operators.chunks import DEFAULT_YEARS_BACK, summarize_outcomes
 from barlake.operators.targets import as_targets, load_request
 from barlake.plans import exports, transform
@@ -97,6 +97,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(_save).add_argument("saves", help="a Parquet table of save requests")
     add(_saved).add_argument("username")
 
+    sub = add(_run_saved)
+    for name in ("username", "analysis_name", "folder"):
+        sub.add_argument(name)
+
     sub = add(_query, lake=False)
     sub.add_argument("name", choices=sorted(catalog()), metavar="name")
     sub.add_argument("snapshot", help="a folder of <table>.parquet")
@@ -190,6 +194,17 @@ def _saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return accounts.list_analyses(registry.analyses.read(), registry.owners.read(), args.username).orderBy("list_no")
 
 
+def _run_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one saved analysis on every published series and export the column it adds."""
+    saved = formulas.with_formulas(_saved(spark, args)).dropna(subset="formula")
+    found = saved.where(saved["analysis_name"] == args.analysis_name).first()
+    if found is None:
+        raise SystemExit(f"{args.username} has no analysis {args.analysis_name!r} that is a supported formula")
+    formula = formulas.Formula(*found.formula)
+    analyses = {formulas.as_analysis([formula]): [formula.label]}
+    return exports.export_analyses(_lake(spark, args).gold.read(), analyses, args.folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on a snapshot."""
     result = catalog()[args.name](spark, args.snapshot)

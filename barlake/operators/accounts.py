@@ -12,7 +12,8 @@ DEFAULT_ROLE = "user"
 
 ANALYSIS_KEY = ["owner_id", "analysis_name"]
 
-_LARGEST_ID = 2**63 - 1
+# Above this id, counting on from the largest one might overflow.
+_CROWDED_IDS = 2**62
 
 
 def list_analyses(analyses: DataFrame, owners: DataFrame, username: str | None = None) -> DataFrame:
@@ -29,10 +30,10 @@ def list_analyses(analyses: DataFrame, owners: DataFrame, username: str | None =
 def with_unused_ids(rows: DataFrame, order: str, table: DataFrame, id_column: str) -> DataFrame:
     """Give ``rows`` consecutive values of ``id_column``, along ``order``, that ``table`` does not have."""
     numbered = number_rows(rows, [order], id_column)
-    needed = max(numbered.count(), 1)
     last_used = table.agg(F.max(id_column)).first()[0] or 0
-    if last_used > _LARGEST_ID - needed:
-        last_used = _start_of_free_ids(table.select(F.col(id_column).alias("id")), needed) - 1
+    if last_used > _CROWDED_IDS:
+        used = table.select(F.col(id_column).alias("id"))
+        last_used = _start_of_free_ids(used, max(numbered.count(), 1)) - 1
     return numbered.withColumn(id_column, F.col(id_column) + last_used)
 
 

@@ -146,18 +146,21 @@ def daily_context(bars: DataFrame) -> DataFrame:
     The as-of lookup runs on one row per ticker and date. Minute bars then join on both, so even the
     busiest ticker is spread over its days.
     """
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        ends_day = ~bar_date().eqNullSafe(F.lead(bar_date()).over(window))
+        return indicators_over(rows.withColumn("ends_day", ends_day), window)
+
     minutes = of_interval(bars, MINUTE).select("ticker", bar_date().alias("day"), "ts", "close_price")
     daily_bar = F.struct(F.col("ts").alias("daily_ts"), F.col("close_price").alias("daily_close"), *INDICATORS)
-    dailies = with_indicators(of_interval(bars, DAILY)).select(
-        "ticker", bar_date().alias("day"), daily_bar.alias("daily_bar")
-    )
-    earlier_days = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    minutes_before_daily_bar = so_far(Window.partitionBy("ticker").orderBy("day", F.isnotnull("daily_bar")))
     contexts = (
-        dailies.unionByName(minutes.select("ticker", "day"), allowMissingColumns=True)
-        .groupBy("ticker", "day")
-        .agg(F.max("daily_bar").alias("daily_bar"), F.bool_or(F.isnull("daily_bar")).alias("has_minutes"))
-        .withColumn("context", F.last("daily_bar", ignorenulls=True).over(earlier_days))
-        .where("has_minutes")
+        over_series(of_interval(bars, DAILY), compute, before=INDICATOR_SPAN - 1)
+        .where("ends_day")
+        .select("ticker", bar_date().alias("day"), daily_bar.alias("daily_bar"))
+        .unionByName(minutes.select("ticker", "day").distinct(), allowMissingColumns=True)
+        .withColumn("context", F.last("daily_bar", ignorenulls=True).over(minutes_before_daily_bar))
+        .where(F.isnull("daily_bar"))
         .select("ticker", "day", "context.*")
     )
     day_change = percent_change("close_price", "daily_close").alias("day_change")

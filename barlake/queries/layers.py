@@ -110,8 +110,8 @@ UNION ALL SELECT * FROM gold_metrics ANTI JOIN behind USING (ticker)"""
 
 def gold_catch_up(spark: SparkSession, snapshot: str) -> DataFrame:
     """Republish just the tickers whose bars in Gold differ from those in Silver."""
-    lake = restore_lake(spark, snapshot, "silver", "gold")
-    transform.catch_up(lake, LOADED_AT)
+    lake = restore_lake(spark, snapshot, "gold")
+    transform.republish_behind(silver_bars(spark, snapshot), lake, LOADED_AT)
     return lake.gold.read()
 
 

@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.scratch import parquet_writer
-from barlake.settings import bulk_listing, many_small_files
+from barlake.settings import bulk_listing, many_small_files, task_count
 from barlake.sources.folders import Folders, literal_path, temporary_copy
 
 DEFAULT_BUCKETS = 16
 
 _CONCURRENT_RENAMES = 8
 
+# Splitting an oversized shuffle block splits the files of every partition in it, so blocks must be narrow.
+_LEAST_SHUFFLE_BLOCKS = 64
+
 # The folder name under which Spark stores a partition whose value is the empty text.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -173,7 +176,7 @@ class Table:
         rows = self._with_partition(rows.to(self.schema))
         if not clustered:
             # Unlike a plain repartition, this spreads an oversized partition over several tasks.
-            rows = rows.hint("rebalance", self.partition)
+            rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SHUFFLE_BLOCKS), self.partition)
         written = Observation()
         with self._folders.temporary(self._staging_prefix) as staging:
             folder = f"{staging}/rows"

@@ -7,7 +7,7 @@ import pytest
 from barlake import cli
 from barlake.scratch import CHECKPOINT_DIR, new_folder, shared_folder
 from barlake.settings import bulk_listing, core_count
-from tests.support import START, attempts, configured, numbered, page, read_tree, write_snapshot
+from tests.support import START, attempts, configured, numbered, page, raw_file, read_tree, write_snapshot, write_tree
 
 
 @pytest.fixture
@@ -42,14 +42,21 @@ def test_a_lake_is_loaded_read_and_exported(run, tmp_path):
     assert list(read_tree(tmp_path / "results")) == ["1d/AAA_analysis_result.csv"]
 
 
-def test_owners_register_save_and_list_their_analyses(run, tmp_path):
+def test_owners_register_save_list_and_run_their_analyses(run, tmp_path):
     # A made-up analyst and script.
-    requests = {"signups": [(1, START, "ann")], "analysis_saves": [(1, START, "ann", "gaps", "pass")]}
+    script = "def view(bars):\n    bars['gap'] = bars['close'].diff(1)\n    return bars"
+    requests = {"signups": [(1, START, "ann")], "analysis_saves": [(1, START, "ann", "gaps", script)]}
     snapshot, lake = write_snapshot(tmp_path, requests), tmp_path / "lake"
     run("register", lake, f"{snapshot}/signups.parquet")
     run("save", lake, f"{snapshot}/analysis_saves.parquet")
     assert "gaps" in run("saved", lake, "ann") and "gaps" not in run("saved", lake, "Ann")
 
+    write_tree(lake / "bronze", {"AAA/1d/2023.json": raw_file(10, 17.5)})
+    run("transform", lake)
+    assert "7.5" in run("run-saved", lake, "ann", "gaps", tmp_path / "results")
+    with pytest.raises(SystemExit, match="no analysis 'other'"):
+        run("run-saved", lake, "ann", "other", tmp_path / "results")
+
 
 def test_a_job_neither_overrides_nor_leaves_behind_a_session_option(spark):
     option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
