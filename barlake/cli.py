@@ -46,6 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their arguments. A command's name and help text are those of its function."""
     parser = argparse.ArgumentParser(prog="barlake", description="Load, publish and query exchange price bars.")
     parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = materialize(links.distinct().mapInPandas(_contract, links.schema).distinct())
+        links = materialize(links.distinct().mapInPandas(_solve_batches, links.schema).distinct())
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -39,7 +39,7 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _solve_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Solve each batch of edges on its own, which saves passes and never adds an edge."""
     for batch in batches:
         names, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)

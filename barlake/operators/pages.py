@@ -57,7 +57,8 @@ def scan_chunks(attempts: DataFrame) -> DataFrame:
 
     Gives the chunk's key, ``failed``, the ``page_ids`` of the non-empty pages received, in order, their
     ``row_count``, the ``last_offset`` requested and the ``last_status`` answered. Bodies are reduced to a row
-    count before any shuffle.
+    count before any shuffle, and attempts to one answer per request. What is gathered per chunk is thus four
+    numbers per page, and a whole month of minutes has ninety pages.
     """
     answers = F.collect_list(F.struct("start_offset", "response_id", "http_status", "page_rows"))
     chunks = answer_requests(attempts).groupBy(*CHUNK_KEY).agg(F.sort_array(answers).alias("answers"))

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.prices import percent_change, rsi_zone, side_of_average
 from barlake.functions.times import bar_date
-from barlake.operators.indicators import (
-    INDICATOR_SPAN,
-    RSI_PERIOD,
-    SMA_PERIOD,
-    indicators_over,
-    price_change,
-    with_indicators,
-)
+from barlake.operators.indicators import INDICATOR_SPAN, RSI_PERIOD, SMA_PERIOD, indicators_over, price_change
 from barlake.operators.series import (
     PIECE,
     of_interval,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.tickers import normalize_ticker
@@ -42,9 +43,11 @@ class Targets:
 
     @property
     def is_empty(self) -> bool:
+        """Whether there is no target at all, which is not the same as every ticker."""
         return self.names == ()
 
     def count(self) -> int:
+        """The number of targets."""
         return self.table.count() if self.names is None else len(self.names)
 
     def __iter__(self) -> Iterator[str]:
@@ -56,7 +59,11 @@ class Targets:
         """The rows whose ``ticker`` is a target. ``spread_by`` names a column that varies within one."""
         if self.names is None:
             return join_lookup(rows, self.table, ["ticker"], "left_semi", spread_by)
-        return rows.where(F.col("ticker").isin(list(self.names)))
+        return rows.where(self._is_named)
+
+    @cached_property
+    def _is_named(self) -> Column:
+        return F.col("ticker").isin(list(self.names))
 
 
 Tickers = Targets | Iterable[str] | None

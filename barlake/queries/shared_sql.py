@@ -11,38 +11,45 @@ PRICE_CHANGE = f"(close_price / nullif(lag(close_price) OVER ({SERIES}), 0) - 1)
 
 
 def normalized(name: str) -> str:
+    """A typed ticker, upper-cased and stripped."""
     return f"nullif(upper(trim({name}, ' ' || chr(9) || chr(13) || chr(10))), '')"
 
 
 def parsed_time(text: str) -> str:
+    """The time that a text states, cut to whole seconds."""
     shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)?"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast(left({text}, 19) AS TIMESTAMP) END"
 
 
 def sma(period: int) -> str:
+    """The column ``sma_<period>``."""
     return f"avg(close_price) OVER ({SERIES} ROWS {period - 1} PRECEDING) AS sma_{period}"
 
 
 def rsi(period: int) -> str:
-    """Over :func:`with_change`."""
+    """The column ``rsi_<period>``, over :func:`with_change`."""
     frame = f"OVER ({SERIES} ROWS {period - 1} PRECEDING)"
     rises, falls = f"sum(greatest(close_change, 0)) {frame}", f"sum(greatest(-close_change, 0)) {frame}"
     return f"CASE WHEN {falls} = 0 THEN 100 ELSE 100 * {rises} / ({rises} + {falls}) END AS rsi_{period}"
 
 
 def with_change(bars: str) -> str:
+    """The bars with ``close_change``."""
     return f"(SELECT *, close_price - lag(close_price) OVER ({SERIES}) AS close_change FROM {bars})"
 
 
 def with_indicators(bars: str) -> str:
+    """The bars with both default indicators."""
     return f"(SELECT * EXCLUDE (close_change), {sma(20)}, {rsi(14)} FROM {with_change(bars)})"
 
 
 def published(bars: str) -> str:
+    """The rows that publishing the bars puts into Gold."""
     return f"SELECT {SERVED_COLUMNS}, TIMESTAMP '{LOADED_AT}' AS created_at FROM {with_indicators(bars)}"
 
 
 def best_copies(bars: str) -> str:
+    """The surviving copy of every bar."""
     return f"""
     SELECT {BAR_COLUMNS} FROM {bars}
     QUALIFY row_number() OVER (
@@ -51,6 +58,7 @@ def best_copies(bars: str) -> str:
 
 
 def usable(records: str) -> str:
+    """The records that have a series, a time and a close."""
     timed = f"(SELECT *, {parsed_time('begin_text')} AS ts FROM {records})"
     return f"(SELECT * FROM {timed} WHERE ticker IS NOT NULL AND ts IS NOT NULL AND close_price IS NOT NULL)"
 

@@ -40,6 +40,7 @@ class RecordedFeed:
     recording: DataFrame
 
     def attempts(self, chunks: DataFrame) -> DataFrame:
+        """The recorded attempts at the given chunks."""
         return join_lookup(self.recording, chunks.select(*CHUNK_KEY), CHUNK_KEY, "left_semi", "response_id")
 
 
@@ -71,6 +72,7 @@ class LiveFeed:
     get: Callable[[str, float], Answer] = http_get
 
     def attempts(self, chunks: DataFrame) -> DataFrame:
+        """Download the given chunks now, and keep every attempt in shared storage."""
         dealt = chunks.select(*CHUNK_KEY, "market", "board").repartition(self.connections, *CHUNK_KEY)
         fetched = dealt.mapInArrow(self._download_all, FEED_ATTEMPTS)
         return materialize(fetched.withColumn("response_id", F.monotonically_increasing_id()))

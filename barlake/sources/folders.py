@@ -27,6 +27,7 @@ class Folders:
         return self._system.makeQualified(self._path(path)).toString().rstrip("/")
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder lies at the path."""
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -39,6 +40,7 @@ class Folders:
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def make(self, folder: str) -> None:
+        """Create a folder and its parents, as far as they are missing."""
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:

@@ -33,6 +33,7 @@ def keep_feed_bars(attempts: DataFrame, table: Table, run: StreamRun) -> Streami
 
 
 def feed_health_table(spark: SparkSession, path: str) -> Table:
+    """The windows by month, so that a batch leaves finished months alone."""
     return Table(spark, path, FEED_HEALTH, "month", month_number("window_start"), ["window_start"])
 
 

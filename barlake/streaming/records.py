@@ -13,6 +13,7 @@ TASK_RECORDS = schema(task_id=TEXT, task_label=TEXT, progress=INT, status_text=T
 
 
 def task_board_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
+    """The current task records, in hash buckets of their id."""
     return Table(spark, path, TASK_RECORDS, "bucket", hash_bucket(["task_id"], buckets))
 
 
