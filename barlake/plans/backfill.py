@@ -85,7 +85,7 @@ class Loader:
 
     def repair(self) -> LoadResult:
         """Fetch the chunks again whose stored file is unreadable. A backfill would skip them for ever."""
-        damaged = unreadable_files(self.lake.bronze.files(series_files))
+        damaged = unreadable_files(self.lake.bronze.all_files(series_files))
         return self._refetch("damaged chunks", plan_again(damaged, self.indexes))
 
     def _refetch(self, label: str, plan: DataFrame) -> LoadResult:

@@ -40,14 +40,18 @@ class Bronze:
     def files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
         """``file_path`` and ``body`` of the JSON files that ``choose`` keeps, judging by the path alone.
 
-        Other files are not opened. A folder of very many tickers is listed and read entirely in tasks, because
-        the list of its files would outgrow the one process in which Spark's reader keeps it.
+        Other files are not opened, and empty ones may be left out. A folder of very many tickers goes through
+        :meth:`all_files`, because the list of its files would outgrow the process in which Spark's reader keeps it.
         """
         tickers = len(Folders(self.spark, self.root).names(self.root))
         if tickers > setting(self.spark, INLINE_TARGETS):
-            return with_bodies(choose(self.listing().where(is_json_file())), self.root)
+            return self.all_files(choose)
         return choose(self._read([self.root] if tickers else []))
 
+    def all_files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
+        """:meth:`files`, listed and read entirely in tasks, and with the empty ones that Spark's reader skips."""
+        return with_bodies(choose(self.listing().where(is_json_file())), self.root)
+
     def files_of(self, targets: Targets) -> DataFrame:
         """The JSON files of the given tickers, with the series that each belongs to.
 

@@ -106,6 +106,12 @@ def test_files_without_a_series_are_set_aside(lake):
     assert values(report(lake, "rejected_files"), "file_path") == stray
 
 
+def test_even_an_empty_file_without_a_series_is_set_aside(lake):
+    write_tree(lake.bronze.root, {"aaa/1d/2023.json": ""})
+    assert transform(lake) == 0
+    assert values(report(lake, "rejected_files"), "file_path") == ["aaa/1d/2023.json"]
+
+
 def test_nothing_is_written_without_input(lake):
     assert transform(lake) == 0
     assert not Path(lake.silver.path).exists() and not Path(lake.gold.path).exists()
@@ -207,9 +213,10 @@ def test_an_open_chunk_is_replaced_only_by_a_complete_one(spark, loader):
     assert all(read_tree(loader.lake.bronze.root)[path] == body.encode() for path, body in stored.items())
 
 
-def test_a_repair_refetches_only_unreadable_chunks(loader):
-    # These bodies are cut off on purpose.
-    damaged = dict.fromkeys(["AAA/1d/2023.json", "AAA/1d/copy.json", "BBB/1d/2024.json"], raw_file(OLD)[:-3])
+# These made-up bodies are damaged on purpose.
+@pytest.mark.parametrize("body", [raw_file(OLD)[:-3], ""], ids=["cut_off", "empty"])
+def test_a_repair_refetches_only_unreadable_chunks(loader, body):
+    damaged = dict.fromkeys(["AAA/1d/2023.json", "AAA/1d/copy.json", "BBB/1d/2024.json"], body)
     write_tree(loader.lake.bronze.root, damaged | {"AAA/1d/2024.json": raw_file(OLD, start=datetime(2024, 1, 2))})
     outcomes = values(loader.repair().outcomes, "file_path", "outcome", "failed")
     assert outcomes == [("AAA/1d/2023.json", "SUCCESS", False), ("BBB/1d/2024.json", "EMPTY", True)]

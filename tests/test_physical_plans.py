@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators import cleaning
+from barlake.operators import cleaning, pages
 from barlake.operators.indicators import with_indicators
 from barlake.operators.targets import as_targets
 from barlake.queries import catalog
-from barlake.queries.snapshot import silver_bars
+from barlake.queries.snapshot import silver_bars, table
 from barlake.settings import MIN_PIECE_ROWS
 from tests.support import configured, raw_file, write_tree
 
@@ -74,6 +74,12 @@ def test_bodies_are_parsed_once(spark, snapshot, plan_of, name):
     assert len(re.findall(r"from_json\(|parseJson\(", plan_of(catalog()[name](spark, snapshot)))) == 1
 
 
+def test_page_decoding_generates_no_method_that_the_jvm_refuses_to_compile(spark, snapshot, capsys):
+    pages.page_bars(table(spark, snapshot, "feed_pages")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_raw_files_of_other_tickers_are_not_opened(spark, lake):
     write_tree(lake.bronze.root, {f"{ticker}/1d/2023.json": raw_file(1) for ticker in ("AAA", "BBB", "CCC")})
     wanted = as_targets(spark, ["bbb"]).select(cleaning.series_files(lake.bronze.files()), "file_path")
