@@ -1,10 +1,13 @@
 """Measuring tables before joining or windowing them, because one key may hold a third of all rows."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from barlake.schemas import INT, schema
 from barlake.settings import BROADCAST_BYTES, INLINE_TARGETS, MIN_PIECE_ROWS, core_count, setting, task_count
 
 _FIELD_BYTES = 8
@@ -25,19 +28,12 @@ class Shares(NamedTuple):
 
 
 class HeavyKeys(NamedTuple):
-    """A table's shares, and those of its :func:`large_keys` that are heavy."""
+    """A table's shares, and all its heavy keys, each with its ``size``."""
 
     shares: Shares
     keys: list[Row]
 
 
-def fair_shares(rows: DataFrame) -> Shares:
-    """The shares for a table of this many rows on this many tasks."""
-    spark = rows.sparkSession
-    floor, per_task = setting(spark, MIN_PIECE_ROWS), rows.count() // task_count(spark)
-    return Shares(max(floor, per_task // 2), max(floor, per_task // _PIECES_PER_TASK))
-
-
 def large_keys(rows: DataFrame, keys: list[str], more_than: int) -> list[Row]:
     """The keys with ``more_than`` rows and their ``size``, largest first.
 
@@ -48,12 +44,16 @@ def large_keys(rows: DataFrame, keys: list[str], more_than: int) -> list[Row]:
 
 
 def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys | None:
-    """Find the keys that are too large for one task, reading only the key columns; ``None`` if none is."""
-    large = large_keys(rows, keys, setting(rows.sparkSession, MIN_PIECE_ROWS))
+    """Find the keys that are too large for one task, in one pass over the key columns; ``None`` if none is."""
+    spark, seen = rows.sparkSession, Observation()
+    floor, tasks = setting(spark, MIN_PIECE_ROWS), task_count(spark)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).observe(seen, F.sum("size").alias("rows"))
+    large = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).take(2 * tasks)
     if not large:
         return None
-    shares = fair_shares(rows)
-    heavy = [key for key in large if key.size > shares.heavy_rows]
+    per_task = seen.get["rows"] // tasks
+    shares = Shares(max(floor, per_task // 2), max(floor, per_task // _PIECES_PER_TASK))
+    heavy = [key for key in large if key["size"] > shares.heavy_rows]
     return HeavyKeys(shares, heavy) if heavy else None
 
 
@@ -80,14 +80,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    shares = fair_shares(rows)
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > shares.heavy_rows)
-    salt_counts = F.broadcast(heavy.select(*keys, F.ceil(F.col("count") / shares.piece_rows).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(salt_counts, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = lookup.join(salt_counts, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    heavy = heavy_keys(rows, keys)
+    if heavy is None:
+        return rows.join(lookup, keys, how)
+    counts = [(key[:-1], math.ceil(key["size"] / heavy.shares.piece_rows)) for key in heavy.keys]
+    key_columns = StructType([StructField(key, rows.schema[key].dataType) for key in keys])
+    salt_counts = rows.sparkSession.createDataFrame(counts, schema(heavy_key=key_columns, salts=INT))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        # Compared as structs, null keys are equal too, and are spread like any other.
+        joined = side.join(F.broadcast(salt_counts), F.struct(*keys) == F.col("heavy_key"), "left")
+        return joined.drop("heavy_key").fillna({"salts": 1})
+
+    salted = with_salts(rows).withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts")).cast("int"))
+    repeated = with_salts(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return salted.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 

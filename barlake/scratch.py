@@ -1,30 +1,46 @@
-"""Intermediate results. They live in the cluster's shared checkpoint folder and so outlive any executor."""
+"""Intermediate results. They live in the cluster's shared checkpoint folder and so outlive any executor.
 
+Everything goes into folders that the running program made for itself, and that it removes again: at the end of a
+:func:`scratch_scope`, or else when the program exits.
+"""
+
+import atexit
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from barlake.sources.folders import Folders, literal_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+
 # On a mounted disk Hadoop pairs every file with a checksum file, which makes small ones half again as costly.
 _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not _SINGLE_PROCESS.fullmatch(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barlake-"))
+        context.setCheckpointDir(configured or _removed_at_exit(spark, f"file:{tempfile.mkdtemp(prefix='barlake-')}"))
     return context.getCheckpointDir()
 
 
@@ -35,7 +51,19 @@ def unique_name() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused shared folder."""
-    return f"{shared_folder(spark)}/{label}-{unique_name()}"
+    return f"{_scope.get() or _program_folder(spark, shared_folder(spark))}/{label}-{unique_name()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block, such as one batch of a stream, whose new folders and stored copies are removed when it ends."""
+    shared = shared_folder(spark)
+    with Folders(spark, shared).temporary(f"{shared}/scope-") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,13 +72,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored_copy(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` for results as large as the bars. Parquet is far smaller, and is read by column."""
-    folder = new_folder(rows.sparkSession, "rows")
+def stored_copy(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """:func:`materialize` for results as large as the bars. Parquet is far smaller, and is read by column.
+
+    The copy belongs to the session ``reader``, by default that of the rows.
+    """
+    spark = reader or rows.sparkSession
+    folder = new_folder(spark, "rows")
     parquet_writer(rows).save(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new Parquet folder. Parquet pages carry their own checksums and need no files for them."""
     return rows.write.format("parquet").options(**_WITHOUT_CHECKSUM_FILES)
+
+
+@cache
+def _program_folder(spark: SparkSession, shared: str) -> str:
+    return _removed_at_exit(spark, f"{shared}/scratch-{unique_name()}")
+
+
+def _removed_at_exit(spark: SparkSession, folder: str) -> str:
+    folders = Folders(spark, folder)
+    folders.make(folder)
+    atexit.register(folders.remove, folder)
+    return folder

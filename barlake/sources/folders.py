@@ -1,12 +1,11 @@
 """Folder operations on any file system that Spark can reach."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-from barlake.scratch import parquet_writer, shared_folder, unique_name
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -51,7 +50,7 @@ class Folders:
 
     def create_file(self, folder: str, name: str, text: str) -> None:
         """Add one small file, which appears whole or not at all."""
-        unfinished = f"{folder}/.{unique_name()}.tmp"
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
         stream = self._system.create(self._path(unfinished), False)
         try:
             stream.write(text.encode())
@@ -59,21 +58,16 @@ class Folders:
             stream.close()
         self.move(unfinished, f"{folder}/{name}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder with all that it holds. Only for folders that the running job made itself."""
+        self._system.delete(self._path(folder), True)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Make a new, uniquely named folder, and remove that folder again on success and on failure."""
-        folder = f"{prefix}{unique_name()}"
+        folder = f"{prefix}{uuid.uuid4().hex}"
         self.make(folder)
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
-
-
-@contextmanager
-def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, into shared storage, for ``spark`` to read until the end of the block."""
-    scratch = shared_folder(spark)
-    with Folders(spark, scratch).temporary(f"{scratch}/copy-") as folder:
-        parquet_writer(rows).save(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
+            self.remove(folder)

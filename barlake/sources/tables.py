@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.scratch import parquet_writer
+from barlake.scratch import parquet_writer, scratch_scope, stored_copy
 from barlake.settings import bulk_listing, many_small_files, task_count
-from barlake.sources.folders import Folders, literal_path, temporary_copy
+from barlake.sources.folders import Folders, literal_path
 
 DEFAULT_BUCKETS = 16
 
@@ -120,7 +120,8 @@ class Table:
         merging job at a time.
         """
         self.recover()
-        with temporary_copy(self.spark, changes) as copy:
+        with scratch_scope(self.spark):
+            copy = stored_copy(changes, self.spark)
             values = self._with_partition(copy).select(F.col(self.partition).cast("string")).distinct()
             if touched := [value for (value,) in values.collect()]:
                 with self._stage(combine(self.read(touched), copy), clustered=False) as staged:

@@ -10,7 +10,7 @@ from barlake.operators.cleaning import clean_bars, deduplicate, series_files, st
 from barlake.operators.targets import Targets
 from barlake.plans.transform import refresh_gold, set_aside
 from barlake.schemas import TEXT, schema
-from barlake.sources.folders import temporary_copy
+from barlake.scratch import scratch_scope, stored_copy
 from barlake.sources.lake import Lake
 from barlake.sources.tables import Table
 from barlake.streaming.runner import StreamRun
@@ -43,7 +43,7 @@ def keep_lake_current(
     def handle(files: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
         set_aside(lake, stray_files(files), batch)
-        with temporary_copy(lake.spark, clean_bars(series_files(files))) as bars:
-            rebuild(bars, batch)
+        with scratch_scope(lake.spark):
+            rebuild(stored_copy(clean_bars(series_files(files)), lake.spark), batch)
 
     return run.start(lake.bronze.new_files(files_per_batch), handle)
