@@ -1,10 +1,12 @@
-"""Groups of tickers that behave alike, by k-means over three standardized traits.
+"""Groups of tickers that behave alike, by Spark's k-means over three standardized traits.
 
 The search starts from the best of the simple groupings, equal slices along a single trait, instead of from
 random centres. Lloyd's steps only improve on their start, so the result is repeatable and never worse than
 any of those.
 """
 
+import numpy as np
+from pyspark.mllib.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,13 @@ from barlake.scratch import materialize
 TRAITS = ["mean_move", "up_share", "log_volume"]
 
 _SCORES = [f"{trait}_score" for trait in TRAITS]
-_MAX_STEPS = 300
 
-# The search ends once at most this share of the tickers would still change their group.
-_UNSETTLED_SHARE = 0.005
+# Lloyd's steps always come to an end, so k-means gets the greatest limit that it takes.
+_NO_STEP_LIMIT = 2**31 - 1
 
 # A squared distance below this is the noise of averaging equal points.
 _SAME_POINT = 1e-24
 
-_Centres = dict[int, tuple[float, ...]]
-
 
 def cluster_tickers(bars: DataFrame, clusters: int = 4, min_changes: int = 30) -> DataFrame:
     """Every ticker with enough daily changes, with its traits and a ``cluster_no`` counted from 0."""
@@ -40,7 +39,7 @@ def cluster_tickers(bars: DataFrame, clusters: int = 4, min_changes: int = 30) -
             for score, trait, (mean, deviation) in zip(_SCORES, TRAITS, scales)
         }
     )
-    cluster_no = _settle(points, _best_slicing(points, size, clusters), size, clusters) if size else F.lit(0)
+    cluster_no = _settle(points, _best_slicing(points, size, clusters)) if size else F.lit(0)
     return points.select("ticker", *TRAITS, cluster_no.alias("cluster_no"))
 
 
@@ -61,7 +60,7 @@ def ticker_traits(bars: DataFrame, min_changes: int) -> DataFrame:
     )
 
 
-def _best_slicing(points: DataFrame, size: int, clusters: int) -> _Centres:
+def _best_slicing(points: DataFrame, size: int, clusters: int) -> list[np.ndarray]:
     """The centres of the tightest among the groupings into near-equal slices along one trait."""
     along = points.unpivot(["ticker", *_SCORES], TRAITS, "trait", "value")
     ranked = number_within(along, ["trait"], ["value", "ticker"], "rank")
@@ -71,36 +70,34 @@ def _best_slicing(points: DataFrame, size: int, clusters: int) -> _Centres:
     scatter = F.count("*") * sum(F.var_pop(score) for score in _SCORES)
     slices = ranked.groupBy("trait", slice_no.alias("no")).agg(scatter.alias("scatter"), _centre()).collect()
     best = min(TRAITS, key=lambda trait: sum(row.scatter for row in slices if row.trait == trait))
-    return {row.no: tuple(row.centre) for row in slices if row.trait == best}
-
-
-def _settle(points: DataFrame, centres: _Centres, size: int, clusters: int) -> Column:
-    """Take Lloyd's steps, one aggregation each, and return the assignment that its own means confirm."""
-    previous, is_final = F.lit(-1), False
-    for _ in range(_MAX_STEPS):
-        assigned = _nearest(centres)["no"]
-        moved = F.count_if(F.col("no") != previous).alias("moved")
-        groups = points.withColumn("no", assigned).groupBy("no").agg(moved, _centre()).collect()
-        if is_final and sum(group.moved for group in groups) <= _UNSETTLED_SHARE * size:
-            break
-        previous, is_final = assigned, True
-        centres = {group.no: tuple(group.centre) for group in groups}
-        if unused := set(range(clusters)).difference(centres):
-            distance, *farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_SCORES))).first()[0]
-            if distance > _SAME_POINT:
-                centres[min(unused)], is_final = tuple(farthest), False
-    return previous
+    return [np.array(row.centre) for row in sorted(slices) if row.trait == best]
+
+
+def _settle(points: DataFrame, centres: list[np.ndarray]) -> Column:
+    """Run k-means until no centre moves. One that is left without tickers starts again from the farthest ticker."""
+    # Only the k-means of the RDD interface takes a start.
+    vectors = points.select(*_SCORES).rdd.map(list)
+    while True:
+        start = KMeansModel(centres)
+        centres = KMeans.train(vectors, start.k, _NO_STEP_LIMIT, epsilon=_SAME_POINT**0.5, initialModel=start).centers
+        nearest = _nearest(centres)
+        used, (distance, *farthest) = points.agg(
+            F.collect_set(nearest["no"]), F.max(F.struct(nearest["distance"], *_SCORES))
+        ).first()
+        if len(used) == len(centres) or distance <= _SAME_POINT:
+            return nearest["no"]
+        centres[min(set(range(len(centres))).difference(used))] = np.array(farthest)
 
 
 def _centre() -> Column:
     return F.array(*(F.avg(score) for score in _SCORES)).alias("centre")
 
 
-def _nearest(centres: _Centres) -> Column:
+def _nearest(centres: list[np.ndarray]) -> Column:
     """The squared ``distance`` and the ``no`` of the centre closest to a point."""
 
     def candidate(no: int) -> Column:
-        distance = sum((F.col(score) - value) ** 2 for score, value in zip(_SCORES, centres[no]))
+        distance = sum((F.col(score) - value) ** 2 for score, value in zip(_SCORES, centres[no].tolist()))
         return F.struct(distance.alias("distance"), F.lit(no).alias("no"))
 
-    return F.array_min(F.array(*map(candidate, centres)))
+    return F.array_min(F.array(*map(candidate, range(len(centres)))))

@@ -1,37 +1,36 @@
 """The strongest common movement in all tickers' daily returns: the leading singular vector of their matrix.
 
-The matrix has a row per trading day and a column per ticker, and stays distributed by ticker. The search
-runs among vectors over the trading days, which are few however many tickers there are.
+The matrix stays distributed, with a sparse row per ticker. Spark's truncated SVD searches among vectors over the
+trading days, which are few however many tickers there are, and none of its passes shuffles the returns.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.mllib.linalg import VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.indicators import daily_returns
 from barlake.operators.market import varies
+from barlake.operators.ordering import number_rows
 from barlake.operators.skew import join_lookup
-from barlake.scratch import materialize, stored_copy
-from barlake.settings import BROADCAST_BYTES, setting
+from barlake.schemas import schema
+from barlake.scratch import materialize, new_folder, parquet_writer, stored_copy
+from barlake.sources.folders import literal_path
 
-# With singular values 1% apart, this relative residual keeps every loading within 0.0001 of the truth.
-_TOLERANCE = 1e-6
-_MAX_PASSES = 2_000
-
-# How many directions one pass over the data explores, and how many are remembered between passes.
-_BLOCK = 24
-_MAX_BASIS = 8 * _BLOCK
-
-_DENSE_CELLS = 4_000_000
+# If no movement stands out, the search converges only when it looks for this many at once.
+_CLOSE_MOVEMENTS = 16
 
 
 def market_factor(bars: DataFrame, min_returns: int = 30) -> DataFrame:
-    """Per ticker with enough varying returns, its ``loading``, and the factor's ``explained_share``."""
+    """Per ticker with enough varying returns, its ``loading``, and the factor's ``explained_share``.
+
+    It raises an error rather than give a result that has not converged.
+    """
     returns = stored_copy(daily_returns(bars))
     scales = materialize(
         returns.groupBy("ticker")
@@ -42,90 +41,47 @@ def market_factor(bars: DataFrame, min_returns: int = 30) -> DataFrame:
         )
         .where("kept")
     )
+    days = number_rows(returns.select("ts").distinct(), ["ts"], "day").withColumn("day", (F.col("day") - 1).cast("int"))
+    scaled = join_lookup(returns, scales, ["ticker"], "inner", spread_by="ts")
     entry = ((F.col("daily_return") - F.col("mean")) / F.col("length")).alias("entry")
-    matrix = join_lookup(returns, scales, ["ticker"], "inner", spread_by="ts").select("ticker", "ts", entry)
+    matrix = join_lookup(scaled, days, ["ts"], "inner", spread_by="ticker").select("ticker", "day", entry)
 
-    most_days = setting(bars.sparkSession, BROADCAST_BYTES) // (_BLOCK * np.dtype(float).itemsize)
-    days = matrix.select("ts").distinct().limit(most_days + 1).toArrow()["ts"].to_numpy()
-    movement = _by_krylov(matrix, np.sort(days)) if len(days) <= most_days else _by_power_iteration(matrix)
-
-    weights = materialize(_multiply(matrix, movement, "ts", "ticker"))
+    movement = np.zeros(0) if scales.isEmpty() else _leading_movement(matrix, days.count())
+    by_day = bars.sparkSession.createDataFrame(pa.table({"day": np.arange(len(movement)), "movement": movement}))
     weight = F.col("weight")
+    weights = materialize(
+        join_lookup(matrix, by_day, ["day"], "inner", spread_by="ticker")
+        .groupBy("ticker")
+        .agg(F.sum(F.col("entry") * F.col("movement")).alias("weight"), F.count("*").alias("return_count"))
+    )
     tickers, total, squares = weights.agg(F.count("*"), F.sum(weight), F.sum(weight * weight)).first()
     return weights.select(
         "ticker",
-        F.col("entries").alias("return_count"),
+        "return_count",
         (weight / math.copysign(math.sqrt(squares or 1), total or 1)).alias("loading"),
         F.lit(squares / tickers if tickers else 0.0).alias("explained_share"),
     )
 
 
-def _multiply(matrix: DataFrame, vector: DataFrame, along: str, onto: str) -> DataFrame:
-    """The matrix times a vector of ``weight`` over one of its two axes."""
-    paired = join_lookup(matrix, vector.select(along, "weight"), [along], "inner", spread_by=onto)
-    product = F.sum(F.col("entry") * F.col("weight"))
-    return paired.groupBy(onto).agg(product.alias("weight"), F.count("*").alias("entries"))
-
-
-def _by_krylov(matrix: DataFrame, days: np.ndarray) -> DataFrame:
-    """The leading left singular vector in a handful of passes, none of which shuffles the returns."""
-    columns = materialize(matrix.groupBy("ticker").agg(F.collect_list(F.struct("ts", "entry")).alias("entries")))
-
-    def times_gram(block: np.ndarray) -> np.ndarray:
-        names = [f"direction_{index}" for index in range(block.shape[1])]
-
-        def partial_product(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(block.shape)
-            for dense in _dense_tickers(batches, days):
-                total += dense.T @ (dense @ block)
-            yield pa.record_batch([np.arange(len(days)), *total.T], ["day", *names])
-
-        partial_sums = columns.mapInArrow(partial_product, f"day long, {' double, '.join(names)} double")
-        summed = partial_sums.groupBy("day").sum(*names).toArrow().sort_by("day")
-        return np.column_stack(summed.columns[1:])
-
-    weights = _leading_eigenvector(times_gram, len(days)) if len(days) else np.zeros(0)
-    movement = pa.table({"ts": days, "weight": weights})
-    return matrix.sparkSession.createDataFrame(movement, "ts timestamp_ntz, weight double")
-
-
-def _dense_tickers(batches: Iterable[pa.RecordBatch], days: np.ndarray) -> Iterator[np.ndarray]:
-    """Packed ticker columns as dense ticker-by-day matrices of bounded size."""
-    step = max(1, _DENSE_CELLS // len(days))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            packed = batch["entries"].slice(start, step)
-            moments, entries = (field.to_numpy() for field in packed.flatten().flatten())
-            owners = np.repeat(np.arange(len(packed)), pc.list_value_length(packed).to_numpy())
-            dense = np.zeros((len(packed), len(days)))
-            dense[owners, np.searchsorted(days, moments)] = entries
-            yield dense
-
-
-def _leading_eigenvector(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Restarted block Lanczos iteration for a symmetric matrix that is known only by its products."""
-    basis = images = np.zeros((size, 0))
-    directions = np.random.default_rng(0).standard_normal((size, _BLOCK))
-    for _ in range(_MAX_PASSES):
-        block = np.linalg.qr(np.hstack([basis, directions])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
-        values, mixtures = np.linalg.eigh(basis.T @ images)
-        best = mixtures[:, -_MAX_BASIS:]
-        basis, images = basis @ best, images @ best
-        directions = images[:, -_BLOCK:] - basis[:, -_BLOCK:] * values[-_BLOCK:]
-        if np.linalg.norm(directions[:, -1]) <= _TOLERANCE * values[-1]:
-            break
-    return basis[:, -1]
-
-
-def _by_power_iteration(matrix: DataFrame) -> DataFrame:
-    """The same vector by joins alone, in many more passes, for a time axis too long to send to every task."""
-    matrix, weight = stored_copy(matrix), F.col("weight")
-    vector = materialize(matrix.select("ts").distinct().withColumn("weight", F.xxhash64("ts") / 2.0**63))
-    for _ in range(_MAX_PASSES):
-        image = materialize(_multiply(matrix, materialize(_multiply(matrix, vector, "ts", "ticker")), "ticker", "ts"))
-        length = image.agg(F.sqrt(F.sum(weight * weight))).first()[0]
-        before, vector = vector.select("ts", weight.alias("before")), image.withColumn("weight", weight / length)
-        if vector.join(before, "ts").agg(F.sum((weight - F.col("before")) ** 2)).first()[0] <= _TOLERANCE**2:
-            break
-    return vector
+def _leading_movement(matrix: DataFrame, days: int) -> np.ndarray:
+    """The leading singular vector over the days."""
+    vectors = _sparse_rows(matrix, days).cache()
+    try:
+        try:
+            decomposition = RowMatrix(vectors, numCols=days).computeSVD(1)
+        except Py4JJavaError as error:
+            if "ARPACK" not in str(error):
+                raise
+            decomposition = RowMatrix(vectors, numCols=days).computeSVD(min(_CLOSE_MOVEMENTS, days))
+        return decomposition.V.toArray()[:, 0]
+    finally:
+        vectors.unpersist()
+
+
+def _sparse_rows(matrix: DataFrame, days: int) -> DataFrame:
+    """A sparse vector per ticker. Written in the layout in which Spark stores vectors, it is read back as one."""
+    spark, cells = matrix.sparkSession, F.sort_array(F.collect_list(F.struct("day", "entry")))
+    fields = {"type": F.lit(0).cast("byte"), "size": F.lit(days), "indices": cells["day"], "values": cells["entry"]}
+    vector, folder = F.struct(*(value.alias(name) for name, value in fields.items())), new_folder(spark, "vectors")
+    parquet_writer(matrix.groupBy("ticker").agg(vector.alias("vector"))).save(folder)
+    return spark.read.schema(schema(vector=VectorUDT())).parquet(literal_path(folder))

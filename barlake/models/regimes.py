@@ -3,13 +3,16 @@
 A bar's *activity* is the mean logarithm of the recent bars' moves, a move being the larger of a bar's percent
 change and its percent range. Each series gets a mixture of two normal distributions over its activity. The
 mixture is fitted to a fine histogram instead of to the bars, so its cost does not grow with the series.
+
+A mixture would also cut the skewed moves of a single regime in two. Regimes differ from that by lasting, so a series
+has two only if its moves clearly persist, by the variance ratio test (Lo and MacKinlay, 1988).
 """
 
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.prices import bar_range
@@ -29,7 +32,10 @@ _TAIL_SHARE = 0.02
 
 # A fit ends once no bin's probability changes by more than this in a step.
 _SETTLED = 1e-3
-_MAX_STEPS = 200
+
+# Means of independent moves have a variance ratio of 1. Two regimes need this ratio, and so many standard errors.
+_LEAST_RATIO = 1.5
+_STANDARD_ERRORS = 4
 
 # About this many series are fitted side by side, because one histogram is too small to keep NumPy busy.
 _BATCH_SERIES = 100
@@ -45,33 +51,43 @@ def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> Data
         range_pct = F.try_divide(bar_range(), "close_price") * 100
         move = F.greatest(F.abs(price_change(window)), F.abs(range_pct), F.lit(0.0))
         moves = rows.withColumn("log_move", F.log(move + _LEAST_MOVE))
-        return moves.withColumn("activity", F.avg("log_move").over(trailing(window, period)))
+        activity, full_frame = F.avg("log_move").over(trailing(window, period)), F.lag("ts", period).over(window)
+        return moves.withColumns({"activity": activity, "full_frame": full_frame.isNotNull()})
 
     def fit(histograms: pd.DataFrame) -> pd.DataFrame:
         histograms = histograms.sort_values([*SERIES, "bin"])
         series_no = histograms.groupby(SERIES, sort=False).ngroup().to_numpy()
         levels, counts = (histograms["bin"].to_numpy() + 0.5) * _BIN_WIDTH, histograms["count"].to_numpy()
-        intercept, slope = np.where(
-            np.bincount(series_no, counts) >= min_bars, _log_odds_lines(series_no, levels, counts), np.nan
-        )
+        intercept, slope = _log_odds_lines(series_no, levels, counts)
         return histograms[SERIES].drop_duplicates().assign(intercept=intercept, slope=slope)
 
-    activity = stored_copy(over_series(bars, measure, before=period).select(*BAR_KEY, "activity"))
-    histograms = activity.groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
-    series = activity.agg(F.approx_count_distinct(F.xxhash64(*SERIES))).first()[0]
-    batch = F.pmod(F.xxhash64(*SERIES), F.lit(1 + series // _BATCH_SERIES))
+    measured = over_series(bars, measure, before=period)
+    activity = stored_copy(measured.select(*BAR_KEY, "activity", "log_move", "full_frame"))
+    tested = activity.groupBy(*SERIES).agg(((F.count("*") >= min_bars) & _moves_persist(period)).alias("has_regimes"))
+    series = materialize(tested.where("has_regimes"))
+    bins = activity.groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
+    histograms = bins.join(series, SERIES, "left_semi")
+    batch = F.pmod(F.xxhash64(*SERIES), F.lit(1 + series.count() // _BATCH_SERIES))
     batches = histograms.withColumn("batch", batch).repartition(task_count(bars.sparkSession), "batch")
     models = batches.groupBy("batch").applyInPandas(
         fit, "ticker string, bar_interval string, intercept double, slope double"
     )
     probability = 1 / (1 + F.exp(-F.col("intercept") - F.col("slope") * F.col("activity")))
-    return join_lookup(activity, materialize(models), SERIES, "inner", spread_by="ts").select(
-        *activity.columns,
+    return join_lookup(activity, materialize(models), SERIES, "left", spread_by="ts").select(
+        *BAR_KEY,
+        "activity",
         probability.alias("turbulent_probability"),
         F.when(probability > 0.5, "turbulent").otherwise("calm").alias("regime"),
     )
 
 
+def _moves_persist(period: int) -> Column:
+    """Whether a series' activity varies clearly more than overlapping means of independent moves would."""
+    means, moves = (F.var_pop(F.when(F.col("full_frame"), F.col(name))) for name in ("activity", "log_move"))
+    error = F.sqrt(F.try_divide(F.lit(2 * (2 * period - 1) * (period - 1) / (3 * period)), F.count_if("full_frame")))
+    return period * means > F.greatest(F.lit(_LEAST_RATIO), 1 + _STANDARD_ERRORS * error) * (moves + _BIN_WIDTH**2)
+
+
 def _log_odds_lines(series_no: np.ndarray, levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Fit two normals per series by expectation-maximization; give the upper one's log odds as a line.
 
@@ -84,7 +100,7 @@ def _log_odds_lines(series_no: np.ndarray, levels: np.ndarray, counts: np.ndarra
     lines = np.full((2, series_no[-1] + 1), np.nan)
     unsettled = (total(turbulent) > 0) & (total(1 - turbulent) > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
-        for _ in range(_MAX_STEPS):
+        while unsettled.any():
             weights = np.stack([1 - turbulent, turbulent]) * shares
             sizes = np.stack([total(weight) for weight in weights])
             means = np.stack([total(weight * levels) for weight in weights]) / sizes
@@ -94,8 +110,6 @@ def _log_odds_lines(series_no: np.ndarray, levels: np.ndarray, counts: np.ndarra
             lines = np.where(unsettled, [intercept, slope], lines)
             before, turbulent = turbulent, (1 + np.tanh((intercept[series_no] + slope[series_no] * levels) / 2)) / 2
             unsettled &= total(np.abs(turbulent - before) >= _SETTLED) > 0
-            if not unsettled.any():
-                break
     return lines
 
 

@@ -148,6 +148,16 @@ def test_planted_regimes_are_recovered_on_each_series_own_scale(spark, any_scale
         assert set(labels.get_group(ticker)["regime"]) == {"calm"}
 
 
+def test_noise_of_constant_variance_is_calm_even_with_bad_prints(spark):
+    bars = []
+    for seed, length in enumerate([40, 60, 100, 250, 500, 1000, 3000, 9000]):
+        closes = walk(noise(length, seed))
+        spiked = [close * (10 if place % 97 == 20 else 1) for place, close in enumerate(closes)]
+        bars += series(f"N{seed}", closes) + series(f"S{seed}", spiked)
+    calm = label_regimes(frame(spark, bars)).toPandas().groupby("ticker")["regime"].agg(lambda own: np.mean(own == "calm"))
+    assert calm.min() >= 0.95
+
+
 def test_a_series_regimes_do_not_depend_on_the_series_fitted_beside_it(spark):
     own = series("MID", walk(noise(80, 1) + noise(40, 2, 0.05)))
     others = series("AAA", walk(noise(300, 3))) + series("FLAT", [1] * 50) + series("ZZZ", walk(noise(99, 4, 0.1)))
