@@ -58,8 +58,9 @@ def crossovers(bars: DataFrame) -> DataFrame:
 def backtest_average_rule(bars: DataFrame) -> DataFrame:
     """Per series, the outcome of holding it for the next bar whenever it closes above its moving average.
 
-    Moves are percent changes added up, as on a fixed stake without costs: ``held_move`` over the bars held,
-    and ``total_move``, the yardstick, over all. ``entries`` counts the purchases that the rule calls for.
+    Moves are percent returns, compounded and without costs: ``held_move`` over the bars held, and ``total_move``, the
+    yardstick, over all. ``entries`` counts the purchases that the rule calls for. Nobody could trade at a close of
+    zero or less, so such bars are left out as bad prints, and a position is carried across them.
     """
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -67,23 +68,23 @@ def backtest_average_rule(bars: DataFrame) -> DataFrame:
         signals = indicators_over(rows, window, rsi_periods=()).withColumn("is_above", is_above)
         return signals.withColumns(
             {
-                "move": price_change(window),
+                "log_move": F.log("close_price") - F.log(F.lag("close_price").over(window)),
                 "held": F.lag("is_above", 1, False).over(window),
                 "held_before": F.lag("is_above", 2, False).over(window),
             }
         )
 
-    held, move = F.col("held"), F.col("move")
+    held, move = F.col("held"), F.col("log_move")
     return (
-        over_series(bars, compute, before=SMA_PERIOD + 1)
+        over_series(bars.where(F.col("close_price") > 0), compute, before=SMA_PERIOD + 1)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("bar_count"),
             F.count_if(held).alias("held_bars"),
             F.count_if(held & (move > 0)).alias("winning_bars"),
             F.count_if(held & ~F.col("held_before")).alias("entries"),
-            F.zeroifnull(F.sum(F.when(held, move))).alias("held_move"),
-            F.zeroifnull(F.sum(move)).alias("total_move"),
+            (F.expm1(F.zeroifnull(F.sum(F.when(held, move)))) * 100).alias("held_move"),
+            percent_change(F.max_by("close_price", "ts"), F.min_by("close_price", "ts")).alias("total_move"),
         )
     )
 

@@ -139,10 +139,11 @@ SMA_BACKTEST_SQL = f"""
 WITH positions AS (
     SELECT *, {sql.PRICE_CHANGE} AS move,
         lag(close_price - sma_20 > 1e-9 * abs(sma_20), 1, false) OVER ({sql.SERIES}) AS held
-    FROM {_SILVER_WITH_INDICATORS})
+    FROM {sql.with_indicators("(FROM silver_bars WHERE close_price > 0)")})
 SELECT ticker, bar_interval, count(*) AS bar_count, count(*) FILTER (held) AS held_bars,
     count(*) FILTER (held AND move > 0) AS winning_bars, count(*) FILTER (held AND NOT held_before) AS entries,
-    coalesce(sum(move) FILTER (held), 0) AS held_move, coalesce(sum(move), 0) AS total_move
+    (coalesce(product(1 + move / 100) FILTER (held), 1) - 1) * 100 AS held_move,
+    (coalesce(product(1 + move / 100), 1) - 1) * 100 AS total_move
 FROM (SELECT *, lag(held) OVER ({sql.SERIES}) AS held_before FROM positions) GROUP BY ALL"""
 
 

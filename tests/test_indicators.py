@@ -7,9 +7,11 @@ import pytest
 
 from barlake.operators.indicators import with_indicators
 from barlake.operators.outliers import clip_outliers
+from barlake.operators.reconciliation import compare_indicators
 from barlake.operators.serving import latest_bars, latest_with_fresh_indicators
-from barlake.operators.signals import crossovers
+from barlake.operators.signals import backtest_average_rule, crossovers
 from barlake.operators.smoothing import exponential_averages
+from barlake.schemas import GOLD
 from tests.support import DAY, START, assert_rows, frame, noise, series, values, walk
 
 
@@ -99,3 +101,22 @@ def test_large_outliers_do_not_hide_smaller_ones(spark, any_scale, passes):
     assert max(number for *_, number in expected) == min(passes, 4)
     bars = frame(spark, [bar for item in histories.items() for bar in series(*item)])
     assert_rows(clip_outliers(bars, passes=passes).collect(), expected)
+
+
+def test_a_backtest_compounds_its_moves_and_skips_zero_closes(spark):
+    # RULE closes above its averages of 110, 123.3 and 115 at 120, 150 and 130. So it is held from 120 to 75, and
+    # from 130 to 260: 75 / 120 * 2 = 1.25.
+    closes = {"RULE": [100, 120, 150, 75, 130, 260], "SPIKE": [100, 1000, 100], "ZERO": [100, 110, 0, 121]}
+    bars = frame(spark, [bar for ticker, own in closes.items() for bar in series(ticker, own)])
+    assert_rows(
+        backtest_average_rule(bars).drop("bar_interval").collect(),
+        [("RULE", 6, 3, 2, 2, 25.0, 160.0), ("SPIKE", 3, 1, 0, 1, -90.0, 0.0), ("ZERO", 3, 1, 1, 1, 10.0, 21.0)],
+    )
+
+
+def test_drift_counts_the_stored_indicators_that_the_closes_do_not_give(spark):
+    # The closes give the averages 10, 15 and 15, and the strengths 100, 100 and 100 * 10 / 15.
+    stored = [(10, 100), (99, 99), (15, None), (18, 60)]
+    bars = [bar | {"sma_20": sma, "rsi_14": rsi} for bar, (sma, rsi) in zip(series("AAA", [10, None, 20, 15]), stored)]
+    expected = [("AAA", "1d", 3, 1, 2, 3.0, 20 / 3, START + 2 * DAY)]
+    assert_rows(compare_indicators(frame(spark, bars, GOLD)).collect(), expected)
