@@ -3,6 +3,7 @@
 import argparse
 import logging
 import pkgutil
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,16 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.tickers import MARKET_INDEX
-from barlake.operators import accounts, formulas, serving, tasks
+from barlake.operators import accounts, serving, tasks
+from barlake.operators.analysis import per_series
 from barlake.operators.chunks import DEFAULT_YEARS_BACK, summarize_outcomes
 from barlake.operators.targets import as_targets, load_request
 from barlake.plans import exports, transform
 from barlake.plans.backfill import Loader, NothingToResync
 from barlake.plans.registry import Registry
+from barlake.plans.saved_analyses import export_saved_analyses
 from barlake.queries import catalog
 from barlake.schemas import ANALYSIS_SAVES, DAILY, FEED_ATTEMPTS, SIGNUPS
 from barlake.session import build_session
-from barlake.settings import bulk_listing
 from barlake.sources.feed import LiveFeed, RecordedFeed
 from barlake.sources.lake import Lake
 from barlake.sources.task_log import TaskCancelled
@@ -60,22 +62,28 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("lake", help="the folder of the lake")
         return sub
 
-    for load in (_backfill, _resync, _refresh_open, _repair):
+    def add_export(command: Command, limit: int | None) -> argparse.ArgumentParser:
+        sub = add(command)
+        sub.add_argument("folder")
+        sub.add_argument("--limit", type=_bar_limit, default=limit, help="each series' newest so many bars, or 'all'")
+        return sub
+
+    for load in (_backfill, _download, _resync, _refresh_open, _repair):
         sub = add(load)
-        if load in (_backfill, _refresh_open):
+        if load in (_backfill, _download, _refresh_open):
             sub.add_argument("tickers", nargs="+")
-        if load in (_backfill, _resync):
+        if load in (_backfill, _download, _resync):
             sub.add_argument("--years-back", type=int, default=DEFAULT_YEARS_BACK)
         sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
         sub.add_argument("--indexes", nargs="+", default=[MARKET_INDEX], help="the tickers that are indexes")
-        sub.add_argument("--waves", type=int, default=1, help="land a long download in so many instalments")
         feed = sub.add_mutually_exclusive_group(required=True)
         feed.add_argument("--feed-url", help="the live feed's address, with {market}, {board} and {ticker}")
         feed.add_argument("--recording", help="a Parquet table of recorded feed attempts")
 
     add(_transform).add_argument("tickers", nargs="*", help="all if none is given")
     add(_catch_up)
-    add(_watch).add_argument("--every", help="trigger interval such as '1 minute'; by default it runs once")
+    add(_leftovers)
+    add(_watch).add_argument("--every", type=float, metavar="SECONDS", help="look again after this pause, for ever")
     add(_tasks)
     add(_cancel).add_argument("task_id", type=uuid.UUID)
     add(_tickers)
@@ -85,22 +93,19 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", default=DAILY)
     sub.add_argument("--limit", type=int, default=20)
 
-    sub = add(_export)
-    sub.add_argument("folder")
-    sub.add_argument("--format", choices=_EXPORTS, default="csv")
+    add_export(_export, serving.DEFAULT_LIMIT).add_argument("--format", choices=_EXPORTS, default="csv")
 
-    sub = add(_analyse)
-    sub.add_argument("function", help="a pandas function of one series, as package.module:name")
-    sub.add_argument("folder")
-    sub.add_argument("--columns", nargs="+", required=True, help="the numeric columns that it adds")
+    sub = add_export(_analyse, None)
+    sub.add_argument("function", help="a function of a Spark DataFrame of bars, as package.module:name")
+    sub.add_argument("--pandas-adds", metavar="COLUMNS", help="it takes one series in pandas and adds, say, 'gap double'")
 
     add(_register).add_argument("signups", help="a Parquet table of signups")
     add(_save).add_argument("saves", help="a Parquet table of save requests")
     add(_saved).add_argument("username")
 
-    sub = add(_run_saved)
-    for name in ("username", "analysis_name", "folder"):
-        sub.add_argument(name)
+    sub = add_export(_run_saved, None)
+    sub.add_argument("--username", help="only this owner's analyses")
+    sub.add_argument("--name", help="only the analyses of this name")
 
     sub = add(_query, lake=False)
     sub.add_argument("name", choices=sorted(catalog()), metavar="name")
@@ -114,6 +119,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return summarize_outcomes(_loader(spark, args).backfill(args.tickers, args.years_back).outcomes)
 
 
+def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the tickers' missing history without publishing it."""
+    return summarize_outcomes(_loader(spark, args).download(load_request(spark, args.tickers, args.years_back)).outcomes)
+
+
 def _resync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backfill every ticker that has raw files."""
     return summarize_outcomes(_loader(spark, args).resync(args.years_back).outcomes)
@@ -139,11 +149,21 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transform.catch_up(_lake(spark, args)).table
 
 
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the paths that earlier jobs left and that no table needs any more."""
+    registry = Registry(spark, args.lake)
+    for store in (_lake(spark, args), registry.owners, registry.analyses):
+        for path in store.recover():
+            print(path)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in new raw files as a stream."""
-    run = StreamRun(f"{args.lake}/checkpoints/watch", args.every)
-    with bulk_listing(spark):
-        keep_lake_current(_lake(spark, args), run).awaitTermination()
+    while True:
+        keep_lake_current(_lake(spark, args), StreamRun(f"{args.lake}/checkpoints/watch")).awaitTermination()
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -153,7 +173,7 @@ def _tasks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _cancel(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stop a running load before its next stage."""
+    """Stop a running load before its next wave or stage."""
     _lake(spark, args).tasks.cancel(str(args.task_id))
 
 
@@ -170,13 +190,14 @@ def _latest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one file per published series."""
-    _EXPORTS[args.format](_lake(spark, args).gold.read(), args.folder)
+    _EXPORTS[args.format](_lake(spark, args).gold.read(), args.folder, args.limit)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a function on every published series and export the columns it adds."""
-    analyses = {pkgutil.resolve_name(args.function): args.columns}
-    return exports.export_analyses(_lake(spark, args).gold.read(), analyses, args.folder)
+    """Run a function on every published series and export the frame it leaves."""
+    function = pkgutil.resolve_name(args.function)
+    analysis = function if args.pandas_adds is None else per_series(function, args.pandas_adds)
+    return exports.export_analysis(_lake(spark, args).gold.read(), analysis, args.folder, args.limit)
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,14 +217,13 @@ def _saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_saved(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one saved analysis on every published series and export the column it adds."""
-    saved = formulas.with_formulas(_saved(spark, args)).dropna(subset="formula")
-    found = saved.where(saved["analysis_name"] == args.analysis_name).first()
-    if found is None:
-        raise SystemExit(f"{args.username} has no analysis {args.analysis_name!r} that is a supported formula")
-    formula = formulas.Formula(*found.formula)
-    analyses = {formulas.as_analysis([formula]): [formula.label]}
-    return exports.export_analyses(_lake(spark, args).gold.read(), analyses, args.folder)
+    """Run saved analyses on every published series and export the columns they add."""
+    saved = Registry(spark, args.lake).analyses.read() if args.username is None else _saved(spark, args)
+    if args.name is not None:
+        saved = saved.where(saved["analysis_name"] == args.name)
+        if saved.isEmpty():
+            raise SystemExit(f"There is no analysis {args.name!r}")
+    return export_saved_analyses(_lake(spark, args).gold.read(), saved, args.folder, args.limit)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -212,6 +232,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _bar_limit(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake.at(spark, args.lake, Warehouse(spark, args.warehouse) if args.warehouse else None)
 
@@ -221,4 +245,4 @@ def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
         feed = LiveFeed(args.feed_url)
     else:
         feed = RecordedFeed(spark.read.schema(FEED_ATTEMPTS).parquet(args.recording))
-    return Loader(_lake(spark, args), feed, args.as_of, indexes=args.indexes, waves=args.waves)
+    return Loader(_lake(spark, args), feed, args.as_of, indexes=args.indexes)

@@ -8,6 +8,9 @@ from barlake.schemas import DAILY, MINUTE
 # A ticker of three to six capitals or digits and an interval, as two successive folders.
 SERIES_FOLDERS = r"/([A-Z0-9]{3,6})/(1[dm])/"
 
+# The name of a file that is still being written.
+UNFINISHED_NAME = r"\.[0-9a-f]{12}\.unfinished"
+
 _DAILY_CHUNK = r"^[^/]+/1d/(\d{4})\.json\z"
 _MINUTE_CHUNK = r"^[^/]+/1m/(\d{4})/(0[1-9]|1[0-2])\.json\z"
 _UNFIT_CHARACTERS = r"\x00-\x1f%:*?\"<>|\\\[\]{}"
@@ -60,18 +63,13 @@ def escape_name(name: Column, also: str = "") -> Column:
 
 
 def visible_path(path: Column) -> Column:
-    """Encode what would hide a file from Spark or lead out of its folder.
-
-    That is a dot or underscore at the start of a segment, and an empty segment, which becomes ``%``.
-    """
-    dotless = F.regexp_replace(path, r"(?<![^/])\.", "%2E")
-    shown = F.regexp_replace(dotless, r"(?<![^/])_", "%5F")
-    return F.regexp_replace(shown, r"(?<![^/])(?![^/])", "%")
+    """Encode what would hide a file from Spark's readers or lead out of its folder."""
+    return _contained(F.regexp_replace(F.regexp_replace(path, r"(?<![^/])\.", "%2E"), r"(?<![^/])_", "%5F"))
 
 
 def escape_path(path: Column) -> Column:
-    """A relative path as it is written on disk. Ordinary paths stay as they are."""
-    return visible_path(escape_name(path))
+    """A relative path as it is written on disk. Ordinary paths stay as they are, also with a leading ``_`` or ``.``."""
+    return _contained(escape_name(path))
 
 
 def percent_decode(text: Column) -> Column:
@@ -83,3 +81,9 @@ def unescape_path(path: Column) -> Column:
     """The inverse of :func:`escape_path`. A percent sign that it cannot have written stays as it is."""
     with_empty_segments = F.regexp_replace(path, r"(?<![^/])%(?![^/])", "")
     return percent_decode(F.regexp_replace(with_empty_segments, "%(?![0-7][0-9A-F])", "%25"))
+
+
+def _contained(path: Column) -> Column:
+    """Encode the segments that cannot name a finished file: ``.``, ``..``, an unfinished one, and the empty one."""
+    dotless = F.regexp_replace(path, rf"(?<![^/])(?=(?:\.\.?|{UNFINISHED_NAME})(?![^/]))\.", "%2E")
+    return F.regexp_replace(dotless, r"(?<![^/])(?![^/])", "%")

@@ -36,8 +36,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def bar_date() -> Column:
     """The calendar date on which a bar starts."""
     return F.col("ts").cast("date")
-
-
-def month_number(moment: Column | str) -> Column:
-    """The month of a time as the number ``yyyyMM``."""
-    return F.year(moment) * 100 + F.month(moment)

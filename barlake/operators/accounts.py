@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.ordering import number_rows, number_within
 from barlake.operators.skew import join_lookup
+from barlake.scratch import materialize
 
 MAX_USERNAME_LENGTH = 50
 MAX_ANALYSIS_NAME_LENGTH = 100
@@ -77,50 +78,28 @@ def judge_saves(saves: DataFrame, owners: DataFrame) -> DataFrame:
 
 def net_changes(judged: DataFrame) -> DataFrame:
     """What the accepted saves amount to per owner and name: the first one's time and the last one's code."""
-    return (
-        judged.where(F.col("reason").isNull())
-        .groupBy(*ANALYSIS_KEY)
-        .agg(
-            F.min("save_id").alias("first_save"),
-            F.min_by("saved_at", "save_id").alias("first_saved_at"),
-            F.max("save_id").alias("last_save"),
-            F.max_by("source_code", "save_id").alias("last_code"),
-        )
-    )
+    origins = {"created_at": F.col("saved_at"), "created_by_save": F.col("save_id"), "code_from_save": F.col("save_id")}
+    return merge_revisions(judged.where(F.col("reason").isNull()).withColumns(origins), ANALYSIS_KEY)
 
 
-def updated_analyses(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after :func:`net_changes`.
+def merge_revisions(revisions: DataFrame, keys: list[str]) -> DataFrame:
+    """One analysis per key, from revisions that name the saves behind their creation time and their code.
 
-    Rows remember the save that created them and the save that their code comes from. So a late or repeated
-    save never overwrites newer code, and a row that is older than all saves keeps its creation time.
+    A revision that names none is older than all saves. So a late or repeated save never overwrites newer code, and a
+    stored analysis keeps its creation time.
     """
-    is_newer = F.coalesce(F.col("last_save") > F.col("code_from_save"), F.col("last_save").isNotNull())
-    is_earlier = F.col("first_save") < F.col("created_by_save")
-
-    def take(condition: Column, new: str, old: str) -> Column:
-        return F.when(condition, F.col(new)).otherwise(F.col(old)).alias(old)
-
-    return join_lookup(stored, changes, ANALYSIS_KEY, "left", spread_by="analysis_id").select(
-        "analysis_id",
-        *ANALYSIS_KEY,
-        take(is_newer, "last_code", "source_code"),
-        take(is_newer, "last_save", "code_from_save"),
-        take(is_earlier, "first_saved_at", "created_at"),
-        take(is_earlier, "first_save", "created_by_save"),
-    )
-
-
-def new_analyses(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows that :func:`net_changes` add, still without ids."""
-    return changes.join(stored.select(*ANALYSIS_KEY).distinct(), ANALYSIS_KEY, "left_anti").withColumnsRenamed(
-        {
-            "last_code": "source_code",
-            "last_save": "code_from_save",
-            "first_saved_at": "created_at",
-            "first_save": "created_by_save",
-        }
-    )
+    first, last = F.min(F.struct("created_by_save", "created_at")), F.max(F.struct("code_from_save", "source_code"))
+    return revisions.groupBy(*keys).agg(first.alias("first"), last.alias("last")).select(*keys, "first.*", "last.*")
+
+
+def address_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give materialized :func:`net_changes` the id of each stored analysis of their name, or else an unused one."""
+    ids = stored.select("analysis_id", *ANALYSIS_KEY)
+    found = join_lookup(ids, changes.select(*ANALYSIS_KEY), ANALYSIS_KEY, "left_semi", spread_by="analysis_id")
+    addressed = materialize(found.distinct())
+    updates = join_lookup(addressed, changes, ANALYSIS_KEY, "inner", spread_by="analysis_id")
+    inserts = changes.join(addressed.select(*ANALYSIS_KEY).distinct(), ANALYSIS_KEY, "left_anti")
+    return updates.unionByName(with_unused_ids(inserts, "created_by_save", ids, "analysis_id"))
 
 
 def _start_of_free_ids(used: DataFrame, needed: int) -> int:

@@ -4,15 +4,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.functions.prices import bar_range
 from barlake.operators.indicators import price_change
-from barlake.operators.series import newest_bars, series_window, whole
+from barlake.operators.series import is_short, newest_bars, over_series, series_window, whole, with_running
 from barlake.operators.serving import DEFAULT_LIMIT
-from barlake.schemas import BAR_KEY, INDICATORS, MEASURES, SERIES, TEXT, schema
+from barlake.operators.skew import join_lookup
+from barlake.schemas import BAR_KEY, INDICATORS, MEASURES, SERIES, SERVED, TEXT, schema
+from barlake.scratch import materialize, stored_copy
 
 # Gets one series and returns its result. Returning nothing means that it added columns in place.
 Analysis = Callable[[pd.DataFrame], pd.DataFrame | None]
@@ -30,11 +32,13 @@ def apply_per_series(
     gold: DataFrame,
     analysis: Analysis,
     output: StructType | str,
-    limit: int = DEFAULT_LIMIT,
+    limit: int | None = DEFAULT_LIMIT,
     error_column: str | None = None,
 ) -> DataFrame:
     """Hand each series' newest ``limit`` bars to ``analysis``, oldest first and with numeric measures.
 
+    Without a limit it gets the whole series, which must then fit the memory of a task.
+
     ``output`` names the columns to keep from its result. If the function raises, the job fails with a message
     that names the series. Given an ``error_column``, the other series go on instead, and the failed one
     gives a single row with that message.
@@ -53,10 +57,47 @@ def apply_per_series(
                 raise RuntimeError(message) from error
             known = {**dict(zip(SERIES, key)), error_column: message}
             return pd.DataFrame([{name: known.get(name) for name in result.names}])
+        if answer.empty:
+            # The columns of a frame without rows need not have types that Arrow can convert.
+            return pd.DataFrame()
         return answer if error_column is None else answer.assign(**{error_column: None})
 
     numbers = (F.col(name).try_cast("double").alias(name) for name in MEASURES + INDICATORS)
-    return newest_bars(gold, limit).select(*BAR_KEY, *numbers).groupBy(*SERIES).applyInPandas(run, result)
+    bars = gold if limit is None else newest_bars(gold, limit)
+    return bars.select(*BAR_KEY, *numbers).groupBy(*SERIES).applyInPandas(run, result)
+
+
+def per_series(analysis: Analysis, added: str) -> Callable[[DataFrame], DataFrame]:
+    """A pandas function of one series as a transformation of all series, which keeps the frame that it leaves.
+
+    ``added`` declares the new columns, as in ``"label string, since timestamp_ntz"``. A stored column that the function
+    drops comes out empty, and one that it adds undeclared is an error.
+    """
+    output = StructType([*SERVED, *StructType.fromDDL(added)])
+
+    def whole_frame(bars: pd.DataFrame) -> pd.DataFrame:
+        answer = analysis(bars)
+        answer = bars if answer is None else answer
+        if undeclared := [name for name in answer.columns if name not in output.names]:
+            raise ValueError(f"it left the undeclared columns {undeclared}")
+        return answer.assign(**{name: None for name in MEASURES + INDICATORS if name not in answer.columns})
+
+    return lambda bars: apply_per_series(bars, whole_frame, output, limit=None)
+
+
+def trading_labels(bars: DataFrame) -> DataFrame:
+    """An example analysis in Spark's own terms, which splits long series: signals from the stored indicators.
+
+    Bars without a close are dropped. ``signal_count`` and ``last_signal_ts`` look back over all buys and sells.
+    """
+    strength = F.col("rsi_14")
+    signal = F.when(strength < 30, "buy").when(strength > 70, "sell").when(strength.isNotNull(), "hold")
+    labels = {"trade_signal": signal, "above_sma": F.col("close_price") > F.col("sma_20")}
+    acts = F.col("trade_signal").isin("buy", "sell")
+    return with_running(
+        bars.where(F.col("close_price").isNotNull()).withColumns(labels),
+        {"signal_count": (F.sum, F.when(acts, 1).otherwise(0)), "last_signal_ts": (F.max, F.when(acts, F.col("ts")))},
+    )
 
 
 def drawdown(bars: pd.DataFrame) -> pd.DataFrame:
@@ -70,16 +111,20 @@ def drawdown(bars: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def with_features(gold: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def with_features(gold: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """The shipped feature analysis: the newest bars with their range, ``volatility``, and ``price_change``.
 
     Changes are taken after the cut, as an analyst's function sees them, so the oldest bar kept has none.
     """
-    features = {"volatility": bar_range(), "price_change": price_change(series_window())}
-    return newest_bars(gold, limit).withColumns(features)
 
+    def compute(bars: DataFrame, window: WindowSpec) -> DataFrame:
+        return bars.withColumns({"volatility": bar_range(), "price_change": price_change(window)})
 
-def preview(gold: DataFrame, rows: int = 3, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    newest = newest_bars(gold, limit)
+    return compute(newest, series_window()) if is_short(gold, limit) else over_series(stored_copy(newest), compute, 1)
+
+
+def preview(gold: DataFrame, rows: int = 3, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """The first rows of every series' :func:`with_features` result, with its size before and after the cut."""
     first_rows = with_features(gold, limit).where(F.col("bar_no") <= rows)
     return first_rows.select(
@@ -93,15 +138,16 @@ def preview(gold: DataFrame, rows: int = 3, limit: int = DEFAULT_LIMIT) -> DataF
     )
 
 
-def change_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def change_histogram(gold: DataFrame, bins: int = HISTOGRAM_BINS, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """Count each series' recent price changes in equal bins from its least change to its greatest."""
     change, low, high = F.col("price_change"), F.col("min_change"), F.col("max_change")
-    series = whole(series_window())
+    changes = with_features(gold, limit).where(change.isNotNull())
+    extremes = {"min_change": F.min(change), "max_change": F.max(change)}
+    if is_short(gold, limit):
+        changes = changes.withColumns({name: value.over(whole(series_window())) for name, value in extremes.items()})
+    else:
+        ranges = changes.groupBy(*SERIES).agg(*(value.alias(name) for name, value in extremes.items()))
+        changes = join_lookup(changes, materialize(ranges), SERIES, "inner", spread_by="ts")
     from_zero = F.coalesce(F.floor(F.try_divide(bins * (change - low), high - low)), F.lit(0))
-    return (
-        with_features(gold, limit)
-        .where(change.isNotNull())
-        .withColumns({"min_change": F.min(change).over(series), "max_change": F.max(change).over(series)})
-        .groupBy(*SERIES, F.least(from_zero + 1, F.lit(bins)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("bar_count"), F.min(low).alias("min_change"), F.max(high).alias("max_change"))
-    )
+    binned = changes.groupBy(*SERIES, F.least(from_zero + 1, F.lit(bins)).cast("int").alias("bin_no"))
+    return binned.agg(F.count("*").alias("bar_count"), F.min(low).alias("min_change"), F.max(high).alias("max_change"))

@@ -22,7 +22,7 @@ def candle_measures() -> list[Column]:
 
 
 def minute_periods(bars: DataFrame, minutes: int, *aggregates: Column) -> DataFrame:
-    """Aggregate each ticker's minute bars over clock periods, named by ``start``. Also works on streams."""
+    """Aggregate each ticker's minute bars over clock periods, named by ``start``."""
     periods = of_interval(bars, MINUTE).groupBy("ticker", F.window("ts", f"{minutes} minutes"))
     summed = periods.agg(*aggregates, F.count("*").alias("bar_count"))
     return summed.withColumn("window", F.col("window.start")).withColumnRenamed("window", "start")

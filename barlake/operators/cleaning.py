@@ -4,6 +4,8 @@ The input is one row per file, with its relative ``file_path`` and its ``body``,
 folder, a file stream and an archive table.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -11,14 +13,15 @@ from pyspark.sql.types import ArrayType
 from barlake.functions.paths import series_of_path
 from barlake.functions.prices import finite
 from barlake.functions.times import parse_timestamp
-from barlake.schemas import BAR_KEY, FLAG, MEASURES, RAW_RECORD, RECORD_COLUMNS, SERIES, TEXT_FIELDS, schema
+from barlake.schemas import BAR_KEY, MEASURES, RAW_RECORD, RECORD_COLUMNS, SERIES, TEXT_FIELDS, schema
+from barlake.scratch import unique_name
 
 # Among copies of a bar the greatest in this order survives: a later download has seen more of the volume.
 SURVIVOR_ORDER = ["volume", "close_price", "open_price", "high_price", "low_price"]
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _ONE_LINE = rf'^(?:[^"\r\n]++|{_JSON_STRING})*+(?:\r?\n|\r)?\z'
-_ENVELOPE = schema(records=ArrayType(RAW_RECORD), complete=FLAG)
+_ENVELOPE = schema(parts=ArrayType(ArrayType(RAW_RECORD)))
 
 
 def is_json_file() -> Column:
@@ -44,15 +47,19 @@ def stray_files(files: DataFrame) -> DataFrame:
 def with_records(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``records``, which is null unless the body is a one-line JSON array of objects.
 
-    Spark's parser would accept a lone object and ignore text after the array. Inside an envelope, the
-    member that follows the body is reached only if the body is exactly one well-formed value.
+    Spark's parser would accept a lone object and ignore text after the array. So the body is put into a list, between
+    two seals that it cannot know. They come out as first and third element only if the body is exactly one value.
     """
-    envelope = F.concat(F.lit('{"records":'), "body", F.lit(',"complete":true}'))
+    mark = unique_name()
+    seal = json.dumps([{"begin": mark}])
+    envelope = F.concat(F.lit(f'{{"parts":[{seal},'), "body", F.lit(f",{seal}]}}"))
     parsed = F.from_json(envelope, _ENVELOPE, {"allowSingleQuotes": "false"})
     # Unpacking through a generator keeps later filters from being pushed down into a second parse.
     unpacked = files.select("*", F.inline(F.array(F.when(_is_one_line(F.col("body")), parsed))))
-    readable = F.col("complete") & ~F.exists("records", lambda record: record.isNull())
-    return unpacked.withColumn("records", F.when(readable, F.col("records"))).drop("body", "complete")
+    before, records, after = (F.get("parts", place) for place in range(3))
+    sealed = (F.get(before, 0)["begin"] == mark) & (F.get(after, 0)["begin"] == mark)
+    readable = sealed & ~F.exists(records, lambda record: record.isNull())
+    return unpacked.withColumn("records", F.when(readable, records)).drop("body", "parts")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:

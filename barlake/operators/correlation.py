@@ -1,13 +1,15 @@
 """Which tickers move together, from the exact correlation of their daily returns.
 
 Any two tickers may be the closest, and each pair is measured over the days that it shares, so no pair can be
-ruled out in advance. But pairs never become rows. Tickers are hashed into blocks of bounded size, a task
-takes two blocks (a *tile*) and gets all their correlations from a few matrix products, and it passes on only
-a few rows per ticker: its best peers, or the one link that connects it to its group.
+ruled out in advance. But pairs never become rows. Tickers are hashed into blocks of bounded size, and each block is
+stored once. A task reads two blocks (a *tile*) and gets all their correlations from a few matrix products, and it
+passes on only a few rows per ticker: its best peers, or the one link that connects it to its group.
 """
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,8 @@ from barlake.operators.series import of_interval
 from barlake.operators.skew import join_lookup
 from barlake.schemas import DAILY
 from barlake.scratch import materialize
-from barlake.settings import core_count
+from barlake.settings import core_count, task_count
+from barlake.sources.blocks import store_blocks
 
 MIN_SHARED_RETURNS = 30
 
@@ -130,46 +133,49 @@ def _reduce_tiles(
     bars: DataFrame, min_shared: int, reduce: Callable[[_Tile], pa.Table], columns: str
 ) -> DataFrame:
     """Call ``reduce`` on tiles that together show every ticker each of its correlations exactly once."""
-    histories = materialize(
-        daily_returns(bars)
-        .groupBy("ticker", F.year("ts").alias("year"))
-        .agg(F.collect_list(F.struct("ts", "daily_return")).alias("pairs"))
-        .select("ticker", F.col("pairs.ts").alias("times"), F.col("pairs.daily_return").alias("returns"))
+    spark = bars.sparkSession
+    tickers, returns = of_interval(bars, DAILY).agg(F.approx_count_distinct("ticker"), F.count("*")).first()
+    wanted = max(
+        math.isqrt(2 * core_count(spark)), math.ceil(tickers / _BLOCK_TICKERS), math.ceil(returns / _BLOCK_RETURNS)
     )
-    tickers, returns = histories.agg(F.approx_count_distinct("ticker"), F.sum(F.array_size("returns"))).first()
-    blocks = max(
-        math.isqrt(2 * core_count(bars.sparkSession)),
-        math.ceil(tickers / _BLOCK_TICKERS),
-        math.ceil((returns or 0) / _BLOCK_RETURNS),
-    )
-
-    def process(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
-        tile = _correlate(*_read_blocks(rows, key[0].as_py(), key[1].as_py()), min_shared)
-        return pa.concat_tables(reduce(view) for view in tile.both_ways())
-
-    return (
-        histories.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(blocks * (blocks + 1) // 2, "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(process, columns)
-    )
-
-
-def _read_blocks(rows: pa.Table, low: int, high: int) -> tuple[_Block, _Block, int]:
-    """The two blocks of a tile, on one time axis, and the length of that axis."""
-    times = np.sort(pc.list_flatten(rows["times"]).unique().to_numpy())
-
-    def read(block: int) -> _Block:
-        own = rows.filter(pc.equal(rows["block"], block))
-        tickers, owner = np.unique(own["ticker"].to_numpy(), return_inverse=True)
-        moments, values = (pc.list_flatten(own[name]).to_numpy() for name in ("times", "returns"))
-        lengths = pc.list_value_length(own["returns"]).to_numpy()
-        return _Block(tickers, np.repeat(owner, lengths), np.searchsorted(times, moments), values)
-
-    first = read(low)
-    return first, first if low == high else read(high), len(times)
+    hashed = daily_returns(bars).withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(wanted)))
+    folder, blocks = store_blocks(hashed, "block", _pack)
+
+    def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = lru_cache(maxsize=2)(folder.read)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            row = (math.isqrt(8 * number + 1) - 1) // 2
+            column = number - row * (row + 1) // 2
+            tile = _correlate(*_on_one_axis(read(blocks[row]), read(blocks[column])), min_shared)
+            for view in tile.both_ways():
+                yield from reduce(view).to_batches()
+
+    tiles = len(blocks) * (len(blocks) + 1) // 2
+    return spark.range(tiles, numPartitions=max(1, min(tiles, task_count(spark)))).mapInArrow(process, columns)
+
+
+def _pack(returns: pa.Table) -> dict[str, np.ndarray]:
+    """A block in which tickers and times are numbers, with the sorted lists that those point into."""
+    tickers, times = (returns[name].unique().sort() for name in ("ticker", "ts"))
+    return {
+        "tickers": np.array(json.dumps(tickers.to_pylist())),
+        "times": times.to_numpy(),
+        "owner": pc.index_in(returns["ticker"], tickers).to_numpy(),
+        "moment": pc.index_in(returns["ts"], times).to_numpy(),
+        "value": returns["daily_return"].to_numpy(),
+    }
+
+
+def _on_one_axis(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> tuple[_Block, _Block, int]:
+    """The two packed blocks of a tile on a common time axis, and the length of that axis."""
+    times = np.union1d(left["times"], right["times"])
+
+    def unpack(packed: dict[str, np.ndarray]) -> _Block:
+        tickers, moments = json.loads(packed["tickers"].item()), np.searchsorted(times, packed["times"])
+        return _Block(np.array(tickers, object), packed["owner"], moments[packed["moment"]], packed["value"])
+
+    first = unpack(left)
+    return first, first if left is right else unpack(right), len(times)
 
 
 def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _Tile:

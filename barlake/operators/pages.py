@@ -121,6 +121,8 @@ def _with_page(attempts: DataFrame) -> DataFrame:
     The parser ignores text after the first value; inside the brackets such text is an error or a second
     element. The generator keeps later filters from being pushed down into a second parse.
     """
+    # JSON allows an object to repeat a name, and the last one counts. Spark agrees only by this option.
+    attempts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     body = F.col("body")
     braced = body.rlike(r"^\s*\{") & F.substring_index(body, "}", -1).rlike(r"^\s*\z")
     parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))

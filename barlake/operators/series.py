@@ -9,7 +9,7 @@ Days are the unit because they are few (a series has some thousands) and small (
 seconds). Cutting costs a scan of the key columns; the bars themselves are still shuffled only once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from barlake.functions.times import bar_date
 from barlake.operators.skew import broadcast_if_small, heavy_keys, join_lookup, large_keys
-from barlake.schemas import SERIES
+from barlake.schemas import DAILY, SERIES
 from barlake.scratch import materialize
 from barlake.settings import INLINE_TARGETS, MIN_PIECE_ROWS, core_count, setting, task_count
 
 PIECE = [*SERIES, "piece"]
 
+Aggregate = Callable[[Column | str], Column]
+
 # Hashing gives some tasks several pieces and others none. With a few tasks per core, that evens out.
 _TASKS_PER_CORE = 4
 
@@ -102,6 +104,24 @@ def over_series(
     return computed.where("owned").drop("piece", "owned", "rows_before", "rows_in_all")
 
 
+def with_running(bars: DataFrame, aggregates: Mapping[str, tuple[Aggregate, Column]]) -> DataFrame:
+    """Add columns that each aggregate an expression over a bar and all earlier ones of its series, however long.
+
+    An aggregate must give the same when applied to its own partial results, as ``F.sum``, ``F.min`` and ``F.max`` do.
+    Each piece of a long series is handed the result of the pieces before it, as a row that sorts first.
+    """
+    pieces = split_series(bars)
+    rows = pieces.rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+    if pieces.is_split:
+        earlier = Window.partitionBy(*SERIES).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        results = (of(name).alias(name) for name, (of, _) in aggregates.items())
+        partial = rows.where(was_cut()).groupBy(*PIECE).agg(*results)
+        carried = partial.withColumns({name: of(name).over(earlier) for name, (of, _) in aggregates.items()})
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+    running = rows.withColumns({name: of(name).over(so_far(piece_window())) for name, (of, _) in aggregates.items()})
+    return running.where("owned").drop("piece", "owned", "rows_before", "rows_in_all")
+
+
 def number_bars(bars: DataFrame) -> DataFrame:
     """Add ``bar_no``, counting from 1 at a series' oldest bar, and ``series_rows``, its number of bars."""
     window = piece_window()
@@ -121,8 +141,7 @@ def newest_bars(bars: DataFrame, limit: int | None) -> DataFrame:
     if limit is None:
         return number_bars(bars)
     recent = _drop_old_days(bars, limit)
-    is_short = limit <= setting(bars.sparkSession, MIN_PIECE_ROWS)
-    numbered = _number_short_series(recent) if is_short else number_bars(recent)
+    numbered = _number_short_series(recent) if is_short(bars, limit) else number_bars(recent)
     surplus = F.greatest(F.col("series_rows") - limit, F.lit(0))
     return numbered.where(F.col("bar_no") > surplus).select(
         *bars.columns,
@@ -131,6 +150,28 @@ def newest_bars(bars: DataFrame, limit: int | None) -> DataFrame:
     )
 
 
+def newest_by_depth(bars: DataFrame, depths: DataFrame) -> DataFrame:
+    """Cut each series in ``depths`` to its own ``depth``; add ``age``, 0 at its newest bar, and ``series_rows``.
+
+    One count per *stretch*, a day of minutes or a month of days, tells which stretches are needed and how many bars
+    are newer than each. Only those are shuffled, and each is ranked on its own.
+    """
+    stretch = F.when(F.col("bar_interval") == DAILY, F.last_day(bar_date())).otherwise(bar_date())
+    key, placed = [*SERIES, "stretch"], bars.withColumn("stretch", stretch)
+    newest_first, size = Window.partitionBy(*SERIES).orderBy(F.desc("stretch")), F.sum("count")
+    figures = {"newer": size.over(so_far(newest_first)) - F.col("count"), "series_rows": size.over(whole(newest_first))}
+    stretches = placed.groupBy(*key).count().join(depths, SERIES).withColumns(figures)
+    needed = broadcast_if_small(materialize(stretches.where(F.col("newer") < F.col("depth"))))
+    age = F.col("newer") + F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("ts"))) - 1
+    aged = placed.join(needed, key).withColumn("age", age)
+    return aged.where(F.col("age") < F.col("depth")).select(*bars.columns, "age", "series_rows")
+
+
+def is_short(bars: DataFrame, limit: int | None) -> bool:
+    """Whether series that are cut to ``limit`` bars may each go to one task."""
+    return limit is not None and limit <= setting(bars.sparkSession, MIN_PIECE_ROWS)
+
+
 def series_tails(bars: DataFrame, length: int) -> DataFrame:
     """The newest few bars of every series. Spark cuts short tails before the shuffle, in each input task."""
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))

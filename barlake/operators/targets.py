@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,10 +50,12 @@ class Targets:
         """The number of targets."""
         return self.table.count() if self.names is None else len(self.names)
 
-    def __iter__(self) -> Iterator[str]:
-        if self.names is None:
-            return (row.ticker for row in self.table.toLocalIterator())
-        return iter(self.names)
+    def among(self, known: set[str]) -> set[str]:
+        """Those of the ``known`` tickers that are targets. A long set of targets is joined, not fetched."""
+        if self.names is not None:
+            return known.intersection(self.names)
+        candidates = self.table.sparkSession.createDataFrame(pa.table({"ticker": pa.array(known, pa.string())}))
+        return set(candidates.join(self.table, "ticker", "left_semi").toArrow()["ticker"].to_pylist())
 
     def select(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows whose ``ticker`` is a target. ``spread_by`` names a column that varies within one."""

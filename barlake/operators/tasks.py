@@ -23,7 +23,7 @@ QUEUE_VIEW_LENGTH = 5
 
 
 def latest_patches(patches: DataFrame) -> DataFrame:
-    """Per task, its last add, its last delete and the last update of each field. Also works on streams."""
+    """Per task, its last add, its last delete and the last update of each field."""
 
     def last(kind: str, value: Column, sent: Column | bool = True) -> Column:
         return F.max(F.when(_is(kind) & sent, F.struct("seq", value.alias("value"))))
@@ -36,19 +36,19 @@ def latest_patches(patches: DataFrame) -> DataFrame:
 
 
 def resolve_records(latest: DataFrame) -> DataFrame:
-    """Turn :func:`latest_patches` into records, with ``present`` false for deleted and never added tasks."""
+    """Turn :func:`latest_patches` into records. Deleted and never added tasks have none."""
     added = F.col("added.seq")
     fields = (
         F.when(F.col(f"{name}.seq") > added, F.col(f"{name}.value")).otherwise(initial).alias(name)
         for name, initial in NEW_RECORD.items()
     )
     present = added.isNotNull() & F.coalesce(added > F.col("deleted_seq"), F.lit(True))
-    return latest.select("task_id", F.col("added.value").alias("task_label"), *fields, present.alias("present"))
+    return latest.where(present).select("task_id", F.col("added.value").alias("task_label"), *fields)
 
 
 def current_records(patches: DataFrame) -> DataFrame:
     """The record of every task that exists at the end of the log."""
-    return resolve_records(latest_patches(patches)).where("present").drop("present")
+    return resolve_records(latest_patches(patches))
 
 
 def queue_view(records: DataFrame, length: int = QUEUE_VIEW_LENGTH) -> DataFrame:

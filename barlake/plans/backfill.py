@@ -1,7 +1,7 @@
 """Loads from end to end: the feed, Bronze, Silver and Gold, tracked as one task."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from barlake.operators.chunks import (
 )
 from barlake.operators.cleaning import series_files, unreadable_files
 from barlake.operators.targets import Targets, load_request
-from barlake.plans.ingest import land_chunks
+from barlake.plans.ingest import OUTCOMES, Download
 from barlake.plans.transform import refresh_gold, refresh_silver
 from barlake.sources.feed import Feed
 from barlake.sources.lake import Lake
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 PUBLISHING_STARTS_AT = 85
 
+_OUTCOMES_REPORT = "chunk_outcomes"
+
 
 class NothingToResync(LookupError):
     """The raw folder holds no ticker."""
@@ -49,7 +51,8 @@ class Loader:
     """Loads history up to ``as_of`` from a feed into a lake.
 
     Every stage can be repeated, so a load that stopped anywhere is finished by starting it again. Chunks are
-    landed in ``waves``, and a stop costs at most the fetching of one.
+    landed in waves. After each, the task's record is updated, ``on_progress`` gets the task's id and the numbers of
+    finished and of planned chunks, and a cancelled load stops.
     """
 
     lake: Lake
@@ -57,7 +60,7 @@ class Loader:
     as_of: date
     loaded_at: datetime | None = None
     indexes: Collection[str] = (MARKET_INDEX,)
-    waves: int = 1
+    on_progress: Callable[[str, int, int], None] = lambda task_id, done, total: None
 
     def backfill(self, tickers: Iterable[str], years_back: int = DEFAULT_YEARS_BACK) -> LoadResult:
         """Fetch the tickers' missing history and republish them."""
@@ -70,6 +73,16 @@ class Loader:
             outcomes = self._download(task_id, plan_chunks(requests, self.as_of, self.indexes), refetch=False)
             return LoadResult(task_id, outcomes, self._rebuild(task_id, targets))
 
+    def download(self, requests: DataFrame) -> LoadResult:
+        """Only land the requests' missing chunks, for a lake that a stream keeps current."""
+        with self.lake.tasks.track(_label(Targets.requested(requests))) as task_id:
+            outcomes = self._download(task_id, plan_chunks(requests, self.as_of, self.indexes), refetch=False)
+            return LoadResult(task_id, outcomes, 0)
+
+    def reported_outcomes(self) -> DataFrame:
+        """The finished chunks of all loads so far, stopped ones too, with their task's id as ``run``."""
+        return self.lake.read_report(_OUTCOMES_REPORT, OUTCOMES)
+
     def resync(self, years_back: int = DEFAULT_YEARS_BACK) -> LoadResult:
         """Backfill every ticker that the raw folder holds. Tickers known only to Gold are left alone."""
         found = Targets.exactly(stored_tickers(self.lake.bronze.listing()))
@@ -85,7 +98,7 @@ class Loader:
 
     def repair(self) -> LoadResult:
         """Fetch the chunks again whose stored file is unreadable. A backfill would skip them for ever."""
-        damaged = unreadable_files(self.lake.bronze.all_files(series_files))
+        damaged = unreadable_files(self.lake.bronze.files(series_files))
         return self._refetch("damaged chunks", plan_again(damaged, self.indexes))
 
     def _refetch(self, label: str, plan: DataFrame) -> LoadResult:
@@ -95,13 +108,19 @@ class Loader:
             return LoadResult(task_id, outcomes, 0 if changed.is_empty else self._rebuild(task_id, changed))
 
     def _download(self, task_id: str, plan: DataFrame, refetch: bool) -> DataFrame:
-        def report(share: float) -> None:
-            progress = DOWNLOAD_STARTS_AT + int(share * (DOWNLOAD_ENDS_AT - DOWNLOAD_STARTS_AT))
-            self.lake.tasks.advance(task_id, progress, "Downloading")
-
-        outcomes = land_chunks(self.lake.bronze, plan, self.feed, refetch, self.waves, report)
-        self.lake.report("chunk_outcomes", task_id, outcomes)
-        return outcomes
+        def report(done: int, total: int) -> None:
+            progress = DOWNLOAD_STARTS_AT + (DOWNLOAD_ENDS_AT - DOWNLOAD_STARTS_AT) * done // total
+            self.lake.tasks.advance(task_id, progress, f"Downloaded {done} of {total} chunks")
+            self.on_progress(task_id, done, total)
+            self.lake.tasks.stop_if_cancelled(task_id)
+
+        self.lake.tasks.advance(task_id, DOWNLOAD_STARTS_AT, "Downloading")
+        download = Download(self.lake.bronze, plan, self.feed, refetch)
+        try:
+            download.run(report)
+        finally:
+            self.lake.report(_OUTCOMES_REPORT, task_id, download.outcomes())
+        return download.outcomes().drop("done_no")
 
     def _rebuild(self, task_id: str, targets: Targets | None) -> int:
         self.lake.tasks.advance(task_id, DOWNLOAD_ENDS_AT, "Cleaning")

@@ -3,72 +3,89 @@
 import logging
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.chunks import SAVED, chunk_outcomes, mark_stored, plan_chunks, summarize_outcomes
+from barlake.operators.ordering import number_rows
 from barlake.operators.pages import scan_chunks
 from barlake.operators.skew import broadcast_if_small
 from barlake.operators.targets import load_request
-from barlake.schemas import CHUNK_KEY
-from barlake.scratch import materialize
-from barlake.sources.bronze import Bronze
+from barlake.schemas import CHUNK_KEY, FLAG, LONG, TEXT, schema
+from barlake.scratch import new_folder, parquet_writer, scratch_scope, stored_copy
+from barlake.sources.bronze import Bronze, chunk_files
 from barlake.sources.feed import Feed
-from barlake.sources.tables import hash_bucket
+from barlake.sources.folders import Folders, literal_path
 
 log = logging.getLogger(__name__)
 
+# A download lands in about this many waves, or in more if the feed takes fewer chunks at once.
+WAVES = 10
 
-class Download(NamedTuple):
-    """Planned chunks with their outcomes, and the attempts that led to them. Nothing is stored yet."""
+# A smaller wave would leave some of a feed's usual connections idle.
+_LEAST_WAVE = 12
 
-    chunks: DataFrame
-    attempts: DataFrame
+OUTCOMES = schema(file_path=TEXT, ticker=TEXT, outcome=TEXT, row_count=LONG, failed=FLAG, done_no=LONG)
 
-    def outcomes(self) -> DataFrame:
-        """One row per planned chunk."""
-        return self.chunks.select("file_path", "ticker", "outcome", "row_count", "failed")
-
-    def complete_pages(self) -> DataFrame:
-        """The pages of the chunks that arrived in full. A partial chunk would be skipped for ever after."""
-        saved = self.chunks.where(F.col("outcome") == SAVED)
-        pages = saved.select("file_path", F.posexplode("page_ids").alias("page_no", "response_id"))
-        return self.attempts.join(broadcast_if_small(pages), "response_id")
-
-
-def download(chunks: DataFrame, feed: Feed) -> Download:
-    """Ask the feed for those of the materialized chunks that are not marked as ``stored``."""
-    attempts = feed.attempts(chunks.where(~F.col("stored")))
-    outcomes = chunk_outcomes(chunks.join(scan_chunks(attempts), CHUNK_KEY, "left"))
-    return Download(materialize(outcomes), attempts)
-
-
-def land_chunks(
-    bronze: Bronze,
-    plan: DataFrame,
-    feed: Feed,
-    refetch: bool = False,
-    waves: int = 1,
-    on_progress: Callable[[float], None] = lambda share: None,
-) -> DataFrame:
-    """Store the planned chunks that Bronze lacks, or all with ``refetch``, and return every outcome.
-
-    A chunk that fails or is empty leaves Bronze as it was and does not stop the others. The files are the
-    only record of progress, so a restarted job fetches exactly what is still missing. A download that takes
-    hours should land them in several ``waves``; before each, ``on_progress`` gets the share that is done.
+
+class Download:
+    """Stores the planned chunks that Bronze lacks, or all with ``refetch``, in waves of bounded size.
+
+    A chunk that fails or is empty leaves Bronze as it was and does not stop the others. The files are the only
+    record that a restart needs, so a stop costs at most the fetching of one wave.
     """
-    # What is stored is fixed before any file lands, so that a repeated task cannot see it differently.
-    marked = plan.withColumn("stored", F.lit(False)) if refetch else mark_stored(plan, bronze.listing(near=plan))
-    chunks, landed = materialize(marked), []
-    for wave in range(waves):
-        on_progress(wave / waves)
-        fetched = download(chunks.where(hash_bucket(["file_path"], waves) == wave), feed)
-        bronze.land(fetched.complete_pages())
-        landed.append(fetched.outcomes())
-    outcomes = reduce(DataFrame.union, landed)
+
+    def __init__(self, bronze: Bronze, plan: DataFrame, feed: Feed, refetch: bool = False) -> None:
+        # What is stored is fixed before any file lands, so that a repeated task cannot see it differently.
+        marked = plan.withColumn("stored", F.lit(False)) if refetch else mark_stored(plan, bronze.listing(near=plan))
+        self._chunks = number_rows(marked, ["file_path"], "done_no")
+        self._bronze, self._feed, self._folder = bronze, feed, new_folder(bronze.spark, "outcomes")
+        Folders(bronze.spark, self._folder).make(self._folder)
+        self._total, self._done = self._chunks.count(), 0
+
+    def run(self, on_progress: Callable[[int, int], None] = lambda done, total: None) -> None:
+        """Fetch and land all chunks. After each wave ``on_progress`` is told, and may stop the rest by raising."""
+        at_once = self._feed.chunks_at_once
+        wave = min(max(self._total // WAVES, _LEAST_WAVE), at_once or self._total)
+        while self._done < self._total:
+            asked_through = min(self._done + wave, self._total) if at_once else self._total
+            with scratch_scope(self._bronze.spark):
+                files = self._fetch(self._chunks.where(F.col("done_no").between(self._done + 1, asked_through)))
+                while self._done < asked_through:
+                    landed_through = min(self._done + wave, asked_through)
+                    self._bronze.store(files.where(F.col("done_no").between(self._done + 1, landed_through)))
+                    self._done = landed_through
+                    on_progress(self._done, self._total)
+
+    def outcomes(self) -> DataFrame:
+        """One row per chunk that is finished; ``done_no`` counts them in that order."""
+        settled = self._bronze.spark.read.schema(OUTCOMES).parquet(literal_path(self._folder), recursiveFileLookup=True)
+        return settled.where(F.col("done_no") <= self._done)
+
+    def _fetch(self, chunks: DataFrame) -> DataFrame:
+        """The files of the chunks that arrived in full. A partial chunk would be skipped for ever after."""
+        attempts, folder = self._feed.attempts(chunks.where(~F.col("stored"))), f"{self._folder}/{self._done}"
+        outcomes = settle_chunks(chunks, attempts).select(*OUTCOMES.names, "page_ids")
+        parquet_writer(outcomes).save(folder)
+        saved = chunks.sparkSession.read.schema(outcomes.schema).parquet(literal_path(folder))
+        pages = saved.where(F.col("outcome") == SAVED).select(
+            "file_path", "done_no", F.posexplode("page_ids").alias("page_no", "response_id")
+        )
+        files = chunk_files(attempts.join(broadcast_if_small(pages), "response_id"), "done_no")
+        return stored_copy(files.sortWithinPartitions("done_no"))
+
+
+def settle_chunks(chunks: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add to planned chunks that are marked as ``stored`` or not what the feed's attempts at them come to."""
+    return chunk_outcomes(chunks.join(scan_chunks(attempts), CHUNK_KEY, "left"))
+
+
+def land_chunks(bronze: Bronze, plan: DataFrame, feed: Feed, refetch: bool = False) -> DataFrame:
+    """Run a :class:`Download` to its end and return every outcome."""
+    download = Download(bronze, plan, feed, refetch)
+    download.run(lambda done, total: log.info("%d of %d chunks are finished", done, total))
+    outcomes = download.outcomes().drop("done_no")
     log.info("Download finished: %s", summarize_outcomes(outcomes).first().asDict())
     return outcomes
 

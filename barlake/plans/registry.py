@@ -1,36 +1,34 @@
 """The stored tables of owners and saved analyses, and the bulk requests that change them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import accounts
 from barlake.schemas import LONG, OWNERS, SAVED_ANALYSES, schema
-from barlake.scratch import unique_name
-from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket, write_report
+from barlake.scratch import scratch_scope, stored_copy, unique_name
+from barlake.sources.deltas import FoldedTable
+from barlake.sources.tables import write_report
 
 log = logging.getLogger(__name__)
 
 
 class Registry:
-    """Both tables below ``root``, in hash buckets of their keys, so a request rewrites only its bucket."""
+    """Both tables below ``root``. A bulk of requests looks up stored keys, and writes only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        owner_columns = schema(OWNERS, signup_id=LONG)
-        analysis_columns = schema(SAVED_ANALYSES, created_by_save=LONG, code_from_save=LONG)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        revisions = schema(SAVED_ANALYSES, created_by_save=LONG, code_from_save=LONG)
+        merge = partial(accounts.merge_revisions, keys=["analysis_id", *accounts.ANALYSIS_KEY])
         self.reports = f"{root}/reports"
-        self.owners = Table(spark, f"{root}/owners", owner_columns, "bucket", hash_bucket(["username"], buckets))
-        self.analyses = Table(
-            spark, f"{root}/analyses", analysis_columns, "bucket", hash_bucket(accounts.ANALYSIS_KEY, buckets)
-        )
+        self.owners = FoldedTable(spark, f"{root}/owners", schema(OWNERS, signup_id=LONG))
+        self.analyses = FoldedTable(spark, f"{root}/analyses", revisions, merge)
 
     def register(self, signups: DataFrame) -> None:
         """Add an owner for each valid signup of a free name; the others go to ``rejected_signups``."""
-        self.owners.recover()
         stored = self.owners.read()
-        added = accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id")
-        self.owners.merge(added, DataFrame.unionByName)
+        self.owners.append(accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id"))
         rejects = accounts.rejected_signups(signups, self.owners.read())
         log.info("Rejected %d signups", write_report(rejects, f"{self.reports}/rejected_signups", unique_name()))
 
@@ -41,13 +39,9 @@ class Registry:
         default the stored ones. Invalid saves go to the report ``rejected_saves`` under the label ``run``.
         """
         judged = accounts.judge_saves(saves, self.owners.read() if owners is None else owners)
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            added = accounts.new_analyses(stored, changes)
-            numbered = accounts.with_unused_ids(added, "created_by_save", self.analyses.read(), "analysis_id")
-            return accounts.updated_analyses(stored, changes).unionByName(numbered)
-
-        self.analyses.merge(accounts.net_changes(judged), combine)
+        with scratch_scope(self.analyses.spark):
+            changes = stored_copy(accounts.net_changes(judged), self.analyses.spark)
+            self.analyses.append(accounts.address_changes(changes, self.analyses.unfolded()))
         rejects = judged.where(F.col("reason").isNotNull()).select(*saves.columns, "reason").distinct()
         rejected = write_report(rejects, f"{self.reports}/rejected_saves", run or unique_name())
         log.info("Rejected %d saves", rejected)

@@ -16,6 +16,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _TOPICS = (
     "ingestion",
     "layers",
+    "drills",
     "serving",
     "analysis",
     "indicators",

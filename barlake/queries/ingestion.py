@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import chunks, cleaning, pages
-from barlake.plans.ingest import download, land_chunks
+from barlake.plans.ingest import land_chunks, settle_chunks
 from barlake.queries import shared_sql as sql
 from barlake.queries.snapshot import AS_OF, recorded_feed, restore_lake, table
 from barlake.schemas import CHUNK_KEY, RECORD_COLUMNS
@@ -100,8 +100,9 @@ FROM ({BRONZE_INGEST_SQL}) GROUP BY ticker"""
 
 def ingest_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Per ticker, the chunks that a download run saves, skips, finds empty or fails on. Writes no file."""
-    fetched = download(materialize(_marked_plan(spark, snapshot)), recorded_feed(spark, snapshot))
-    return chunks.summarize_outcomes(fetched.outcomes(), "ticker")
+    planned = materialize(_marked_plan(spark, snapshot))
+    attempts = recorded_feed(spark, snapshot).attempts(planned.where(~F.col("stored")))
+    return chunks.summarize_outcomes(settle_chunks(planned, attempts), "ticker")
 
 
 INGEST_PROGRESS_SQL = f"""

@@ -11,7 +11,6 @@ from barlake.plans.staged_loads import apply_staged_loads, gold_with_lineage
 from barlake.queries import shared_sql as sql
 from barlake.queries.ingestion import BRONZE_INVENTORY_SQL, TICKER_DISCOVERY_SQL
 from barlake.queries.snapshot import AS_OF, LOADED_AT, gold_bars, recorded_feed, restore_lake, silver_bars, table
-from barlake.scratch import unique_name
 from barlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,13 +78,14 @@ GOLD_DATABASE_PUBLISH_SQL = GOLD_REPLACE_TICKERS_SQL
 
 
 def gold_database_publish(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Publish the requested tickers to a new copy of Gold in a SQL database, in one transaction.
+    """Publish the requested tickers to a copy of Gold in a SQL database, in one transaction.
 
-    The database is the one at ``spark.barlake.warehouseUrl``. Without that setting it is the in-memory one
-    that ships with Spark, which only its own process sees and which therefore needs a local session.
+    The copy is the table ``gold_metrics_of_snapshot``, which every call fills anew, in the database at
+    ``spark.barlake.warehouseUrl``. Without that setting it is the in-memory one that ships with Spark, which only
+    its own process sees and which therefore needs a local session.
     """
     url = spark.conf.get(WAREHOUSE_URL, "jdbc:derby:memory:barlake;create=true")
-    warehouse = Warehouse(spark, url, f"gold_metrics_{unique_name()}")
+    warehouse = Warehouse(spark, url, "gold_metrics_of_snapshot")
     warehouse.replace(gold_bars(spark, snapshot))
     transform.publish(silver_bars(spark, snapshot), warehouse, _requested(spark, snapshot), LOADED_AT)
     return warehouse.read()

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import correlation, market, sketches
+from barlake.operators import correlation, market, panel, sketches
 from barlake.queries import shared_sql as sql
 from barlake.queries.snapshot import gold_bars, silver_bars, table
+from barlake.scratch import new_folder
+from barlake.sources.tables import Table
 
 _RETURNS = f"""
 returns AS (
@@ -99,3 +101,25 @@ def approx_market_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
 def approx_popular_tickers(spark: SparkSession, snapshot: str) -> DataFrame:
     """The tickers that readers ask for most, and whether they are published."""
     return sketches.popular_tickers(table(spark, snapshot, "bar_requests"), gold_bars(spark, snapshot))
+
+
+DAILY_PRICE_PANEL_SQL = f"""
+WITH closes AS (
+    SELECT ticker, ts::DATE AS source_date, arg_max(close_price, ts) AS close_price FROM {sql.DAILY_BARS} GROUP BY ALL),
+spans AS (SELECT ticker, min(source_date) AS first_date, max(source_date) AS last_date FROM closes GROUP BY ALL),
+days AS (
+    SELECT ticker, trade_date
+    FROM spans JOIN (SELECT DISTINCT source_date AS trade_date FROM closes) ON trade_date BETWEEN first_date AND last_date)
+SELECT days.ticker, trade_date, source_date, close_price,
+    (row_number() OVER (PARTITION BY days.ticker, source_date ORDER BY trade_date) - 1)::INT AS stale_days,
+    (close_price / nullif(lag(close_price) OVER (PARTITION BY days.ticker ORDER BY trade_date), 0) - 1) * 100
+        AS price_change
+FROM days ASOF JOIN closes ON days.ticker = closes.ticker AND trade_date >= source_date"""
+
+
+def daily_price_panel(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store every ticker's close for each trading day, carried over holes, as a table of its own, and read it back."""
+    rows = panel.price_panel(silver_bars(spark, snapshot))
+    stored = Table(spark, new_folder(spark, "panel"), rows.schema.toNullable(), order=["trade_date"])
+    stored.replace_all(rows)
+    return stored.read()

@@ -31,7 +31,7 @@ FROM signups ANTI JOIN owners USING (username) WHERE length(username) <= 50 GROU
 def insert_if_absent(spark: SparkSession, snapshot: str) -> DataFrame:
     """The owners after registering all signups; ``signup_id`` names the signup behind a new row."""
     registry = Registry(spark, new_folder(spark, "registry"))
-    registry.owners.replace_all(table(spark, snapshot, "owners"))
+    registry.owners.append(table(spark, snapshot, "owners"))
     registry.register(table(spark, snapshot, "signups"))
     return registry.owners.read().select("username", "owner_id", "owner_role", "created_at", "signup_id")
 
@@ -54,7 +54,7 @@ FROM changes ANTI JOIN saved_analyses USING (owner_id, analysis_name)"""
 def keyed_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """The saved analyses after all save requests: new names are inserted, existing ones get the new code."""
     registry = Registry(spark, new_folder(spark, "registry"))
-    registry.analyses.replace_all(table(spark, snapshot, "saved_analyses"))
+    registry.analyses.append(table(spark, snapshot, "saved_analyses"))
     registry.save(table(spark, snapshot, "analysis_saves"), table(spark, snapshot, "owners"))
     return registry.saved_analyses()
 

@@ -75,7 +75,7 @@ def restore_lake(spark: SparkSession, snapshot: str, *layers: str) -> Lake:
     """A new lake in which the named layers, ``bronze``, ``silver`` or ``gold``, are as in the snapshot."""
     lake = Lake.at(spark, new_folder(spark, "lake"))
     restorers = {
-        "bronze": lambda: lake.bronze.restore(raw_files(spark, snapshot)),
+        "bronze": lambda: lake.bronze.store(raw_files(spark, snapshot)),
         "silver": lambda: lake.silver.replace_all(silver_bars(spark, snapshot)),
         "gold": lambda: lake.gold.replace_all(gold_bars(spark, snapshot)),
     }

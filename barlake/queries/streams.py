@@ -13,8 +13,7 @@ from barlake.queries.records import LATEST_STATE_SQL
 from barlake.queries.snapshot import LOADED_AT, restore_lake, table, table_stream
 from barlake.schemas import BAR_KEY
 from barlake.scratch import new_folder
-from barlake.settings import bulk_listing
-from barlake.sources.tables import Table
+from barlake.sources.deltas import FoldedTable
 from barlake.streaming import bars, feed, records
 from barlake.streaming.refresh import keep_lake_current
 from barlake.streaming.runner import REPLAY_BATCHES, StreamRun
@@ -27,9 +26,8 @@ SELECT * FROM fresh UNION ALL SELECT * FROM gold_metrics ANTI JOIN fresh USING (
 def incremental_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     """Gold after the raw files were taken in as a stream, each batch rebuilding only its own tickers."""
     lake = restore_lake(spark, snapshot, "bronze", "silver", "gold")
-    files_per_batch = math.ceil(table(spark, snapshot, "bronze_files").count() / REPLAY_BATCHES)
-    with bulk_listing(spark):
-        keep_lake_current(lake, StreamRun(new_folder(spark, "stream")), files_per_batch, LOADED_AT).awaitTermination()
+    files_per_batch = max(1, math.ceil(table(spark, snapshot, "bronze_files").count() / REPLAY_BATCHES))
+    keep_lake_current(lake, StreamRun(new_folder(spark, "stream")), files_per_batch, LOADED_AT).awaitTermination()
     return lake.gold.read()
 
 
@@ -39,14 +37,14 @@ LIVE_STATE_SQL = LATEST_STATE_SQL
 def live_state(spark: SparkSession, snapshot: str) -> DataFrame:
     """The task records, kept current from a stream of late and repeated patches."""
     patches = table_stream(spark, snapshot, "task_patches")
-    return _drain(patches, records.task_board_table, records.keep_task_board).read()
+    return _drain(patches, records.task_board_table, records.keep_task_board)
 
 
 def stream_analysis_saves(spark: SparkSession, snapshot: str) -> DataFrame:
     """The saved analyses, merged from a stream of late and repeated save requests."""
     folder = new_folder(spark, "stream")
     registry = Registry(spark, f"{folder}/registry")
-    registry.analyses.replace_all(table(spark, snapshot, "saved_analyses"))
+    registry.analyses.append(table(spark, snapshot, "saved_analyses"))
     saves = table_stream(spark, snapshot, "analysis_saves")
     run = StreamRun(f"{folder}/checkpoint")
     records.keep_saved_analyses(saves, registry, run, table(spark, snapshot, "owners")).awaitTermination()
@@ -61,7 +59,7 @@ labelled AS (SELECT *, if(interval_code = 1, '1m', '1d') AS bar_interval FROM pa
 
 def stream_feed_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean, deduplicated bars, merged from feed answers as they arrive."""
-    return _drain(table_stream(spark, snapshot, "feed_pages"), feed.feed_bars_table, feed.keep_feed_bars).read()
+    return _drain(table_stream(spark, snapshot, "feed_pages"), feed.feed_bars_table, feed.keep_feed_bars)
 
 
 STREAM_FEED_HEALTH_SQL = """
@@ -77,7 +75,7 @@ FROM feed_pages, range(4) steps(step) GROUP BY 1"""
 def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
     """The feed's throttling and error rates over a sliding hour."""
     statuses = table_stream(spark, snapshot, "feed_pages", "fetched_at", "http_status")
-    return _drain(statuses, feed.feed_health_table, feed.keep_feed_health).read()
+    return _drain(statuses, feed.feed_health_table, feed.keep_feed_health)
 
 
 STREAM_HOURLY_BARS_SQL = f"""
@@ -87,7 +85,7 @@ FROM {sql.MINUTE_BARS} GROUP BY ALL"""
 
 def stream_hourly_bars(spark: SparkSession, snapshot: str) -> DataFrame:
     """Hourly candles from a stream of minute bars, corrected when bars come late."""
-    return _drain(table_stream(spark, snapshot, "silver_bars"), bars.hourly_bars_table, bars.keep_hourly_bars).read()
+    return _drain(table_stream(spark, snapshot, "silver_bars"), bars.hourly_bars_table, bars.keep_hourly_bars)
 
 
 STREAM_LATEST_INDICATORS_SQL = f"""
@@ -98,8 +96,7 @@ FROM {sql.with_indicators("silver_bars")} QUALIFY lead(ts) OVER ({sql.SERIES}) I
 def stream_latest_indicators(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every series' newest close and indicators, kept current while bars stream in out of order."""
     closes = table_stream(spark, snapshot, "silver_bars", *BAR_KEY, "close_price")
-    latest = _drain(closes, bars.latest_indicators_table, bars.keep_latest_indicators)
-    return latest.read().select(*bars.LATEST_INDICATORS.names)
+    return _drain(closes, bars.latest_indicators_table, bars.keep_latest_indicators)
 
 
 STREAM_TRADING_SESSIONS_SQL = f"""
@@ -113,16 +110,16 @@ GROUP BY ticker, session_no"""
 def stream_trading_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each ticker's stretches of continuous trading, from a stream of minute bars."""
     volumes = table_stream(spark, snapshot, "silver_bars", *BAR_KEY, "volume")
-    return bars.read_sessions(_drain(volumes, bars.sessions_table, bars.keep_sessions))
+    return _drain(volumes, bars.sessions_table, bars.keep_sessions)
 
 
 def _drain(
     stream: DataFrame,
-    open_table: Callable[[SparkSession, str], Table],
-    keep_current: Callable[[DataFrame, Table, StreamRun], StreamingQuery],
-) -> Table:
-    """Run a streaming job into a new table until ``stream`` is worked off."""
+    open_table: Callable[[SparkSession, str], FoldedTable],
+    keep_current: Callable[[DataFrame, FoldedTable, StreamRun], StreamingQuery],
+) -> DataFrame:
+    """Run a streaming job into a new table until ``stream`` is worked off, and read that table."""
     folder = new_folder(stream.sparkSession, "stream")
     kept = open_table(stream.sparkSession, f"{folder}/table")
     keep_current(stream, kept, StreamRun(f"{folder}/checkpoint")).awaitTermination()
-    return kept
+    return kept.read()

@@ -1,8 +1,5 @@
 """Tuning knobs. They are ordinary Spark settings and never change a result."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-
 from pyspark.sql import SparkSession
 
 MIN_PIECE_ROWS = "spark.barlake.minPieceRows"
@@ -34,24 +31,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
-def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which readers list paths in one task per core, instead of one task per path."""
-    return _unless_chosen(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", core_count(spark))
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which even a small shuffle keeps all cores, because a file costs more than its few bytes."""
-    return _unless_chosen(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, option: str, value: str | int) -> Iterator[None]:
-    """Set a Spark option for the length of a block, unless the session's owner has set it."""
-    if spark.conf.get(option, None) is not None:
-        yield
-        return
-    spark.conf.set(option, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(option)
+def suit_small_files(spark: SparkSession) -> None:
+    """Set two Spark options for tables of many folders, once and for good, unless the session's owner has set them."""
+    options = {
+        # Readers list paths in one task per core instead of one task per path.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
+        # Even a small shuffle keeps all cores, because a file costs more than its few bytes.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+    for option, value in options.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)

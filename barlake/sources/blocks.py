@@ -5,14 +5,16 @@ reads the two blocks that it works on.
 """
 
 import io
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from barlake.scratch import new_folder, unique_name
-from barlake.sources.files import open_location
+from barlake.scratch import new_folder
+from barlake.settings import task_count
+from barlake.sources.files import new_file, open_location
 from barlake.sources.folders import Folders
 
 
@@ -21,25 +23,31 @@ class BlockFolder(NamedTuple):
 
     location: str
 
-    @classmethod
-    def create(cls, spark: SparkSession) -> "BlockFolder":
-        """A new, empty one."""
-        folder = new_folder(spark, "blocks")
-        folders = Folders(spark, folder)
-        folders.make(folder)
-        return cls(folders.qualified(folder))
-
-    def write(self, name: str | int, arrays: Mapping[str, np.ndarray]) -> None:
+    def write(self, name: int, arrays: Mapping[str, np.ndarray]) -> None:
         """Store a block. It appears whole or not at all, so a repeated task does no harm."""
         system, base = open_location(self.location)
-        content, unfinished = io.BytesIO(), f"{base}/{unique_name()}.tmp"
+        content = io.BytesIO()
         np.savez(content, allow_pickle=False, **arrays)
-        with system.open_output_stream(unfinished) as stream:
+        with new_file(system, f"{base}/{name}.npz") as stream:
             stream.write(content.getbuffer())
-        system.move(unfinished, f"{base}/{name}.npz")
 
-    def read(self, name: str | int) -> dict[str, np.ndarray]:
+    def read(self, name: int) -> dict[str, np.ndarray]:
         """The arrays of a stored block."""
         system, base = open_location(self.location)
         with system.open_input_stream(f"{base}/{name}.npz") as stream:
             return dict(np.load(io.BytesIO(stream.read())))
+
+
+def store_blocks(
+    rows: DataFrame, key: str, pack: Callable[[pa.Table], Mapping[str, np.ndarray]]
+) -> tuple[BlockFolder, list[int]]:
+    """Store what ``pack`` makes of the rows of each value of the number ``key``; those values come back ascending."""
+    location = new_folder(rows.sparkSession, "blocks")
+    folder = BlockFolder(Folders(rows.sparkSession, location).qualified(location))
+
+    def store(name: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        folder.write(name[0].as_py(), pack(block))
+        return pa.table({"name": [name[0].as_py()]})
+
+    dealt = rows.repartition(task_count(rows.sparkSession), key)
+    return folder, sorted(name for (name,) in dealt.groupBy(key).applyInArrow(store, "name long").collect())

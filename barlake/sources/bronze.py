@@ -1,25 +1,18 @@
-"""Bronze: the folder of raw JSON files, one per downloaded chunk."""
+"""Bronze: the folder of raw JSON files, one per downloaded chunk. Tasks list and read it, whatever its size."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from barlake.functions.paths import SERIES_FOLDERS, escape_path, series_of_path, top_name
 from barlake.operators.cleaning import is_json_file, with_series
 from barlake.operators.pages import decode_pages
 from barlake.operators.targets import Targets
-from barlake.schemas import RECORD_COLUMNS, TEXT, schema
-from barlake.scratch import materialize
-from barlake.settings import INLINE_TARGETS, bulk_listing, setting, task_count
-from barlake.sources.files import Layout, find_folders, list_files, relative_path, with_bodies, write_files
-from barlake.sources.folders import Folders, literal_path
-from barlake.sources.tables import empty_frame
-
-_JSON_ARRAY = Layout(opening="[", separator=",", closing="]")
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+from barlake.schemas import RECORD_COLUMNS
+from barlake.settings import task_count
+from barlake.sources.files import find_folders, list_files, with_bodies, write_files
 
 
 @dataclass(frozen=True)
@@ -37,20 +30,13 @@ class Bronze:
         top_folder = F.concat(escape_path(top_name("file_path")), F.lit("/")).alias("path")
         return list_files(self.spark, self.root, None if near is None else near.select(top_folder).distinct())
 
-    def files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
-        """``file_path`` and ``body`` of the JSON files that ``choose`` keeps, judging by the path alone.
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add its ``body`` to each of some rows of a :meth:`listing`."""
+        return with_bodies(listed, self.root)
 
-        Other files are not opened, and empty ones may be left out. A folder of very many tickers goes through
-        :meth:`all_files`, because the list of its files would outgrow the process in which Spark's reader keeps it.
-        """
-        tickers = len(Folders(self.spark, self.root).names(self.root))
-        if tickers > setting(self.spark, INLINE_TARGETS):
-            return self.all_files(choose)
-        return choose(self._read([self.root] if tickers else []))
-
-    def all_files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
-        """:meth:`files`, listed and read entirely in tasks, and with the empty ones that Spark's reader skips."""
-        return with_bodies(choose(self.listing().where(is_json_file())), self.root)
+    def files(self, choose: Callable[[DataFrame], DataFrame] = with_series) -> DataFrame:
+        """``file_path`` and ``body`` of the JSON files that ``choose`` keeps by their path. No other is opened."""
+        return self.read(choose(self.listing().where(is_json_file())))
 
     def files_of(self, targets: Targets) -> DataFrame:
         """The JSON files of the given tickers, with the series that each belongs to.
@@ -58,51 +44,28 @@ class Bronze:
         A ticker's folders may lie at any depth, as in an archive. They are looked for without entering other
         tickers' folders, so refreshing a few tickers does not cost a listing of all files.
         """
-        most = setting(self.spark, INLINE_TARGETS)
         folders = find_folders(self.spark, self.root, SERIES_FOLDERS).withColumns(series_of_path(F.col("path")))
-        wanted = materialize(targets.select(folders, spread_by="path").select("path"))
-        head = wanted.orderBy("path").take(most + 1)
-        if len(head) > most:
-            return with_bodies(with_series(list_files(self.spark, self.root, wanted)), self.root)
-        return with_series(self._read([f"{self.root}/{folder.path}" for folder in head]))
-
-    def new_files(self, files_per_batch: int | None = None) -> DataFrame:
-        """:meth:`files` as a stream that delivers every path once, however old the file is."""
-        Folders(self.spark, self.root).make(self.root)
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, literal_path(self.root))
-
-    def restore(self, files: DataFrame) -> int:
-        """Lay out an archive table with one row per ``file_path`` as files, each ``body`` unchanged."""
-        parts = files.select(escape_path(F.col("file_path")).alias("disk_path"), F.col("body").alias("text"))
-        return write_files(parts.sortWithinPartitions("disk_path"), self.root)
-
-    def land(self, pages: DataFrame) -> int:
-        """Write feed answers that carry ``file_path`` and ``page_no`` as one JSON array per path.
+        return self.read(with_series(list_files(self.spark, self.root, targets.select(folders, spread_by="path"))))
 
-        Records are sorted by their start as text; ties keep the feed's order, and nothing is dropped. Pages
-        are shuffled while they are still compact, and decoded in the task that writes their file.
-        """
-        fields = (F.col(column).alias(field) for field, column in RECORD_COLUMNS.items())
-        parts = (
-            pages.select(escape_path(F.col("file_path")).alias("disk_path"), "page_no", "http_status", "body")
-            .repartition(task_count(self.spark), "disk_path")
-            .transform(decode_pages)
-            .sortWithinPartitions("disk_path", F.coalesce("begin_text", F.lit("")), "page_no", "row_no")
-            .withColumn("text", F.to_json(F.struct(*fields)))
-        )
-        return write_files(parts, self.root, _JSON_ARRAY)
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema(file_path=TEXT, body=TEXT))
-        return self._load(self.spark.read, [literal_path(folder) for folder in folders])
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        with bulk_listing(self.spark):
-            files = reader.load(folders, "binaryFile", _BINARY_FILE)
-        path = relative_path(self.spark, self.root)
-        return files.select(path.alias("file_path"), F.col("content").cast("string").alias("body"))
+    def store(self, files: DataFrame) -> int:
+        """Write each row's ``body``, unchanged, to its ``file_path``, and count the files."""
+        parts = files.select(escape_path(F.col("file_path")).alias("disk_path"), F.col("body").alias("text"))
+        return write_files(parts, self.root)
+
+
+def chunk_files(pages: DataFrame, *carried: str) -> DataFrame:
+    """Per ``file_path`` of feed answers with a ``page_no``: the ``carried`` columns and the ``body``, a JSON array.
+
+    Records are sorted by their start as text; ties keep the feed's order, and nothing is dropped. Pages are shuffled
+    while they are still compact. What is gathered is one chunk, so at most a month of one ticker's minutes.
+    """
+    fields = (F.col(column).alias(field) for field, column in RECORD_COLUMNS.items())
+    text = F.to_json(F.struct(*fields)).alias("text")
+    records = F.sort_array(F.collect_list(F.struct(F.coalesce("begin_text", F.lit("")), "page_no", "row_no", text)))
+    return (
+        pages.select("file_path", *carried, "page_no", "http_status", "body")
+        .repartition(task_count(pages.sparkSession), "file_path")
+        .transform(decode_pages)
+        .groupBy("file_path", *carried)
+        .agg(F.concat(F.lit("["), F.array_join(records["text"], ","), F.lit("]")).alias("body"))
+    )

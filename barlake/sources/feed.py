@@ -29,6 +29,10 @@ Answer = tuple[int | None, str | None]
 class Feed(Protocol):
     """Anything that can be asked for chunks."""
 
+    @property
+    def chunks_at_once(self) -> int | None:
+        """For how many chunks to ask before landing them; ``None`` if asking again after a stop costs nothing."""
+
     def attempts(self, chunks: DataFrame) -> DataFrame:
         """The attempts at the given materialized chunks. Reading the result again must not fetch again."""
 
@@ -38,6 +42,7 @@ class RecordedFeed:
     """Replays a table of attempts, such as one that :class:`LiveFeed` produced."""
 
     recording: DataFrame
+    chunks_at_once: int | None = None
 
     def attempts(self, chunks: DataFrame) -> DataFrame:
         """The recorded attempts at the given chunks."""
@@ -69,6 +74,7 @@ class LiveFeed:
     timeout: float = 20.0
     pause: float = 0.5
     backoff: float = 2.0
+    chunks_at_once: int = 1200
     get: Callable[[str, float], Answer] = http_get
 
     def attempts(self, chunks: DataFrame) -> DataFrame:

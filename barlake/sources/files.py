@@ -1,16 +1,16 @@
 """Folder trees of individually named text files.
 
-Spark's writers choose their own file names, and its readers skip empty files and gather the list of all files
-in one process. So named files are written, listed and, if they are very many, read in tasks, on PyArrow's file
-systems. As in Spark, names that start with a dot or an underscore are invisible;
-:func:`barlake.functions.paths.escape_path` keeps data from getting such a name.
+Spark's writers choose their own file names, and its readers skip empty files and some names, and gather the list of
+all files in one process. So named files are written, listed and read in tasks, on PyArrow's file systems. Only files
+that are still being written are invisible.
 """
 
 import errno
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
@@ -18,14 +18,14 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from barlake.functions.paths import percent_decode, unescape_path
-from barlake.schemas import schema
-from barlake.scratch import materialize, unique_name
-from barlake.settings import core_count
+from barlake.functions.paths import UNFINISHED_NAME, percent_decode, unescape_path
+from barlake.schemas import LONG, schema
+from barlake.scratch import unique_name
+from barlake.settings import core_count, task_count
 from barlake.sources.folders import Folders
 
 _LOCATION = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -34,7 +34,7 @@ _LOCATION = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)",
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _LISTING_BATCH = 10_000
-_TASK_BYTES = 128 * 1024 * 1024
+_READING_BYTES = 1024 * 1024
 
 
 class Layout(NamedTuple):
@@ -45,17 +45,40 @@ class Layout(NamedTuple):
     closing: str = ""
 
 
-def write_files(parts: DataFrame, root: str, layout: Layout = Layout()) -> int:
-    """Write each run of adjacent rows with one ``disk_path`` as a file of their ``text``; count the files.
+def writing_files(parts: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
+    """Rows that, when computed, write each run of adjacent ``parts`` with one ``disk_path`` as a file of their ``text``.
 
-    Files are streamed, not held in memory. Each is written under a hidden name and then renamed over any
-    older version, so it appears whole or not at all and a repeated task does no harm.
+    There is one row per file, with the other columns of its first part and its ``part_count``. Files are streamed, not
+    held in memory, and a repeated task does no harm (see :func:`new_file`).
     """
     folders = Folders(parts.sparkSession, root)
     folders.make(root)
     write = partial(_write_runs, root=folders.qualified(root), layout=layout)
-    written = parts.select("disk_path", "text").mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    return parts.mapInArrow(write, schema(parts.drop("text").schema, part_count=LONG))
+
+
+def write_files(parts: DataFrame, root: str, layout: Layout = Layout()) -> int:
+    """Carry out :func:`writing_files` now, and count the files."""
+    seen = Observation()
+    files = writing_files(parts.select("disk_path", "text"), root, layout).observe(seen, F.count("*").alias("files"))
+    files.write.format("noop").mode("append").save()
+    return seen.get["files"]
+
+
+@contextmanager
+def new_file(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden name that is then renamed over any older file, so it appears whole or not at all."""
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{unique_name()}.unfinished"
+    stream = system.open_output_stream(unfinished)
+    try:
+        with stream:
+            yield stream
+        system.move(unfinished, path)
+    except Exception:
+        system.delete_file(unfinished)
+        raise
 
 
 def gather_files(parts: DataFrame, file_key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -75,19 +98,23 @@ def list_files(spark: SparkSession, root: str, folders: DataFrame | None = None)
 
 
 def with_bodies(files: DataFrame, root: str) -> DataFrame:
-    """Add its ``body`` to each of the files that :func:`list_files` found, reading evenly sized shares."""
-    spark, listed = files.sparkSession, materialize(files)
-    qualified = Folders(spark, root).qualified(root)
-    tasks = max(core_count(spark), (listed.agg(F.sum("size_bytes")).first()[0] or 0) // _TASK_BYTES)
+    """Add its ``body`` to each of the files that :func:`list_files` found. They are dealt out evenly by their paths."""
+    qualified = Folders(files.sparkSession, root).qualified(root)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_location(qualified)
         for batch in batches:
-            for index, path in enumerate(batch["disk_path"].to_pylist()):
+            bodies, size = [], 0
+            for count, path in enumerate(batch["disk_path"].to_pylist(), start=1):
                 with system.open_input_file(f"{base}/{path}") as stream:
-                    yield batch.slice(index, 1).append_column("body", pa.array([stream.read()]))
-
-    bodies = listed.repartition(tasks, "disk_path").mapInArrow(read, schema(listed.schema, body=BinaryType()))
+                    bodies.append(stream.read())
+                size += len(bodies[-1])
+                if size >= _READING_BYTES or count == len(batch):
+                    yield batch[count - len(bodies) : count].append_column("body", pa.array(bodies))
+                    bodies, size = [], 0
+
+    dealt = files.repartition(task_count(files.sparkSession), "disk_path")
+    bodies = dealt.mapInArrow(read, schema(files.schema, body=BinaryType()))
     return bodies.withColumn("body", F.col("body").cast("string"))
 
 
@@ -112,39 +139,27 @@ def open_location(qualified: str) -> tuple[FileSystem, str]:
 
 def _write_runs(batches: Iterable[pa.RecordBatch], root: str, layout: Layout) -> Iterator[pa.RecordBatch]:
     system, base = open_location(root)
-    files = 0
     for path, runs in groupby(_joined_runs(batches, layout.separator), key=itemgetter(0)):
         if {"", ".", ".."}.intersection(path.split("/")):
             raise ValueError(f"{path!r} does not name a file below {root}")
-        _write_file(system, f"{base}/{path}", (text for _, text in runs), layout)
-        files += 1
-    yield pa.record_batch({"files": [files]})
+        first, count = None, 0
+        with new_file(system, f"{base}/{path}") as stream:
+            for _, parts, text in runs:
+                stream.write((layout.separator if count else layout.opening).encode())
+                stream.write(text)
+                first, count = first or parts.slice(0, 1), count + len(parts)
+            stream.write(layout.closing.encode())
+        yield first.drop_columns("text").append_column("part_count", pa.array([count]))
 
 
-def _joined_runs(batches: Iterable[pa.RecordBatch], separator: str) -> Iterator[tuple[str, pa.Buffer]]:
-    """Per batch and path, the joined text. A file that spans batches gives several successive runs."""
+def _joined_runs(batches: Iterable[pa.RecordBatch], separator: str) -> Iterator[tuple[str, pa.RecordBatch, pa.Buffer]]:
+    """Per batch and path, its parts and their joined text. A file that spans batches gives several successive runs."""
     for batch in batches:
         paths, texts = pc.run_end_encode(batch["disk_path"]), batch["text"]
-        grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], texts)
-        joined = pc.binary_join(grouped, pa.scalar(separator, texts.type))
-        yield from ((path.as_py(), text.as_buffer()) for path, text in zip(paths.values, joined))
-
-
-def _write_file(system: FileSystem, path: str, texts: Iterable[pa.Buffer], layout: Layout) -> None:
-    folder = path.rpartition("/")[0]
-    system.create_dir(folder)
-    unfinished = f"{folder}/.{unique_name()}.tmp"
-    stream = system.open_output_stream(unfinished)
-    try:
-        with stream:
-            for index, text in enumerate(texts):
-                stream.write((layout.separator if index else layout.opening).encode())
-                stream.write(text)
-            stream.write(layout.closing.encode())
-        system.move(unfinished, path)
-    except Exception:
-        system.delete_file(unfinished)
-        raise
+        bounds = [0, *paths.run_ends.to_pylist()]
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar(separator, texts.type))
+        for path, (start, end), text in zip(paths.values.to_pylist(), pairwise(bounds), joined):
+            yield path, batch[start:end], text.as_buffer()
 
 
 def _folder_entries(rows: DataFrame, path: Column) -> DataFrame:
@@ -177,7 +192,7 @@ def _list_deeper(entries: DataFrame, root: str, levels: int | None = None, stop_
                 return
             raise
         for entry in found:
-            if entry.base_name.startswith((".", "_")):
+            if re.fullmatch(UNFINISHED_NAME, entry.base_name):
                 continue
             if entry.type == FileType.File:
                 yield {"path": f"{folder}{entry.base_name}", "size_bytes": entry.size}

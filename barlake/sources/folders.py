@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,14 +48,24 @@ class Folders:
         if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def read_text(self, path: str) -> str:
+        """The text of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file at an unused path."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
     def create_file(self, folder: str, name: str, text: str) -> None:
         """Add one small file, which appears whole or not at all."""
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        stream = self._system.create(self._path(unfinished), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_text(unfinished, text)
         self.move(unfinished, f"{folder}/{name}")
 
     def remove(self, folder: str) -> None:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from barlake.schemas import GOLD, SILVER
+from barlake.schemas import GOLD, SILVER, TEXT, schema
 from barlake.sources.bronze import Bronze
-from barlake.sources.tables import Table, write_report
+from barlake.sources.folders import Folders, literal_path
+from barlake.sources.tables import Table, empty_frame, write_report
 from barlake.sources.task_log import TaskLog
 from barlake.sources.warehouse import Warehouse
 
@@ -27,16 +29,27 @@ class Lake:
     @classmethod
     def at(cls, spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> Lake:
         """The usual layout below one folder, with Gold in ``warehouse`` if one is given."""
-        by_ticker = {"partition": "ticker", "order": ("bar_interval", "ts")}
+        order = ("bar_interval", "ts")
         return cls(
             spark,
             Bronze(spark, f"{root}/bronze"),
-            Table(spark, f"{root}/silver", SILVER, **by_ticker),
-            warehouse or Table(spark, f"{root}/gold", GOLD, **by_ticker),
+            Table(spark, f"{root}/silver", SILVER, order),
+            warehouse or Table(spark, f"{root}/gold", GOLD, order),
             TaskLog(spark, f"{root}/tasks"),
             f"{root}/reports",
         )
 
+    def recover(self) -> list[str]:
+        """Clean up after a stop, and return the paths in Silver and Gold that earlier programs left to be deleted."""
+        return self.silver.recover() + self.gold.recover()
+
     def report(self, name: str, run: str, rows: DataFrame) -> int:
         """Keep one run's side output as Parquet under ``reports/<name>``, and return its number of rows."""
         return write_report(rows, f"{self.reports}/{name}", run)
+
+    def read_report(self, name: str, columns: StructType) -> DataFrame:
+        """All runs of a report with these columns, each row with its ``run``."""
+        folder, labelled = f"{self.reports}/{name}", schema(columns, run=TEXT)
+        if not Folders(self.spark, folder).exists(folder):
+            return empty_frame(self.spark, labelled)
+        return self.spark.read.schema(labelled).parquet(literal_path(folder))

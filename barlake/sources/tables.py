@@ -1,35 +1,27 @@
-"""Plain partitioned Parquet folders that are changed by staging new partitions and renaming them in.
+"""Parquet tables with a folder per ticker, in which tickers are replaced all at once or not at all."""
 
-New rows are first written completely to ``<table>.staging-<id>``, so a failed job changes nothing and a job
-may read the table that it replaces. What they supersede is kept in ``<table>.retired/<id>``: that undoes a
-failed swap, and lets an operator take back a bad load. Stored data is never deleted here.
-
-A swap is a rename or two per partition, not one atomic step. Readers who must never see a half-applied load
-should use the SQL warehouse.
-"""
-
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.scratch import parquet_writer, scratch_scope, stored_copy
-from barlake.settings import bulk_listing, many_small_files, task_count
+from barlake.operators.targets import Targets
+from barlake.schemas import TEXT, schema
+from barlake.scratch import parquet_writer
+from barlake.settings import suit_small_files, task_count
 from barlake.sources.folders import Folders, literal_path
+from barlake.sources.versions import LOAD, Versions
 
-DEFAULT_BUCKETS = 16
-
-_CONCURRENT_RENAMES = 8
+# The period of a folder that holds all of a ticker's rows.
+_WHOLE_HISTORY = "all"
 
-# Splitting an oversized shuffle block splits the files of every partition in it, so blocks must be narrow.
+# Splitting an oversized shuffle block splits the files of every ticker in it, so blocks must be narrow.
 _LEAST_SHUFFLE_BLOCKS = 64
 
 # The folder name under which Spark stores a partition whose value is the empty text.
@@ -41,189 +33,138 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition value for tables that have no natural one. Keep ``buckets`` fixed for a table's life."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    load: str
+    folders: list[str]
+    row_count: int
 
 
-class _Staged(NamedTuple):
+class _Partition(NamedTuple):
     folder: str
-    retired: str
-    partitions: dict[str, str]
-    row_count: int
+    period: str
+    ticker: str
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet folder with one subfolder per value of ``partition``.
+    """Rows with a ``ticker`` in folders ``load=<id>/period=<period>/ticker=<ticker>``, listed by :class:`Versions`.
 
-    ``partition`` is a text column of ``schema``, or the name for the expression ``partition_value``. Files
-    are sorted by ``order``, so that Parquet's statistics let readers skip most of them. Rows are fitted to
-    ``schema`` by column name when written: other columns are dropped, and missing ones are null.
+    A ticker has one folder, unless a job that changes it little by little has cut it into periods. Files are sorted
+    by ``order``, so that Parquet's statistics let readers skip most of them. Rows are fitted to ``schema`` by column
+    name when written: other columns are dropped, and missing ones are null.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition: str
-    partition_value: Column | None = None
     order: Sequence[str] = ()
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or the given partitions without listing the others. A missing table is empty.
-
-        The declared schema keeps an all-digit partition value as text, leading zeros included.
-        """
-        if partitions is None:
-            paths = [self._root] if self._folders.exists(self._root) else []
-        else:
-            stored = self._partitions_in(self._root)
-            paths = [f"{self._root}/{stored[value]}" for value in partitions if value in stored]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root)
-        with bulk_listing(self.spark):
-            rows = reader.parquet(*map(literal_path, paths))
-        if self.partition_value is None:
-            rows = rows.fillna({self.partition: ""})
-        return rows.select(*self.schema.names)
+    def read(self, tickers: Targets | Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now, or the given tickers without listing the others. A missing table is empty."""
+        stored = _partitions(self._versions.current().folders)
+        if tickers is not None:
+            wanted = _among(tickers, stored)
+            stored = [partition for partition in stored if partition.ticker in wanted]
+        return self._read([partition.folder for partition in stored])
+
+    def periods(self) -> DataFrame:
+        """The ``folder``, ``period`` and ``ticker`` of every part of the table."""
+        stored = [partition._asdict() for partition in _partitions(self._versions.current().folders)]
+        columns = pa.schema(dict.fromkeys(_Partition._fields, pa.string()))
+        return self.spark.createDataFrame(pa.Table.from_pylist(stored, columns))
+
+    def read_periods(self, wanted: DataFrame) -> DataFrame:
+        """The rows of each ``ticker`` and ``period`` wanted, and all rows of such a ticker if it is not cut."""
+        either = wanted.select("ticker", F.explode(F.array("period", F.lit(_WHOLE_HISTORY))).alias("period"))
+        found = self.periods().join(either, ["ticker", "period"], "left_semi")
+        return self._read(found.select("folder").toArrow()["folder"].to_pylist())
 
     def replace_all(self, rows: DataFrame, clustered: bool = False) -> int:
-        """Make ``rows`` the whole table and return their number. No rows at all change nothing.
-
-        ``clustered`` says that a partition's rows already sit together in few tasks, which saves a shuffle.
-        """
-        with self._stage(rows, clustered) as staged:
-            if staged.row_count:
-                moves = [(staged.folder, self._root)]
-                if self._folders.exists(self._root):
-                    self._folders.make(self._retired_root)
-                    moves.insert(0, (self._root, staged.retired))
-                self._move_all_or_none([moves])
+        """Make ``rows`` the whole table and return their number. No rows at all change nothing."""
+        base, staged = self._versions.current(), self.stage(rows, clustered)
+        if staged.row_count:
+            self._versions.commit(base, staged.load, staged.folders)
         return staged.row_count
 
-    def replace_partitions(self, rows: DataFrame, vacate: Iterable[str] = (), clustered: bool = False) -> int:
-        """Replace the partitions that ``rows`` fall into and return the number of rows.
+    def replace_partitions(
+        self, rows: DataFrame, vacate: Targets | Iterable[str] = (), clustered: bool = False, period: Column | None = None
+    ) -> int:
+        """Replace the tickers that ``rows`` hold, or only their values of ``period``, and return the number of rows.
 
-        Partitions in ``vacate`` lose their old rows even if they get no new ones. No rows at all change
-        nothing, and the files of other partitions are never touched.
+        Tickers in ``vacate`` lose all their old rows even if they get no new ones, and so does a ticker that is cut
+        into periods for the first time. No rows at all change nothing, and other files are never touched.
         """
-        with self._stage(rows, clustered) as staged:
-            if staged.row_count:
-                self._swap(staged, vacate)
+        base, staged = self._versions.current(), self.stage(rows, clustered, period)
+        if staged.row_count:
+            old, new = _partitions(base.folders), _partitions(staged.folders)
+            uncut = {partition.ticker for partition in old + new if partition.period == _WHOLE_HISTORY}
+            cleared = _among(vacate, old) | uncut.intersection(partition.ticker for partition in new)
+            replaced = {(period, ticker) for _, period, ticker in new}
+            kept = [folder for folder, period, ticker in old if ticker not in cleared and (period, ticker) not in replaced]
+            self._versions.commit(base, staged.load, kept + staged.folders)
         return staged.row_count
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(their stored rows, changes)``.
+    def stage(self, rows: DataFrame, clustered: bool = False, period: Column | None = None) -> Staged:
+        """All of a replacement but the step by which it takes effect.
 
-        ``changes`` are computed only once, however often ``combine`` reads them. A table must have one
-        merging job at a time.
+        ``clustered`` says that a ticker's rows already sit together in few tasks, which saves a shuffle.
         """
-        self.recover()
-        with scratch_scope(self.spark):
-            copy = stored_copy(changes, self.spark)
-            values = self._with_partition(copy).select(F.col(self.partition).cast("string")).distinct()
-            if touched := [value for (value,) in values.collect()]:
-                with self._stage(combine(self.read(touched), copy), clustered=False) as staged:
-                    self._swap(staged, touched)
-
-    def upsert(self, changes: DataFrame, keys: list[str]) -> None:
-        """Insert ``changes`` in place of any stored rows with the same keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
-
-    def recover(self) -> None:
-        """Put back what a killed job had retired without renaming its successor in. No job may be writing."""
-        parent, _, prefix = self._staging_prefix.rpartition("/")
-        for name in self._folders.names(parent):
-            retired = f"{self._retired_root}/{name.removeprefix(prefix)}"
-            if not name.startswith(prefix) or not self._folders.exists(retired):
-                continue
-            if not self._folders.exists(self._root):
-                self._folders.move(retired, self._root)
-            waiting = set(self._folders.names(f"{parent}/{name}/rows")).difference(self._folders.names(self._root))
-            for folder in waiting.intersection(self._folders.names(retired)):
-                self._folders.move(f"{retired}/{folder}", f"{self._root}/{folder}")
+        suit_small_files(rows.sparkSession)
+        keys, written = ["period", "ticker"], Observation()
+        rows = rows.to(self.schema).withColumn("period", F.lit(_WHOLE_HISTORY) if period is None else period)
+        if not clustered:
+            # Unlike a plain repartition, this spreads an oversized ticker over several tasks.
+            rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SHUFFLE_BLOCKS), *keys)
+        ordered = rows.observe(written, F.count("*").alias("rows")).sortWithinPartitions(*keys, *self.order)
+        load = self._versions.write(parquet_writer(ordered).partitionBy(*keys))
+        folders = [folder for outer in self._versions.partitions(load) for folder in self._versions.partitions(outer)]
+        if not folders:
+            self._versions.tidy()
+        return Staged(load, folders, written.get["rows"] if folders else 0)
+
+    def recover(self) -> list[str]:
+        """See :meth:`Versions.recover`. The table is whole and can be written to without it."""
+        return self._versions.recover()
 
     @cached_property
-    def _folders(self) -> Folders:
-        return Folders(self.spark, self.path)
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
-    @cached_property
-    def _root(self) -> str:
-        return self._folders.qualified(self.path)
-
-    @property
-    def _staging_prefix(self) -> str:
-        return f"{self._root}.staging-"
-
-    @property
-    def _retired_root(self) -> str:
-        return f"{self._root}.retired"
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows if self.partition_value is None else rows.withColumn(self.partition, self.partition_value)
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        """The subfolder of each partition value."""
-        prefix = f"{self.partition}="
-        return {
-            unquote(name.removeprefix(prefix).replace(_EMPTY_VALUE, "")): name
-            for name in self._folders.names(folder)
-            if name.startswith(prefix)
-        }
-
-    @contextmanager
-    def _stage(self, rows: DataFrame, clustered: bool) -> Iterator[_Staged]:
-        rows = self._with_partition(rows.to(self.schema))
-        if not clustered:
-            # Unlike a plain repartition, this spreads an oversized partition over several tasks.
-            rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SHUFFLE_BLOCKS), self.partition)
-        written = Observation()
-        with self._folders.temporary(self._staging_prefix) as staging:
-            folder = f"{staging}/rows"
-            counted = rows.observe(written, F.count("*").alias("rows"))
-            ordered = counted.sortWithinPartitions(self.partition, *self.order)
-            with many_small_files(rows.sparkSession):
-                parquet_writer(ordered).partitionBy(self.partition).save(folder)
-            partitions = self._partitions_in(folder)
-            retired = f"{self._retired_root}/{staging.removeprefix(self._staging_prefix)}"
-            yield _Staged(folder, retired, partitions, written.get["rows"] if partitions else 0)
-
-    def _swap(self, staged: _Staged, vacate: Iterable[str]) -> None:
-        if not self._folders.exists(self._root):
-            self._folders.move(staged.folder, self._root)
-            return
-        stored = self._partitions_in(self._root)
-        swaps = {
-            value: [(f"{self._root}/{stored[value]}", f"{staged.retired}/{stored[value]}")]
-            for value in chain(staged.partitions, vacate)
-            if value in stored
-        }
-        if swaps:
-            self._folders.make(staged.retired)
-        for value, folder in staged.partitions.items():
-            swaps.setdefault(value, []).append((f"{staged.folder}/{folder}", f"{self._root}/{folder}"))
-        self._move_all_or_none(swaps.values())
-
-    def _move_all_or_none(self, swaps: Iterable[list[tuple[str, str]]]) -> None:
-        """Carry out independent sequences of renames side by side, and undo them all if one fails."""
-        done = []
-
-        def carry_out(moves: list[tuple[str, str]]) -> None:
-            for move in moves:
-                self._folders.move(*move)
-                done.append(move)
-
-        try:
-            with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-                list(pool.map(carry_out, swaps))
-        except BaseException:
-            for source, target in reversed(done):
-                self._folders.move(target, source)
-            raise
+    def _read(self, folders: list[str]) -> DataFrame:
+        """The declared schema keeps an all-digit ticker as text, leading zeros included."""
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        suit_small_files(self.spark)
+        root = self._versions.root
+        reader = self.spark.read.schema(schema(self.schema, **{LOAD: TEXT}, period=TEXT)).option("basePath", root)
+        rows = reader.parquet(*(literal_path(f"{root}/{folder}") for folder in folders))
+        return rows.fillna({"ticker": ""}).select(*self.schema.names)
 
 
 def write_report(rows: DataFrame, path: str, run: str) -> int:
-    """Keep a job's side output, such as its rejects, in ``path/run=<run>``. Repeating a run replaces it."""
-    labelled = rows.withColumn("run", F.lit(run))
-    return Table(rows.sparkSession, path, labelled.schema, "run").replace_partitions(labelled)
+    """Keep a job's side output, such as its rejects, as plain Parquet in ``path/run=<run>``, and count its rows.
+
+    A report appears whole or not at all. No rows leave none, and a repeated run keeps the one that it has.
+    """
+    folders, report = Folders(rows.sparkSession, path), f"{path}/run={run}"
+    with folders.temporary(f"{path}.staging-") as staging:
+        parquet_writer(rows).save(f"{staging}/rows")
+        row_count = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(f"{staging}/rows")).count()
+        if row_count and not folders.exists(report):
+            folders.make(path)
+            folders.move(f"{staging}/rows", report)
+    return row_count
+
+
+def _partitions(folders: list[str]) -> list[_Partition]:
+    def value(name: str) -> str:
+        return unquote(name.partition("=")[2].replace(_EMPTY_VALUE, ""))
+
+    return [_Partition(folder, *map(value, folder.split("/")[1:])) for folder in folders]
+
+
+def _among(tickers: Targets | Iterable[str], stored: Collection[_Partition]) -> set[str]:
+    names = {partition.ticker for partition in stored}
+    return tickers.among(names) if isinstance(tickers, Targets) else names.intersection(tickers)

@@ -51,12 +51,16 @@ class TaskLog:
 
     def advance(self, task_id: str, progress: int, status: str) -> None:
         """Announce a running task's next stage, or raise :class:`TaskCancelled` if it is to stop here."""
+        self.stop_if_cancelled(task_id)
+        self.update(task_id, progress, status, RUNNING)
+
+    def stop_if_cancelled(self, task_id: str) -> None:
+        """Raise :class:`TaskCancelled` if anybody has cancelled the task."""
         if self._folders.exists(self._cancellation(task_id)):
             raise TaskCancelled(f"Task {task_id} was cancelled")
-        self.update(task_id, progress, status, RUNNING)
 
     def cancel(self, task_id: str) -> None:
-        """Mark a task as revoked. If it is running, in any process, it stops before its next stage."""
+        """Mark a task as revoked. If it is running, in any process, it stops before its next wave or stage."""
         self._folders.make(self._cancellation(task_id))
         self.update(task_id, 100, "Cancelled", REVOKED)
 

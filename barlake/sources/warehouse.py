@@ -60,8 +60,9 @@ class Warehouse:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in GOLD))
         return typed if targets is None else targets.select(typed, spread_by="ts")
 
-    def recover(self) -> None:
-        """Nothing to do: the database rolls back what a killed job had begun."""
+    def recover(self) -> list[str]:
+        """No path is ever left over: the database rolls back what a killed job had begun."""
+        return []
 
     def replace(self, rows: DataFrame, targets: Targets | None = None) -> int:
         """Swap all rows of the targets, or of the whole table, for ``rows``; return how many were inserted.
@@ -113,6 +114,8 @@ class Warehouse:
         )
         with self._transaction() as statement:
             statement.execute(f"CREATE TABLE {self.table} ({columns}, PRIMARY KEY ({_quoted(BAR_KEY)}))")
+            # Parallel readers each ask for a range of time.
+            statement.execute(f'CREATE INDEX {self.table}_by_time ON {self.table} ("ts")')
 
     def _write(self, rows: DataFrame, table: str) -> None:
         text_types = ", ".join(f"{name} {_SQL_TYPES[TEXT]}" for name, kind in rows.dtypes if kind == "string")

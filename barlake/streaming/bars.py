@@ -2,18 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from barlake.functions.times import month_number
-from barlake.operators.candles import candle_measures, minute_periods
 from barlake.operators.indicators import INDICATOR_SPAN, indicators_over
 from barlake.operators.series import of_interval, series_tails, series_window, so_far
-from barlake.schemas import BAR_KEY, DOUBLE, INDICATORS, INT, LONG, MEASURES, MINUTE, SERIES, TEXT, TIME, schema
-from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket
-from barlake.streaming.runner import StreamRun, accumulate
+from barlake.schemas import BAR_KEY, DOUBLE, INDICATORS, LONG, MEASURES, MINUTE, SERIES, TEXT, TIME, schema
+from barlake.sources.deltas import FoldedTable
+from barlake.streaming.runner import StreamRun
 
 SESSION_GAP_MINUTES = 30
 
@@ -24,87 +22,101 @@ LATEST_INDICATORS = schema(
 )
 
 
-def hourly_bars_table(spark: SparkSession, path: str) -> Table:
-    """Hourly candles by month, so that a batch of recent bars leaves older months alone."""
-    return Table(spark, path, HOURLY_BARS, "month", month_number("hour_start"), ("ticker", "hour_start"))
+def hourly_bars_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Hourly candles. A part of a candle knows the times of its open and its close, so parts merge in any order."""
 
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("ticker", "hour_start").agg(
+            F.min_by("open_price", "open_ts").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "close_ts").alias("close_price"),
+            F.sum("volume").alias("volume"),
+            F.sum("bar_count").alias("bar_count"),
+            F.min("open_ts").alias("open_ts"),
+            F.max("close_ts").alias("close_ts"),
+        )
 
-def keep_hourly_bars(bars: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Build hourly candles from minute bars, and correct a candle whenever one of its bars comes late."""
-    candles = minute_periods(bars, 60, *candle_measures()).withColumnRenamed("start", "hour_start")
-    return run.start(candles, lambda changed, _: table.upsert(changed, ["ticker", "hour_start"]))
+    columns = schema(HOURLY_BARS, open_ts=TIME, close_ts=TIME)
+    return FoldedTable(spark, path, columns, fold, lambda candles: candles.select(*HOURLY_BARS.names))
 
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    """Sessions by month, so that a batch leaves other months alone. Read it with :func:`read_sessions`."""
-    columns = schema(SESSIONS, month_no=INT, batch_id=LONG)
-    return Table(spark, path, columns, "month", F.col("month_no"), ("ticker", "first_ts"))
+def keep_hourly_bars(bars: DataFrame, table: FoldedTable, run: StreamRun) -> StreamingQuery:
+    """Build hourly candles from minute bars, and correct a candle whenever one of its bars comes late."""
+    parts = of_interval(bars, MINUTE).select(
+        "ticker",
+        F.window("ts", "1 hour")["start"].alias("hour_start"),
+        *MEASURES,
+        F.lit(1).alias("bar_count"),
+        F.when(F.col("open_price").isNotNull(), F.col("ts")).alias("open_ts"),
+        F.col("ts").alias("close_ts"),
+    )
+    return run.fold_into(table, parts)
 
 
-def keep_sessions(
-    bars: DataFrame, table: Table, run: StreamRun, gap_minutes: int = SESSION_GAP_MINUTES
-) -> StreamingQuery:
-    """Track each ticker's stretches of trading without a pause of more than ``gap_minutes``.
+def sessions_table(spark: SparkSession, path: str, gap_minutes: int = SESSION_GAP_MINUTES) -> FoldedTable:
+    """Each ticker's stretches of trading without a pause of more than ``gap_minutes``.
 
-    Bars within one clock period of that length always share a session. So a batch is first reduced to such
-    periods, which spreads a busy ticker over all tasks, and only those meet the stored sessions.
+    Stretches that begin within one clock period of that length always share a session. They are first reduced to
+    such periods, which spreads a busy ticker over all tasks and leaves its window no more rows than the calendar has.
     """
-    keys = ["ticker", "month_no"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("volume").alias("volume")
-        periods = minute_periods(batch, gap_minutes, *extent).withColumn("month_no", month_number("start"))
-        accumulate(table, periods.drop("start"), keys, batch_id, lambda both: _join_stretches(both, keys, gap_minutes))
+    def fold(stretches: DataFrame) -> DataFrame:
+        periods = stretches.groupBy("ticker", F.window("first_ts", f"{gap_minutes} minutes")).agg(*_one_stretch())
+        return _join_stretches(periods, gap_minutes)
+
+    return FoldedTable(spark, path, SESSIONS, fold)
 
-    return run.start(of_interval(bars, MINUTE).select(*BAR_KEY, "volume"), handle)
 
+def keep_sessions(bars: DataFrame, table: FoldedTable, run: StreamRun) -> StreamingQuery:
+    """Track the sessions of minute bars. A late bar may join two of them."""
+    ends = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bar_count": F.lit(1)}
+    return run.fold_into(table, of_interval(bars, MINUTE).withColumns(ends).select(*SESSIONS.names))
 
-def read_sessions(table: Table, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """The sessions so far. One that runs past the end of a month is stored in parts, which are joined here."""
-    return _join_stretches(table.read(), ["ticker"], gap_minutes)
 
+def latest_indicators_table(spark: SparkSession, path: str) -> FoldedTable:
+    """One row per series. Its bar count and its ``tail`` of newest closes are all that is stored of it."""
+    closes = ArrayType(schema(ts=TIME, close_price=DOUBLE))
 
-def latest_indicators_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
-    """One row per series. Its ``tail`` of newest closes is all that later batches need to know of it."""
-    columns = schema(LATEST_INDICATORS, tail=ArrayType(schema(ts=TIME, close_price=DOUBLE)), batch_id=LONG)
-    return Table(spark, path, columns, "bucket", hash_bucket(SERIES, buckets))
+    def fold(parts: DataFrame) -> DataFrame:
+        newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
+        tail = F.slice(newest_first, 1, INDICATOR_SPAN).alias("tail")
+        return parts.groupBy(*SERIES).agg(F.sum("bar_count").alias("bar_count"), tail)
 
+    def present(series: DataFrame) -> DataFrame:
+        bars = indicators_over(series.select("*", F.inline("tail")), series_window())
+        return bars.where(F.col("ts") == F.col("tail")[0]["ts"]).select(*LATEST_INDICATORS.names)
 
-def keep_latest_indicators(bars: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+    return FoldedTable(spark, path, schema(ticker=TEXT, bar_interval=TEXT, bar_count=LONG, tail=closes), fold, present)
+
+
+def keep_latest_indicators(bars: DataFrame, table: FoldedTable, run: StreamRun) -> StreamingQuery:
     """Keep every series' bar count, newest close and indicators current. Late bars take their place by time."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def reduce(batch: DataFrame) -> DataFrame:
         tail = F.array(F.struct("ts", "close_price")).alias("tail")
         counts = batch.groupBy(*SERIES).agg(F.count("*").alias("bar_count"))
-        newest = series_tails(batch, INDICATOR_SPAN).select(*SERIES, tail)
-        partials = counts.unionByName(newest, allowMissingColumns=True)
-        accumulate(table, partials, SERIES, batch_id, _indicators_of_tails)
+        return counts.unionByName(series_tails(batch, INDICATOR_SPAN).select(*SERIES, tail), allowMissingColumns=True)
 
-    return run.start(bars.select(*BAR_KEY, "close_price"), handle)
+    return run.fold_into(table, bars.select(*BAR_KEY, "close_price"), reduce)
 
 
-def _join_stretches(stretches: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
-    """Merge each key's stretches of trading that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+def _join_stretches(stretches: DataFrame, gap_minutes: int) -> DataFrame:
+    """Merge each ticker's stretches of trading that overlap or lie at most ``gap_minutes`` apart."""
+    in_order = Window.partitionBy("ticker").orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("after_pause", F.col("first_ts") - reached > timedelta(minutes=gap_minutes))
         .withColumn("session", F.count_if("after_pause").over(so_far(in_order)))
-        .groupBy(*keys, "session")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("bar_count").alias("bar_count"),
-            F.sum("volume").alias("volume"),
-        )
-        .drop("session")
+        .groupBy("ticker", "session")
+        .agg(*_one_stretch())
     )
 
 
-def _indicators_of_tails(parts: DataFrame) -> DataFrame:
-    newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
-    series = parts.groupBy(*SERIES).agg(
-        F.sum("bar_count").alias("bar_count"), F.slice(newest_first, 1, INDICATOR_SPAN).alias("tail")
-    )
-    bars = indicators_over(series.select("*", F.inline("tail")), series_window())
-    return bars.where(F.col("ts") == F.col("tail")[0]["ts"])
+def _one_stretch() -> list[Column]:
+    return [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("bar_count").alias("bar_count"),
+        F.sum("volume").alias("volume"),
+    ]

@@ -4,44 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.functions.times import month_number
 from barlake.operators.cleaning import deduplicate
 from barlake.operators.pages import page_bars, status_counts
-from barlake.schemas import BAR_KEY, DOUBLE, LONG, SILVER, TIME, schema
-from barlake.sources.tables import Table
+from barlake.schemas import LONG, SILVER, TIME, schema
+from barlake.sources.deltas import FoldedTable
 from barlake.streaming.runner import StreamRun
 
-FEED_HEALTH = schema(
-    window_start=TIME,
-    **dict.fromkeys(["attempts", "answered", "throttled", "server_errors", "no_answer", "other_errors"], LONG),
-    error_share=DOUBLE,
-)
+_COUNTS = ["attempts", "answered", "throttled", "server_errors", "no_answer", "other_errors"]
 
 
-def feed_bars_table(spark: SparkSession, path: str) -> Table:
-    """Clean bars by month, so that a batch rewrites only the months that its pages cover."""
-    return Table(spark, path, SILVER, "month", month_number("ts"), BAR_KEY)
+def feed_bars_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Clean bars. Of the copies of a bar the best wins, so repeats change nothing."""
+    return FoldedTable(spark, path, SILVER, deduplicate)
 
 
-def keep_feed_bars(attempts: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Merge the bars of every good page into a table. The best copy wins, so repeats change nothing."""
+def keep_feed_bars(attempts: DataFrame, table: FoldedTable, run: StreamRun) -> StreamingQuery:
+    """Merge the bars of every good page into a table."""
+    return run.fold_into(table, page_bars(attempts))
 
-    def handle(bars: DataFrame, _: int) -> None:
-        table.merge(bars, lambda stored, new: deduplicate(stored.unionByName(new)))
 
-    return run.start(page_bars(attempts), handle)
+def feed_health_table(spark: SparkSession, path: str) -> FoldedTable:
+    """Attempts by window and status, with the share of them that brought no page."""
 
+    def fold(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-def feed_health_table(spark: SparkSession, path: str) -> Table:
-    """The windows by month, so that a batch leaves finished months alone."""
-    return Table(spark, path, FEED_HEALTH, "month", month_number("window_start"), ["window_start"])
+    def present(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("error_share", (F.col("attempts") - F.col("answered")) / F.col("attempts"))
+
+    return FoldedTable(spark, path, schema(window_start=TIME, **dict.fromkeys(_COUNTS, LONG)), fold, present)
 
 
 def keep_feed_health(
-    attempts: DataFrame, table: Table, run: StreamRun, length: str = "1 hour", slide: str = "15 minutes"
+    attempts: DataFrame, table: FoldedTable, run: StreamRun, length: str = "1 hour", slide: str = "15 minutes"
 ) -> StreamingQuery:
-    """Count attempts by status in sliding windows, with the share of them that brought no page."""
-    windows = attempts.groupBy(F.window("fetched_at", length, slide)).agg(*status_counts())
-    error_share = (F.col("attempts") - F.col("answered")) / F.col("attempts")
-    health = windows.withColumns({"window_start": F.col("window.start"), "error_share": error_share})
-    return run.start(health.drop("window"), lambda changed, _: table.upsert(changed, ["window_start"]))
+    """Count attempts by status in sliding windows."""
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        windows = batch.groupBy(F.window("fetched_at", length, slide)).agg(*status_counts())
+        return windows.withColumn("window_start", F.col("window.start"))
+
+    return run.fold_into(table, attempts.select("fetched_at", "http_status"), reduce)

@@ -1,32 +1,30 @@
 """Keyed records that are kept current from streams of late and repeated changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.tasks import latest_patches, resolve_records
 from barlake.plans.registry import Registry
-from barlake.schemas import INT, TEXT, schema
-from barlake.sources.tables import DEFAULT_BUCKETS, Table, hash_bucket
+from barlake.schemas import TASK_PATCHES
+from barlake.sources.deltas import FoldedTable
+from barlake.sources.tables import empty_frame
 from barlake.streaming.runner import StreamRun
 
-TASK_RECORDS = schema(task_id=TEXT, task_label=TEXT, progress=INT, status_text=TEXT, task_state=TEXT)
 
+def task_board_table(spark: SparkSession, path: str) -> FoldedTable:
+    """The current task records. What is stored per task has a fixed size, however many patches the task gets."""
+    latest = latest_patches(empty_frame(spark, TASK_PATCHES))
 
-def task_board_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> Table:
-    """The current task records, in hash buckets of their id."""
-    return Table(spark, path, TASK_RECORDS, "bucket", hash_bucket(["task_id"], buckets))
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("task_id").agg(*(F.max(name).alias(name) for name in latest.drop("task_id").columns))
 
+    return FoldedTable(spark, path, latest.schema.toNullable(), fold, resolve_records)
 
-def keep_task_board(patches: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Publish the current status records after each batch of patches, and withdraw deleted tasks.
 
-    The state per task has a fixed size, however many patches the task gets.
-    """
-
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "task_id", "left_anti").unionByName(changed.where("present").drop("present"))
-
-    return run.start(resolve_records(latest_patches(patches)), lambda changed, _: table.merge(changed, combine))
+def keep_task_board(patches: DataFrame, table: FoldedTable, run: StreamRun) -> StreamingQuery:
+    """Publish the current status records after each batch of patches, and withdraw deleted tasks."""
+    return run.fold_into(table, patches, latest_patches)
 
 
 def keep_saved_analyses(

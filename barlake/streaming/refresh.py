@@ -1,49 +1,109 @@
-"""Keeping Silver and Gold current while raw files land."""
+"""Keeping Silver and Gold current while raw files land.
 
+Here a ticker is stored in *periods*: its daily bars, and each year of its minute bars. A new file rewrites only the
+periods that it has bars for, and in Gold also those that the indicators of these bars reach into.
+"""
+
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.operators.cleaning import clean_bars, deduplicate, series_files, stray_files
+from barlake.operators.cleaning import clean_bars, deduplicate, is_json_file, series_files, stray_files
+from barlake.operators.indicators import INDICATOR_SPAN
+from barlake.operators.series import so_far
+from barlake.operators.skew import join_lookup
 from barlake.operators.targets import Targets
-from barlake.plans.transform import refresh_gold, set_aside
-from barlake.schemas import TEXT, schema
-from barlake.scratch import scratch_scope, stored_copy
+from barlake.plans.transform import gold_rows, set_aside
+from barlake.schemas import LONG, MINUTE, TEXT, schema
+from barlake.scratch import materialize, parquet_writer, scratch_scope, stored_copy
+from barlake.sources.bronze import Bronze
+from barlake.sources.deltas import FoldedTable
+from barlake.sources.folders import Folders, literal_path
 from barlake.sources.lake import Lake
-from barlake.sources.tables import Table
 from barlake.streaming.runner import StreamRun
 
+FILES_PER_BATCH = 100_000
+
+_PERIOD_KEY = ["ticker", "period"]
+_ARRIVALS = schema(disk_path=TEXT, file_path=TEXT)
+
 
 def keep_lake_current(
-    lake: Lake, run: StreamRun, files_per_batch: int | None = None, loaded_at: datetime | None = None
+    lake: Lake, run: StreamRun, files_per_batch: int = FILES_PER_BATCH, loaded_at: datetime | None = None
 ) -> StreamingQuery:
-    """Parse every raw file once, and rebuild Silver and Gold for the tickers that a batch has bars for.
+    """Take in the raw files that earlier runs have not, each once, and bring their tickers up to date.
 
     The stream sees all of Bronze, old files included. So the first time it meets a ticker, the new bars
     replace whatever Silver held, and from then on they are merged with it. A file that is rewritten under
     the same path is not noticed; the job that refreshes open chunks rebuilds its tickers itself.
     """
-    met = Table(lake.spark, f"{run.checkpoint}/tickers", schema(ticker=TEXT, batch=TEXT), "batch")
-
-    def rebuild(bars: DataFrame, batch: str) -> None:
-        concerned = Targets.exactly(bars)
-        if concerned.is_empty:
-            return
-        met_before = met.read().where(F.col("batch") != batch)
-        known = Targets.exactly(concerned.select(met_before, spread_by="batch"))
-        if known.count() < concerned.count():
-            met.replace_partitions(concerned.table.subtract(known.table).withColumn("batch", F.lit(batch)))
-        lake.silver.recover()
-        history = bars if known.is_empty else deduplicate(lake.silver.read(known).unionByName(bars))
-        lake.silver.replace_partitions(history)
-        refresh_gold(lake, concerned, loaded_at)
-
-    def handle(files: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id}"
-        set_aside(lake, stray_files(files), batch)
+    met = FoldedTable(lake.spark, f"{run.checkpoint}/tickers", schema(ticker=TEXT, batch_id=LONG))
+
+    def handle(arrivals: DataFrame, batch_id: int) -> None:
+        set_aside(lake, lake.bronze.read(stray_files(arrivals)), f"batch-{batch_id}")
         with scratch_scope(lake.spark):
-            rebuild(stored_copy(clean_bars(series_files(files)), lake.spark), batch)
+            bars = stored_copy(clean_bars(lake.bronze.read(series_files(arrivals))), lake.spark)
+            touched = stored_copy(bars.select("ticker", _period().alias("period")).distinct())
+            met_before = met.read().where(F.col("batch_id") < batch_id)
+            first_met = Targets.exactly(touched.join(met_before, "ticker", "left_anti"))
+            if not first_met.is_empty:
+                met.append(first_met.table.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            stored = lake.silver.read_periods(touched.join(met_before, "ticker", "left_semi"))
+            if lake.silver.replace_partitions(deduplicate(stored.unionByName(bars)), first_met, period=_period()):
+                _republish(lake, touched, first_met, loaded_at)
+
+    return run.start(arriving_files(lake.bronze, f"{run.checkpoint}/arrivals", files_per_batch), handle)
+
+
+def arriving_files(bronze: Bronze, inbox: str, files_per_batch: int) -> DataFrame:
+    """Note the JSON files that are new in Bronze in the Parquet folder ``inbox``, and return that as a stream.
+
+    Spark's file stream would list all of Bronze in one process and remember every path there, and it passes over
+    empty files and some names. Here tasks list the files and join them to those noted before.
+    """
+    spark = bronze.spark
+    Folders(spark, inbox).make(inbox)
+    noted = spark.read.schema(_ARRIVALS).parquet(literal_path(inbox))
+    listed = bronze.listing().where(is_json_file()).select(*_ARRIVALS.names)
+    new = materialize(listed.join(noted, "disk_path", "left_anti"))
+    if batches := math.ceil(new.count() / files_per_batch):
+        # By ranges of paths, a backlog changes most tickers only once.
+        parquet_writer(new.repartitionByRange(batches, "disk_path")).mode("append").save(inbox)
+    return spark.readStream.schema(_ARRIVALS).option("maxFilesPerTrigger", 1).parquet(literal_path(inbox))
+
+
+def _period() -> Column:
+    interval = F.col("bar_interval")
+    return F.when(interval == MINUTE, F.concat_ws("-", interval, F.year("ts"))).otherwise(interval)
+
+
+def _republish(lake: Lake, touched: DataFrame, first_met: Targets, loaded_at: datetime | None) -> None:
+    periods = stored_copy(_periods_to_read(lake, touched))
+    rows = gold_rows(lake.silver.read_periods(periods), loaded_at).withColumn("period", _period())
+    outdated = join_lookup(rows, periods.where("outdated").select(*_PERIOD_KEY), _PERIOD_KEY, "left_semi", "ts")
+    lake.gold.replace_partitions(outdated, first_met, clustered=True, period=_period())
+
 
-    return run.start(lake.bronze.new_files(files_per_batch), handle)
+def _periods_to_read(lake: Lake, touched: DataFrame) -> DataFrame:
+    """The periods that are ``outdated`` in Gold, and the earlier ones that their first indicators look back into."""
+    history = lake.silver.read(Targets.exactly(touched))
+    sizes = history.groupBy("ticker", "bar_interval", _period().alias("period")).agg(
+        F.count("*").alias("size"), F.min("ts").alias("start")
+    )
+    current = lake.gold.periods().join(touched, _PERIOD_KEY, "left_anti")
+    series = Window.partitionBy("ticker", "bar_interval")
+    onwards, backwards = so_far(series.orderBy("start")), so_far(series.orderBy(F.desc("start")))
+    first, last = F.col("last") - F.col("size") + 1, F.col("last")
+    last_changed = F.max(F.when(F.col("folder").isNull(), last)).over(onwards)
+    next_outdated = F.min(F.when(F.col("outdated"), first)).over(backwards)
+    return (
+        sizes.join(current, _PERIOD_KEY, "left")
+        .withColumn("last", F.sum("size").over(onwards))
+        .withColumn("outdated", first - last_changed < INDICATOR_SPAN)
+        .withColumn("needed", next_outdated - last < INDICATOR_SPAN)
+        .where("needed")
+        .select(*_PERIOD_KEY, "outdated")
+    )

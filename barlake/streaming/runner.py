@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from barlake.scratch import parquet_writer
 from barlake.settings import core_count
-from barlake.sources.tables import Table
+from barlake.sources.deltas import FoldedTable, Step, unchanged
 
 REPLAY_BATCHES = 3
 
@@ -30,30 +30,17 @@ class StreamRun:
     every: str | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``handle`` with each batch of new or changed rows and its id.
+        """Call ``handle`` with each batch of new rows and its id.
 
         The last batch is delivered again after a stop, so ``handle`` must be repeatable.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
-
-def accumulate(
-    table: Table, partials: DataFrame, keys: list[str], batch_id: int, fold: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Fold a batch's partial results into a table exactly once, though counts would add twice.
-
-    Rewritten rows are stamped with ``batch_id``, and a repeated batch skips the keys that carry its stamp.
-    All rows of a key must lie in one partition, so that they are swapped in together.
-    """
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        done = stored.where(F.col("batch_id") == batch_id).select(*keys).distinct()
-        both = stored.select(*changes.columns).unionByName(changes.join(done, keys, "left_anti"))
-        return fold(both).withColumn("batch_id", F.lit(batch_id))
-
-    table.merge(partials, combine)
+    def fold_into(self, table: FoldedTable, stream: DataFrame, reduce: Step = unchanged) -> StreamingQuery:
+        """Append what ``reduce`` makes of each batch to ``table``, exactly once. The table is the only state."""
+        return self.start(stream, lambda batch, batch_id: table.append(reduce(batch), batch_id))
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:

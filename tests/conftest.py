@@ -38,6 +38,8 @@ def any_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[N
 
 @pytest.fixture(scope="session")
 def snapshot() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample snapshots")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,4 +1,4 @@
-"""Analysts' functions, saved formulas and the exported files."""
+"""Analysts' functions and the exported files."""
 
 import json
 
@@ -6,13 +6,12 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from barlake.operators import formulas
-from barlake.operators.analysis import apply_per_series, with_features
-from barlake.plans.exports import export_analyses, export_bars, export_documents, export_features
+from barlake.operators.analysis import apply_per_series, change_histogram, per_series, trading_labels, with_features
+from barlake.plans.exports import export_analysis, export_bars, export_documents, export_features
 from barlake.queries import serving
-from barlake.queries.analysis import custom_analysis
-from barlake.schemas import GOLD, SAVED_ANALYSES, SERVED_COLUMNS
-from tests.support import assert_rows, frame, read_tree, series, values, write_snapshot
+from barlake.schemas import GOLD, SERVED_COLUMNS
+from barlake.settings import MIN_PIECE_ROWS
+from tests.support import assert_rows, configured, frame, read_tree, series, values, write_snapshot
 
 
 @pytest.fixture
@@ -21,10 +20,6 @@ def gold(spark):
     return frame(spark, bars[::-1], GOLD)
 
 
-def script(expression):
-    return f"def view(bars):\n    # a note\n    bars['x'] = {expression}\n    return bars\n"
-
-
 def test_the_shipped_features_equal_the_same_function_in_pandas(gold):
     def add_features(bars):
         bars["volatility"] = bars["high_price"] - bars["low_price"]
@@ -46,49 +41,50 @@ def test_an_error_names_its_series_and_need_not_stop_the_others(gold):
     assert bad[:2] == ("BBB", None) and "IndexError" in bad[2]
 
 
-def test_only_scripts_of_the_known_shape_become_formulas(spark):
-    # The hostile scripts are made up for the test, and nothing runs them.
-    scripts = [
-        script("bars['close'].rolling(20).median()"),
-        script("bars['close'].rolling(20).median()").replace("bars", "df"),
-        script("bars['rsi_14'].clip(upper=70)"),
-        script("bars['close'].shift(__import__('os').getpid())"),
-        script("bars['close'].shift(N)"),
-        script("bars['secret'].shift(1)"),
-        script("bars['close'].shift(1)") + "import os\n",
-        "",
-    ]
-    saved = frame(spark, [(number, number % 3, "a", code) for number, code in enumerate(scripts)], SAVED_ANALYSES)
-    assert values(formulas.formula_usage(saved)) == [
-        (None, None, None, 5, 3),
-        ("close", "rolling(N).median()", 20, 2, 2),
-        ("rsi_14", "clip(upper=N)", 70, 1, 1),
-    ]
-    assert [formula.label for formula in formulas.favourite_formulas(saved, 1)] == ["close_rolling_20_median"]
-
-
-def test_saved_formulas_give_what_their_scripts_say(spark, tmp_path):
-    expressions = ["bars['close'].diff(1)", "bars['close'].rolling(2).median()", "bars['close'].clip(upper=5)"]
-    saved = [(number, 1, "a", script(expression)) for number, expression in enumerate(expressions)]
-    snapshot = write_snapshot(tmp_path, {"gold_metrics": series("AAA", [8, 4, None, 6]), "saved_analyses": saved})
-    found = {}
-    for name, _, value in values(custom_analysis(spark, snapshot), "column_name", "ts", "column_value"):
-        found.setdefault(name, []).append(value)
-    assert found == {
-        "close_diff_1": [None, -4, None, None],
-        "close_rolling_2_median": [None, 6, None, None],
-        "close_clip_upper_5": [5, 4, None, 5],
-        "drawdown": [0, -50, None, -25],
-    }
-
-
-def test_analyses_do_not_see_each_other(gold, tmp_path):
-    def careless(bars):
-        bars["close_price"] = bars["zero"] = 0
-
-    analyses = {careless: ["zero"], lambda bars: bars.assign(twice=2 * bars["close_price"]): ["twice"]}
-    exported = export_analyses(gold, analyses, str(tmp_path))
-    assert values(exported.where("ticker = 'BBB'"), "zero", "twice") == [(0, 2), (0, 4)]
+def test_a_pandas_function_exports_the_same_frame_as_its_twin_in_spark(spark, tmp_path, any_scale):
+    def labels(bars):
+        bars = bars.dropna(subset="close_price").copy()
+        strength, acts = bars["rsi_14"], (bars["rsi_14"] < 30) | (bars["rsi_14"] > 70)
+        bars["trade_signal"] = strength.map(lambda rsi: "buy" if rsi < 30 else "sell" if rsi > 70 else "hold", "ignore")
+        bars["above_sma"] = (bars["close_price"] > bars["sma_20"]).astype("boolean").mask(bars["sma_20"].isna())
+        return bars.assign(signal_count=acts.cumsum(), last_signal_ts=bars["ts"].where(acts).ffill())
+
+    strengths = [50, None, 29, 30, 70, 71, 10, 50] * 4
+    closes = [None if place == 6 else place for place in range(len(strengths))]
+    bars = [bar | {"rsi_14": rsi, "sma_20": rsi} for bar, rsi in zip(series("007", closes), strengths)]
+    gold = frame(spark, bars + series("GONE", [None]), GOLD)
+    added = "trade_signal string, above_sma boolean, signal_count long, last_signal_ts timestamp_ntz"
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        in_pandas = export_analysis(gold, per_series(labels, added), str(tmp_path / "pandas"))
+        in_spark = export_analysis(gold, trading_labels, str(tmp_path / "spark"))
+        assert in_pandas.dtypes == in_spark.dtypes and values(in_pandas) == values(in_spark)
+        assert values(in_spark, "line_no") == list(range(1, 32))
+    assert values(in_spark.where("line_no <= 7"), "signal_count") == [0, 0, 1, 1, 1, 2, 2]
+
+
+def test_an_undeclared_column_is_an_error_and_any_text_survives(gold, tmp_path):
+    notes = ['a "b",\n c ', "", None, "007"]
+
+    def annotate(bars):
+        return bars.assign(note=notes[: len(bars)])
+
+    with pytest.raises(PythonException, match="undeclared columns"):
+        per_series(annotate, "other string")(gold).collect()
+    exported = export_analysis(gold, per_series(annotate, "note string"), str(tmp_path / "out"))
+    assert values(exported.where("ticker = '007'"), "line_no", "note") == list(enumerate(notes, start=1))
+
+
+@pytest.mark.parametrize("export", [export_bars, export_documents, export_features])
+def test_a_rerun_returns_no_series_that_has_left_gold(gold, tmp_path, export):
+    assert export(gold, str(tmp_path / "out"), None).count() == 6
+    assert values(export(gold.where("ticker <> 'BBB'"), str(tmp_path / "out")), "ticker") == ["007"] * 4
+
+
+@pytest.mark.parametrize("analyse", [with_features, change_histogram])
+def test_no_limit_gives_what_a_limit_beyond_all_series_gives(spark, gold, analyse):
+    expected = analyse(gold).collect()
+    with configured(spark, {MIN_PIECE_ROWS: 1}):
+        assert_rows(analyse(gold, limit=None).collect(), expected)
 
 
 def test_csv_files_have_a_header_and_a_rerun_replaces_them(gold, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from barlake import cli
 from barlake.scratch import CHECKPOINT_DIR, new_folder, shared_folder
-from barlake.settings import bulk_listing, core_count
+from barlake.settings import core_count, suit_small_files
 from tests.support import START, attempts, configured, numbered, page, raw_file, read_tree, write_snapshot, write_tree
 
 
@@ -38,7 +38,12 @@ def test_a_lake_is_loaded_read_and_exported(run, tmp_path):
     assert list(read_tree(tmp_path / "out")) == ["AAA_1d_raw.csv"]
     assert "AAA" in run("query", "feed_scan", snapshot)
     assert "AAA" in run("tickers", lake)
-    run("analyse", lake, "barlake.operators.analysis:drawdown", tmp_path / "results", "--columns", "drawdown")
+    assert run("leftovers", lake) == ""
+    assert "saved_chunks" in run("download", lake, "aaa", "--years-back", 0, *feed)
+    added = "--pandas-adds", "peak_close double, drawdown double, bars_since_peak int"
+    assert "drawdown" in run("analyse", lake, tmp_path / "results", "barlake.operators.analysis:drawdown", *added)
+    labels = run("analyse", lake, tmp_path / "results", "barlake.operators.analysis:trading_labels", "--limit", "all")
+    assert labels.count("sell") == 2
     assert list(read_tree(tmp_path / "results")) == ["1d/AAA_analysis_result.csv"]
 
 
@@ -53,18 +58,18 @@ def test_owners_register_save_list_and_run_their_analyses(run, tmp_path):
 
     write_tree(lake / "bronze", {"AAA/1d/2023.json": raw_file(10, 17.5)})
     run("transform", lake)
-    assert "7.5" in run("run-saved", lake, "ann", "gaps", tmp_path / "results")
+    assert "7.5" in run("run-saved", lake, tmp_path / "results", "--username", "ann", "--name", "gaps")
     with pytest.raises(SystemExit, match="no analysis 'other'"):
-        run("run-saved", lake, "ann", "other", tmp_path / "results")
+        run("run-saved", lake, tmp_path / "results", "--name", "other")
 
 
-def test_a_job_neither_overrides_nor_leaves_behind_a_session_option(spark):
-    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with bulk_listing(spark):
-        assert spark.conf.get(option) == str(core_count(spark))
-    assert spark.conf.get(option, None) is None
-    with configured(spark, {option: 77}), bulk_listing(spark):
-        assert spark.conf.get(option) == "77"
+def test_a_job_sets_a_session_option_only_if_its_owner_has_not(spark):
+    option, session = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.newSession()
+    with configured(session, {option: 77}):
+        suit_small_files(session)
+        assert session.conf.get(option) == "77"
+    suit_small_files(session)
+    assert session.conf.get(option) == str(core_count(spark))
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):

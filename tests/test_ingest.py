@@ -1,13 +1,16 @@
 """Planning, fetching and landing chunks."""
 
 import json
-from datetime import date
+from contextlib import nullcontext
+from datetime import date, datetime
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from barlake.operators.chunks import plan_chunks
+from barlake.operators.chunks import frozen_chunks, plan_chunks
+from barlake.operators.pages import failures
 from barlake.operators.targets import load_request
 from barlake.plans.ingest import ingest
 from barlake.schemas import FEED_ATTEMPTS
@@ -110,6 +113,46 @@ def test_network_trouble_is_an_answer_not_an_error(monkeypatch, error, answer):
     assert feeds.http_get(URL, 1) == answer
 
 
+def test_an_answer_is_decoded_and_the_timeout_passed_on(monkeypatch):
+    def answer(request, timeout):
+        assert (request.full_url, timeout) == (URL, 7)
+        return nullcontext(SimpleNamespace(status=200, read=lambda: "é".encode() + b"\xff"))
+
+    monkeypatch.setattr(feeds, "urlopen", answer)
+    assert feeds.http_get(URL, 7) == (200, "é\ufffd")
+
+
+def test_failures_are_told_apart_by_their_last_answer(spark):
+    feed = recorded(
+        spark,
+        attempts("FINE", (0, 429, None), (0, 200, page(2))),
+        attempts("TIRED", *[(0, 503, None)] * 6, (0, 200, page(2))),
+        attempts("DENIED", (0, 200, page(500)), (500, 403, None)),
+        attempts("BROKEN", (0, 200, page(500)), (500, 200, page(500)), (1000, 200, "<html>")),
+    )
+    assert values(failures(feed.recording), "ticker", "discarded_rows", "http_status", "cause") == [
+        ("BROKEN", 1000, 200, "broken_page"),
+        ("DENIED", 500, 403, "refused"),
+        ("TIRED", 0, None, "retries_exhausted"),
+    ]
+
+
+def test_a_chunk_that_landed_early_lacks_the_days_since(spark):
+    landings = {
+        "AAA/1m/2024/02.json": datetime(2024, 2, 20, 9),
+        "AAA/1m/2024/01.json": datetime(2024, 2, 1),
+        "AAA/1m/2023/12.json": datetime(2023, 12, 31, 12),
+        "AAA/1d/2024.json": datetime(2024, 3, 10),
+        "AAA/1d/notes.json": datetime(2020, 1, 1),
+    }
+    found = frozen_chunks(frame(spark, landings.items(), "file_path string, modified_at timestamp_ntz"), TODAY)
+    assert values(found, "file_path", "missing_days", "still_open") == [
+        ("AAA/1d/2024.json", 5, True),
+        ("AAA/1m/2023/12.json", 0, False),
+        ("AAA/1m/2024/02.json", 9, False),
+    ]
+
+
 def test_tasks_fetch_each_missing_chunk_once_and_no_stored_one(spark, lake, tmp_path):
     log, two_rows, no_rows = tmp_path / "calls", page(2), page(0)
 

@@ -1,5 +1,6 @@
 """The jobs that change Silver and Gold: their scope, their reports, and stopping and repeating them."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -15,6 +16,8 @@ from barlake.plans import backfill
 from barlake.plans.backfill import Loader, NothingToResync
 from barlake.plans.staged_loads import apply_staged_loads
 from barlake.plans.transform import catch_up, publish, refresh_silver, transform
+from barlake.queries.drills import ingest_cancel_resume
+from barlake.queries.ingestion import BRONZE_INGEST_SQL
 from barlake.schemas import FEED_ATTEMPTS, GOLD, STAGED_LOADS
 from barlake.scratch import unique_name
 from barlake.sources.feed import RecordedFeed
@@ -23,12 +26,14 @@ from barlake.sources.warehouse import Warehouse
 from tests.support import (
     LOAD_TIME,
     TODAY,
+    assert_rows,
     attempts,
     frame,
     numbered,
     page,
     raw_file,
     read_tree,
+    run_sql,
     series,
     values,
     write_tree,
@@ -114,7 +119,7 @@ def test_even_an_empty_file_without_a_series_is_set_aside(lake):
 
 def test_nothing_is_written_without_input(lake):
     assert transform(lake) == 0
-    assert not Path(lake.silver.path).exists() and not Path(lake.gold.path).exists()
+    assert read_tree(Path(lake.silver.path).parent) == {}
 
 
 def test_a_ticker_without_clean_bars_keeps_its_silver(spark, lake, any_scale):
@@ -127,7 +132,7 @@ def test_a_ticker_without_clean_bars_keeps_its_silver(spark, lake, any_scale):
 
 def test_catching_up_republishes_only_what_is_behind(spark, lake, parquet_gold):
     lake.silver.replace_all(frame(spark, one_bar_each(["AAA"], OLD) + one_bar_each(["BBB", "DDD"], NEW)))
-    assert list(catch_up(lake, LOAD_TIME)) == values(report(lake, "tickers_behind"), "ticker") == ["BBB", "DDD"]
+    assert list(catch_up(lake, LOAD_TIME).names) == values(report(lake, "tickers_behind"), "ticker") == ["BBB", "DDD"]
     expected = [("AAA", None), ("BBB", LOAD_TIME), ("CCC", None), ("DDD", LOAD_TIME)]
     assert values(parquet_gold.read(), "ticker", "created_at") == expected
     assert catch_up(lake).is_empty
@@ -182,10 +187,12 @@ def test_a_download_in_waves_keeps_what_it_landed_and_reports_its_progress(spark
         return feed.attempts(chunks)
 
     with pytest.raises(ConnectionError):
-        replace(loader, feed=SimpleNamespace(attempts=answer_twice), waves=3).backfill(tickers, years_back=1)
-    assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 30, 50, 100]
+        replace(loader, feed=SimpleNamespace(attempts=answer_twice, chunks_at_once=1000)).backfill(tickers, years_back=1)
+    assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 15, 21, 100]
+    assert "Downloaded 40 of 204 chunks" in values(loader.lake.tasks.patches(), "status_text")
+    assert values(loader.reported_outcomes(), "done_no") == list(range(1, 41))
     landed = len(read_tree(loader.lake.bronze.root))
-    outcomes = Counter(values(replace(loader, feed=feed, waves=2).backfill(tickers, years_back=1).outcomes, "outcome"))
+    outcomes = Counter(values(replace(loader, feed=feed).backfill(tickers, years_back=1).outcomes, "outcome"))
     assert 0 < landed < 12 and outcomes == {"SKIP": landed, "SUCCESS": 12 - landed, "EMPTY": 12 * 16}
 
 
@@ -232,11 +239,22 @@ def test_a_cancelled_load_keeps_its_files_and_publishes_nothing(loader):
         return loader.feed.attempts(chunks)
 
     with pytest.raises(TaskCancelled):
-        replace(loader, feed=SimpleNamespace(attempts=cancel_meanwhile)).backfill(["AAA"], years_back=0)
-    assert values(current_records(tasks.patches()), "task_state") == ["REVOKED"]
+        replace(loader, feed=SimpleNamespace(attempts=cancel_meanwhile, chunks_at_once=None)).backfill(["AAA"], 0)
+    assert values(current_records(tasks.patches()), "task_state", "progress") == [("REVOKED", 100)]
     assert list(read_tree(loader.lake.bronze.root)) == ["AAA/1d/2024.json"] and closes(loader.lake.gold) == []
 
 
+def test_a_cancelled_download_stops_within_a_wave_and_a_second_run_finishes_it(spark, snapshot):
+    chunks, uninterrupted = ingest_cancel_resume(spark, snapshot), run_sql(BRONZE_INGEST_SQL, snapshot)
+    assert_rows(chunks.select(*uninterrupted.column_names).collect(), zip(*uninterrupted.to_pydict().values()))
+    total, finished = uninterrupted.num_rows, values(chunks.dropna(subset="done_no"), "done_no", "progress")
+    assert finished == [(number, 10 + 60 * number // total) for number in range(1, len(finished) + 1)]
+    assert 0 <= len(finished) - math.ceil(total / 2) <= max(12, total // 10)
+    for outcome, done_no, resumed in values(chunks, "outcome", "done_no", "resumed_outcome"):
+        assert resumed == ("SKIP" if done_no and outcome == "SUCCESS" else outcome)
+    assert set(values(chunks.where("outcome = 'SUCCESS'"), "resumed_outcome")) == {"SKIP", "SUCCESS"}
+
+
 def test_a_name_that_no_folder_can_have_does_not_stop_a_load(loader):
     write_tree(loader.lake.bronze.root, {"README": "notes"})
     assert loader.backfill(["AAA", "README", "X" * 300], years_back=0).published_bars == 1

@@ -6,9 +6,9 @@ import random
 import re
 
 from barlake.operators.cleaning import raw_records, series_files
-from barlake.operators.pages import decode_pages
-from barlake.schemas import RECORD_COLUMNS, TEXT_FIELDS
-from tests.support import assert_rows, frame, page
+from barlake.operators.pages import decode_pages, scan_chunks
+from barlake.schemas import FEED_ATTEMPTS, RECORD_COLUMNS, TEXT_FIELDS
+from tests.support import assert_rows, attempts, frame, numbered, page, values
 
 FILES = "file_path string, body string"
 NUMBER_FIELDS = [field for field in RECORD_COLUMNS if field not in TEXT_FIELDS]
@@ -60,6 +60,19 @@ def test_a_long_file_with_escapes_and_a_final_line_break_is_read_whole(spark):
     assert raw_records(series_files(frame(spark, [("AAA/1d/1.json", body)], FILES))).count() == 100_001
 
 
+def test_text_after_the_array_makes_a_raw_file_unreadable(spark):
+    tails = [',"x":1', ',"complete":true}junk', ",[]", ',[{"begin":"x"}]]}', "]}", '],"parts":[[{"close":2}]', " "]
+    files = [(f"AAA/1d/{index}.json", '[{"close":1}]' + tail) for index, tail in enumerate(tails)]
+    assert values(raw_records(series_files(frame(spark, files, FILES))), "file_path") == [files[-1][0]]
+
+
+def test_a_page_may_repeat_a_member_name_on_any_session(spark):
+    body = '{"meta":1,"meta":2,"candles":{},"candles":{"columns":["close"],"data":[[7],[{"a":1,"a":2}]]}}'
+    recorded = frame(spark.newSession(), numbered(attempts("AAA", (0, 200, body))), FEED_ATTEMPTS)
+    assert values(decode_pages(recorded), "row_no", "close_price") == [(1, 7), (2, None)]
+    assert values(scan_chunks(recorded), "failed", "row_count") == [(False, 2)]
+
+
 def records_of_page(body):
     content = parsed(body)
     candles = content.get("candles") if isinstance(content, dict) else None

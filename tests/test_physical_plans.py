@@ -3,15 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from barlake.operators import cleaning, pages
+from barlake.operators import pages
 from barlake.operators.indicators import with_indicators
+from barlake.operators.series import newest_by_depth
 from barlake.operators.targets import as_targets
 from barlake.queries import catalog
 from barlake.queries.snapshot import silver_bars, table
 from barlake.settings import MIN_PIECE_ROWS
-from tests.support import configured, raw_file, write_tree
+from tests.support import configured, frame, raw_file, series, values, write_tree
 
 
 @pytest.fixture
@@ -80,8 +80,17 @@ def test_page_decoding_generates_no_method_that_the_jvm_refuses_to_compile(spark
     assert sizes and max(map(int, sizes)) < 8000
 
 
-def test_raw_files_of_other_tickers_are_not_opened(spark, lake):
+def test_raw_files_of_other_tickers_are_not_opened(spark, lake, plan_of):
     write_tree(lake.bronze.root, {f"{ticker}/1d/2023.json": raw_file(1) for ticker in ("AAA", "BBB", "CCC")})
-    wanted = as_targets(spark, ["bbb"]).select(cleaning.series_files(lake.bronze.files()), "file_path")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1}):
-        assert wanted.select(F.length("body")).rdd.getNumPartitions() == 1
+    wanted = lake.bronze.files_of(as_targets(spark, ["bbb"]))
+    assert values(wanted, "file_path") == ["BBB/1d/2023.json"]
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(lake.bronze.files_of(as_targets(spark, ["bbb"]))), re.MULTILINE)
+    assert steps[-3:] == ["MapInArrow", "Project", "AdaptiveSparkPlan"], "Nothing is read only to be filtered out"
+
+
+def test_a_huge_limit_deepens_only_its_own_series(spark):
+    bars = frame(spark, series("AAA", range(400)) + series("BBB", range(400)))
+    depths = frame(spark, [("AAA", "1d", 10**9), ("BBB", "1d", 3)], "ticker string, bar_interval string, depth int")
+    aged = newest_by_depth(bars, depths)
+    assert values(aged.where("ticker = 'BBB'"), "age", "close_price") == [(0, 399), (1, 398), (2, 397)]
+    assert len(aged.collect()) == 403

@@ -1,11 +1,15 @@
 """Streams that are stopped between batches, or after a batch's writes but before its commit."""
 
 import random
+import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barlake.operators.indicators import with_indicators
+from barlake.plans.transform import refresh_gold, transform
 from barlake.queries import streams
 from barlake.queries.snapshot import TABLES, table_stream
 from barlake.streaming import bars, feed, records
@@ -18,11 +22,12 @@ from tests.support import (
     arrow_table,
     assert_rows,
     frame,
+    noise,
     raw_file,
-    read_tree,
     run_sql,
     series,
     values,
+    walk,
     write_snapshot,
     write_tree,
 )
@@ -75,12 +80,41 @@ def test_late_files_correct_their_ticker_and_leave_the_others_alone(spark, lake,
 
     lake.silver.replace_all(frame(spark, series("AAA", [99], "1m")))
     deliver({"AAA/1d/2023.json": raw_file(10, 20, volume=1), "BBB/1d/2023.json": raw_file(5)})
-    untouched = read_tree(f"{lake.gold.path}/ticker=BBB")
+    untouched = lake.gold.read(["BBB"]).inputFiles()
     deliver({"AAA/1d/2022.json": raw_file(40, start=START - 9 * DAY), "AAA/1d/2023 (2).json": raw_file(30, volume=2)})
 
     published = lake.gold.read().where("ticker = 'AAA'").orderBy("ts").select("close_price", "sma_20")
     assert [tuple(bar) for bar in published.collect()] == [(40, 40), (30, 35), (20, 30)]
-    assert untouched and read_tree(f"{lake.gold.path}/ticker=BBB") == untouched
+    assert untouched and lake.gold.read(["BBB"]).inputFiles() == untouched
+
+
+def test_a_late_file_rewrites_only_the_periods_that_its_indicators_reach(spark, lake, tmp_path, any_scale):
+    def deliver(month, bars_per_year):
+        files = {
+            f"AAA/1m/{year}/{month:02d}.json": raw_file(*walk(noise(bars - 1, year)), start=datetime(year, month, 1))
+            for year, bars in bars_per_year.items()
+        }
+        write_tree(lake.bronze.root, files)
+        before = [set(table.read().inputFiles()) for table in (lake.silver, lake.gold)]
+        keep_lake_current(lake, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        assert_rows(lake.gold.read().drop("created_at").collect(), with_indicators(lake.silver.read()).collect())
+        written = (set(table.read().inputFiles()) - old for table, old in zip((lake.silver, lake.gold), before))
+        return [sorted({int(re.search(r"period=1m-(\d+)", path)[1]) for path in paths}) for paths in written]
+
+    deliver(1, {2017: 30, 2018: 3, 2019: 5, 2020: 18, 2021: 1, 2022: 30})
+    assert deliver(6, {2019: 2}) == [[2019], [2019, 2020, 2021]]
+    refresh_gold(lake)
+    assert deliver(7, {2022: 2}) == [[2022], list(range(2017, 2023))]
+    transform(lake)
+    assert deliver(8, {2017: 2}) == [list(range(2017, 2023))] * 2
+    assert lake.gold.read().count() == 93
+
+
+def test_the_stream_sees_empty_files_and_any_name(lake, tmp_path):
+    write_tree(lake.bronze.root, {"aaa/1d/2023.json": "", "_old/AAA/1d/_2023.json": raw_file(5)})
+    keep_lake_current(lake, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert values(lake.gold.read(), "close_price") == [5]
+    assert values(lake.spark.read.parquet(f"{lake.reports}/rejected_files"), "file_path") == ["aaa/1d/2023.json"]
 
 
 def test_a_running_board_follows_the_task_log_and_withdraws_its_last_task(spark, lake, tmp_path):

@@ -1,6 +1,6 @@
-"""Staged swaps of Parquet partitions, and trees of named files."""
+"""All-or-nothing changes to Parquet tables, tables of deltas, and trees of named files."""
 
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
-from barlake.schemas import TEXT, schema
+from barlake.schemas import LONG, TEXT, schema
+from barlake.sources import versions
+from barlake.sources.deltas import COMPACT_FROM, FoldedTable
 from barlake.sources.files import Layout, gather_files, write_files
 from barlake.sources.folders import Folders
 from barlake.sources.tables import Table
+from barlake.sources.versions import KEPT_VERSIONS
 from tests.awkward import ODD_TICKERS
-from tests.support import configured, frame, read_tree, series, values
+from tests.support import configured, frame, raw_file, read_tree, series, values, write_tree
 
 NOTES = schema(ticker=TEXT, note=TEXT)
 OLD = [("AAA", "old"), ("BBB", "old"), ("CCC", "old")]
@@ -21,7 +24,7 @@ OLD = [("AAA", "old"), ("BBB", "old"), ("CCC", "old")]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "notes"), NOTES, "ticker")
+    table = Table(spark, str(tmp_path / "notes"), NOTES)
     assert table.read().collect() == []
     assert table.replace_all(frame(spark, OLD, NOTES)) == 3
     return table
@@ -31,8 +34,8 @@ def new(table, *tickers):
     return frame(table.spark, [(ticker, "new") for ticker in tickers], NOTES)
 
 
-def staging_folders(table):
-    return list(Path(table.path).parent.glob("*.staging-*"))
+def loads(table):
+    return len(list(Path(table.path).glob("load=*")))
 
 
 def test_partition_values_survive_as_text(table):
@@ -42,70 +45,140 @@ def test_partition_values_survive_as_text(table):
     assert values(table.read(), "ticker") == ["007"]
 
 
-def test_other_partitions_keep_their_files_and_superseded_ones_are_kept_aside(table):
-    before = read_tree(table.path)
+def test_other_tickers_keep_their_files_and_an_open_reader_keeps_its_version(table):
+    before, opened, untouched = read_tree(table.path), table.read(), table.read(["CCC"]).inputFiles()
     table.replace_partitions(new(table, "AAA"), vacate=["BBB", "UNKNOWN"])
     assert values(table.read()) == [("AAA", "new"), ("CCC", "old")]
-    [retired] = Path(f"{table.path}.retired").iterdir()
-    assert before.items() <= (read_tree(table.path) | read_tree(retired)).items()
-    assert not any(path.startswith("ticker=CCC") for path in read_tree(retired))
-    assert not staging_folders(table)
+    assert before.items() <= read_tree(table.path).items() and table.read(["CCC"]).inputFiles() == untouched
+    assert values(opened) == OLD
+
+
+def test_replaced_rows_leave_the_disk_after_a_few_versions(table):
+    for _ in range(KEPT_VERSIONS + 2):
+        table.replace_partitions(new(table, "AAA"))
+    assert len(list(Path(table.path).rglob("ticker=AAA"))) == KEPT_VERSIONS
+    assert len(list(Path(table.path).glob("versions/*.json"))) == KEPT_VERSIONS
+    assert values(table.read()) == [("AAA", "new"), ("BBB", "old"), ("CCC", "old")]
+
+
+def test_a_ticker_can_be_cut_into_periods_and_made_whole_again(table):
+    def by_initial(*notes):
+        rows = frame(table.spark, [("AAA", note) for note in notes], NOTES)
+        table.replace_partitions(rows, period=F.substring("note", 1, 1))
+        return values(table.read(["AAA"]), "note")
+
+    assert by_initial("a1", "b1") == ["a1", "b1"]
+    assert by_initial("b2", "c2") == ["a1", "b2", "c2"]
+    wanted = frame(table.spark, [("AAA", "b"), ("BBB", "b")], "ticker string, period string")
+    assert values(table.read_periods(wanted)) == [("AAA", "b2"), ("BBB", "old")]
+    table.replace_partitions(new(table, "AAA"))
+    assert values(table.read(["AAA"]), "note") == ["new"]
 
 
 def test_no_rows_change_nothing(table):
     assert table.replace_all(new(table)) == table.replace_partitions(new(table), vacate=["AAA"]) == 0
-    assert values(table.read()) == OLD
+    assert values(table.read()) == OLD and loads(table) == 1
 
 
 def test_a_failed_write_changes_nothing(table):
     with pytest.raises(PySparkException, match="out of luck"):
         table.replace_all(table.read().withColumn("note", F.raise_error(F.concat("note", F.lit(", out of luck")))))
-    assert values(table.read()) == OLD
-    assert not staging_folders(table)
+    assert values(table.read()) == OLD and loads(table) == 1
 
 
-def fail_moves(monkeypatch, is_doomed):
-    move = Folders.move
+@contextmanager
+def storage_fails(monkeypatch, methods, after=0):
+    """From some call on, none of these changes to the storage happens. If that is all of them, it is a kill."""
+    allowed = iter(range(after))
 
-    def unreliable(self, source, target):
-        if is_doomed(source, target):
-            raise OSError("storage is away")
-        move(self, source, target)
+    def unreliable(method):
+        def call(*arguments):
+            if next(allowed, None) is None:
+                raise OSError("storage is away")
+            return method(*arguments)
 
-    monkeypatch.setattr(Folders, "move", unreliable)
+        return call
 
+    with monkeypatch.context() as patched, suppress(OSError):
+        for name in methods:
+            patched.setattr(Folders, name, unreliable(getattr(Folders, name)))
+        yield
 
-def test_a_failed_swap_is_undone(table, monkeypatch):
-    fail_moves(monkeypatch, lambda source, _: source.endswith("/rows/ticker=BBB"))
-    with pytest.raises(OSError, match="away"):
+
+def killed(monkeypatch, after):
+    return storage_fails(monkeypatch, ["write_text", "make", "move", "remove"], after)
+
+
+def test_a_failed_swap_changes_nothing(table, monkeypatch):
+    with storage_fails(monkeypatch, ["move"]):
         table.replace_partitions(new(table, "AAA", "BBB"))
-    assert values(table.read()) == OLD
-    assert not staging_folders(table)
+    assert values(table.read()) == OLD and loads(table) == 1
 
 
-@contextmanager
-def killed_at(monkeypatch, *targets):
-    """Like a process that dies: moves to these targets never happen, and staging is left behind."""
-    with monkeypatch.context() as killed, pytest.raises(OSError, match="away"):
-        fail_moves(killed, lambda _, target: target.endswith(targets))
-        killed.setattr(Folders, "temporary", lambda _, prefix: nullcontext(f"{prefix}killed"))
-        yield
+@pytest.mark.parametrize("steps", range(4))
+def test_a_kill_at_any_step_leaves_the_old_table_or_the_new(table, monkeypatch, steps):
+    with killed(monkeypatch, steps):
+        table.replace_partitions(new(table, "AAA", "BBB"), vacate=["CCC"])
+    assert values(table.read()) == (OLD if steps < 3 else [("AAA", "new"), ("BBB", "new")])
 
 
-def test_a_merge_first_restores_what_a_killed_swap_left_out(table, monkeypatch):
-    with killed_at(monkeypatch, "/notes/ticker=BBB", "/rows/ticker=AAA"):
-        table.replace_partitions(new(table, "AAA", "BBB"))
-    assert values(table.read(), "ticker") == ["AAA", "CCC"]
-    table.upsert(new(table, "BBB"), ["ticker", "note"])
-    assert values(table.read()) == [("AAA", "new"), ("BBB", "new"), ("BBB", "old"), ("CCC", "old")]
+def test_a_killed_swap_never_brings_a_deleted_ticker_back(table, monkeypatch):
+    with killed(monkeypatch, 2):
+        table.replace_partitions(new(table, "AAA"))
+    table.replace_partitions(new(table, "AAA"))
+    table.replace_partitions(new(table, "BBB"), vacate=["AAA"])
+    assert table.recover() == []
+    assert values(table.read()) == [("BBB", "new"), ("CCC", "old")]
 
 
-def test_a_table_that_a_killed_refresh_had_retired_is_recovered(table, monkeypatch):
-    with killed_at(monkeypatch, "/notes"):
-        table.replace_all(new(table, "AAA"))
-    assert values(table.read()) == []
-    table.recover()
-    assert values(table.read()) == OLD
+def test_a_publish_after_a_killed_refresh_keeps_the_other_tickers(table, monkeypatch):
+    with killed(monkeypatch, 2):
+        table.replace_all(new(table, "AAA", "BBB", "CCC"))
+    assert loads(table) == 2 and table.recover() == [] and loads(table) == 1
+    table.replace_partitions(new(table, "AAA"))
+    assert values(table.read()) == [("AAA", "new"), ("BBB", "old"), ("CCC", "old")]
+
+
+def test_what_another_program_left_is_listed_but_not_removed(table, monkeypatch):
+    abandoned = table.stage(new(table, "BBB"))
+    monkeypatch.setattr(versions, "_written", set())
+    before = read_tree(table.path)
+    for _ in range(KEPT_VERSIONS):
+        table.replace_partitions(new(table, "AAA"))
+    assert {path.rpartition("/")[2] for path in table.recover()} == {abandoned.load, "ticker=AAA", "0000000001.json"}
+    assert before.items() <= read_tree(table.path).items()
+    assert values(table.read()) == [("AAA", "new"), ("BBB", "old"), ("CCC", "old")]
+
+
+@pytest.fixture
+def totals(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    return FoldedTable(spark, str(tmp_path / "totals"), schema(id=LONG, total=LONG), add_up)
+
+
+def ones(table, ids):
+    return table.spark.range(ids).withColumn("total", F.lit(1))
+
+
+def test_a_repeated_batch_is_folded_in_once(totals):
+    assert totals.read().collect() == []
+    for batch_id in (0, 0, 1, 1):
+        totals.append(ones(totals, batch_id + 1), batch_id)
+    assert values(totals.read()) == [(0, 2), (1, 1)]
+
+
+def test_small_batches_never_rewrite_a_large_table_and_do_not_pile_up(totals):
+    totals.append(ones(totals, 100_000))
+    large, batches = read_tree(totals.path), 2 * COMPACT_FROM
+    for _ in range(batches):
+        before = read_tree(totals.path)
+        totals.append(ones(totals, 2))
+        written = sum(len(content) for path, content in read_tree(totals.path).items() if path not in before)
+        assert written < 4000 < sum(map(len, large.values())) / 50
+        assert loads(totals) <= COMPACT_FROM + KEPT_VERSIONS + 1
+    assert values(totals.read().where("id < 3")) == [(0, batches + 1), (1, batches + 1), (2, 1)]
 
 
 def test_stored_bars_are_sorted_within_their_files(spark, lake):
@@ -129,6 +202,14 @@ def test_a_named_file_cannot_leave_its_root(spark, tmp_path):
 
 
 def test_ordinary_raw_files_are_restored_unchanged(spark, lake):
-    files = {"AAA/1m/2024/01 (2).json": "[]\n", "ЖЩФ/1d/notes.txt": "é\r\n", "AAA/1d/2024.json": ""}
-    assert lake.bronze.restore(frame(spark, files.items(), "file_path string, body string")) == 3
+    files = {"AAA/1m/2024/01 (2).json": "[]\n", "ЖЩФ/1d/notes.txt": "é\r\n", "AAA/1d/2024.json": "", "_old/.keep": ""}
+    assert lake.bronze.store(frame(spark, files.items(), "file_path string, body string")) == 4
     assert read_tree(lake.bronze.root) == {path: body.encode() for path, body in files.items()}
+
+
+def test_every_finished_raw_file_is_listed_and_read(lake, any_scale):
+    files = dict.fromkeys(["AAA/1d/_extra.json", "_old/BBB/1d/2023.json", "AAA/1d/.copy.json"], raw_file(1))
+    files["AAA/1d/2024.json"] = ""
+    write_tree(lake.bronze.root, files | {"AAA/1d/.0123456789ab.unfinished": "["})
+    assert values(lake.bronze.listing(), "file_path") == sorted(files)
+    assert values(lake.bronze.files(), "file_path", "body") == sorted(files.items())
