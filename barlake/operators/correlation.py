@@ -139,7 +139,8 @@ def _reduce_tiles(
         math.isqrt(2 * core_count(spark)), math.ceil(tickers / _BLOCK_TICKERS), math.ceil(returns / _BLOCK_RETURNS)
     )
     hashed = daily_returns(bars).withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(wanted)))
-    folder, blocks = store_blocks(hashed, "block", _pack)
+    folder = store_blocks(hashed, "block", _pack)
+    blocks = folder.names()
 
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = lru_cache(maxsize=2)(folder.read)

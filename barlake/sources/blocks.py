@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.scratch import new_folder
@@ -19,10 +20,16 @@ from barlake.sources.folders import Folders
 
 
 class BlockFolder(NamedTuple):
-    """A folder of named blocks that tasks write and read."""
+    """A folder of numbered blocks that tasks write and read."""
 
     location: str
 
+    def names(self) -> list[int]:
+        """The stored blocks, ascending."""
+        system, base = open_location(self.location)
+        files = system.get_file_info(FileSelector(base, allow_not_found=True))
+        return sorted(int(file.base_name.removesuffix(".npz")) for file in files if file.extension == "npz")
+
     def write(self, name: int, arrays: Mapping[str, np.ndarray]) -> None:
         """Store a block. It appears whole or not at all, so a repeated task does no harm."""
         system, base = open_location(self.location)
@@ -38,16 +45,15 @@ class BlockFolder(NamedTuple):
             return dict(np.load(io.BytesIO(stream.read())))
 
 
-def store_blocks(
-    rows: DataFrame, key: str, pack: Callable[[pa.Table], Mapping[str, np.ndarray]]
-) -> tuple[BlockFolder, list[int]]:
-    """Store what ``pack`` makes of the rows of each value of the number ``key``; those values come back ascending."""
+def store_blocks(rows: DataFrame, key: str, pack: Callable[[pa.Table], Mapping[str, np.ndarray]]) -> BlockFolder:
+    """Store, in a new folder, what ``pack`` makes of the rows of each value of the number ``key``."""
     location = new_folder(rows.sparkSession, "blocks")
     folder = BlockFolder(Folders(rows.sparkSession, location).qualified(location))
 
     def store(name: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         folder.write(name[0].as_py(), pack(block))
-        return pa.table({"name": [name[0].as_py()]})
+        return pa.table({"rows": [block.num_rows]})
 
-    dealt = rows.repartition(task_count(rows.sparkSession), key)
-    return folder, sorted(name for (name,) in dealt.groupBy(key).applyInArrow(store, "name long").collect())
+    stored = rows.repartition(task_count(rows.sparkSession), key).groupBy(key).applyInArrow(store, "rows long")
+    stored.write.format("noop").mode("append").save()
+    return folder

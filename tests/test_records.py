@@ -12,9 +12,9 @@ from tests.support import DAY, START, frame, values
 
 @pytest.fixture
 def registry(spark, tmp_path):
-    registry = Registry(spark, str(tmp_path), buckets=3)
-    registry.owners.replace_all(frame(spark, [(1, "ann", "admin"), (2, "bo", "user")], OWNERS))
-    registry.analyses.replace_all(frame(spark, [(7, 1, "a", "v1", START), (8, 2, "a", "v1", START)], SAVED_ANALYSES))
+    registry = Registry(spark, str(tmp_path))
+    registry.owners.append(frame(spark, [(1, "ann", "admin"), (2, "bo", "user")], OWNERS))
+    registry.analyses.append(frame(spark, [(7, 1, "a", "v1", START), (8, 2, "a", "v1", START)], SAVED_ANALYSES))
     return registry
 
 
