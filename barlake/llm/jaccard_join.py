@@ -59,13 +59,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     counts a document's direct partners, exact copies included. ``class_id`` is the smallest id that links lead to,
     and ``kept`` marks that document. Shingles are runs of lower-cased words, compared by 64-bit hashes.
 
-    A text with fewer words than a shingle is one shingle. A null, empty or blank text links with nothing. Rows that
-    share an id are one document, with one of their texts, chosen by content. Rows without an id and other columns
-    are left behind.
+    A text with fewer words than a shingle is one shingle. Null, empty and blank texts are copies of one another and
+    link with nothing else. Rows that share an id are one document, with one of their texts, chosen by content. Rows
+    without an id and other columns are left behind.
     """
     members = stored_copy(one_row_per_id(_signatures(docs, similarity)))
-    distinct = stored_copy(representatives(members.where(F.col("size") > 0)))
-    forest = build_forest(distinct)
+    distinct = stored_copy(representatives(members))
+    forest = build_forest(distinct.where(F.col("size") > 0))
     findings = cliques = unsure = None
     for prefix in range(DIGITS, 0, -1):
         candidates = _candidates(node_members(forest, prefix), distinct, unsure)

@@ -70,10 +70,9 @@ def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 SIMILAR_DOCUMENTS_SQL = r"""
 WITH RECURSIVE words AS (
-    SELECT doc_id, regexp_extract_all(lower(text), '[^\s\x0B\x1C-\x1F\x85\pZ]+') AS words FROM documents),
-starts AS (
-    SELECT doc_id, words, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM words WHERE len(words) > 0),
-shingles AS (SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle FROM starts),
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\s\x0B\x1C-\x1F\x85\pZ]+') AS words FROM documents),
+starts AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM words),
+shingles AS (SELECT DISTINCT doc_id, words[place:place + 4] AS shingle FROM starts),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other

@@ -39,6 +39,8 @@ def test_crowds_chains_copies_and_ties_equal_brute_force(spark, any_scale):
         "two words",
         "Two  words",
         "two words more",
+        "",
+        " \n",
     ]
     rows = [(doc_id * 37 % 131 - 50, text) for doc_id, text in enumerate(texts)]
     assert values(jaccard_join(corpus(spark, rows), Similarity(block_shingles=5000))) == by_brute_force(rows)
@@ -72,7 +74,7 @@ def test_odd_rows_keep_one_document_of_each_class(spark):
     docs = with_clashing_columns(corpus(spark, [*rows, (6, f"{rows[-1][1]} and an ending"), (7, rows[3][1]), (8, "")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id") == [None, 1, 2, 3, 4, 4, 5, 8]
+    assert values(kept, "doc_id") == [None, 1, 4, 4, 5]
 
 
 def test_no_rows_give_no_rows(spark):
