@@ -30,8 +30,8 @@ def find_cliques(crowds: DataFrame, shingle_words: int, threshold: float) -> Dat
     """
 
     def shingle_sets(members: pa.Table) -> list[np.ndarray]:
-        shingles, counts = split_words(members["text"].combine_chunks()).shingles(shingle_words)
-        return [np.unique(own) for own in np.split(shingles, bounds_of(counts)[1:-1])]
+        shingles, counts = split_words(members["text"].combine_chunks()).shingle_sets(shingle_words)
+        return np.split(shingles, bounds_of(counts)[1:-1])
 
     def vote(voters: pa.Table) -> pa.Table:
         shingles, votes = np.unique(np.concatenate(shingle_sets(voters)), return_counts=True)

@@ -6,10 +6,10 @@ recall yet: one with many links near the threshold has more to miss than one wit
 
 Pairs never become rows. Near copies nearly always have the same smallest candidate, which names their *crowd*. A crowd
 is cut into *blocks* of bounded size, and two blocks meet in a *tile*, which gets only those of their documents that
-share a trie node with the other crowd. The clique at the heart of a large crowd needs no tiles with itself.
+share a trie node with the other crowd. The clique at the heart of a large crowd needs no tiles with itself, and
+documents that only have a passage in common are told apart beforehand.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,8 @@ from barlake.llm.batches import list_array, run_kernel, spare_name, whole_text
 from barlake.llm.classes import DIGEST, classes_of, one_row_per_id, representatives
 from barlake.llm.cliques import clique_links, find_cliques
 from barlake.llm.lsh_forest import DIGITS, build_forest, labels_of, longest_matches, miss_probability, node_members
+from barlake.llm.passages import thin_out
+from barlake.llm.similarity import Similarity
 from barlake.llm.words import split_words
 from barlake.operators.components import smallest_connected
 from barlake.operators.skew import broadcast_if_small, join_lookup
@@ -37,21 +39,6 @@ _SIGNATURE = "high long, low long, size long, labels array<long>"
 _FINDINGS = "id long, links long, exposure double, root long"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When documents are linked, and how hard the join looks for links.
-
-    ``recall`` is the probability with which *all* links of a document are to be found. More ``trees`` reach it with
-    longer prefixes. ``block_shingles`` sizes the work of one task and does not change the result.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.999
-    trees: int = 32
-    block_shingles: int = 262_144
-
-
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_links``, ``class_id`` and ``kept``.
 
@@ -68,12 +55,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     forest = build_forest(distinct.where(F.col("size") > 0))
     findings = cliques = unsure = None
     for prefix in range(DIGITS, 0, -1):
-        candidates = _candidates(node_members(forest, prefix), distinct, unsure)
+        candidates = _candidates(node_members(forest, prefix), distinct, docs, unsure)
+        crowds = thin_out(candidates, similarity).withColumn("crowd", F.array_min("nodes.first"))
         if cliques is None:
-            cliques = _cliques(candidates, docs, similarity)
+            cliques = _cliques(crowds, candidates, similarity)
             findings = stored_copy(clique_links(cliques).withColumn("exposure", F.lit(0.0)))
-        tiles = _tiles(candidates, cliques, similarity.block_shingles)
-        findings = findings.unionByName(stored_copy(_verify(_with_texts(tiles, docs), prefix, similarity)))
+        tiles = _tiles(crowds, cliques, similarity.block_shingles)
+        findings = findings.unionByName(stored_copy(_verify(tiles.join(candidates, "id"), prefix, similarity)))
         # A document is taken to have one link at the threshold besides those found, which its exposure weighs.
         miss, allowed = miss_probability(similarity.threshold, prefix, similarity.trees), 1 - similarity.recall
         if miss <= allowed:
@@ -129,15 +117,8 @@ def _sign(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays([high, low, counts, per_text], [*DIGEST, "size", "labels"])
 
 
-def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the texts of stored rows. If these are few enough to broadcast their ids, no other text is shuffled."""
-    key = ["id", "text_hash"]
-    wanted = _texts(docs).join(broadcast_if_small(rows.select(*key)), key, "left_semi")
-    return rows.join(wanted.dropDuplicates(key), key)
-
-
-def _candidates(members: DataFrame, distinct: DataFrame, unsure: DataFrame | None) -> DataFrame:
-    """Every document that shares a node with another: those ``nodes``, its ``crowd`` and its signature.
+def _candidates(members: DataFrame, distinct: DataFrame, docs: DataFrame, unsure: DataFrame | None) -> DataFrame:
+    """Every document that shares a node with another, with those ``nodes``, its signature and its ``text``.
 
     Only nodes that hold one of the ``unsure`` documents count; ``None`` stands for all documents.
     """
@@ -146,13 +127,19 @@ def _candidates(members: DataFrame, distinct: DataFrame, unsure: DataFrame | Non
     else:
         flagged = broadcast_if_small(unsure.withColumn("unsure", F.lit(True)))
         members = members.join(flagged, "id", "left").fillna({"unsure": False})
-    wanted = (F.count("*") > 1) & F.bool_or("unsure")
-    nodes = members.groupBy("node").agg(F.min("id").alias("first"), wanted.alias("wanted")).where("wanted")
-    shared = join_lookup(members, stored_copy(nodes.drop("wanted")), ["node"], "inner", spread_by="id")
-    candidates = shared.groupBy("id").agg(
-        F.bool_or("unsure").alias("unsure"), F.min("first").alias("crowd"), F.collect_list("node").alias("nodes")
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("holders"), F.min("id").alias("first"), F.bool_or("unsure").alias("wanted")
+    )
+    wanted = stored_copy(nodes.where(F.col("wanted") & (F.col("holders") > 1)).drop("wanted"))
+    placed = (
+        join_lookup(members, wanted, ["node"], "inner", spread_by="id")
+        .groupBy("id")
+        .agg(F.bool_or("unsure").alias("unsure"), F.collect_list(F.struct("holders", "node", "first")).alias("nodes"))
     )
-    return stored_copy(candidates.join(distinct.drop(*DIGEST), "id"))
+    signed, key = stored_copy(placed.join(distinct.drop(*DIGEST), "id")), ["id", "text_hash"]
+    # If the candidates are few enough to broadcast their ids, no other text is shuffled.
+    texts = _texts(docs).join(broadcast_if_small(signed.select(*key)), key, "left_semi")
+    return stored_copy(signed.join(texts.dropDuplicates(key), key))
 
 
 def _with_parts(candidates: DataFrame, block_shingles: int) -> DataFrame:
@@ -163,12 +150,12 @@ def _with_parts(candidates: DataFrame, block_shingles: int) -> DataFrame:
     return cut.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
 
-def _cliques(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    crowded = _with_parts(candidates.drop("nodes", "labels"), similarity.block_shingles).where(F.col("parts") > 1)
-    if crowded.isEmpty():
-        return crowded.select("id", F.col("crowd").alias("clique"), "copies").limit(0)
-    crowds = stored_copy(_with_texts(crowded, docs))
-    return stored_copy(find_cliques(crowds, similarity.shingle_words, similarity.threshold))
+def _cliques(crowds: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    large = _with_parts(crowds.drop("nodes"), similarity.block_shingles).where(F.col("parts") > 1)
+    if large.isEmpty():
+        return candidates.select("id", F.col("id").alias("clique"), "copies").limit(0)
+    members = candidates.select("id", "copies", "text").join(broadcast_if_small(large), "id")
+    return stored_copy(find_cliques(members, similarity.shingle_words, similarity.threshold))
 
 
 def _tiles(candidates: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFrame:
@@ -178,7 +165,7 @@ def _tiles(candidates: DataFrame, cliques: DataFrame, block_shingles: int) -> Da
     settled = F.col("clique").isNotNull()
     regrouped = regrouped.withColumn("crowd", F.xxhash64(settled, F.coalesce("clique", "crowd")))
     placed = _with_parts(regrouped, block_shingles)
-    members = placed.withColumn("node", F.explode("nodes"))
+    members = placed.withColumn("node", F.explode("nodes.node"))
     present = members.select("node", F.col("crowd").alias("other"), F.col("parts").alias("other_parts")).distinct()
     meetings = join_lookup(members, stored_copy(present), ["node"], "inner", spread_by="id")
     needed = meetings.where(~settled | (F.col("other") != F.col("crowd")))

@@ -38,6 +38,16 @@ class Words(NamedTuple):
         counts = np.maximum(self.counts - gap, self.counts > 0)
         return scramble(rolled[ranges(starts[:-1], counts)]), counts
 
+    def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`shingles` with each text's in ascending order and without repeats."""
+        shingles, counts = self.shingles(width)
+        bounds = bounds_of(counts)
+        for own in np.split(shingles, bounds[1:-1]):
+            own.sort()
+        fresh = shingles != np.roll(shingles, 1)
+        fresh[bounds[:-1][counts > 0]] = True
+        return shingles[fresh], count_within(fresh, bounds)
+
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every text's distinct words, text after text: the text's number, the word's code and its count there."""
         pairs, counts = np.unique(owners_of(self.counts) << 32 | self.codes, return_counts=True)

@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 
 from barlake.llm.cliques import find_cliques
-from barlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from barlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from barlake.llm.lsh_forest import DIGITS, labels_of, shared_digits
+from barlake.llm.passages import thin_out
 from barlake.llm.queries import similar_documents
+from barlake.llm.similarity import Similarity
 from barlake.llm.words import split_words
 from tests.llm.support import assert_corpus_query_matches_sql, corpus, edited, odd_rows, prose, with_clashing_columns
 from tests.support import frame, values
@@ -69,6 +71,24 @@ def test_a_clique_takes_the_close_copies_and_leaves_the_others(spark):
     assert values(find_cliques(crowds, 5, 0.8), "id") == list(range(40))
 
 
+def test_a_shared_passage_loses_no_link(spark, any_scale):
+    # Own words run from none, where the passage alone links documents, to so many that only a near copy does.
+    passage = prose(100, 7)
+    texts = [f"{passage} {numbered_words(0, words, f'own{words}x')}" for words in range(60)]
+    rows = list(enumerate([*texts, *(edited(text, 1 + seed % 3, seed) for seed, text in enumerate(texts[::2]))]))
+    assert values(jaccard_join(corpus(spark, rows), Similarity(crowded_above=3))) == by_brute_force(rows)
+
+
+def test_documents_that_only_share_a_passage_leave_its_node(spark):
+    passage = prose(60, 7)
+    texts = [passage, *(f"{passage} {numbered_words(0, 40, f'own{seed}x')}" for seed in range(50))]
+    node = {"holders": 52, "node": 0, "first": 0}
+    rows = [(doc_id, 96, text, [node]) for doc_id, text in enumerate([*texts, edited(texts[9], 1, 0)])]
+    columns = "id long, size long, text string, nodes array<struct<holders: long, node: long, first: long>>"
+    left = dict(values(thin_out(frame(spark, rows, columns), Similarity()), "id", "nodes.node"))
+    assert set(left) == {0, 9, 51} and left[0] == [0] and set(left[9]) & set(left[51]) and 0 not in left[9]
+
+
 def test_odd_rows_keep_one_document_of_each_class(spark):
     rows = odd_rows()
     docs = with_clashing_columns(corpus(spark, [*rows, (6, f"{rows[-1][1]} and an ending"), (7, rows[3][1]), (8, "")]))
