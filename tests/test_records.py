@@ -31,7 +31,7 @@ def test_signups_add_each_free_name_once_and_report_the_rest(spark, registry):
 
 
 def test_new_ids_are_found_when_the_largest_is_taken(spark, registry):
-    registry.owners.upsert(frame(spark, [(2**63 - 1, "max")], registry.owners.schema), ["username"])
+    registry.owners.append(frame(spark, [(2**63 - 1, "max")], registry.owners.schema))
     registry.register(frame(spark, [(1, START, "cy"), (2, START, "di")], SIGNUPS))
     assert values(registry.owners.read(), "owner_id") == [1, 2, 3, 4, 2**63 - 1]
 
