@@ -97,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = add_export(_analyse, None)
     sub.add_argument("function", help="a function of a Spark DataFrame of bars, as package.module:name")
-    sub.add_argument("--pandas-adds", metavar="COLUMNS", help="it takes one series in pandas and adds, say, 'gap double'")
+    sub.add_argument("--pandas-adds", metavar="COLUMNS", help="it takes one pandas series and adds 'gap double'")
 
     add(_register).add_argument("signups", help="a Parquet table of signups")
     add(_save).add_argument("saves", help="a Parquet table of save requests")
@@ -121,7 +121,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the tickers' missing history without publishing it."""
-    return summarize_outcomes(_loader(spark, args).download(load_request(spark, args.tickers, args.years_back)).outcomes)
+    request = load_request(spark, args.tickers, args.years_back)
+    return summarize_outcomes(_loader(spark, args).download(request).outcomes)
 
 
 def _resync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

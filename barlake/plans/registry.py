@@ -28,7 +28,8 @@ class Registry:
     def register(self, signups: DataFrame) -> None:
         """Add an owner for each valid signup of a free name; the others go to ``rejected_signups``."""
         stored = self.owners.read()
-        self.owners.append(accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id"))
+        added = accounts.with_unused_ids(accounts.new_owners(signups, stored), "signup_id", stored, "owner_id")
+        self.owners.append(added)
         rejects = accounts.rejected_signups(signups, self.owners.read())
         log.info("Rejected %d signups", write_report(rejects, f"{self.reports}/rejected_signups", unique_name()))
 

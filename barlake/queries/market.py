@@ -108,8 +108,8 @@ WITH closes AS (
     SELECT ticker, ts::DATE AS source_date, arg_max(close_price, ts) AS close_price FROM {sql.DAILY_BARS} GROUP BY ALL),
 spans AS (SELECT ticker, min(source_date) AS first_date, max(source_date) AS last_date FROM closes GROUP BY ALL),
 days AS (
-    SELECT ticker, trade_date
-    FROM spans JOIN (SELECT DISTINCT source_date AS trade_date FROM closes) ON trade_date BETWEEN first_date AND last_date)
+    SELECT ticker, trade_date FROM spans
+    JOIN (SELECT DISTINCT source_date AS trade_date FROM closes) ON trade_date BETWEEN first_date AND last_date)
 SELECT days.ticker, trade_date, source_date, close_price,
     (row_number() OVER (PARTITION BY days.ticker, source_date ORDER BY trade_date) - 1)::INT AS stale_days,
     (close_price / nullif(lag(close_price) OVER (PARTITION BY days.ticker ORDER BY trade_date), 0) - 1) * 100

@@ -46,7 +46,7 @@ class Layout(NamedTuple):
 
 
 def writing_files(parts: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
-    """Rows that, when computed, write each run of adjacent ``parts`` with one ``disk_path`` as a file of their ``text``.
+    """Rows that, when computed, write the ``text`` of each run of adjacent ``parts`` to their ``disk_path``.
 
     There is one row per file, with the other columns of its first part and its ``part_count``. Files are streamed, not
     held in memory, and a repeated task does no harm (see :func:`new_file`).

@@ -89,7 +89,11 @@ class Table:
         return staged.row_count
 
     def replace_partitions(
-        self, rows: DataFrame, vacate: Targets | Iterable[str] = (), clustered: bool = False, period: Column | None = None
+        self,
+        rows: DataFrame,
+        vacate: Targets | Iterable[str] = (),
+        clustered: bool = False,
+        period: Column | None = None,
     ) -> int:
         """Replace the tickers that ``rows`` hold, or only their values of ``period``, and return the number of rows.
 
@@ -101,8 +105,8 @@ class Table:
             old, new = _partitions(base.folders), _partitions(staged.folders)
             uncut = {partition.ticker for partition in old + new if partition.period == _WHOLE_HISTORY}
             cleared = _among(vacate, old) | uncut.intersection(partition.ticker for partition in new)
-            replaced = {(period, ticker) for _, period, ticker in new}
-            kept = [folder for folder, period, ticker in old if ticker not in cleared and (period, ticker) not in replaced]
+            replaced = {partition[1:] for partition in new}
+            kept = [stored.folder for stored in old if stored.ticker not in cleared and stored[1:] not in replaced]
             self._versions.commit(base, staged.load, kept + staged.folders)
         return staged.row_count
 

@@ -91,7 +91,8 @@ class Versions:
 
     def _unused(self, expired: list[int], kept: list[int]) -> Iterator[tuple[str, str]]:
         """Each path that no kept version needs, with the load or version file that it belongs to."""
-        needed, outdated = ({folder for n in numbers for folder in self._read(n).folders} for numbers in (kept, expired))
+        needed = {folder for number in kept for folder in self._read(number).folders}
+        outdated = {folder for number in expired for folder in self._read(number).folders}
         live_loads = set(map(_load_of, needed))
         loads = (name for name in self._folders.names(self.root) if name.startswith(f"{LOAD}="))
         superseded = (folder for folder in outdated - needed if _load_of(folder) in live_loads)

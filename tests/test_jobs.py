@@ -187,7 +187,7 @@ def test_a_download_in_waves_keeps_what_it_landed_and_reports_its_progress(spark
         return feed.attempts(chunks)
 
     with pytest.raises(ConnectionError):
-        replace(loader, feed=SimpleNamespace(attempts=answer_twice, chunks_at_once=1000)).backfill(tickers, years_back=1)
+        replace(loader, feed=SimpleNamespace(attempts=answer_twice, chunks_at_once=1000)).backfill(tickers, 1)
     assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 15, 21, 100]
     assert "Downloaded 40 of 204 chunks" in values(loader.lake.tasks.patches(), "status_text")
     assert values(loader.reported_outcomes(), "done_no") == list(range(1, 41))

@@ -154,8 +154,8 @@ def test_noise_of_constant_variance_is_calm_even_with_bad_prints(spark):
         closes = walk(noise(length, seed))
         spiked = [close * (10 if place % 97 == 20 else 1) for place, close in enumerate(closes)]
         bars += series(f"N{seed}", closes) + series(f"S{seed}", spiked)
-    calm = label_regimes(frame(spark, bars)).toPandas().groupby("ticker")["regime"].agg(lambda own: np.mean(own == "calm"))
-    assert calm.min() >= 0.95
+    labels = label_regimes(frame(spark, bars)).toPandas()
+    assert (labels["regime"] == "calm").groupby(labels["ticker"]).mean().min() >= 0.95
 
 
 def test_a_series_regimes_do_not_depend_on_the_series_fitted_beside_it(spark):

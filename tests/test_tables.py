@@ -202,7 +202,7 @@ def test_a_named_file_cannot_leave_its_root(spark, tmp_path):
 
 
 def test_ordinary_raw_files_are_restored_unchanged(spark, lake):
-    files = {"AAA/1m/2024/01 (2).json": "[]\n", "ЖЩФ/1d/notes.txt": "é\r\n", "AAA/1d/2024.json": "", "_old/.keep": ""}
+    files = {"AAA/1m/2024/01 (2).json": "[]\n", "ЖЩФ/1d/notes.txt": "é\r\n", "AAA/1d/2024.json": "", "_a/.b": ""}
     assert lake.bronze.store(frame(spark, files.items(), "file_path string, body string")) == 4
     assert read_tree(lake.bronze.root) == {path: body.encode() for path, body in files.items()}
 
