@@ -98,6 +98,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table stored in fewer files than there are cores over all cores, ahead of costly parsing."""
+    """Deal the scan of a small table in few files over all cores, ahead of costly parsing. Large files split anyway."""
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    is_narrow = 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_narrow else rows
