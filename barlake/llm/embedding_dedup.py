@@ -23,7 +23,7 @@ from barlake.operators.components import smallest_connected
 from barlake.operators.skew import join_lookup
 from barlake.scratch import stored_copy
 from barlake.settings import task_count
-from barlake.sources.blocks import BlockFolder
+from barlake.sources.blocks import BlockFolder, store_blocks
 
 BLOCK_VECTORS = 4096
 
@@ -154,23 +154,20 @@ def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray) -> pa.Array:
 
 
 def _store_trees(placed: DataFrame, first_blocks: np.ndarray) -> BlockFolder:
-    folder = BlockFolder.create(placed.sparkSession)
-
-    def store(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block, arrays = block.sort_by("id"), {}
-        lengths = block["vector"].combine_chunks().value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = block.filter(lengths == length)
-            tree, order = build_tree(_unit_vectors(rows["vector"].combine_chunks()))
-            own = {"ids": rows["id"].to_numpy()[order], "copies": rows["copies"].to_numpy()[order], **tree._asdict()}
-            arrays |= {f"{length}-{name}": values for name, values in own.items()}
-        folder.write(key[0].as_py(), arrays)
-        return pa.table({"vectors": [block.num_rows]})
-
     first, after = (F.get(F.lit(first_blocks.tolist()), F.col("cell") + step) for step in (0, 1))
     blocks = placed.withColumn("block", first + F.pmod(F.xxhash64("id"), after - first))
-    blocks.groupBy("block").applyInArrow(store, "vectors long").agg(F.sum("vectors")).collect()
-    return folder
+    return store_blocks(blocks, "block", _build_trees)
+
+
+def _build_trees(block: pa.Table) -> dict[str, np.ndarray]:
+    block, arrays = block.sort_by("id"), {}
+    lengths = block["vector"].combine_chunks().value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = block.filter(lengths == length)
+        tree, order = build_tree(_unit_vectors(rows["vector"].combine_chunks()))
+        own = {"ids": rows["id"].to_numpy()[order], "copies": rows["copies"].to_numpy()[order], **tree._asdict()}
+        arrays |= {f"{length}-{name}": values for name, values in own.items()}
+    return arrays
 
 
 def _read_block(folder: BlockFolder, block: int) -> dict[str, _Block]:
