@@ -1,13 +1,11 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-Candidates share a prefix in an LSH forest, and each is verified on its whole shingle set. The search starts with
-whole labels and shortens the prefix digit by digit, but only for the documents that have not reached the target
-recall yet: one with many links near the threshold has more to miss than one without.
-
-Pairs never become rows. Near copies nearly always have the same smallest candidate, which names their *crowd*. A crowd
-is cut into *blocks* of bounded size, and two blocks meet in a *tile*, which gets only those of their documents that
-share a trie node with the other crowd. The clique at the heart of a large crowd needs no tiles with itself, and
-documents that only have a passage in common are told apart beforehand.
+1. Exact copies collapse into one representative.
+2. An LSH forest gives the candidates, with prefixes as short as each document needs for the target recall.
+3. Documents that only have a widespread passage in common are told apart by their rare shingles.
+4. Near copies nearly always have the same smallest candidate, which names their *crowd*. The clique at the heart of a
+   large crowd is settled by a bound, with one comparison per member.
+5. All other candidates are verified on their whole shingle sets.
 """
 
 from functools import partial
@@ -18,25 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from barlake.llm.arrays import bounds_of, owners_of
+from barlake.llm.arrays import bounds_of
 from barlake.llm.batches import list_array, run_kernel, spare_name, whole_text
 from barlake.llm.classes import DIGEST, classes_of, one_row_per_id, representatives
 from barlake.llm.cliques import clique_links, find_cliques
-from barlake.llm.lsh_forest import DIGITS, build_forest, labels_of, longest_matches, miss_probability, node_members
+from barlake.llm.lsh_forest import build_forest, labels_of, search_forest
 from barlake.llm.passages import thin_out
 from barlake.llm.similarity import Similarity
+from barlake.llm.tiles import verify, with_parts
 from barlake.llm.words import split_words
-from barlake.operators.components import smallest_connected
-from barlake.operators.skew import broadcast_if_small, join_lookup
+from barlake.operators.skew import broadcast_if_small
 from barlake.scratch import stored_copy
 
-# A short document still takes a row and a column of a tile's matrices, so it counts as this many shingles more.
-_DOCUMENT_LOAD = 256
-
-_PRODUCT_COLUMNS = 2048
-
 _SIGNATURE = "high long, low long, size long, labels array<long>"
-_FINDINGS = "id long, links long, exposure double, root long"
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -53,22 +45,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     members = stored_copy(one_row_per_id(_signatures(docs, similarity)))
     distinct = stored_copy(representatives(members))
     forest = build_forest(distinct.where(F.col("size") > 0))
-    findings = cliques = unsure = None
-    for prefix in range(DIGITS, 0, -1):
-        candidates = _candidates(node_members(forest, prefix), distinct, docs, unsure)
-        crowds = thin_out(candidates, similarity).withColumn("crowd", F.array_min("nodes.first"))
-        if cliques is None:
-            cliques = _cliques(crowds, candidates, similarity)
-            findings = stored_copy(clique_links(cliques).withColumn("exposure", F.lit(0.0)))
-        tiles = _tiles(crowds, cliques, similarity.block_shingles)
-        findings = findings.unionByName(stored_copy(_verify(tiles.join(candidates, "id"), prefix, similarity)))
-        # A document is taken to have one link at the threshold besides those found, which its exposure weighs.
-        miss, allowed = miss_probability(similarity.threshold, prefix, similarity.trees), 1 - similarity.recall
-        if miss <= allowed:
-            exposed = findings.groupBy("id").agg(F.sum("exposure").alias("exposure"))
-            unsure = stored_copy(exposed.where((1 + F.col("exposure")) * miss > allowed).select("id"))
-            if unsure.isEmpty():
-                break
+    found = search_forest(forest, similarity).join(distinct.drop(*DIGEST, "labels"), "id")
+    findings = _links(_with_texts(stored_copy(found), docs), similarity)
     classes = classes_of(members, distinct, findings).withColumnRenamed("id", "doc_id")
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
@@ -80,24 +58,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(broadcast_if_small(duplicates), F.col("doc_id") == F.col(name), "left_anti")
 
 
-def overlaps(shingles: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of every ``left`` with every ``right`` document; both are masks over the owners."""
-    columns = np.unique(shingles, return_inverse=True)[1]
-    cells = np.sort(columns * len(left) + owners)
-    columns, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(left))
-    sizes = np.bincount(owners, minlength=len(left))
-    on_both_sides = np.bincount(columns, left[owners]) * np.bincount(columns, right[owners]) > 0
-    useful = on_both_sides & (np.bincount(columns) > 1)
-    columns, owners = (np.cumsum(useful) - 1)[columns[useful[columns]]], owners[useful[columns]]
-    common = np.zeros((left.sum(), right.sum()))
-    for first in range(0, useful.sum(), _PRODUCT_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _PRODUCT_COLUMNS]))
-        holds = np.zeros((len(left), columns[part][-1] - first + 1), np.float32)
-        holds[owners[part], columns[part] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     return texts.withColumn("text_hash", F.xxhash64("text"))
@@ -117,96 +77,29 @@ def _sign(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays([high, low, counts, per_text], [*DIGEST, "size", "labels"])
 
 
-def _candidates(members: DataFrame, distinct: DataFrame, docs: DataFrame, unsure: DataFrame | None) -> DataFrame:
-    """Every document that shares a node with another, with those ``nodes``, its signature and its ``text``.
-
-    Only nodes that hold one of the ``unsure`` documents count; ``None`` stands for all documents.
-    """
-    if unsure is None:
-        members = members.withColumn("unsure", F.lit(True))
-    else:
-        flagged = broadcast_if_small(unsure.withColumn("unsure", F.lit(True)))
-        members = members.join(flagged, "id", "left").fillna({"unsure": False})
-    nodes = members.groupBy("node").agg(
-        F.count("*").alias("holders"), F.min("id").alias("first"), F.bool_or("unsure").alias("wanted")
-    )
-    wanted = stored_copy(nodes.where(F.col("wanted") & (F.col("holders") > 1)).drop("wanted"))
-    placed = (
-        join_lookup(members, wanted, ["node"], "inner", spread_by="id")
-        .groupBy("id")
-        .agg(F.bool_or("unsure").alias("unsure"), F.collect_list(F.struct("holders", "node", "first")).alias("nodes"))
-    )
-    signed, key = stored_copy(placed.join(distinct.drop(*DIGEST), "id")), ["id", "text_hash"]
-    # If the candidates are few enough to broadcast their ids, no other text is shuffled.
-    texts = _texts(docs).join(broadcast_if_small(signed.select(*key)), key, "left_semi")
-    return stored_copy(signed.join(texts.dropDuplicates(key), key))
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the texts of stored rows. If these are few enough to broadcast their ids, no other text is shuffled."""
+    key = ["id", "text_hash"]
+    wanted = _texts(docs).join(broadcast_if_small(rows.select(*key)), key, "left_semi")
+    return stored_copy(rows.join(wanted.dropDuplicates(key), key))
 
 
-def _with_parts(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Add into how many ``parts`` a document's crowd is cut, and the ``part`` that it lies in."""
-    parts = F.ceil(F.sum(F.col("size") + _DOCUMENT_LOAD) / block_shingles)
-    large = candidates.groupBy("crowd").agg(parts.alias("parts")).where(F.col("parts") > 1)
-    cut = join_lookup(candidates, stored_copy(large), ["crowd"], "left", spread_by="id").fillna({"parts": 1})
-    return cut.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The findings that :func:`classes_of` takes: those within cliques, and those of verifying all other candidates."""
+    texts = candidates.select("id", "copies", "text")
+    crowds = thin_out(candidates, similarity).withColumn("crowd", F.array_min("nodes.first"))
+    cliques = _cliques(crowds.drop("nodes"), texts, similarity)
+    # A clique becomes a crowd of its own.
+    settled = F.col("clique").isNotNull()
+    regrouped = crowds.join(broadcast_if_small(cliques.select("id", "clique")), "id", "left").withColumns(
+        {"settled": settled, "crowd": F.xxhash64(settled, "crowd")}
+    )
+    return stored_copy(verify(regrouped, texts, similarity).unionByName(clique_links(cliques)))
 
 
-def _cliques(crowds: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    large = _with_parts(crowds.drop("nodes"), similarity.block_shingles).where(F.col("parts") > 1)
-    if large.isEmpty():
-        return candidates.select("id", F.col("id").alias("clique"), "copies").limit(0)
-    members = candidates.select("id", "copies", "text").join(broadcast_if_small(large), "id")
+def _cliques(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    cut = with_parts(crowds, similarity.block_shingles).where(F.col("parts") > 1)
+    if cut.isEmpty():
+        return texts.select("id", F.col("id").alias("clique"), "copies").limit(0)
+    members = texts.join(broadcast_if_small(cut), "id")
     return stored_copy(find_cliques(members, similarity.shingle_words, similarity.threshold))
-
-
-def _tiles(candidates: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFrame:
-    """The candidates with their ``crowd`` and ``part``, and as ``partners`` the crowds that they have to meet."""
-    # A clique becomes a crowd of its own.
-    regrouped = candidates.join(broadcast_if_small(cliques.select("id", "clique")), "id", "left")
-    settled = F.col("clique").isNotNull()
-    regrouped = regrouped.withColumn("crowd", F.xxhash64(settled, F.coalesce("clique", "crowd")))
-    placed = _with_parts(regrouped, block_shingles)
-    members = placed.withColumn("node", F.explode("nodes.node"))
-    present = members.select("node", F.col("crowd").alias("other"), F.col("parts").alias("other_parts")).distinct()
-    meetings = join_lookup(members, stored_copy(present), ["node"], "inner", spread_by="id")
-    needed = meetings.where(~settled | (F.col("other") != F.col("crowd")))
-    partners = needed.groupBy("id").agg(F.collect_set(F.struct("other", "other_parts")).alias("partners"))
-    return stored_copy(placed.drop("nodes", "clique", "size", "parts").join(partners, "id"))
-
-
-def _verify(tiles: DataFrame, prefix: int, similarity: Similarity) -> DataFrame:
-    per_crowd = tiles.select("*", F.inline("partners"))
-    per_block = per_crowd.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
-    own, other = F.xxhash64("crowd", "part"), F.xxhash64("other", "other_part")
-    corners = {"block": own, "near": F.least(own, other), "far": F.greatest(own, other)}
-    dealt = per_block.withColumns(corners).select("id", "copies", "unsure", "labels", "text", *corners)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile.sort_by("id"), prefix, similarity)
-
-    return dealt.groupBy("near", "far").applyInArrow(verify, _FINDINGS)
-
-
-def _verify_tile(tile: pa.Table, prefix: int, similarity: Similarity) -> pa.Table:
-    """What the candidates whose longest match is ``prefix`` digits add. Longer matches were verified before."""
-    ids, copies, unsure, block = (tile[name].to_numpy() for name in ("id", "copies", "unsure", "block"))
-    left, right = block == tile["near"][0].as_py(), block == tile["far"][0].as_py()
-    labels = tile["labels"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    candidates = (longest_matches(labels[left], labels[right]) == prefix) & (unsure[left, None] | unsure[right])
-    if (left & right).any():
-        candidates = np.triu(candidates, 1)
-    scores = np.zeros(candidates.shape)
-    if candidates.any():
-        shingles, counts = split_words(tile["text"].combine_chunks()).shingles(similarity.shingle_words)
-        scores = overlaps(shingles, owners_of(counts), left, right)
-    rows, columns = np.nonzero(candidates & (scores >= similarity.threshold))
-    one, other = np.flatnonzero(left)[rows], np.flatnonzero(right)[columns]
-    ends = np.concatenate([one, other])
-    misses = miss_probability(scores[rows, columns], prefix, similarity.trees)
-    worst = miss_probability(similarity.threshold, prefix, similarity.trees) or 1
-    findings = {
-        "id": ids,
-        "links": np.bincount(ends, copies[np.concatenate([other, one])], len(ids)).astype(np.int64),
-        "exposure": np.bincount(ends, np.tile(misses / worst, 2), len(ids)).astype(np.float64),
-        "root": ids[smallest_connected(len(ids), one, other)],
-    }
-    return pa.table({name: values[findings["links"] > 0] for name, values in findings.items()})

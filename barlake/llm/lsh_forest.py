@@ -5,20 +5,26 @@ digit with a probability equal to their Jaccard similarity. Sorted by label, a t
 a node is a stretch of entries with a common prefix, and shortening the prefix joins neighbouring stretches.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrays import bounds_of, odd_multipliers, scramble
+from barlake.llm.similarity import Similarity
+from barlake.operators.skew import broadcast_if_small, join_lookup
 from barlake.scratch import stored_copy
 
 DIGITS = 6
 
 _DIGIT_BITS = 10
 
+# For a document with more links than this, the target recall is that of finding all of any so many.
+_LINKS_AT_RECALL = 10_000
+
 
 def labels_of(shingles: np.ndarray, counts: np.ndarray, trees: int) -> np.ndarray:
     """A label per text and tree, from the texts' hashed shingles. A text without shingles gets zeros."""
@@ -35,13 +41,7 @@ def shared_digits(difference: np.ndarray) -> np.ndarray:
     return DIGITS - np.searchsorted(1 << np.arange(DIGITS) * _DIGIT_BITS, difference, "right")
 
 
-def longest_matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For every two documents, given by their labels, the longest prefix that they share in any tree."""
-    closest = np.array([(labels ^ right).min(axis=1) for labels in left], np.int64)
-    return shared_digits(closest.reshape(len(left), len(right)))
-
-
-def miss_probability(similarity: float | np.ndarray, prefix: int, trees: int) -> float | np.ndarray:
+def miss_probability(similarity: float, prefix: int, trees: int) -> float:
     """How likely two documents of this similarity share no prefix of that length in any tree."""
     return (1 - similarity**prefix) ** trees
 
@@ -57,10 +57,47 @@ def build_forest(signed: DataFrame) -> DataFrame:
     return stored_copy(ordered.mapInArrow(_with_reach, "id long, tree int, label long, reach byte"))
 
 
-def node_members(forest: DataFrame, prefix: int) -> DataFrame:
-    """The ``id`` and trie ``node`` of every entry that may have company under a prefix of this length."""
-    node = F.xxhash64("tree", F.shiftright("label", (DIGITS - prefix) * _DIGIT_BITS))
-    return forest.where(F.col("reach") >= prefix).select("id", node.alias("node"))
+def search_forest(forest: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``id`` of every document that has candidates, and the trie ``nodes`` under which they lie.
+
+    Each document starts from its whole labels and shortens them digit by digit until it reaches the target recall. One
+    with many matches has more links to miss than one with none, and so climbs higher. A node that anybody has climbed
+    to counts for all documents below it, and tells their number, ``holders``, and their smallest id, ``first``.
+    """
+    prefixes = [DIGITS]
+    while prefixes[-1] > 1 and _links_covered(prefixes[-1], similarity) < _LINKS_AT_RECALL:
+        prefixes.append(prefixes[-1] - 1)
+    entries = forest.where(F.col("reach") >= prefixes[-1]).withColumn("prefix", F.explode(F.lit(prefixes)))
+    cut_off = (DIGITS - F.col("prefix")) * _DIGIT_BITS
+    node = F.xxhash64("tree", "prefix", F.call_function("shiftright", F.col("label"), cut_off)).alias("node")
+    below = entries.where(F.col("reach") >= F.col("prefix")).select("id", "prefix", node)
+
+    leaves = below.where(F.col("prefix") == DIGITS)
+    shared_leaves = stored_copy(leaves.groupBy("node").count().where(F.col("count") > 1))
+    matched = join_lookup(leaves, shared_leaves, ["node"], "inner", spread_by="id")
+    matches = stored_copy(matched.groupBy("id").agg(F.sum(F.col("count") - 1).alias("matches")))
+    climbed_to = F.col("prefix") == _sufficient_prefix(F.zeroifnull("matches"), prefixes, similarity)
+    nodes = (
+        below.join(broadcast_if_small(matches), "id", "left")
+        .groupBy("node")
+        .agg(F.count("*").alias("holders"), F.min("id").alias("first"), F.bool_or(climbed_to).alias("searched"))
+        .where(F.col("searched") & (F.col("holders") > 1))
+    )
+    found = join_lookup(below, stored_copy(nodes.drop("searched")), ["node"], "inner", spread_by="id")
+    return found.groupBy("id").agg(F.collect_list(F.struct("holders", "node", "first")).alias("nodes"))
+
+
+def _links_covered(prefix: int, similarity: Similarity) -> float:
+    """How many links at the threshold a document may have for this prefix to find them all at the target recall."""
+    miss = miss_probability(similarity.threshold, prefix, similarity.trees)
+    return (1 - similarity.recall) / miss if miss else math.inf
+
+
+def _sufficient_prefix(matches: Column, prefixes: list[int], similarity: Similarity) -> Column:
+    """A document is taken to have as many links at the threshold as would explain its matches, and one more."""
+    links = 1 + matches / (similarity.trees * similarity.threshold**DIGITS)
+    sufficient = (F.when(links <= _links_covered(prefix, similarity), prefix) for prefix in prefixes)
+    return F.coalesce(*sufficient, F.lit(prefixes[-1]))
 
 
 def _with_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

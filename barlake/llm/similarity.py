@@ -7,8 +7,8 @@ class Similarity(NamedTuple):
     """When documents are linked, and how hard the join looks for links.
 
     ``recall`` is the probability with which *all* links of a document are to be found. More ``trees`` reach it with
-    longer prefixes. The last two only steer the work and do not change the result: a trie node or a shingle counts as
-    crowded if more than ``crowded_above`` documents hold it, and ``block_shingles`` sizes what a task compares at once.
+    longer prefixes. The last two steer the work and never cost a link: a trie node or a shingle counts as crowded if
+    more than ``crowded_above`` documents hold it, and ``block_shingles`` sizes what a task compares at once.
     """
 
     shingle_words: int = 5
