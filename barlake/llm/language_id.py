@@ -170,13 +170,16 @@ def _examples(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFr
     # Thinned out before the shuffle, so that no task ranks a whole language.
     shares = F.create_map(*(F.lit(value) for name, count in counts.items() for value in (name, 1.25 * limit / count)))
     drawn = labelled.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
-    kind = pa.struct({"slots": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    chosen = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
+    # A vector is several times as large as a typical text, so it is made only for its last shuffle.
+    kind = pa.struct({"slots": pa.list_(pa.int16()), "values": pa.list_(pa.float32())})
     features = run_kernel(
-        lambda texts: pa.array(ngram_features(texts), kind), "slots array<int>, values array<float>", F.col("text")
+        lambda texts: pa.array(((slots.astype(np.int16), values) for slots, values in ngram_features(texts)), kind),
+        "slots array<short>, values array<float>",
+        F.col("text"),
     )
-    vectors = drawn.select("lang", "draw", features.alias("features")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "features"))
-    return vectors.select("lang", "features.*", rank.alias("rank")).where(F.col("rank") <= limit)
+    return chosen.select("lang", "rank", features.alias("features")).select("lang", "rank", "features.*")
 
 
 def _train_machines(
