@@ -80,18 +80,22 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     any pair to fail. Otherwise their children are compared. A step takes many pairs in one matrix product.
     """
     limit, root = chord(threshold), np.zeros(1, np.int64)
+    rough_error = np.float64(np.finfo(np.float32).eps) * (left.points.shape[1] + 2)
     waiting = [Linked(root, root, np.ones((1, 1), bool))]
     while waiting:
         lefts, rights, pending = waiting.pop()
-        centres, radii = right.points[right.first_point[rights]].T, right.radius[rights]
-        undecided = np.zeros_like(pending)
+        centres, radii = right.points[right.first_point[rights]], right.radius[rights]
+        rough_centres, undecided = np.ascontiguousarray(centres.T, np.float32), np.zeros_like(pending)
         for at in range(0, len(lefts), _ROWS_AT_ONCE):
             rows = slice(at, at + _ROWS_AT_ONCE)
             nodes = lefts[rows]
-            cosines = left.points[left.first_point[nodes]] @ centres
-            # The same bound for the widest of these nodes first: it drops most columns at a glance.
-            near = np.flatnonzero(chord(cosines.max(axis=0)) - left.radius[nodes].max() - radii <= limit + CHORD_ERROR)
-            cosines, slack = cosines[:, near], left.radius[nodes, None] + radii[near] + CHORD_ERROR
+            own = left.points[left.first_point[nodes]]
+            # The same bound first for the widest of these nodes and in single precision: it drops most columns.
+            closest = chord((own.astype(np.float32) @ rough_centres).max(axis=0) + rough_error)
+            near = np.flatnonzero(closest - left.radius[nodes].max() - radii <= limit + CHORD_ERROR)
+            if not len(near):
+                continue
+            cosines, slack = own @ centres[near].T, left.radius[nodes, None] + radii[near] + CHORD_ERROR
             margin = limit - chord(cosines)
             leaves = (left.point_count[nodes, None] == 1) & (right.point_count[rights[near]] == 1)
             accepted = pending[rows, near] & np.where(leaves, cosines >= threshold - _COSINE_ERROR, margin >= slack)
