@@ -1,6 +1,7 @@
 """From the feed to Bronze: plan the chunks, fetch the missing ones and land them as files."""
 
 import logging
+import math
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -20,7 +21,7 @@ from barlake.sources.folders import Folders, literal_path
 
 log = logging.getLogger(__name__)
 
-# A download lands in about this many waves, or in more if the feed takes fewer chunks at once.
+# A download lands in this many waves, or in more if the feed takes fewer chunks at once.
 WAVES = 10
 
 # A smaller wave would leave some of a feed's usual connections idle.
@@ -47,7 +48,7 @@ class Download:
     def run(self, on_progress: Callable[[int, int], None] = lambda done, total: None) -> None:
         """Fetch and land all chunks. After each wave ``on_progress`` is told, and may stop the rest by raising."""
         at_once = self._feed.chunks_at_once
-        wave = min(max(self._total // WAVES, _LEAST_WAVE), at_once or self._total)
+        wave = min(max(math.ceil(self._total / WAVES), _LEAST_WAVE), at_once or self._total)
         while self._done < self._total:
             asked_through = min(self._done + wave, self._total) if at_once else self._total
             with scratch_scope(self._bronze.spark):

@@ -188,9 +188,9 @@ def test_a_download_in_waves_keeps_what_it_landed_and_reports_its_progress(spark
 
     with pytest.raises(ConnectionError):
         replace(loader, feed=SimpleNamespace(attempts=answer_twice, chunks_at_once=1000)).backfill(tickers, 1)
-    assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 15, 21, 100]
-    assert "Downloaded 40 of 204 chunks" in values(loader.lake.tasks.patches(), "status_text")
-    assert values(loader.reported_outcomes(), "done_no") == list(range(1, 41))
+    assert values(loader.lake.tasks.patches(), "progress") == [None, 10, 16, 22, 100]
+    assert "Downloaded 42 of 204 chunks" in values(loader.lake.tasks.patches(), "status_text")
+    assert values(loader.reported_outcomes(), "done_no") == list(range(1, 43))
     landed = len(read_tree(loader.lake.bronze.root))
     outcomes = Counter(values(replace(loader, feed=feed).backfill(tickers, years_back=1).outcomes, "outcome"))
     assert 0 < landed < 12 and outcomes == {"SKIP": landed, "SUCCESS": 12 - landed, "EMPTY": 12 * 16}
