@@ -2,20 +2,28 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns of ``documents``, with ``n_chars`` following any change of the text.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.bpe import Codec, tokenizer_file
 from barlake.llm.jaccard_join import drop_near_duplicates
 from barlake.llm.line_dedup import dedup_lines
-from barlake.llm.packing import pack_documents
+from barlake.llm.packing import assemble_sequences, pack_documents
 from barlake.llm.quality import drop_low_quality, train_quality_model
 from barlake.llm.queries import WORD_VOCABULARY, corpus_table, documents
 from barlake.llm.secret_scan import redact_secrets
 from barlake.operators.skew import spread
-from barlake.scratch import stored_copy
+from barlake.scratch import parquet_writer, scratch_scope, stored_copy
+from barlake.session import build_session
+from barlake.sources.folders import Folders, literal_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +69,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Keep every stage's result in ``output/<stage>``, and the token sequences themselves in ``output/sequences``.
+
+    A result appears whole or not at all and is never computed twice, so a stopped build is finished by repeating it.
+    """
+    folders = Folders(spark, output)
+
+    def kept(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not folders.exists(f"{output}/{name}"):
+            with scratch_scope(spark), folders.temporary(f"{output}/staging-") as staging:
+                parquet_writer(compute()).save(f"{staging}/rows")
+                folders.move(f"{staging}/rows", f"{output}/{name}")
+        return spark.read.parquet(literal_path(f"{output}/{name}"))
+
+    results = [corpus_table(spark, corpus, "documents")]
+    for name, stage in STAGES:
+        results.append(kept(name, partial(stage, spark, spread(results[-1]), corpus)))
+    *_, cleaned, plan = results
+    return kept("sequences", lambda: assemble_sequences(spread(cleaned), plan, Codec(tokenizer_file(WORD_VOCABULARY))))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder for the results; the same one again resumes a stopped build")
+    build(build_session(), **vars(parser.parse_args()))

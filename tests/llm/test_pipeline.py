@@ -1,5 +1,7 @@
 """The credential and the corrupted texts here are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, values
@@ -46,5 +48,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_t
     assert values(corpus_pipeline.run(spark, folder), "doc_id", "length") == lengths
 
 
+def test_a_stopped_build_resumes_and_packs_no_copy(spark, tmp_path, monkeypatch, library_tokenizer):
+    def fail(*_):
+        raise RuntimeError("power cut")
+
+    texts, stages = {1: prose(50, 1), 2: prose(50, 1), 3: prose(50, 1), 4: prose(70, 2)}, corpus_pipeline.STAGES
+    folder, output = write_corpus(spark, tmp_path, texts, []), str(tmp_path / "output")
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(RuntimeError, match="power cut"):
+        corpus_pipeline.build(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    [sequence] = corpus_pipeline.build(spark, folder, output).collect()
+
+    # The first of the two emptied copies stays, as a lone end token.
+    assert sequence.doc_ids == [4, 1, 2]
+    longer, shorter = (library_tokenizer.encode(texts[doc_id], add_special_tokens=False).ids for doc_id in (4, 1))
+    assert sequence.ids == [*longer, 0, *shorter, 0, 0]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, vocabularies):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).collect() == []
