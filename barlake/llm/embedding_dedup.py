@@ -5,6 +5,7 @@ cell is split into *blocks* of bounded size. Each block gets a cover tree of its
 lie too far apart are never paired; for the others, tasks traverse the trees of two blocks together.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
@@ -27,9 +28,8 @@ from barlake.sources.blocks import BlockFolder, store_blocks
 
 BLOCK_VECTORS = 4096
 
-# Pivots only steer which vectors share a block, so neither number affects the result.
-_MAX_CELLS = 256
-_SAMPLE_PER_CELL = 16
+# Every task gets all pivots, so they hold at most so many numbers. They only steer which vectors share a block.
+_PIVOT_NUMBERS = 2**21
 
 
 class _Block(NamedTuple):
@@ -91,22 +91,7 @@ def _traverse(
     returns: str,
 ) -> DataFrame:
     """What ``visit`` yields for every two blocks that may hold a link, a block and itself included."""
-    spark, pivots = distinct.sparkSession, _pivots(distinct, block_vectors)
-    nearest = run_kernel(lambda vectors: _nearest_pivots(vectors, pivots), "cell int, distance double", F.col("vector"))
-    placed = distinct.select("id", "copies", "vector", nearest.alias("nearest"))
-    placed = stored_copy(placed.select("id", "copies", "vector", "nearest.*"))
-    sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        sizes[cell], radii[cell] = size, radius
-    first_blocks = bounds_of(-(-sizes // block_vectors))
-    folder = _store_trees(placed, first_blocks)
-    reachable = chord(pivots @ pivots.T) - radii[:, None] - radii <= chord(threshold) + 3 * CHORD_ERROR
-
-    def partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = owners_of(np.diff(first_blocks))
-        for block in (block for batch in batches for block in batch["id"].to_pylist()):
-            later = block + np.flatnonzero(reachable[cells[block], cells[block:]])
-            yield pa.record_batch({"left": np.full(len(later), block), "right": later})
+    folder, pairs = _blocks(distinct, threshold, block_vectors)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(maxsize=2)(partial(_read_block, folder))
@@ -115,24 +100,44 @@ def _traverse(
                 for length in left.keys() & right.keys():
                     yield from visit(left[length], right[length], threshold)
 
-    blocks = int(first_blocks[-1])
+    return pairs.sortWithinPartitions("left").mapInArrow(compare, returns)
+
+
+def _blocks(distinct: DataFrame, threshold: float, block_vectors: int) -> tuple[BlockFolder, DataFrame]:
+    """The stored trees of all blocks, and the pairs ``left <= right`` of those whose cells lie within reach."""
+    spark, pivots = distinct.sparkSession, _pivots(distinct, block_vectors)
+    nearest = run_kernel(partial(_nearest_pivots, pivots=pivots), "cell int, distance double", F.col("vector"))
+    placed = distinct.select("id", "copies", "vector", nearest.alias("nearest"))
+    placed = stored_copy(placed.select("id", "copies", "vector", "nearest.*"))
+    parts, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        parts[cell], radii[cell] = math.ceil(size / block_vectors), radius
+    layout = pa.table({"cell": np.arange(len(pivots)), "first": bounds_of(parts)[:-1], "parts": parts})
+    laid_out = placed.join(F.broadcast(spark.createDataFrame(layout)), "cell")
+    block = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))
+    folder = store_blocks(laid_out.select("id", "copies", "vector", block.alias("block")), "block", _build_trees)
+
+    def partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = owners_of(parts)
+        for left in (block for batch in batches for block in batch["id"].to_pylist()):
+            gaps = chord(pivots @ pivots[cells[left]]) - radii[cells[left]] - radii
+            later = left + np.flatnonzero(gaps[cells[left:]] <= chord(threshold) + 3 * CHORD_ERROR)
+            yield pa.record_batch({"left": np.full(len(later), left), "right": later})
+
+    blocks = int(parts.sum())
     tasks = max(1, min(task_count(spark), blocks * (blocks + 1) // 2))
     pairs = spark.range(blocks, numPartitions=max(1, min(tasks, blocks))).mapInArrow(partners, "left long, right long")
-    return pairs.repartition(tasks).sortWithinPartitions("left").mapInArrow(compare, returns)
+    return folder, pairs.repartition(tasks)
 
 
 def _pivots(distinct: DataFrame, block_vectors: int) -> np.ndarray:
-    """Well separated unit vectors, about one per block, picked farthest first from a sample of bounded size."""
-    wanted = min(-(-distinct.count() // block_vectors), _MAX_CELLS)
-    sample = distinct.orderBy(*DIGEST).limit(wanted * _SAMPLE_PER_CELL).select("vector").toArrow()
-    if not sample.num_rows:
+    """Unit vectors drawn at random, so that dense regions get more: one per block, and enough to occupy all tasks."""
+    count, length = distinct.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    if not count:
         return np.ones((1, 1))
-    points = _unit_vectors(sample["vector"].combine_chunks())
-    chosen, closeness = [0], points @ points[0]
-    while len(chosen) < wanted:
-        chosen.append(int(closeness.argmin()))
-        closeness = np.maximum(closeness, points @ points[chosen[-1]])
-    return points[chosen]
+    wanted = max(math.ceil(count / block_vectors), math.isqrt(2 * task_count(distinct.sparkSession)))
+    drawn = distinct.orderBy(*DIGEST).limit(min(wanted, math.ceil(_PIVOT_NUMBERS / length)))
+    return _unit_vectors(drawn.select("vector").toArrow()["vector"].combine_chunks())
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -148,15 +153,12 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
 def _nearest_pivots(vectors: pa.Array, pivots: np.ndarray) -> pa.Array:
     points = _unit_vectors(vectors)
     shared = min(points.shape[1], pivots.shape[1])
-    cosines = points[:, :shared] @ pivots[:, :shared].T
-    fields = [cosines.argmax(axis=1).astype(np.int32), chord(cosines.max(axis=1))]
-    return pa.StructArray.from_arrays(fields, ["cell", "distance"])
-
-
-def _store_trees(placed: DataFrame, first_blocks: np.ndarray) -> BlockFolder:
-    first, after = (F.get(F.lit(first_blocks.tolist()), F.col("cell") + step) for step in (0, 1))
-    blocks = placed.withColumn("block", first + F.pmod(F.xxhash64("id"), after - first))
-    return store_blocks(blocks, "block", _build_trees)
+    cells, closest = [], []
+    for part in np.array_split(points[:, :shared], math.ceil(len(points) * len(pivots) / _PIVOT_NUMBERS)):
+        cosines = part @ pivots[:, :shared].T
+        cells.append(cosines.argmax(axis=1).astype(np.int32))
+        closest.append(cosines.max(axis=1))
+    return pa.StructArray.from_arrays([np.concatenate(cells), chord(np.concatenate(closest))], ["cell", "distance"])
 
 
 def _build_trees(block: pa.Table) -> dict[str, np.ndarray]:

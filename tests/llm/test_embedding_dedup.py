@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from barlake.llm import embedding_dedup
 from barlake.llm.cover_tree import build_tree, chord, linked_nodes
 from barlake.llm.embedding_dedup import near_duplicates, similar_pairs
 from barlake.llm.queries import similar_embeddings
@@ -70,6 +71,16 @@ def test_many_blocks_equal_brute_force(spark, any_scale, dimensions):
     assert values(near_duplicates(vectors, block_vectors=32)) == expected
 
 
+def test_blocks_that_lie_far_apart_are_never_paired(spark, monkeypatch):
+    angles, made, blocks = np.linspace(0, 2 * np.pi, 2000, endpoint=False), [], embedding_dedup._blocks
+    monkeypatch.setattr(embedding_dedup, "_blocks", lambda *arguments: made.append(blocks(*arguments)) or made[0])
+    circle = frame(spark, enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()), VECTORS)
+    result = near_duplicates(circle, threshold=math.cos(2.5 * angles[1]), block_vectors=40)
+    assert set(values(result, "n_links", "component_id")) == {(4, 0)}
+    pairs = values(made[0][1])
+    assert len(pairs) < len({left for left, _ in pairs}) ** 2 / 10
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     points = clustered(5, 6, count=120)
     pairs, membership = similar_pairs(frame(spark, enumerate(points.tolist()), VECTORS), block_vectors=32)
