@@ -47,14 +47,14 @@ def miss_probability(similarity: float, prefix: int, trees: int) -> float:
 
 
 def build_forest(signed: DataFrame) -> DataFrame:
-    """Store the sorted tries of documents with an ``id`` and ``labels``: ``id``, ``tree``, ``label`` and ``reach``.
+    """Store the sorted tries of documents with an ``id`` and ``labels``, as entries of ``id``, ``tree`` and ``label``.
 
-    No other entry shares more than ``reach`` digits with an entry, so one sort serves every prefix length. The id is
-    part of the order, which spreads a crowded node over as many tasks as it needs.
+    No other entry shares more than ``reach`` digits with an entry, so one sort serves every prefix length, and about
+    ``twins`` others share them all. The id is part of the order, which spreads a crowded node over enough tasks.
     """
     entries = signed.select("id", F.posexplode("labels").alias("tree", "label"))
     ordered = entries.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label")
-    return stored_copy(ordered.mapInArrow(_with_reach, "id long, tree int, label long, reach byte"))
+    return stored_copy(ordered.mapInArrow(_with_neighbours, "id long, tree int, label long, reach byte, twins long"))
 
 
 def search_forest(forest: DataFrame, similarity: Similarity) -> DataFrame:
@@ -67,26 +67,31 @@ def search_forest(forest: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = [DIGITS]
     while prefixes[-1] > 1 and _links_covered(prefixes[-1], similarity) < _LINKS_AT_RECALL:
         prefixes.append(prefixes[-1] - 1)
-    entries = forest.where(F.col("reach") >= prefixes[-1]).withColumn("prefix", F.explode(F.lit(prefixes)))
-    cut_off = (DIGITS - F.col("prefix")) * _DIGIT_BITS
-    node = F.xxhash64("tree", "prefix", F.call_function("shiftright", F.col("label"), cut_off)).alias("node")
-    below = entries.where(F.col("reach") >= F.col("prefix")).select("id", "prefix", node)
-
-    leaves = below.where(F.col("prefix") == DIGITS)
-    shared_leaves = stored_copy(leaves.groupBy("node").count().where(F.col("count") > 1))
-    matched = join_lookup(leaves, shared_leaves, ["node"], "inner", spread_by="id")
-    matches = stored_copy(matched.groupBy("id").agg(F.sum(F.col("count") - 1).alias("matches")))
+    entries = forest.where(F.col("reach") >= prefixes[-1])
+    below = entries.withColumn("prefix", F.explode(F.sequence(F.lit(prefixes[-1]), "reach"))).select(
+        "id", "prefix", _node(F.col("prefix")).alias("node"), _node(F.lit(prefixes[-1])).alias("top")
+    )
+    matches = stored_copy(forest.where(F.col("twins") > 0).groupBy("id").agg(F.sum("twins").alias("matches")))
     climbed_to = F.col("prefix") == _sufficient_prefix(F.zeroifnull("matches"), prefixes, similarity)
-    nodes = (
+    searched = stored_copy(
         below.join(broadcast_if_small(matches), "id", "left")
-        .groupBy("node")
+        .groupBy("node", "top")
         .agg(F.count("*").alias("holders"), F.min("id").alias("first"), F.bool_or(climbed_to).alias("searched"))
         .where(F.col("searched") & (F.col("holders") > 1))
+        .select("holders", "node", "first", F.nullif("top", "node").alias("above"))
     )
-    found = join_lookup(below, stored_copy(nodes.drop("searched")), ["node"], "inner", spread_by="id")
+    # A node adds no candidate to those of a searched one above it.
+    tops = searched.where(F.col("above").isNull())
+    lower = join_lookup(searched.dropna(), tops.select(F.col("node").alias("above")), ["above"], "left_anti", "node")
+    found = join_lookup(below, stored_copy(tops.unionByName(lower).drop("above")), ["node"], "inner", spread_by="id")
     return found.groupBy("id").agg(F.collect_list(F.struct("holders", "node", "first")).alias("nodes"))
 
 
+def _node(prefix: Column) -> Column:
+    """The name of the trie node that an entry lies below at a prefix length."""
+    return F.xxhash64("tree", prefix, F.call_function("shiftright", F.col("label"), (DIGITS - prefix) * _DIGIT_BITS))
+
+
 def _links_covered(prefix: int, similarity: Similarity) -> float:
     """How many links at the threshold a document may have for this prefix to find them all at the target recall."""
     miss = miss_probability(similarity.threshold, prefix, similarity.trees)
@@ -100,9 +105,11 @@ def _sufficient_prefix(matches: Column, prefixes: list[int], similarity: Similar
     return F.coalesce(*sufficient, F.lit(prefixes[-1]))
 
 
-def _with_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         # The first and the last entry have a neighbour in another batch, which might be equal.
         shared = np.concatenate(([DIGITS], shared_digits(labels[1:] ^ labels[:-1]), [DIGITS]))
-        yield batch.append_column("reach", pa.array(np.maximum(shared[1:], shared[:-1]).astype(np.int8)))
+        leaves = np.cumsum(shared[:-1] < DIGITS)
+        batch = batch.append_column("reach", pa.array(np.maximum(shared[1:], shared[:-1]).astype(np.int8)))
+        yield batch.append_column("twins", pa.array(np.bincount(leaves)[leaves] - 1))

@@ -6,15 +6,17 @@ those are all rare in a document, it leaves the crowded nodes and looks for its
 nobody else has them, and it is done. What stays in a crowded node consists almost wholly of common shingles.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.arrays import bounds_of
-from barlake.llm.batches import list_array, run_kernel
+from barlake.llm.arrays import bounded_slices, bounds_of, ranges
+from barlake.llm.batches import SLICE_BYTES, SLICE_ROWS, list_array
 from barlake.llm.similarity import Similarity
 from barlake.llm.words import split_words
 from barlake.operators.skew import join_lookup
@@ -30,29 +32,37 @@ def thin_out(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = candidates.where(F.array_max("nodes.holders") > limit)
     if crowded.isEmpty():
         return placed
-    staying = F.filter("nodes", lambda node: (node["holders"] <= limit) | F.col("stays"))
-    nodes = F.concat(staying, F.coalesce("rare", F.array()))
-    thinned = placed.join(_rare_prefixes(crowded, similarity), "id", "left").select("id", "size", nodes.alias("nodes"))
+    # Counting repeated shingles in a size only lengthens the prefix. Those that nobody else has come first in it.
+    room = (F.col("size") - F.floor(similarity.threshold * F.col("size")) + 1 - F.zeroifnull("own")).cast("int")
+    rare = F.coalesce("rare", F.array())
+    staying = F.filter("nodes", lambda node: (node["holders"] <= limit) | (F.array_size(rare) < room))
+    nodes = F.concat(staying, F.slice(rare, 1, F.greatest(room, F.lit(0))))
+    thinned = placed.join(_rare_shingles(crowded, similarity), "id", "left").select("id", "size", nodes.alias("nodes"))
     return stored_copy(thinned.where(F.array_size("nodes") > 0))
 
 
-def _rare_prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document that shares any shingle: the shared ``rare`` ones of its prefix, and whether it ``stays``."""
-    kernel = partial(_shingle_sets, width=similarity.shingle_words)
-    sets = stored_copy(docs.select("id", run_kernel(kernel, "array<long>", F.col("text")).alias("shingles")))
-    # A partner shares at least so many shingles, and the prefix ends where one fewer is left.
-    needed = F.floor(similarity.threshold * F.array_size("shingles")).alias("needed")
-    held = sets.select("id", needed, "shingles").select("id", "needed", F.explode("shingles").alias("node"))
-    counted = held.groupBy("node").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
-    shared = join_lookup(held, stored_copy(counted.where(F.col("holders") > 1)), ["node"], "inner", spread_by="id")
-    is_rare = F.col("holders") <= similarity.crowded_above
-    rarest_first = F.sort_array(F.collect_list(F.when(is_rare, F.struct("holders", "node", "first"))))
-    in_prefix = F.greatest(F.count("*") - F.first("needed") + 1, F.lit(0)).cast("int")
-    return shared.groupBy("id").agg(
-        F.slice(rarest_first, 1, in_prefix).alias("rare"), (F.count_if(~is_rare) >= F.first("needed")).alias("stays")
+def _rare_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``id``, how many shingles are its ``own`` alone, and the ``rare`` ones that it shares, rarest first."""
+    tally = partial(_tally, similarity=similarity)
+    tallies = stored_copy(docs.select("id", "text").mapInArrow(tally, "node long, count long, ids array<long>"))
+    totals = tallies.groupBy("node").agg(F.sum("count").alias("holders"), F.min(F.array_min("ids")).alias("first"))
+    uncommon = stored_copy(totals.where(F.col("holders") <= similarity.crowded_above))
+    shared = join_lookup(tallies, uncommon.where(F.col("holders") > 1), ["node"], "inner", spread_by="ids")
+    rare = shared.select(F.explode("ids").alias("id"), F.struct("holders", "node", "first").alias("shingle"))
+    own = uncommon.where(F.col("holders") == 1).select(F.col("first").alias("id"))
+    per_document = rare.unionByName(own, allowMissingColumns=True).groupBy("id")
+    return per_document.agg(
+        F.count_if(F.col("shingle").isNull()).alias("own"), F.sort_array(F.collect_list("shingle")).alias("rare")
     )
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> pa.Array:
-    shingles, counts = split_words(texts).shingle_sets(width)
-    return list_array(shingles.view(np.int64), bounds_of(counts))
+def _tally(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Per slice of documents and shingle, how many hold it; and which, unless they are too many already."""
+    for batch in batches:
+        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES, SLICE_ROWS):
+            shingles, sizes = split_words(batch["text"][rows]).shingle_sets(similarity.shingle_words)
+            holders = np.repeat(batch["id"][rows].to_numpy(), sizes)[np.argsort(shingles)]
+            nodes, counts = np.unique(shingles, return_counts=True)
+            named = np.where(counts <= similarity.crowded_above, counts, 0)
+            ids = list_array(holders[ranges(bounds_of(counts)[:-1], named)], bounds_of(named))
+            yield pa.record_batch({"node": nodes.view(np.int64), "count": counts, "ids": ids})

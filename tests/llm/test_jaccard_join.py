@@ -6,7 +6,7 @@ import pytest
 
 from barlake.llm.cliques import find_cliques
 from barlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from barlake.llm.lsh_forest import DIGITS, labels_of, shared_digits
+from barlake.llm.lsh_forest import DIGITS, build_forest, labels_of, search_forest, shared_digits
 from barlake.llm.passages import thin_out
 from barlake.llm.queries import similar_documents
 from barlake.llm.similarity import Similarity
@@ -54,6 +54,18 @@ def test_prefixes_are_shortened_until_few_trees_find_every_link(spark):
     assert values(jaccard_join(corpus(spark, rows), Similarity(trees=8))) == by_brute_force(rows)
 
 
+def test_only_a_document_with_many_matches_shortens_its_prefixes(spark):
+    def labels(group, last_digit):
+        return [(tree + 1 << 50) + (group << 40) + last_digit for tree in range(32)]
+
+    # In each group one document differs from its fellows in the last digit of every label.
+    many = [(doc_id, labels(0, doc_id == 0)) for doc_id in range(20)]
+    few = [(doc_id, labels(1, doc_id == 100)) for doc_id in range(100, 103)]
+    found = search_forest(build_forest(frame(spark, many + few, "id long, labels array<long>")), Similarity())
+    holders = dict.fromkeys(range(20), [20] * 32) | dict.fromkeys([101, 102], [2] * 32)
+    assert dict(values(found, "id", "nodes.holders")) == holders
+
+
 def test_prefixes_match_as_often_as_the_similarity_predicts():
     texts = pa.array([numbered_words(0, words, f"p{pair}x") for pair in range(500) for words in (54, 44)])
     labels = labels_of(*split_words(texts).shingles(5), trees=32)
