@@ -86,7 +86,7 @@ def gold_database_publish(spark: SparkSession, snapshot: str) -> DataFrame:
     """
     url = spark.conf.get(WAREHOUSE_URL, "jdbc:derby:memory:barlake;create=true")
     warehouse = Warehouse(spark, url, "gold_metrics_of_snapshot")
-    warehouse.replace(gold_bars(spark, snapshot))
+    warehouse.replace(gold_bars(spark, snapshot), even_by_nothing=True)
     transform.publish(silver_bars(spark, snapshot), warehouse, _requested(spark, snapshot), LOADED_AT)
     return warehouse.read()
 

@@ -64,11 +64,12 @@ class Warehouse:
         """No path is ever left over: the database rolls back what a killed job had begun."""
         return []
 
-    def replace(self, rows: DataFrame, targets: Targets | None = None) -> int:
+    def replace(self, rows: DataFrame, targets: Targets | None = None, even_by_nothing: bool = False) -> int:
         """Swap all rows of the targets, or of the whole table, for ``rows``; return how many were inserted.
 
         Executors fill uniquely named staging tables, and one transaction then deletes, inserts and drops
-        them. No rows at all change nothing. Any error, such as a broken key, rolls back and is raised.
+        them. No rows at all change nothing, unless ``even_by_nothing``. Any error, such as a broken key, rolls back
+        and is raised.
         """
         self._create_if_missing()
         staged_rows, staged_targets = f"staged_rows_{unique_name()}", f"staged_targets_{unique_name()}"
@@ -83,7 +84,7 @@ class Warehouse:
                 self._write(content, name)
             with self._transaction() as statement:
                 inserted = 0
-                if _first_row(statement, f"SELECT 1 FROM {staged_rows} FETCH FIRST 1 ROWS ONLY"):
+                if even_by_nothing or _first_row(statement, f"SELECT 1 FROM {staged_rows} FETCH FIRST 1 ROWS ONLY"):
                     # Concurrent loads take turns; otherwise neither would delete the other's new rows.
                     statement.execute(f"LOCK TABLE {self.table} IN EXCLUSIVE MODE")
                     statement.executeLargeUpdate(delete)
