@@ -44,15 +44,16 @@ _BATCH_SERIES = 100
 def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> DataFrame:
     """Every bar with its ``activity`` over ``period`` bars, its ``turbulent_probability`` and its ``regime``.
 
-    A series that is too short or too even to show two regimes is all calm, with a null probability.
+    A series that is too short or too even to show two regimes is all calm, with a null probability. Frames with
+    a flat bar are labelled but not learned from, or a halt would make all ordinary trading look turbulent.
     """
 
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
         range_pct = F.try_divide(bar_range(), "close_price") * 100
         move = F.greatest(F.abs(price_change(window)), F.abs(range_pct), F.lit(0.0))
-        moves = rows.withColumn("log_move", F.log(move + _LEAST_MOVE))
-        activity, full_frame = F.avg("log_move").over(trailing(window, period)), F.lag("ts", period).over(window)
-        return moves.withColumns({"activity": activity, "full_frame": full_frame.isNotNull()})
+        moves, frame = rows.withColumns({"log_move": F.log(move + _LEAST_MOVE), "move": move}), trailing(window, period)
+        full_frame = F.count_if(F.col("move") > 0).over(frame) == period
+        return moves.withColumns({"activity": F.avg("log_move").over(frame), "full_frame": full_frame})
 
     def fit(histograms: pd.DataFrame) -> pd.DataFrame:
         histograms = histograms.sort_values([*SERIES, "bin"])
@@ -65,7 +66,7 @@ def label_regimes(bars: DataFrame, period: int = 10, min_bars: int = 30) -> Data
     activity = stored_copy(measured.select(*BAR_KEY, "activity", "log_move", "full_frame"))
     tested = activity.groupBy(*SERIES).agg(((F.count("*") >= min_bars) & _moves_persist(period)).alias("has_regimes"))
     series = materialize(tested.where("has_regimes"))
-    bins = activity.groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
+    bins = activity.where("full_frame").groupBy(*SERIES, F.floor(F.col("activity") / _BIN_WIDTH).alias("bin")).count()
     histograms = bins.join(series, SERIES, "left_semi")
     batch = F.pmod(F.xxhash64(*SERIES), F.lit(1 + series.count() // _BATCH_SERIES))
     batches = histograms.withColumn("batch", batch).repartition(task_count(bars.sparkSession), "batch")

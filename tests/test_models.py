@@ -148,12 +148,12 @@ def test_planted_regimes_are_recovered_on_each_series_own_scale(spark, any_scale
         assert set(labels.get_group(ticker)["regime"]) == {"calm"}
 
 
-def test_noise_of_constant_variance_is_calm_even_with_bad_prints(spark):
+def test_noise_of_constant_variance_is_calm_even_with_bad_prints_or_a_halt(spark):
     bars = []
     for seed, length in enumerate([40, 60, 100, 250, 500, 1000, 3000, 9000]):
         closes = walk(noise(length, seed))
         spiked = [close * (10 if place % 97 == 20 else 1) for place, close in enumerate(closes)]
-        bars += series(f"N{seed}", closes) + series(f"S{seed}", spiked)
+        bars += series(f"N{seed}", closes) + series(f"S{seed}", spiked) + series(f"H{seed}", [100] * 30 + closes)
     labels = label_regimes(frame(spark, bars)).toPandas()
     assert (labels["regime"] == "calm").groupby(labels["ticker"]).mean().min() >= 0.95
 
