@@ -28,7 +28,7 @@ from barlake.llm.words import split_words
 from barlake.operators.skew import broadcast_if_small
 from barlake.scratch import stored_copy
 
-_SIGNATURE = "high long, low long, size long, labels array<long>"
+_SIGNATURE = "high long, low long, size long, labels array<long>, checks array<long>"
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -45,7 +45,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     members = stored_copy(one_row_per_id(_signatures(docs, similarity)))
     distinct = stored_copy(representatives(members))
     forest = build_forest(distinct.where(F.col("size") > 0))
-    found = search_forest(forest, similarity).join(distinct.drop(*DIGEST, "labels"), "id")
+    found = search_forest(forest, similarity).join(distinct.drop(*DIGEST, "labels", "checks"), "id")
     findings = _links(_with_texts(stored_copy(found), docs), similarity)
     classes = classes_of(members, distinct, findings).withColumnRenamed("id", "doc_id")
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -72,9 +72,9 @@ def _sign(texts: pa.Array, similarity: Similarity) -> pa.Array:
     shingles, counts = split_words(texts).shingles(similarity.shingle_words)
     digests = b"".join(map(xxh3_128_digest, np.split(shingles, bounds_of(counts)[1:-1])))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    labels = labels_of(shingles, counts, similarity.trees)
-    per_text = list_array(labels.ravel(), np.arange(len(texts) + 1) * similarity.trees)
-    return pa.StructArray.from_arrays([high, low, counts, per_text], [*DIGEST, "size", "labels"])
+    bounds = np.arange(len(texts) + 1) * similarity.trees
+    per_text = (list_array(half.ravel(), bounds) for half in labels_of(shingles, counts, similarity.trees))
+    return pa.StructArray.from_arrays([high, low, counts, *per_text], [*DIGEST, "size", "labels", "checks"])
 
 
 def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:

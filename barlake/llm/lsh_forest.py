@@ -3,6 +3,9 @@
 In each tree a document has a *label*, whose digits are MinHash values of its shingles. Two documents agree in a
 digit with a probability equal to their Jaccard similarity. Sorted by label, a tree's entries are its prefix trie:
 a node is a stretch of entries with a common prefix, and shortening the prefix joins neighbouring stretches.
+
+Documents with a passage in common often differ in a single digit, which must then not agree by chance. So each digit
+has as many bits again in a second number, the *check*, which names nodes together with the label.
 """
 
 import math
@@ -27,13 +30,13 @@ _LINKS_AT_RECALL = 10_000
 
 
 def labels_of(shingles: np.ndarray, counts: np.ndarray, trees: int) -> np.ndarray:
-    """A label per text and tree, from the texts' hashed shingles. A text without shingles gets zeros."""
+    """The labels and then the checks, each per text and tree. A text without shingles gets zeros."""
     starts, values = bounds_of(counts)[:-1][counts > 0], shingles.astype(np.uint32) | np.uint32(1)
     minima, permuted = np.zeros((trees * DIGITS, len(counts)), np.uint64), np.empty_like(values)
     for least, multiplier in zip(minima, odd_multipliers(len(minima)).astype(np.uint32)):
         least[counts > 0] = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts)
-    digits = (scramble(minima) >> 64 - _DIGIT_BITS).astype(np.int64).T.reshape(-1, trees, DIGITS)
-    return (digits << np.arange(DIGITS) * _DIGIT_BITS).sum(axis=2)
+    wide = (scramble(minima) >> 64 - 2 * _DIGIT_BITS).astype(np.int64).T.reshape(-1, trees, DIGITS)
+    return (np.array(np.divmod(wide, 1 << _DIGIT_BITS)) << np.arange(DIGITS) * _DIGIT_BITS).sum(axis=3)
 
 
 def shared_digits(difference: np.ndarray) -> np.ndarray:
@@ -47,14 +50,16 @@ def miss_probability(similarity: float, prefix: int, trees: int) -> float:
 
 
 def build_forest(signed: DataFrame) -> DataFrame:
-    """Store the sorted tries of documents with an ``id`` and ``labels``, as entries of ``id``, ``tree`` and ``label``.
+    """Store the sorted tries of documents with an ``id``, ``labels`` and ``checks``, as one entry per ``tree``.
 
     No other entry shares more than ``reach`` digits with an entry, so one sort serves every prefix length, and about
     ``twins`` others share them all. The id is part of the order, which spreads a crowded node over enough tasks.
     """
-    entries = signed.select("id", F.posexplode("labels").alias("tree", "label"))
+    entries = signed.select("id", "checks", F.posexplode("labels").alias("tree", "label"))
+    entries = entries.withColumn("check", F.get("checks", "tree")).drop("checks")
     ordered = entries.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label")
-    return stored_copy(ordered.mapInArrow(_with_neighbours, "id long, tree int, label long, reach byte, twins long"))
+    columns = "id long, tree int, label long, check long, reach byte, twins long"
+    return stored_copy(ordered.mapInArrow(_with_neighbours, columns))
 
 
 def search_forest(forest: DataFrame, similarity: Similarity) -> DataFrame:
@@ -89,7 +94,9 @@ def search_forest(forest: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _node(prefix: Column) -> Column:
     """The name of the trie node that an entry lies below at a prefix length."""
-    return F.xxhash64("tree", prefix, F.call_function("shiftright", F.col("label"), (DIGITS - prefix) * _DIGIT_BITS))
+    cut_off = (DIGITS - prefix) * _DIGIT_BITS
+    digits = (F.call_function("shiftright", F.col(half), cut_off) for half in ("label", "check"))
+    return F.xxhash64("tree", prefix, *digits)
 
 
 def _links_covered(prefix: int, similarity: Similarity) -> float:

@@ -1,6 +1,5 @@
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -61,14 +60,17 @@ def test_only_a_document_with_many_matches_shortens_its_prefixes(spark):
     # In each group one document differs from its fellows in the last digit of every label.
     many = [(doc_id, labels(0, doc_id == 0)) for doc_id in range(20)]
     few = [(doc_id, labels(1, doc_id == 100)) for doc_id in range(100, 103)]
-    found = search_forest(build_forest(frame(spark, many + few, "id long, labels array<long>")), Similarity())
+    # One more has a group's labels only by chance, as its checks show.
+    signed = [(*row, [0] * 32) for row in many + few] + [(200, labels(1, 0), [1] * 32)]
+    forest = build_forest(frame(spark, signed, "id long, labels array<long>, checks array<long>"))
+    found = search_forest(forest, Similarity())
     holders = dict.fromkeys(range(20), [20] * 32) | dict.fromkeys([101, 102], [2] * 32)
     assert dict(values(found, "id", "nodes.holders")) == holders
 
 
 def test_prefixes_match_as_often_as_the_similarity_predicts():
     texts = pa.array([numbered_words(0, words, f"p{pair}x") for pair in range(500) for words in (54, 44)])
-    labels = labels_of(*split_words(texts).shingles(5), trees=32)
+    labels, _ = labels_of(*split_words(texts).shingles(5), trees=32)
     matched = shared_digits(labels[0::2] ^ labels[1::2])
     for prefix in range(1, DIGITS + 1):
         assert (matched >= prefix).mean() == pytest.approx(0.8**prefix, abs=0.015)
