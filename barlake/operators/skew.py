@@ -3,9 +3,9 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from barlake.schemas import INT, schema
 from barlake.settings import BROADCAST_BYTES, INLINE_TARGETS, MIN_PIECE_ROWS, core_count, setting, task_count
@@ -58,12 +58,9 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys | None:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether every executor can hold a copy."""
-    row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
+    """Measure a table, with all that its lists and records hold, and tell whether every executor can hold a copy."""
+    total = rows.agg(F.sum(_size_of(F.struct("*"), rows.schema))).first()[0]
+    return (total or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -102,3 +99,19 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = core_count(rows.sparkSession)
     is_narrow = 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
     return rows.repartition(cores) if is_narrow else rows
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row: its own slot, and whatever that points to."""
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum((_size_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            filled = F.aggregate(value, slot, lambda size, item: size + _size_of(item, kind.elementType))
+            return F.coalesce(filled, slot)
+        case MapType():
+            return _size_of(F.map_entries(value), ArrayType(schema(key=kind.keyType, value=kind.valueType)))
+    return slot

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barlake.operators.ordering import number_rows, number_within, running_total
 from barlake.operators.series import newest_bars, over_series, split_series
-from barlake.operators.skew import join_lookup
-from barlake.settings import MIN_PIECE_ROWS
+from barlake.operators.skew import fits_broadcast, join_lookup
+from barlake.settings import BROADCAST_BYTES, MIN_PIECE_ROWS
 from tests.support import AS_IF_HUGE, DAY, START, configured, frame, series, values
 
 
@@ -91,3 +91,21 @@ def test_a_salted_join_spreads_the_heavy_key(spark, many_slices):
     joined = join_lookup(many_slices, frame(spark, [(False,)], "team boolean"), ["team"], "inner", "id")
     per_task = Counter(values(joined.select(F.spark_partition_id().alias("task")), "task"))
     assert max(per_task.values()) < per_task.total() / 2
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('x', size)",
+        "binary(repeat('x', size))",
+        "sequence(1, size)",
+        "named_struct('a.b', array(null, repeat('x', size)))",
+        "map('key', repeat('x', size))",
+    ],
+)
+def test_a_table_is_measured_with_all_that_its_values_hold(spark, value):
+    def fits(size):
+        return fits_broadcast(frame(spark, [(size,), (None,)], "size int").select(F.expr(value).alias("a.value")))
+
+    with configured(spark, {BROADCAST_BYTES: 1000}):
+        assert fits(10) and not fits(1000)
