@@ -1,15 +1,21 @@
 """What the similarity joins share: exact copies are compared once, and links become classes."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.components import connected_components
+from barlake.operators.components import connected_components, smallest_connected
 from barlake.operators.skew import join_lookup
 from barlake.scratch import stored_copy
 
 # The two halves of a 128-bit hash that is equal for exact copies.
 DIGEST = ["high", "low"]
 
+FINDINGS = "id long, links long, root long"
+
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Of rows with an ``id`` and a digest, the one with the greatest digest per id. Those without an id go."""
@@ -43,3 +49,28 @@ def classes_of(members: DataFrame, distinct: DataFrame, findings: DataFrame) ->
     return join_lookup(members.select("id", *DIGEST), linked, DIGEST, "left", spread_by="id").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "id").alias("class_id")
     )
+
+
+def merge_findings(findings: Iterable[pa.RecordBatch], held_rows: int = 2**18) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's findings to a row per id, with the same sums and classes, holding about ``held_rows`` at most."""
+    held, rows = [], 0
+    for batch in filter(len, findings):
+        held.append(batch)
+        rows += len(batch)
+        if rows > held_rows:
+            held = [_merged(held)]
+            if len(held[0]) > held_rows // 2:
+                yield held.pop()
+            rows = sum(map(len, held))
+    if held:
+        yield _merged(held)
+
+
+def _merged(findings: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ids, links, roots = (column.to_numpy() for column in pa.Table.from_batches(findings).columns)
+    names, places = np.unique(np.concatenate([ids, roots]), return_inverse=True)
+    own, connected = np.split(places, 2)
+    totals = np.zeros(len(names), np.int64)
+    np.add.at(totals, own, links)
+    smallest = names[smallest_connected(len(names), own, connected)]
+    return pa.record_batch({"id": names, "links": totals, "root": smallest})

@@ -95,11 +95,15 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
             near = np.flatnonzero(closest - left.radius[nodes].max() - radii <= limit + CHORD_ERROR)
             if not len(near):
                 continue
-            cosines, slack = own @ centres[near].T, left.radius[nodes, None] + radii[near] + CHORD_ERROR
-            margin = limit - chord(cosines)
+            cosines, asked = own @ centres[near].T, pending[rows].take(near, axis=1)
+            accepted = asked & (cosines >= threshold - _COSINE_ERROR)
             leaves = (left.point_count[nodes, None] == 1) & (right.point_count[rights[near]] == 1)
-            accepted = pending[rows, near] & np.where(leaves, cosines >= threshold - _COSINE_ERROR, margin >= slack)
-            undecided[rows, near] = pending[rows, near] & ~leaves & (np.abs(margin) < slack)
+            if len(inner := np.flatnonzero(~leaves.all(axis=0))):
+                margin = limit - chord(cosines[:, inner])
+                slack = left.radius[nodes, None] + radii[near[inner]] + CHORD_ERROR
+                balls = asked[:, inner] & ~leaves[:, inner]
+                accepted[:, inner] = np.where(balls, margin >= slack, accepted[:, inner])
+                undecided[rows, near[inner]] = balls & (np.abs(margin) < slack)
             if accepted.any():
                 yield Linked(nodes, rights[near], accepted)
         is_leaf = left.point_count[lefts] == 1

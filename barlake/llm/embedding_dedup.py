@@ -3,11 +3,14 @@
 The top level of the tree is spread over the cluster: vectors join the *cell* of their nearest pivot, and a crowded
 cell is split into *blocks* of bounded size. Each block gets a cover tree of its own, stored once. Cells whose balls
 lie too far apart are never paired; for the others, tasks traverse the trees of two blocks together.
+
+A large group of near copies fills many blocks, and each of its vectors has links in all of them. So blocks with close
+pivots are paired in both orders and report only on the left one, whose findings a task merges into a row per vector.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.arrays import bounds_of, owners_of, ranges
 from barlake.llm.batches import run_kernel
-from barlake.llm.classes import DIGEST, classes_of, one_row_per_id, representatives
+from barlake.llm.classes import DIGEST, FINDINGS, classes_of, merge_findings, one_row_per_id, representatives
 from barlake.llm.cover_tree import CHORD_ERROR, CoverTree, build_tree, chord, linked_nodes
 from barlake.operators.components import smallest_connected
 from barlake.operators.skew import join_lookup
@@ -31,6 +34,15 @@ BLOCK_VECTORS = 4096
 # Every task gets all pivots, so they hold at most so many numbers. They only steer which vectors share a block.
 _PIVOT_NUMBERS = 2**21
 
+# Pivots are close within so many times the length of a link. Like the pivots, this steers the work and costs no link.
+_CLOSE_LINKS = 1.5
+
+# Pivots rounded to this grid have exact products, so all tasks agree on which are close.
+_PIVOT_GRID = 2**20
+
+# The pairs of a left block are cut into just enough strips for hashing to give every task about so many.
+_STRIPS_PER_TASK = 32
+
 
 class _Block(NamedTuple):
     """A block's vectors of one length, in the order of their tree."""
@@ -52,7 +64,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_vectors: i
     Rows without an id and other columns are left behind.
     """
     members, distinct = _collapse(vectors)
-    findings = _traverse(distinct, threshold, block_vectors, _tally, "id long, links long, root long")
+    folder, pairs = _blocks(distinct, threshold, block_vectors)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merge_findings(_tally(*pair, threshold) for pair in _read_pairs(folder, batches))
+
+    findings = pairs.mapInArrow(tally, FINDINGS)
     summed = stored_copy(findings.groupBy("id", "root").agg(F.sum("links").alias("links")))
     classes = classes_of(members, distinct, summed).toDF("vec_id", "n_links", "component_id")
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -70,8 +87,14 @@ def similar_pairs(
     members, distinct = _collapse(vectors)
     firsts = distinct.select(*DIGEST, F.col("id").alias("first_id"))
     membership = join_lookup(members.select("id", *DIGEST), firsts, DIGEST, "inner", spread_by="id")
-    pairs = _traverse(distinct, threshold, block_vectors, _pairs, "left_id long, right_id long")
-    return pairs, membership.select(F.col("id").alias("vec_id"), "first_id")
+    folder, pairs = _blocks(distinct, threshold, block_vectors)
+
+    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right, _ in _read_pairs(folder, batches):
+            yield from _pairs(left, right, threshold)
+
+    links = pairs.where(F.col("left") <= F.col("right")).mapInArrow(spell_out, "left_id long, right_id long")
+    return links, membership.select(F.col("id").alias("vec_id"), "first_id")
 
 
 def _collapse(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,28 +106,11 @@ def _collapse(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, stored_copy(representatives(members.where(F.col("vector").isNotNull())))
 
 
-def _traverse(
-    distinct: DataFrame,
-    threshold: float,
-    block_vectors: int,
-    visit: Callable[[_Block, _Block, float], Iterator[pa.RecordBatch]],
-    returns: str,
-) -> DataFrame:
-    """What ``visit`` yields for every two blocks that may hold a link, a block and itself included."""
-    folder, pairs = _blocks(distinct, threshold, block_vectors)
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(maxsize=2)(partial(_read_block, folder))
-        for batch in batches:
-            for left, right in zip(map(load, batch["left"].to_pylist()), map(load, batch["right"].to_pylist())):
-                for length in left.keys() & right.keys():
-                    yield from visit(left[length], right[length], threshold)
-
-    return pairs.sortWithinPartitions("left").mapInArrow(compare, returns)
-
-
 def _blocks(distinct: DataFrame, threshold: float, block_vectors: int) -> tuple[BlockFolder, DataFrame]:
-    """The stored trees of all blocks, and the pairs ``left <= right`` of those whose cells lie within reach."""
+    """The stored trees of all blocks, and the pairs of those whose cells lie within reach, dealt out to tasks.
+
+    A pair has ``left <= right`` unless it is ``mirrored`` and comes in both orders. A block is its own mirror.
+    """
     spark, pivots = distinct.sparkSession, _pivots(distinct, block_vectors)
     nearest = run_kernel(partial(_nearest_pivots, pivots=pivots), "cell int, distance double", F.col("vector"))
     placed = distinct.select("id", "copies", "vector", nearest.alias("nearest"))
@@ -118,16 +124,21 @@ def _blocks(distinct: DataFrame, threshold: float, block_vectors: int) -> tuple[
     folder = store_blocks(laid_out.select("id", "copies", "vector", block.alias("block")), "block", _build_trees)
 
     def partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = owners_of(parts)
+        cells, rounded = owners_of(parts), np.rint(pivots * _PIVOT_GRID) / _PIVOT_GRID
         for left in (block for batch in batches for block in batch["id"].to_pylist()):
             gaps = chord(pivots @ pivots[cells[left]]) - radii[cells[left]] - radii
-            later = left + np.flatnonzero(gaps[cells[left:]] <= chord(threshold) + 3 * CHORD_ERROR)
-            yield pa.record_batch({"left": np.full(len(later), left), "right": later})
+            in_reach = gaps[cells] <= chord(threshold) + 3 * CHORD_ERROR
+            mirrored = chord(rounded @ rounded[cells[left]])[cells] <= _CLOSE_LINKS * chord(threshold)
+            mirrored[left] = True
+            rights = np.flatnonzero(in_reach & (mirrored | (np.arange(len(cells)) > left)))
+            yield pa.record_batch({"left": np.full(len(rights), left), "right": rights, "mirrored": mirrored[rights]})
 
     blocks = int(parts.sum())
     tasks = max(1, min(task_count(spark), blocks * (blocks + 1) // 2))
-    pairs = spark.range(blocks, numPartitions=max(1, min(tasks, blocks))).mapInArrow(partners, "left long, right long")
-    return folder, pairs.repartition(tasks)
+    lefts = spark.range(blocks, numPartitions=max(1, min(tasks, blocks)))
+    pairs = lefts.mapInArrow(partners, "left long, right long, mirrored boolean")
+    strip = F.col("right") % math.ceil(_STRIPS_PER_TASK * tasks / max(blocks, 1))
+    return folder, pairs.repartition(tasks, "left", strip).sortWithinPartitions("left")
 
 
 def _pivots(distinct: DataFrame, block_vectors: int) -> np.ndarray:
@@ -180,29 +191,46 @@ def _read_block(folder: BlockFolder, block: int) -> dict[str, _Block]:
     return {length: _Block(own.pop("ids"), own.pop("copies"), CoverTree(**own)) for length, own in by_length.items()}
 
 
-def _tally(left: _Block, right: _Block, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Count and connect the links between two blocks by whole nodes, without listing pairs of points."""
+def _read_pairs(folder: BlockFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Block, _Block, bool]]:
+    """The two blocks of each pair, once per vector length that both have, and whether the pair is mirrored."""
+    load = lru_cache(maxsize=2)(partial(_read_block, folder))
+    for pair in (pair for batch in batches for pair in batch.to_pylist()):
+        left, right = load(pair["left"]), load(pair["right"])
+        for length in left.keys() & right.keys():
+            yield left[length], right[length], pair["mirrored"]
+
+
+def _tally(left: _Block, right: _Block, mirrored: bool, threshold: float) -> pa.RecordBatch:
+    """Count and connect the links between two blocks by whole nodes. A mirrored pair reports on its left block only."""
     sides = (left, right)
     weights = [_node_sums(side.tree, side.copies) for side in sides]
     links = [np.zeros_like(weight) for weight in weights]
     ids, places = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
     places, roots = np.split(places, [len(left.ids)]), np.arange(len(ids))
     for lefts, rights, mask in linked_nodes(left.tree, right.tree, threshold):
-        rows, columns = np.nonzero(mask)
-        np.add.at(links[0], lefts[rows], weights[1][rights[columns]])
-        np.add.at(links[1], rights[columns], weights[0][lefts[rows]])
+        links[0][lefts] += np.einsum("ij,j", mask, weights[1][rights])
+        links[1][rights] += np.einsum("ij,i", mask, weights[0][lefts])
         one, other = places[0][left.tree.first_point[lefts]], places[1][right.tree.first_point[rights]]
-        roots = smallest_connected(len(ids), roots[one][rows], roots[other][columns])[roots]
-    totals = np.zeros(len(ids), np.int64)
-    for side, node_links, own in zip(sides[: 1 if left is right else 2], links, places):
+        roots = _connect(roots, one, other, mask)
+    totals = np.zeros((2, len(ids)), np.int64)
+    for side, node_links, own, total in zip(sides, links, places, totals):
         nodes = np.flatnonzero(node_links)
         firsts, counts = side.tree.first_point[nodes], side.tree.point_count[nodes]
         points = own[ranges(firsts, counts)]
-        np.add.at(totals, points, np.repeat(node_links[nodes], counts))
+        np.add.at(total, points, np.repeat(node_links[nodes], counts))
         roots = smallest_connected(len(ids), roots[points], roots[own[np.repeat(firsts, counts)]])[roots]
+    reported = totals[0] if mirrored else totals.sum(axis=0)
     if left is right:
-        totals[places[0]] -= left.copies
-    yield pa.record_batch({"id": ids, "links": totals, "root": ids[roots]}).filter(totals > 0)
+        reported[places[0]] -= left.copies
+    return pa.record_batch({"id": ids, "links": reported, "root": ids[roots]}).filter(reported > 0)
+
+
+def _connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Join ``one[i]`` and ``other[j]`` where the mask is set. In a dense one, each row's first link does nearly all."""
+    rows = np.flatnonzero(mask.any(axis=1))
+    roots = smallest_connected(len(roots), roots[one[rows]], roots[other[mask.argmax(axis=1)[rows]]])[roots]
+    rows, columns = np.divmod(np.flatnonzero(mask & (roots[one, None] != roots[other])), len(other))
+    return smallest_connected(len(roots), roots[one][rows], roots[other][columns])[roots]
 
 
 def _node_sums(tree: CoverTree, values: np.ndarray) -> np.ndarray:

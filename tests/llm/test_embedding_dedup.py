@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barlake.llm import embedding_dedup
+from barlake.llm.classes import classes_of, merge_findings
 from barlake.llm.cover_tree import build_tree, chord, linked_nodes
 from barlake.llm.embedding_dedup import near_duplicates, similar_pairs
 from barlake.llm.queries import similar_embeddings
@@ -77,10 +79,33 @@ def test_blocks_that_lie_far_apart_are_never_paired(spark, monkeypatch):
     circle = frame(spark, enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()), VECTORS)
     result = near_duplicates(circle, threshold=math.cos(2.5 * angles[1]), block_vectors=40)
     assert set(values(result, "n_links", "component_id")) == {(4, 0)}
-    pairs = values(made[0][1])
+    pairs = values(made[0][1], "left", "right")
     assert len(pairs) < len({left for left, _ in pairs}) ** 2 / 10
 
 
+def test_a_large_group_of_near_copies_leaves_few_findings_per_vector(spark, monkeypatch):
+    def counting(members, distinct, findings):
+        sizes.append(findings.count())
+        return classes_of(members, distinct, findings)
+
+    points, sizes = unit(1 + 0.15 * np.random.default_rng(6).normal(size=(1000, 64))), []
+    monkeypatch.setattr(embedding_dedup, "classes_of", counting)
+    result = near_duplicates(frame(spark, enumerate(points.tolist()), VECTORS), block_vectors=20)
+    assert values(result, "n_links", "component_id") == [(999, 0)] * 1000
+    assert sizes[0] < 5 * len(points)
+
+
+@pytest.mark.parametrize("held_rows", [1, 50, 10_000])
+def test_merged_findings_keep_their_sums_and_classes(held_rows):
+    def summary(batches):
+        ids, links, roots = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        return np.bincount(ids, links, 400).tolist(), smallest_connected(400, ids, roots).tolist()
+
+    generator = np.random.default_rng(7)
+    findings = [pa.record_batch([*generator.integers(0, 400, (3, n))], ["id", "links", "root"]) for n in range(20)]
+    assert summary(merge_findings(findings, held_rows)) == summary(findings)
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     points = clustered(5, 6, count=120)
     pairs, membership = similar_pairs(frame(spark, enumerate(points.tolist()), VECTORS), block_vectors=32)
