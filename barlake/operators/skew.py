@@ -59,7 +59,8 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> HeavyKeys | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, with all that its lists and records hold, and tell whether every executor can hold a copy."""
-    total = rows.agg(F.sum(_size_of(F.struct("*"), rows.schema))).first()[0]
+    fields = rows.toDF(*(f"field{place}" for place in range(len(rows.columns))))
+    total = fields.agg(F.sum(_size_of(F.struct("*"), fields.schema))).first()[0]
     return (total or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
