@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns of ``documents``, with ``n_chars`` following any change of the text.
+return the columns of ``documents``, with ``n_chars`` following any change of the text. Stages decide by ``doc_id`` and
+the whole ``text``, however long; other columns pass through, whatever their names and nulls. No rows give no rows.
 
 As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
@@ -21,34 +22,48 @@ from barlake.llm.quality import drop_low_quality, train_quality_model
 from barlake.llm.queries import WORD_VOCABULARY, corpus_table, documents
 from barlake.llm.secret_scan import redact_secrets
 from barlake.operators.skew import spread
-from barlake.scratch import parquet_writer, scratch_scope, stored_copy
+from barlake.scratch import new_folder, parquet_writer, scratch_scope
 from barlake.session import build_session
 from barlake.sources.folders import Folders, literal_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the corpus's labelled documents, rejects. Without labels, all stay."""
+    """Drop what a classifier, trained on the corpus's labelled documents, rejects.
+
+    Every row is judged on its own, repeated or without an id, and a null text as an empty one. A score of exactly 0.5
+    passes, so without labels all stay.
+    """
     model = train_quality_model(documents(spark, sf_dir), corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document holds. A document that loses all its lines stays, with an empty text."""
+    """Drop the lines that a document with a smaller id holds. One that loses all its lines stays, with an empty text.
+
+    Null texts and rows without an id stay as they are, and rows that share an id take no lines from each other.
+    """
     return _recounted(dedup_lines(docs, counts=False))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Emptied copies are one such group."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts, emptied copies among them, are one such group. Rows that share an id stay or go
+    together, and rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All documents stay."""
+    """Replace every secret by a mask, and overlapping ones by one. All rows stay, and a null text stays null."""
     return _recounted(redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
+    """Place every piece of every row, repeated or without an id, in a sequence of 2,048 tokens.
+
+    A null or empty text is a lone end token, and pieces of equal length are placed in the order of their ids.
+    """
     return pack_documents(docs, Codec(tokenizer_file(WORD_VOCABULARY)))
 
 
@@ -62,10 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each reads its predecessor's result from the shared folder."""
+    """Apply all stages to the corpus's documents. Each reads its predecessor's result from the shared folder.
+
+    A stage's working tables are removed as soon as its result is written, so those of the stages never add up.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_copy(stage(spark, spread(docs), sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            parquet_writer(stage(spark, spread(docs), sf_dir)).save(folder)
+        docs = spark.read.parquet(literal_path(folder))
     return docs
 
 
