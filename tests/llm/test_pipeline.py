@@ -1,9 +1,13 @@
 """The credential and the corrupted texts here are made up for the tests."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, with_clashing_columns
+from barlake.scratch import CHECKPOINT_DIR
+from tests.llm.support import odd_rows, prose, with_clashing_columns
 from tests.support import frame, values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,5 +71,26 @@ def test_a_stopped_build_resumes_and_packs_no_copy(spark, tmp_path, monkeypatch,
     assert sequence.ids == [*longer, 0, *shorter, 0, 0]
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, vocabularies):
+def test_odd_rows_pass_through_every_stage(spark, tmp_path, library_tokenizer):
+    rows = odd_rows()
+    without_blank_copies = [row for row in rows if row[0] not in (2, 3)]
+    folder = write_corpus(spark, tmp_path, {}, [(None, 1), (4, None)])
+    docs = original = with_clashing_columns(frame(spark, [(*row, None, None, None) for row in rows], DOCUMENTS))
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, [rows, rows, without_blank_copies, without_blank_copies]):
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+        assert docs.dtypes == original.dtypes
+        assert Counter(values(docs, "doc_id", "text")) == Counter(kept)
+    tokens = Counter()
+    for doc_id, text in without_blank_copies:
+        tokens[doc_id] += len(library_tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    assert dict(values(corpus_pipeline.pack_sequences(spark, docs, folder).groupBy("doc_id").sum("length"))) == tokens
+
+
+def test_an_empty_corpus_gives_no_sequences_and_leaves_no_working_tables(spark, tmp_path, vocabularies):
+    def stored():
+        return {path.name for path in Path(spark.conf.get(CHECKPOINT_DIR)).glob("*/sc*/*")}
+
+    before = stored()
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).collect() == []
+    assert {name.rpartition("-")[0] for name in stored() - before} == {name for name, _ in corpus_pipeline.STAGES}
