@@ -14,6 +14,7 @@ from barlake.scratch import stored_copy
 # The two halves of a 128-bit hash that is equal for exact copies.
 DIGEST = ["high", "low"]
 
+# What comparing two blocks tells about a representative; see :func:`classes_of`.
 FINDINGS = "id long, links long, root long"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrays import owners_of, ranges
+from barlake.llm.classes import FINDINGS
 from barlake.llm.similarity import Similarity
 from barlake.llm.words import split_words
 from barlake.operators.components import smallest_connected
@@ -82,7 +83,7 @@ def verify(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     shuffled = texts.join(broadcast_if_small(meetings.dropna()), "id")
     dealt = shuffled.unionByName(meetings.where(F.col("id").isNull()), allowMissingColumns=True)
     tiles = dealt.repartition(task_count(crowds.sparkSession), "near", "far").groupBy("near", "far")
-    return tiles.applyInArrow(compare, "id long, links long, root long")
+    return tiles.applyInArrow(compare, FINDINGS)
 
 
 def similarities(left: Block, right: Block) -> np.ndarray:
