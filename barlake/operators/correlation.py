@@ -142,14 +142,19 @@ def _reduce_tiles(
     folder = store_blocks(hashed, "block", _pack)
     blocks = folder.names()
 
+    def reduced(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> list[pa.RecordBatch]:
+        """Only the few rows outlive the call, so a task holds one tile however many it works through."""
+        tile = _correlate(*_on_one_axis(left, right), min_shared)
+        return [batch for view in tile.both_ways() for batch in reduce(view).to_batches()]
+
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that packed blocks before would keep that memory, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         read = lru_cache(maxsize=2)(folder.read)
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             row = (math.isqrt(8 * number + 1) - 1) // 2
             column = number - row * (row + 1) // 2
-            tile = _correlate(*_on_one_axis(read(blocks[row]), read(blocks[column])), min_shared)
-            for view in tile.both_ways():
-                yield from reduce(view).to_batches()
+            yield from reduced(read(blocks[row]), read(blocks[column]))
 
     tiles = len(blocks) * (len(blocks) + 1) // 2
     return spark.range(tiles, numPartitions=max(1, min(tiles, task_count(spark)))).mapInArrow(process, columns)
@@ -183,11 +188,7 @@ def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _T
     """Pearson's correlation of every pair over its shared times, from sums that masks restrict to those."""
     sums = np.zeros((6, len(left.tickers), len(right.tickers)))
     for stop in range(moments, 0, -_SLAB_MOMENTS):
-        start = max(stop - _SLAB_MOMENTS, 0)
-        (rows, x, has_x), (columns, y, has_y) = _slab(left, start, stop), _slab(right, start, stop)
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        for total, (a, b) in zip(sums, factors):
-            total[np.ix_(rows, columns)] += a @ b.T
+        _add_slab(sums, left, right, max(stop - _SLAB_MOMENTS, 0), stop)
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
@@ -204,6 +205,16 @@ def _correlate(left: _Block, right: _Block, moments: int, min_shared: int) -> _T
     return _Tile(left.tickers, right.tickers, correlation, shared)
 
 
+def _add_slab(sums: np.ndarray, left: _Block, right: _Block, start: int, stop: int) -> None:
+    """Add a range of times to the six sums of every pair. Its dense matrices are gone before the next are made."""
+    (rows, x, has_x), (columns, y, has_y) = _slab(left, start, stop), _slab(right, start, stop)
+    (shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy), pairs = sums, np.ix_(rows, columns)
+    for total, a, b in [(shared, has_x, has_y), (sum_x, x, has_y), (sum_y, has_x, y), (sum_xy, x, y)]:
+        total[pairs] += a @ b.T
+    sum_xx[pairs] += np.square(x, out=x) @ has_y.T
+    sum_yy[pairs] += has_x @ np.square(y, out=y).T
+
+
 def _slab(block: _Block, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tickers that traded in a range of times, their returns as a dense matrix, and the mask of those."""
     inside = (block.moment >= start) & (block.moment < stop)

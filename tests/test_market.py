@@ -2,6 +2,7 @@
 
 import math
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,22 @@ def test_a_chain_of_overlapping_histories_is_one_group(spark, tmp_path):
     assert_matches_sql(comovement_groups, spark, snapshot, COMOVEMENT_GROUPS_SQL)
 
 
+def test_a_task_lets_go_of_each_tile_before_it_computes_the_next(spark, monkeypatch):
+    correlate, earlier = correlation._correlate, []
+
+    def one_at_a_time(*arguments):
+        if any(matrix() is not None for matrix in earlier):
+            raise MemoryError("an earlier tile is still held")
+        tile = correlate(*arguments)
+        earlier.append(weakref.ref(tile.correlation))
+        return tile
+
+    monkeypatch.setattr(correlation, "_correlate", one_at_a_time)
+    monkeypatch.setattr(correlation, "_BLOCK_TICKERS", 2)
+    bars = frame(spark, [bar for number in range(12) for bar in series(f"T{number:02d}", walk(noise(40, seed=1)))])
+    assert values(correlation.comovement_groups(bars), "group_name", "link_count") == [("T00", 11)] * 12
+
+
 def test_components_are_found_when_no_batch_sees_much_of_them(spark):
     nodes = random.Random(8).sample(range(1000), 200)
     chain, star, loop = nodes[:120], nodes[120:199], nodes[199]
