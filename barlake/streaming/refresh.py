@@ -2,6 +2,9 @@
 
 Here a ticker is stored in *periods*: its daily bars, and each year of its minute bars. A new file rewrites only the
 periods that it has bars for, and in Gold also those that the indicators of these bars reach into.
+
+Every period is a folder, which costs more than thousands of bars do. So a *backlog*, a batch that touches many
+periods, leaves its short tickers in one folder each.
 """
 
 import math
@@ -19,10 +22,12 @@ from barlake.operators.targets import Targets
 from barlake.plans.transform import gold_rows, set_aside
 from barlake.schemas import LONG, MINUTE, TEXT, schema
 from barlake.scratch import materialize, parquet_writer, scratch_scope, stored_copy
+from barlake.settings import INLINE_TARGETS, MIN_PIECE_ROWS, setting
 from barlake.sources.bronze import Bronze
 from barlake.sources.deltas import FoldedTable
 from barlake.sources.folders import Folders, literal_path
 from barlake.sources.lake import Lake
+from barlake.sources.tables import WHOLE_HISTORY
 from barlake.streaming.runner import StreamRun
 
 FILES_PER_BATCH = 100_000
@@ -52,8 +57,11 @@ def keep_lake_current(
             if not first_met.is_empty:
                 met.append(first_met.table.withColumn("batch_id", F.lit(batch_id)), batch_id)
             stored = lake.silver.read_periods(touched.join(met_before, "ticker", "left_semi"))
-            if lake.silver.replace_partitions(deduplicate(stored.unionByName(bars)), first_met, period=_period()):
-                _republish(lake, touched, first_met, loaded_at)
+            merged = stored_copy(deduplicate(stored.unionByName(bars)))
+            whole = stored_copy(_kept_whole(lake, merged, touched, first_met))
+            if lake.silver.replace_partitions(_with_period(merged, whole), first_met, period=F.col("period")):
+                outdated = _outdated_rows(lake, merged, touched, whole, loaded_at)
+                lake.gold.replace_partitions(outdated, first_met, clustered=True, period=F.col("period"))
 
     return run.start(arriving_files(lake.bronze, f"{run.checkpoint}/arrivals", files_per_batch), handle)
 
@@ -80,11 +88,28 @@ def _period() -> Column:
     return F.when(interval == MINUTE, F.concat_ws("-", interval, F.year("ts"))).otherwise(interval)
 
 
-def _republish(lake: Lake, touched: DataFrame, first_met: Targets, loaded_at: datetime | None) -> None:
-    periods = stored_copy(_periods_to_read(lake, touched))
-    rows = gold_rows(lake.silver.read_periods(periods), loaded_at).withColumn("period", _period())
-    outdated = join_lookup(rows, periods.where("outdated").select(*_PERIOD_KEY), _PERIOD_KEY, "left_semi", "ts")
-    lake.gold.replace_partitions(outdated, first_met, clustered=True, period=_period())
+def _kept_whole(lake: Lake, merged: DataFrame, touched: DataFrame, first_met: Targets) -> DataFrame:
+    """The short tickers of a backlog that are not cut yet. ``merged`` holds all their bars."""
+    is_backlog = touched.count() > setting(lake.spark, INLINE_TARGETS)
+    is_short = F.col("count") <= setting(lake.spark, MIN_PIECE_ROWS)
+    cut = lake.silver.periods().where(F.col("period") != WHOLE_HISTORY).join(first_met.table, "ticker", "left_anti")
+    short = merged.groupBy("ticker").count().where(is_short & F.lit(is_backlog))
+    return short.join(cut, "ticker", "left_anti").select("ticker", F.lit(WHOLE_HISTORY).alias("period"))
+
+
+def _with_period(bars: DataFrame, whole: DataFrame) -> DataFrame:
+    return join_lookup(bars, whole, ["ticker"], "left", "ts").withColumn("period", F.coalesce("period", _period()))
+
+
+def _outdated_rows(
+    lake: Lake, merged: DataFrame, touched: DataFrame, whole: DataFrame, loaded_at: datetime | None
+) -> DataFrame:
+    """Gold's new rows with their ``period``. Tickers kept whole are not read back from their many small files."""
+    periods = stored_copy(_periods_to_read(lake, touched.join(whole, "ticker", "left_anti")))
+    of_whole = join_lookup(merged, whole.select("ticker"), ["ticker"], "left_semi", "ts")
+    rows = _with_period(gold_rows(lake.silver.read_periods(periods).unionByName(of_whole), loaded_at), whole)
+    outdated = periods.where("outdated").select(*_PERIOD_KEY).unionByName(whole)
+    return join_lookup(rows, outdated, _PERIOD_KEY, "left_semi", "ts")
 
 
 def _periods_to_read(lake: Lake, touched: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from barlake.operators.indicators import with_indicators
 from barlake.plans.transform import refresh_gold, transform
 from barlake.queries import streams
 from barlake.queries.snapshot import TABLES, table_stream
+from barlake.settings import INLINE_TARGETS, MIN_PIECE_ROWS
 from barlake.streaming import bars, feed, records
 from barlake.streaming.refresh import keep_lake_current
 from barlake.streaming.runner import StreamRun, replay
@@ -21,6 +22,7 @@ from tests.support import (
     START,
     arrow_table,
     assert_rows,
+    configured,
     frame,
     noise,
     raw_file,
@@ -110,6 +112,27 @@ def test_a_late_file_rewrites_only_the_periods_that_its_indicators_reach(spark,
     assert lake.gold.read().count() == 93
 
 
+def test_a_backlog_cuts_only_long_tickers_into_periods(spark, lake, tmp_path):
+    def deliver(*chunks):
+        files = {
+            f"{ticker}/1m/{year}/01.json": raw_file(*walk(noise(bars - 1, year)), start=datetime(year, 1, 1))
+            for ticker, year, bars in chunks
+        }
+        write_tree(lake.bronze.root, files)
+        with configured(spark, {INLINE_TARGETS: 2, MIN_PIECE_ROWS: 10}):
+            crash_and_resume(lambda run: keep_lake_current(lake, run), tmp_path / "checkpoint")
+        assert_rows(lake.gold.read().drop("created_at").collect(), with_indicators(lake.silver.read()).collect())
+        silver, gold = (values(table.periods(), "ticker", "period") for table in (lake.silver, lake.gold))
+        assert silver == gold
+        return [" ".join(folder) for folder in gold]
+
+    first = deliver(("AAA", 2021, 2), ("AAA", 2022, 3), ("BBB", 2022, 8), ("CCC", 2022, 11))
+    assert first == ["AAA all", "BBB all", "CCC 1m-2022"]
+    late = deliver(("AAA", 2020, 3), ("BBB", 2020, 3), ("CCC", 2020, 3))
+    assert late == ["AAA all", "BBB 1m-2020", "BBB 1m-2022", "CCC 1m-2020", "CCC 1m-2022"]
+    assert lake.gold.read().count() == 33
+
+
 def test_the_stream_sees_empty_files_and_any_name(lake, tmp_path):
     write_tree(lake.bronze.root, {"aaa/1d/2023.json": "", "_old/AAA/1d/_2023.json": raw_file(5)})
     keep_lake_current(lake, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
