@@ -2,6 +2,7 @@
 
 import logging
 import math
+import time
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -21,12 +22,15 @@ from barlake.sources.folders import Folders, literal_path
 
 log = logging.getLogger(__name__)
 
-# A download lands in this many waves, or in more if the feed takes fewer chunks at once.
+# A download lands in this many waves, or in more if the feed is slow.
 WAVES = 10
 
 # A smaller wave would leave some of a feed's usual connections idle.
 _LEAST_WAVE = 12
 
+# Every wave costs some Spark jobs and a pass over the plan, so a quick feed is asked for this much work at once.
+WAVE_SECONDS = 60
+
 OUTCOMES = schema(file_path=TEXT, ticker=TEXT, outcome=TEXT, row_count=LONG, failed=FLAG, done_no=LONG)
 
 
@@ -48,16 +52,22 @@ class Download:
     def run(self, on_progress: Callable[[int, int], None] = lambda done, total: None) -> None:
         """Fetch and land all chunks. After each wave ``on_progress`` is told, and may stop the rest by raising."""
         at_once = self._feed.chunks_at_once
-        wave = min(max(math.ceil(self._total / WAVES), _LEAST_WAVE), at_once or self._total)
+        largest = max(math.ceil(self._total / WAVES), _LEAST_WAVE)
+        wave = min(largest, at_once or largest)
         while self._done < self._total:
             asked_through = min(self._done + wave, self._total) if at_once else self._total
+            asked, began = self._chunks.where(F.col("done_no").between(self._done + 1, asked_through)), time.monotonic()
             with scratch_scope(self._bronze.spark):
-                files = self._fetch(self._chunks.where(F.col("done_no").between(self._done + 1, asked_through)))
+                files = self._fetch(asked)
                 while self._done < asked_through:
                     landed_through = min(self._done + wave, asked_through)
                     self._bronze.store(files.where(F.col("done_no").between(self._done + 1, landed_through)))
                     self._done = landed_through
                     on_progress(self._done, self._total)
+            if at_once and at_once < largest:
+                # Stored chunks take no time, and so say nothing about the feed.
+                per_second = asked.where(~F.col("stored")).count() / (time.monotonic() - began)
+                wave = min(largest, max(at_once, int(per_second * WAVE_SECONDS)))
 
     def outcomes(self) -> DataFrame:
         """One row per chunk that is finished; ``done_no`` counts them in that order."""

@@ -25,13 +25,20 @@ from barlake.scratch import materialize
 # The status and body of one answer. The status is None if no answer came.
 Answer = tuple[int | None, str | None]
 
+# A task hands its attempts to Spark when it has this many, or this much of their text.
+_BATCH_ATTEMPTS = 1_000
+_BATCH_CHARACTERS = 1024 * 1024
+
 
 class Feed(Protocol):
     """Anything that can be asked for chunks."""
 
     @property
     def chunks_at_once(self) -> int | None:
-        """For how many chunks to ask before landing them; ``None`` if asking again after a stop costs nothing."""
+        """For how many chunks to ask before landing them; ``None`` if asking again after a stop costs nothing.
+
+        A feed that has shown that it answers more within a minute is asked for that many.
+        """
 
     def attempts(self, chunks: DataFrame) -> DataFrame:
         """The attempts at the given materialized chunks. Reading the result again must not fetch again."""
@@ -109,10 +116,16 @@ class LiveFeed:
 
     def _download_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = to_arrow_schema(FEED_ATTEMPTS)
-        for batch in batches:
-            for chunk in batch.to_pylist():
-                for attempt in self.download(chunk):
-                    yield pa.RecordBatch.from_pylist([attempt], columns)
+        held, size = [], 0
+        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+            for attempt in self.download(chunk):
+                held.append(attempt)
+                size += len(attempt["body"] or "")
+                if len(held) >= _BATCH_ATTEMPTS or size >= _BATCH_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(held, columns)
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, columns)
 
 
 def _page_length(body: str | None) -> int:

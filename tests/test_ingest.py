@@ -3,16 +3,19 @@
 import json
 from contextlib import nullcontext
 from datetime import date, datetime
+from itertools import count
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from barlake.operators.chunks import frozen_chunks, plan_chunks
 from barlake.operators.pages import failures
 from barlake.operators.targets import load_request
-from barlake.plans.ingest import ingest
+from barlake.plans import ingest as downloads
+from barlake.plans.ingest import Download, ingest
 from barlake.schemas import FEED_ATTEMPTS
 from barlake.sources import feed as feeds
 from barlake.sources.feed import LiveFeed, RecordedFeed
@@ -166,3 +169,25 @@ def test_tasks_fetch_each_missing_chunk_once_and_no_stored_one(spark, lake, tmp_
     assert values(outcomes, "outcome") == ["EMPTY", "EMPTY", "SKIP", "SUCCESS"]
     urls = log.read_text().splitlines()
     assert len(urls) == len(set(urls)) == 3 and not any("till=2024-01-31" in url for url in urls)
+
+
+@pytest.mark.parametrize(("seconds", "finished"), [(1, [2, 23, 44]), (600, [2, 4, 6])])
+def test_waves_grow_to_a_tenth_of_the_plan_only_if_the_feed_is_quick(spark, lake, monkeypatch, seconds, finished):
+    monkeypatch.setattr(downloads, "time", SimpleNamespace(monotonic=count(step=seconds).__next__), raising=False)
+    plan, reported = plan_chunks(load_request(spark, [f"T{number:02d}" for number in range(12)], 1), TODAY), []
+    feed = LiveFeed(URL, connections=2, chunks_at_once=2, get=lambda *_: (404, None))
+
+    def stop_after_three(done, total):
+        reported.append((done, total))
+        if len(reported) == 3:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Download(lake.bronze, plan, feed).run(stop_after_three)
+    assert reported == [(done, 204) for done in finished]
+
+
+@pytest.mark.parametrize(("body", "sizes"), [("", [1000, 500]), (" " * 2048, [512, 512, 476])], ids=["short", "long"])
+def test_a_task_hands_over_its_attempts_in_batches_of_bounded_size(body, sizes):
+    batches = LiveFeed(URL, get=lambda *_: (200, body))._download_all([pa.RecordBatch.from_pylist([CHUNK] * 1500)])
+    assert list(map(len, batches)) == sizes
