@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from barlake.schemas import LONG, TEXT, schema
+from barlake.sources import files as named_files
 from barlake.sources import versions
+from barlake.sources.bronze import Bronze
 from barlake.sources.deltas import COMPACT_FROM, FoldedTable
 from barlake.sources.files import Layout, gather_files, write_files
 from barlake.sources.folders import Folders
@@ -213,3 +215,20 @@ def test_every_finished_raw_file_is_listed_and_read(lake, any_scale):
     write_tree(lake.bronze.root, files | {"AAA/1d/.0123456789ab.unfinished": "["})
     assert values(lake.bronze.listing(), "file_path") == sorted(files)
     assert values(lake.bronze.files(), "file_path", "body") == sorted(files.items())
+
+
+def test_a_task_holds_only_a_few_of_the_raw_files_that_it_writes(spark, tmp_path, monkeypatch):
+    session, joined_runs, file_bytes = spark.newSession(), named_files._joined_runs, 100_000
+
+    def weighed(batches, separator):
+        for batch in batches:
+            if batch.nbytes > 30 * file_bytes:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            yield from joined_runs([batch], separator)
+
+    monkeypatch.setattr(named_files, "_joined_runs", weighed)
+    path, body = F.format_string("%d.json", "id"), F.rpad(F.col("id").cast("string"), file_bytes, " ")
+    files = session.range(200, numPartitions=1).select(path.alias("file_path"), body.alias("body"))
+    assert Bronze(session, str(tmp_path)).store(files) == 200
+    assert read_tree(tmp_path) == {f"{number}.json": str(number).ljust(file_bytes).encode() for number in range(200)}
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
