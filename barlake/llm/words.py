@@ -56,7 +56,10 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """The words of texts that are not null."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow decodes one character beyond white space that ends a text, and does not split there if that is no UTF-8.
+    # So a valid character lies behind the last text, instead of whatever the memory held.
+    guarded = pa.concat_arrays([pc.utf8_lower(texts), pa.array(["."], texts.type)])
+    parts = pc.utf8_split_whitespace(guarded[:-1])
     coded = parts.flatten().dictionary_encode()
     vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
     spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
