@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.chunks import DOWNLOAD_ENDS_AT, DOWNLOAD_STARTS_AT
+from barlake.operators.series import take_census
 from barlake.operators.targets import Targets
 from barlake.plans.backfill import Loader
 from barlake.plans.transform import gold_rows, publish
@@ -30,12 +31,14 @@ def gold_publish_recovery(spark: SparkSession, snapshot: str) -> DataFrame:
     """What readers see of Gold, per series, around a killed full refresh, a publish of some tickers and a restart.
 
     The refresh does all its work but the last step and cleans nothing up. The ``overlapping`` reader opens Gold
-    before the publish and fetches its rows afterwards.
+    before the publish and fetches its rows afterwards. Both jobs read the same Silver, so its series are counted once.
     """
     gold, silver = restore_lake(spark, snapshot, "gold").gold, silver_bars(spark, snapshot)
-    gold.stage(gold_rows(silver, LOADED_AT), clustered=True)
+    census = take_census(silver)
+    gold.stage(gold_rows(silver, LOADED_AT, census), clustered=True)
     readings, opened = [_reading("after_kill", gold.read())], gold.read()
-    publish(silver, gold, Targets.requested(table(spark, snapshot, "load_requests")), LOADED_AT)
+    targets = Targets.requested(table(spark, snapshot, "load_requests"))
+    publish(silver, gold, targets, LOADED_AT, census.of(targets))
     readings += [_reading("overlapping", opened), _reading("after_publish", gold.read())]
     restarted = replace(gold)
     restarted.recover()

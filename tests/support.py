@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from barlake.queries import Query, equivalent_sql
 from barlake.queries.snapshot import TABLES
 from barlake.schemas import SILVER
+from barlake.scratch import unique_name
 from barlake.settings import BROADCAST_BYTES, INLINE_TARGETS, MIN_PIECE_ROWS
 
 AS_IF_HUGE = {MIN_PIECE_ROWS: 4, BROADCAST_BYTES: 0, INLINE_TARGETS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -41,6 +42,20 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks read from files."""
+    context, group = spark.sparkContext, unique_name()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
