Count series while backfill writes Silver

Symptom: backfill read the targets' Silver twice right after writing it: once only to find the series that are too long for one task, and once to compute indicators.
Evidence: On 0.12 GB the counting scan opened every target's files and read 1,266,397 rows in 226 tasks, the largest repeated read among 9,962,256 rows.
Fix: The Silver write now notes its longest series in a sketch sized by the number of tasks, and only targets that kept their old Silver are scanned for sizes; an exact count of days still decides each cut.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1969 -> 2046 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.95 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8260 -> 7808 s, shuffle 20.59 -> 20.58 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 16.66 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1691 -> 2079 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.95 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -21,6 +21,7 @@ from barlake.operators.chunks import (
     stored_tickers,
 )
 from barlake.operators.cleaning import series_files, unreadable_files
+from barlake.operators.tally import SeriesTally
 from barlake.operators.targets import Targets, load_request
 from barlake.plans.ingest import OUTCOMES, Download
 from barlake.plans.transform import refresh_gold, refresh_silver
@@ -124,9 +125,10 @@ class Loader:
 
     def _rebuild(self, task_id: str, targets: Targets | None) -> int:
         self.lake.tasks.advance(task_id, DOWNLOAD_ENDS_AT, "Cleaning")
-        refresh_silver(self.lake, targets)
+        tally = SeriesTally(self.lake.spark)
+        written = refresh_silver(self.lake, targets, tally)
         self.lake.tasks.advance(task_id, PUBLISHING_STARTS_AT, "Publishing")
-        return refresh_gold(self.lake, targets, self.loaded_at)
+        return refresh_gold(self.lake, targets, self.loaded_at, tally if written else None)
 
 
 def _label(targets: Targets | None) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlake.operators.tally import SeriesTally
 from barlake.operators.targets import Targets
 from barlake.schemas import TEXT, schema
 from barlake.scratch import parquet_writer
@@ -46,6 +47,10 @@ class _Partition(NamedTuple):
     period: str
     ticker: str
 
+    @property
+    def load(self) -> str:
+        return self.folder.partition("/")[0]
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -69,6 +74,16 @@ class Table:
             stored = [partition for partition in stored if partition.ticker in wanted]
         return self._read([partition.folder for partition in stored])
 
+    def tickers(self, targets: Targets | None = None) -> set[str]:
+        """The tickers that the table holds, or those of them that are targets."""
+        stored = _partitions(self._versions.current().folders)
+        return {partition.ticker for partition in stored} if targets is None else _among(targets, stored)
+
+    def last_written(self) -> set[str]:
+        """The tickers that got new rows in the latest change, whose folders a version lists last."""
+        stored = _partitions(self._versions.current().folders)
+        return {partition.ticker for partition in stored if partition.load == stored[-1].load}
+
     def periods(self) -> DataFrame:
         """The ``folder``, ``period`` and ``ticker`` of every part of the table."""
         stored = [partition._asdict() for partition in _partitions(self._versions.current().folders)]
@@ -94,13 +109,14 @@ class Table:
         vacate: Targets | Iterable[str] = (),
         clustered: bool = False,
         period: Column | None = None,
+        tally: SeriesTally | None = None,
     ) -> int:
         """Replace the tickers that ``rows`` hold, or only their values of ``period``, and return the number of rows.
 
         Tickers in ``vacate`` lose all their old rows even if they get no new ones, and so does a ticker that is cut
         into periods for the first time. No rows at all change nothing, and other files are never touched.
         """
-        base, staged = self._versions.current(), self.stage(rows, clustered, period)
+        base, staged = self._versions.current(), self.stage(rows, clustered, period, tally)
         if staged.row_count:
             old, new = _partitions(base.folders), _partitions(staged.folders)
             uncut = {partition.ticker for partition in old + new if partition.period == WHOLE_HISTORY}
@@ -110,10 +126,13 @@ class Table:
             self._versions.commit(base, staged.load, kept + staged.folders)
         return staged.row_count
 
-    def stage(self, rows: DataFrame, clustered: bool = False, period: Column | None = None) -> Staged:
+    def stage(
+        self, rows: DataFrame, clustered: bool = False, period: Column | None = None, tally: SeriesTally | None = None
+    ) -> Staged:
         """All of a replacement but the step by which it takes effect.
 
-        ``clustered`` says that a ticker's rows already sit together in few tasks, which saves a shuffle.
+        ``clustered`` says that a ticker's rows already sit together in few tasks, which saves a shuffle. A ``tally``
+        counts the series of bars as they are written.
         """
         suit_small_files(rows.sparkSession)
         keys, written = ["period", "ticker"], Observation()
@@ -122,6 +141,8 @@ class Table:
         if not clustered:
             # Unlike a plain repartition, this spreads an oversized ticker over several tasks.
             rows = rows.hint("rebalance", max(task_count(self.spark), _LEAST_SHUFFLE_BLOCKS), *keys)
+        if tally:
+            rows = tally.counting(rows)
         ordered = rows.observe(written, F.count("*").alias("rows")).sortWithinPartitions(*keys, *self.order)
         load = self._versions.write(parquet_writer(ordered).partitionBy(*keys))
         folders = [folder for outer in self._versions.partitions(load) for folder in self._versions.partitions(outer)]

@@ -3,11 +3,27 @@
 import pytest
 
 from barlake.operators.series import split_series, take_census
+from barlake.operators.tally import SeriesTally
 from barlake.operators.targets import as_targets
+from barlake.plans.backfill import Loader
 from barlake.plans.transform import publish
 from barlake.queries.drills import gold_publish_recovery
+from barlake.schemas import FEED_ATTEMPTS
 from barlake.settings import MIN_PIECE_ROWS
-from tests.support import LOAD_TIME, START, configured, frame, rows_read, series, values, write_snapshot
+from barlake.sources.feed import RecordedFeed
+from tests.support import (
+    LOAD_TIME,
+    START,
+    TODAY,
+    configured,
+    frame,
+    raw_file,
+    rows_read,
+    series,
+    values,
+    write_snapshot,
+    write_tree,
+)
 
 # Repeated bars, and long series without a ticker, an interval or times.
 ODD_BARS = [
@@ -50,3 +66,31 @@ def test_a_census_does_not_change_what_is_published(spark, lake, small_pieces, a
     published = values(lake.gold.read())
     assert publish(silver, lake.gold, targets, LOAD_TIME) == written
     assert values(lake.gold.read()) == published
+
+
+@pytest.fixture
+def loader(spark, lake):
+    return Loader(lake, RecordedFeed(frame(spark, [], FEED_ATTEMPTS)), TODAY, LOAD_TIME)
+
+
+def test_a_backfill_reads_the_bars_that_it_wrote_to_silver_once(spark, lake, loader):
+    write_tree(lake.bronze.root, {"AAA/1d/2023.json": raw_file(*range(1000))})
+    assert 1000 <= rows_read(spark, lambda: loader.backfill(["AAA"], years_back=0)) < 2000
+
+
+def test_a_backfill_without_a_clean_bar_publishes_what_silver_has(spark, lake, loader, small_pieces):
+    lake.silver.replace_all(frame(spark, ODD_BARS))
+    write_tree(lake.bronze.root, {"HOT/1d/2023.json": raw_file(None)})
+    assert loader.backfill(["HOT", "hot", None], years_back=0).published_bars == 393
+
+
+def test_a_tally_of_more_series_than_it_has_counters_leads_to_the_same_pieces(spark, lake, small_pieces):
+    lake.silver.replace_all(frame(spark, ODD_BARS))
+    short = [bar for number in range(100) for interval in ("1d", "1m") for bar in series(f"T{number}", [1], interval)]
+    tally = SeriesTally(spark)
+    lake.silver.replace_partitions(frame(spark, short + series("NEW", range(400))), tally=tally)
+    left_alone = lake.silver.tickers() - lake.silver.last_written()
+    assert left_alone == {"HOT", "MID", ""}
+    pieces = split_series(lake.silver.read(), before=3, census=tally.census(lake.silver.read(left_alone))).rows
+    assert set(values(pieces.where("piece > 0"), "ticker")) == {"HOT", "NEW"}
+    assert values(pieces) == values(split_series(lake.silver.read(), before=3).rows)
