@@ -16,6 +16,7 @@ from barlake.operators.skew import broadcast_if_small
 from barlake.operators.targets import load_request
 from barlake.schemas import CHUNK_KEY, FLAG, LONG, TEXT, schema
 from barlake.scratch import new_folder, parquet_writer, scratch_scope, stored_copy
+from barlake.settings import short_parquet_pages
 from barlake.sources.bronze import Bronze, chunk_files
 from barlake.sources.feed import Feed
 from barlake.sources.folders import Folders, literal_path
@@ -84,7 +85,9 @@ class Download:
             "file_path", "done_no", F.posexplode("page_ids").alias("page_no", "response_id")
         )
         files = chunk_files(attempts.join(broadcast_if_small(pages), "response_id"), "done_no")
-        return stored_copy(files.sortWithinPartitions("done_no"))
+        # Sorted and in short pages, the copy lets each wave skip the files of the others.
+        with short_parquet_pages(files.sparkSession):
+            return stored_copy(files.sortWithinPartitions("done_no"))
 
 
 def settle_chunks(chunks: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Jobs do not read again what they have already counted, and that changes neither their pieces nor their results."""
+"""Jobs read no more rows than they need, and that changes neither their pieces nor their results."""
+
+import json
 
 import pytest
 
+from barlake.operators.chunks import plan_chunks
 from barlake.operators.series import split_series, take_census
 from barlake.operators.tally import SeriesTally
-from barlake.operators.targets import as_targets
+from barlake.operators.targets import as_targets, load_request
 from barlake.plans.backfill import Loader
+from barlake.plans.ingest import Download
 from barlake.plans.transform import publish
 from barlake.queries.drills import gold_publish_recovery
 from barlake.schemas import FEED_ATTEMPTS
@@ -15,9 +19,13 @@ from tests.support import (
     LOAD_TIME,
     START,
     TODAY,
+    attempts,
     configured,
     frame,
+    numbered,
+    page,
     raw_file,
+    read_tree,
     rows_read,
     series,
     values,
@@ -94,3 +102,18 @@ def test_a_tally_of_more_series_than_it_has_counters_leads_to_the_same_pieces(sp
     pieces = split_series(lake.silver.read(), before=3, census=tally.census(lake.silver.read(left_alone))).rows
     assert set(values(pieces.where("piece > 0"), "ticker")) == {"HOT", "NEW"}
     assert values(pieces) == values(split_series(lake.silver.read(), before=3).rows)
+
+
+def test_a_wave_skips_the_fetched_files_of_other_waves(spark, lake):
+    closes = {f"T{number:03d}": number for number in range(400)}
+    answers = [row for ticker, close in closes.items() for row in attempts(ticker, (0, 200, page(1, close=close)))]
+    recording = numbered(answers + attempts("NOBODY", (0, 200, None)) + attempts(None, (0, 200, page(1))))
+    feed = RecordedFeed(frame(spark, recording + recording[:1], FEED_ATTEMPTS))
+    plan = plan_chunks(load_request(spark, [*closes, "NOBODY", None], 1), TODAY).where("file_path LIKE '%/2023.json'")
+    read = rows_read(spark, Download(lake.bronze, plan, feed).run)
+    files = read_tree(lake.bronze.root)
+    landed = {path.partition("/")[0]: [bar["close"] for bar in json.loads(body)] for path, body in files.items()}
+    assert landed == {ticker: [close] for ticker, close in closes.items()} | {"T000": [0, 0]}
+    assert spark.conf.get("parquet.page.row.count.limit", None) is None
+    outcomes = 2 * plan.count()
+    assert read - outcomes < 2 * len(landed)
